@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import ColumnOrName, as_text
+from tillroll.functions.text import ColumnOrName, as_column, as_text
 
 
 def fingerprint(*values: ColumnOrName) -> Column:
@@ -18,6 +18,11 @@ def fingerprint(*values: ColumnOrName) -> Column:
     return F.sha1(F.concat(*framed))
 
 
+def hash_or_null(value: ColumnOrName) -> Column:
+    """A 64-bit hash for matching on a long value. Null stays null, and so matches nothing."""
+    return F.when(as_column(value).isNotNull(), F.xxhash64(value))
+
+
 def as_uuid(digest: ColumnOrName) -> Column:
     """A `fingerprint` laid out as a name-based UUID."""
     return F.regexp_replace(digest, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*$", "$1-$2-5$3-a$4-$5")

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.versions import VersionedFolder
 
+Model = LogisticRegressionModel
+
 # The precision of the normal prior on each weight; it keeps rarely seen values near the average.
-_SHRINKAGE = 2.0
+_SHRINKAGE = 4.0
 
 
-def train_classifier(examples: DataFrame, label: str, features: Sequence[str], weights: int = 2**16) -> PipelineModel:
+def train_classifier(examples: DataFrame, label: str, features: Sequence[str], weights: int = 2**15) -> Model:
     """Learn a boolean label. Text and boolean features are categories, numbers are taken as they are.
 
     Features are hashed into a fixed number of `weights`, so the model does not grow with the data,
@@ -25,9 +26,8 @@ def train_classifier(examples: DataFrame, label: str, features: Sequence[str], w
     prior, which lets the model be fitted on a history that is empty or has a single outcome.
     """
     prior = examples.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("_label"))
-    labelled = examples.where(F.col(label).isNotNull()).select(*features, F.col(label).cast("double").alias("_label"))
-    training = labelled.unionByName(prior, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=weights)
+    labelled = examples.select(*features, F.col(label).cast("double").alias("_label"))
+    training = labelled.where(F.col("_label").isNotNull()).unionByName(prior, allowMissingColumns=True)
     regression = LogisticRegression(
         featuresCol="_features",
         labelCol="_label",
@@ -37,23 +37,28 @@ def train_classifier(examples: DataFrame, label: str, features: Sequence[str], w
         family="binomial",
         regParam=_SHRINKAGE / training.count(),
         standardization=False,
-        maxIter=50,
-        tol=1e-4,
+        maxIter=20,
+        tol=1e-3,
     )
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    return regression.fit(_hashed(training, features, weights))
 
 
-def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+def with_probability(model: Model, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
     """Add the model's probability that each row's label is true."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("_probability"))[1].alias(name))
+    scored = model.transform(_hashed(rows, features, model.numFeatures))
+    return scored.select(*rows.columns, vector_to_array(F.col("_probability"))[1].alias(name))
 
 
-def store_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+def store_model(spark: SparkSession, model: Model, path: str) -> None:
     """Publish a model as the newest version under a path."""
     VersionedFolder(spark, path).commit(model.save)
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
+def load_model(spark: SparkSession, path: str) -> Model:
     """The model that was last stored under a path."""
     versions = VersionedFolder(spark, path)
-    return PipelineModel.load(versions.path_of(versions.newest()))
+    return Model.load(versions.path_of(versions.newest()))
+
+
+def _hashed(rows: DataFrame, features: Sequence[str], weights: int) -> DataFrame:
+    return FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=weights).transform(rows)

@@ -82,7 +82,7 @@ def _contests(holdings: DataFrame, key: Sequence[str], kinds: int, min_holders:
     contests = holdings.groupBy(*key).agg(
         (F.min(ORDINAL) * kinds + F.col("kind")).alias("contest"), F.count("*").alias("holders")
     )
-    return lookup(holdings, contests.where(F.col("holders") >= min_holders), key, "inner")
+    return lookup(holdings, contests.where(F.col("holders") >= min_holders), key, "inner", match_nulls=True)
 
 
 def _open_holdings(verdicts: DataFrame, kinds: int) -> DataFrame:

@@ -28,7 +28,8 @@ def lookup(
     Adaptive execution splits a hot key only if both sides come straight from a shuffle and no later
     step relies on the join's partitioning. A table just aggregated by the key breaks the first rule,
     and a following `groupBy` the second. Spark partitions a null-safe comparison by expressions of
-    its own, which no aggregate shares, so this join always meets both.
+    its own, which no aggregate shares, so this join meets both. Only two lookups in a row on the same
+    key still depend on `spark.sql.adaptive.forceOptimizeSkewedJoin`.
     """
     renamed = {key: f"_lookup_{key}" for key in key_list(on)}
     if not match_nulls:
@@ -48,6 +49,15 @@ def drop_matching(rows: DataFrame, other: DataFrame, on: Keys, *, match_nulls: b
     return lookup(rows, other.select(*key_list(on)).distinct(), on, "left_anti", match_nulls=match_nulls)
 
 
+def within_range_of(rows: DataFrame, column: str, other: DataFrame, values: ColumnOrName) -> DataFrame:
+    """The rows whose column is null or lies between the least and the greatest of `values` in `other`.
+
+    The two bounds are fetched at once, so that the scan of a long history can skip most of its files.
+    """
+    least, greatest = other.agg(F.min(values), F.max(values)).first()
+    return rows.where(F.col(column).isNull() | F.col(column).between(F.lit(least), F.lit(greatest)))
+
+
 def left_join_many(rows: DataFrame, children: DataFrame, on: Keys) -> DataFrame:
     """A left join in which one key may also hold most of the right side.
 

@@ -17,7 +17,7 @@ from tillroll.functions.text import as_text, completeness_score, normalize_digit
 from tillroll.operators.dedupe import dedupe_greedily, dedupe_multi_key, rank_per_key
 from tillroll.operators.history import earliest_per_key
 from tillroll.operators.joins import drop_existing, flag_collisions, lookup
-from tillroll.operators.ordering import number_rows
+from tillroll.operators.ordering import ORDINAL, number_rows
 from tillroll.plans.catalog.feeds import validate_scraped_products, validate_vendor_products
 from tillroll.plans.catalog.identifiers import manufacturer_keys
 from tillroll.plans.catalog.upload import UPLOAD_ORDER, IdMode, to_upload_format
@@ -39,6 +39,9 @@ _OFFER_TEXTS = {
 _CONTENT = ("vendor_product_id", "product_id", *_PAGE_TEXTS, *_OFFER_TEXTS.values())
 _SUMMARY = ("brand_key", "product_id", "vendor_product_id", "model", "upc")
 
+# Up to this many offers of a listing, pairing them all is cheaper than finding the best first.
+_FEW_OFFERS = 32
+
 
 def build_catalog(
     scrape: DataFrame,
@@ -55,11 +58,13 @@ def build_catalog(
     then dropped, with no runner-up taking their place, and those whose model is a known manufacturer
     identifier are flagged for review.
     """
-    contenders = _contenders(_pages(scrape, status, brand), _offers(vendor, brand))
-    winners = dedupe_multi_key(_by_merit(contenders, ["*"]), _KEYS, ["brand_key"])
+    contenders = _by_merit(_contenders(_pages(scrape, status, brand), _offers(vendor, brand)), ["*"])
+    # The choice is made on the keys alone, so the long texts are shuffled only to be put back.
+    winners = dedupe_multi_key(contenders.select(ORDINAL, "brand_key", *_KEYS), _KEYS, ["brand_key"])
     new = drop_existing(winners, catalog, "upc_key", normalize_digits("upc"))
     flagged = flag_collisions(new, catalog, "model_key", manufacturer_keys(), "model_in_catalog")
-    return to_upload_format(flagged, _CONTENT, id_mode).orderBy(*UPLOAD_ORDER)
+    chosen = contenders.join(flagged.select(ORDINAL, "model_in_catalog"), ORDINAL)
+    return to_upload_format(chosen, _CONTENT, id_mode).orderBy(*UPLOAD_ORDER)
 
 
 def catalog_candidate_outcomes(
@@ -67,7 +72,8 @@ def catalog_candidate_outcomes(
 ) -> DataFrame:
     """Every candidate with its rank under each key and what `build_catalog` does with it."""
     shown = [*_SUMMARY, "quality_score"]
-    ranked = rank_per_key(_by_merit(_all_pairs(scrape, status, vendor, brand), [*shown, *_KEYS]), _KEYS, ["brand_key"])
+    pairs = _all_pairs(_pages(scrape, status, brand), _offers(vendor, brand))
+    ranked = rank_per_key(_by_merit(pairs, [*shown, *_KEYS]), _KEYS, ["brand_key"])
     screened = flag_collisions(ranked, catalog, "upc_key", [normalize_digits("upc")], "upc_in_catalog")
     screened = flag_collisions(screened, catalog, "model_key", manufacturer_keys(), "model_in_catalog")
     ranks = {f"{key}_rank": key.replace("_key", "_rank") for key in _KEYS}
@@ -84,7 +90,8 @@ def dedupe_with_promotion(
     scrape: DataFrame, status: DataFrame, vendor: DataFrame, *, brand: str | None = None
 ) -> DataFrame:
     """The candidates that lose to no kept candidate; `promoted` ones would be lost by `build_catalog`."""
-    numbered = _by_merit(_all_pairs(scrape, status, vendor, brand), [*_SUMMARY, *_KEYS])
+    pairs = _all_pairs(_pages(scrape, status, brand), _offers(vendor, brand))
+    numbered = _by_merit(pairs, [*_SUMMARY, *_KEYS])
     return dedupe_greedily(numbered, _KEYS, ["brand_key"]).select(*_SUMMARY, "promoted")
 
 
@@ -117,18 +124,27 @@ def _of_brand(feed: DataFrame, column: str, brand: str | None) -> DataFrame:
     return keyed if brand is None else keyed.where(F.col("brand_key") == F.lower(F.lit(brand)))
 
 
-def _all_pairs(scrape: DataFrame, status: DataFrame, vendor: DataFrame, brand: str | None) -> DataFrame:
+def _all_pairs(pages: DataFrame, offers: DataFrame) -> DataFrame:
     """Every candidate. Copies are removed first, so that they cannot multiply each other."""
-    return _pages(scrape, status, brand).distinct().join(_offers(vendor, brand).distinct(), list(_LISTING))
+    return pages.distinct().join(offers.distinct(), list(_LISTING))
 
 
 def _contenders(pages: DataFrame, offers: DataFrame) -> DataFrame:
-    """The candidates that can win a key or be kept: p + o for a listing with p pages and o offers, not p × o.
+    """Enough candidates to find all the winners, in a number that is linear in the size of the feeds."""
+    crowded = offers.groupBy(*_LISTING).count().where(F.col("count") > _FEW_OFFERS)
+    if crowded.isEmpty():
+        return _all_pairs(pages, offers)
+    crowded = materialize(crowded, "crowded-listings")
+    crowd = (materialize(lookup(side, crowded, _LISTING, "left_semi"), "crowd") for side in (pages, offers))
+    return _all_pairs(pages, lookup(offers, crowded, _LISTING, "left_anti")).unionByName(_best_pairs(*crowd))
+
+
+def _best_pairs(pages: DataFrame, offers: DataFrame) -> DataFrame:
+    """The candidates that can win a key or be kept: p + o for p pages and o offers, not p × o.
 
     A page does best with its listing's best offer, and an offer with the best page. Any other pair
     loses each of its keys to one of those, and so matters only if it has no key at all.
     """
-    pages, offers = materialize(pages, "pages"), materialize(offers, "offers")
     with_best_offer = lookup(pages, earliest_per_key(offers, _LISTING, ["gaps"]), _LISTING, "inner")
     with_best_page = lookup(offers, earliest_per_key(pages, _LISTING, ["brevity"]), _LISTING, "inner")
     keyless_pages = pages.where(completeness_score(*_PAGE_KEYS) == 0).distinct()

@@ -34,7 +34,8 @@ def product_identity_clusters(scrape: DataFrame, vendor: DataFrame) -> DataFrame
     clusters = members.groupBy("component").agg(
         F.min("product_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return lookup(members, clusters, "component", "inner").select("brand_key", "product_id", "cluster_id", "cluster_size")
+    labelled = lookup(members, clusters, "component", "inner")
+    return labelled.select("brand_key", "product_id", "cluster_id", "cluster_size")
 
 
 def consolidate_catalog(catalog: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def dedupe_vendor_feed(vendor: DataFrame) -> DataFrame:
 
 def new_vendor_products(vendor: DataFrame, catalog: DataFrame) -> DataFrame:
     """The vendor rows, with their `upc_key`, whose barcode is empty or not yet in the catalog."""
-    return drop_existing(vendor.withColumn("upc_key", normalize_digits("upc")), catalog, "upc_key", normalize_digits("upc"))
+    barcode = normalize_digits("upc")
+    return drop_existing(vendor.withColumn("upc_key", barcode), catalog, "upc_key", barcode)
 
 
 def brand_feed_quality(vendor: DataFrame, catalog: DataFrame) -> DataFrame:

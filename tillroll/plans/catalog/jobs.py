@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.plans.catalog import candidates, clusters, collisions, feeds, linkage, resolution, upload
 from tillroll.settings import EXAMPLE, Settings
 from tillroll.sources.quarantine import store_with_quarantine
-from tillroll.sources.scratch import output_folder
+from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.tables import read_table, read_tables
 
 _FEEDS = ("scraped_products", "scrape_status", "vendor_products")
@@ -16,20 +16,25 @@ _FEEDS = ("scraped_products", "scrape_status", "vendor_products")
 
 def build_catalog(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Write one brand's deduplicated upload file and return its rows."""
-    return _write_upload(spark, data_dir, settings.brand, settings, "build_catalog").orderBy(*upload.UPLOAD_ORDER)
+    rows = materialize(_upload_rows(spark, data_dir, settings.brand), "upload")
+    upload.write_upload(rows, output_folder(spark, settings.output_dir, "build_catalog"))
+    return rows.orderBy(*upload.UPLOAD_ORDER)
 
 
 def export_catalog(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Write the upload files of all brands in one pass and return their rows."""
-    rows = _write_upload(spark, data_dir, None, settings, "export_catalog")
-    return rows.select(F.lower("brand").alias("brand_key"), "*")
+    path = output_folder(spark, settings.output_dir, "export_catalog")
+    upload.write_upload(_upload_rows(spark, data_dir, None), path)
+    return upload.read_upload(spark, path).select(F.lower("brand").alias("brand_key"), "*")
 
 
 def merge_catalog_upload(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Add one brand's upload file to the stored catalog, inserting nothing twice."""
+    path = output_folder(spark, settings.output_dir, "merged_upload")
+    upload.write_upload(_upload_rows(spark, data_dir, settings.brand), path, split_large_brands=True)
     catalog = read_table(spark, data_dir, "product_catalog")
     table = upload.open_catalog_copy(catalog, output_folder(spark, settings.output_dir, "product_catalog"))
-    upload.merge_upload(table, _write_upload(spark, data_dir, settings.brand, settings, "build_catalog"))
+    upload.merge_upload(table, upload.read_upload(spark, path))
     return table.read()
 
 
@@ -46,9 +51,8 @@ def dedupe_with_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_scraped_products(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Store usable scraped pages with their keys, and quarantine the rest with the reason."""
     pages = feeds.validate_scraped_products(*read_tables(spark, data_dir, "scraped_products", "scrape_status"))
-    usable = F.col("verdict") == "ok"
     path = output_folder(spark, settings.output_dir, "scraped_products")
-    stored = store_with_quarantine(pages.where(usable), pages.where(~usable), path)
+    stored = store_with_quarantine(pages, F.col("verdict") == "ok", path)
     return stored.select("product_id", "product_url", "verdict", "model_key", "sku_key", "gtin_key")
 
 
@@ -109,9 +113,5 @@ def learned_feed_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.learned_feed_linkage(*read_tables(spark, data_dir, "scraped_products", "vendor_products"))
 
 
-def _write_upload(spark: SparkSession, data_dir: str, brand: str | None, settings: Settings, name: str) -> DataFrame:
-    """Build and publish upload files, and return what a receiver would read from them."""
-    path = output_folder(spark, settings.output_dir, name)
-    rows = candidates.build_catalog(*read_tables(spark, data_dir, *_FEEDS, "product_catalog"), brand=brand)
-    upload.write_upload(rows, path)
-    return upload.read_upload(spark, path)
+def _upload_rows(spark: SparkSession, data_dir: str, brand: str | None) -> DataFrame:
+    return candidates.build_catalog(*read_tables(spark, data_dir, *_FEEDS, "product_catalog"), brand=brand)

@@ -13,6 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.hashing import hash_or_null
 from tillroll.functions.text import as_text, fold_or_null, jaccard, words
 from tillroll.operators.classifier import train_classifier, with_probability
 from tillroll.operators.joins import lookup
@@ -47,7 +48,7 @@ def learned_feed_linkage(scrape: DataFrame, vendor: DataFrame, *, folds: int = 2
 
     def scored(fold: int) -> DataFrame:
         model = train_classifier(pairs.where(F.col("fold") != fold), "is_link", _FEATURES, weights=2**12)
-        return with_probability(model, pairs.where(F.col("fold") == fold), "score")
+        return with_probability(model, pairs.where(F.col("fold") == fold), _FEATURES, "score")
 
     best = (
         reduce(DataFrame.union, map(scored, range(folds)))
@@ -90,13 +91,11 @@ def _nominations(offers: DataFrame, pages: DataFrame) -> DataFrame:
     """
 
     def keyed(profiles: DataFrame) -> DataFrame:
-        hashed = profiles.select(
-            "owner", "profile", *(F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in _FIELDS)
-        )
+        hashed = profiles.select("owner", "profile", *(hash_or_null(name).alias(name) for name in _FIELDS))
         keys = F.array(*(F.array(F.lit(number), *fields) for number, fields in enumerate(_AGREEMENTS)))
         stacked = hashed.select("owner", "profile", F.explode(keys).alias("values"))
         complete = stacked.where(F.size(F.array_compact("values")) == F.size("values"))
-        return complete.select("owner", "profile", F.xxhash64("values").alias("key"), F.size("values").alias("strength"))
+        return complete.withColumns({"key": F.xxhash64("values"), "strength": F.size("values")})
 
     nominees = (
         keyed(pages)

@@ -8,6 +8,9 @@ Two records are therefore linked only on two agreeing pieces of evidence:
 - the name, and identifiers that differ by at most one mistyped, missing or swapped character;
 - the name and the description.
 
+A record without a name, or without any identifier, cannot offer that much. It joins a product on a
+single identifier or on its name, provided that no other product fits.
+
 Each rule is phrased as a key that both records produce, so records are never compared in pairs and a
 popular key costs no more than its number of holders.
 """
@@ -19,10 +22,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.hashing import fingerprint
+from tillroll.functions.hashing import fingerprint, hash_or_null
 from tillroll.functions.text import as_text, fold_or_null, words
 from tillroll.operators.components import cluster_by_shared_keys
-from tillroll.operators.joins import drop_matching, lookup
+from tillroll.operators.history import latest_per_key
+from tillroll.operators.joins import lookup
 from tillroll.plans.catalog.evidence import barcode, product_code
 from tillroll.plans.catalog.identifiers import MANUFACTURER_IDENTIFIERS
 from tillroll.sources.scratch import materialize
@@ -35,16 +39,25 @@ def resolve_products(scrape: DataFrame, vendor: DataFrame, catalog: DataFrame) -
 
     `product_key` names the product after its least record, `product_records` is its size, and
     `catalog_uuid` is its least catalog product, or null if the product is new. A scraped row without
-    an id is a record of its own, known by a hash of its content.
+    an id is a record of its own, known by a hash of its content. Rows are linked one by one and a record
+    follows its best described row, so an id that is reused cannot tie two products together.
     """
-    evidence = materialize(_evidence(scrape, vendor, catalog), "evidence")
-    records = evidence.groupBy("record", "source", "source_id").agg(
-        F.bool_or(F.exists("codes", lambda code: code["kind"] != _LISTING)).alias("identified"),
-        F.max("name_key").alias("name_key"),
+    numbered = _evidence(scrape, vendor, catalog).withColumn("row", F.monotonically_increasing_id())
+    evidence = materialize(numbered, "evidence")
+    rows = evidence.select(
+        "row",
+        "source",
+        "source_id",
+        F.array_compact(F.array_append(F.transform("codes", hash_or_null), F.col("name_key"))).alias("clues"),
+        F.col("name").isNotNull().alias("named"),
+        F.exists("codes", lambda code: code["kind"] != _LISTING).alias("identified"),
+        F.struct(F.size("codes"), "name_key", F.xxhash64("codes"), "description_key").alias("detail"),
     )
-    members = _attach_by_name(materialize(cluster_by_shared_keys(records, _match_keys(evidence), "record"), "members"))
+    clustered = materialize(cluster_by_shared_keys(rows, _match_keys(evidence), "row"), "clustered")
+    placed = _adopt_fragments(clustered).select("source", "source_id", "detail", "component")
+    members = latest_per_key(placed, ["source", "source_id"], ["detail"])
     products = members.groupBy("component").agg(
-        F.min("record").alias("product_key"),
+        F.min(F.concat_ws(":", "source", "source_id")).alias("product_key"),
         F.count("*").alias("product_records"),
         F.min(F.when(F.col("source") == "catalog", F.col("source_id"))).alias("catalog_uuid"),
     )
@@ -102,50 +115,63 @@ def _describe(
         F.lit(source).alias("source"),
         source_id.alias("source_id"),
         name.alias("name"),
-        _hash_or_null(fold_or_null(description)).alias("description_key"),
+        hash_or_null(fold_or_null(description)).alias("description_key"),
         F.array_distinct(F.filter(typed, lambda entry: entry["code"].isNotNull())).alias("codes"),
     )
-    return described.withColumns(
-        {"record": F.concat_ws(":", "source", "source_id"), "name_key": _hash_or_null(F.col("name"))}
-    )
+    return described.withColumn("name_key", hash_or_null("name"))
 
 
 def _match_keys(evidence: DataFrame) -> DataFrame:
-    """Per `record`, the pairs of hashes (`one`, `other`) that the linking rules derive from it."""
+    """Per `row`, the pairs of hashes (`one`, `other`) that the linking rules derive from it."""
     coded = evidence.select("*", F.inline("codes"))
     exact_code = F.xxhash64("kind", "code")
-
     code_pairs = coded.withColumn("second", F.explode("codes")).where(F.col("kind") < F.col("second.kind"))
-    loose_names = coded.withColumn("omitted", F.explode(F.array_append("name", "")))
+
+    # Records that agree exactly in name and code are linked anyway, so one of them can look for near
+    # misses on behalf of all, and only where the code has several names or the name several codes.
+    spellings = coded.where(F.col("name").isNotNull()).groupBy("kind", "code", "name_key", "name")
+    spellings = materialize(spellings.agg(F.min("row").alias("row")), "spellings")
+    loose_names = _with_variety(spellings, "code", "name_key")
+    loose_names = loose_names.withColumn("omitted", F.explode(F.array_append("name", "")))
     shorter_name = F.array_remove("name", F.col("omitted"))
-    # Position 0 cuts nothing. Neighbouring listing ids are different listings, not typing errors.
-    loose_codes = coded.where(F.col("kind") != _LISTING).withColumn(
-        "cut", F.explode(F.sequence(F.lit(0), F.length("code")))
-    )
+    # Neighbouring listing ids are different listings, not typing errors. Position 0 cuts nothing.
+    loose_codes = _with_variety(spellings.where(F.col("kind") != _LISTING), "name_key", "code")
+    loose_codes = loose_codes.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("code"))))
     shorter_code = F.concat(F.left("code", F.col("cut") - 1), F.substr("code", F.col("cut") + 1))
 
     rules = [
         (code_pairs, exact_code, F.xxhash64("second")),
+        (coded, exact_code, F.col("name_key")),
         (loose_names.where(F.size(shorter_name) > 0), exact_code, F.xxhash64(shorter_name)),
         (loose_codes, F.col("name_key"), F.xxhash64("kind", shorter_code)),
         (evidence, F.col("name_key"), F.col("description_key")),
     ]
-    keys = (rows.select("record", one.alias("one"), other.alias("other")) for rows, one, other in rules)
+    keys = (rows.select("row", one.alias("one"), other.alias("other")) for rows, one, other in rules)
     return reduce(DataFrame.union, keys).dropna()
 
 
-def _attach_by_name(members: DataFrame) -> DataFrame:
-    """Merge each group without any identifier into the identified product of its name, if there is just one."""
-    owners = members.where("identified").groupBy("name_key").agg(
-        F.min("component").alias("owner"), F.max("component").alias("last_owner")
+def _with_variety(spellings: DataFrame, same: str, varying: str) -> DataFrame:
+    """The rows of the groups, by `kind` and `same`, that have more than one value of `varying`."""
+    group = ["kind", same]
+    digest = F.xxhash64(varying)
+    groups = spellings.groupBy(*group).agg((F.min(digest) != F.max(digest)).alias("varies"))
+    return lookup(spellings, groups.where("varies"), group, "left_semi")
+
+
+def _adopt_fragments(members: DataFrame) -> DataFrame:
+    """Merge each group that lacks a name or any identifier into the one complete group that shares a clue with it."""
+    is_complete = F.bool_or("named") & F.bool_or("identified")
+    groups = members.groupBy("component").agg(is_complete.alias("complete"))
+    clues = lookup(members, groups, "component", "inner").withColumn("clue", F.explode("clues"))
+    owners = (
+        clues.where("complete")
+        .groupBy("clue")
+        .agg(F.min("component").alias("owner"), F.max("component").alias("rival"))
     )
-    claims = lookup(members.where(~F.col("identified")), owners, "name_key", "inner").groupBy("component").agg(
-        F.min("owner").alias("owner"), F.max("last_owner").alias("last_owner")
+    claims = (
+        lookup(clues.where(~F.col("complete")), owners, "clue", "inner")
+        .groupBy("component")
+        .agg(F.min("owner").alias("owner"), F.max("rival").alias("rival"))
     )
-    clear = claims.where(F.col("owner") == F.col("last_owner"))
-    adoptions = drop_matching(clear, members.where("identified"), "component")
+    adoptions = claims.where(F.col("owner") == F.col("rival"))
     return lookup(members, adoptions, "component").withColumn("component", F.coalesce("owner", "component"))
-
-
-def _hash_or_null(value: Column) -> Column:
-    return F.when(value.isNotNull(), F.xxhash64(value))

@@ -1,7 +1,8 @@
 -- Every candidate of every brand with its overall place, its rank under each key and its outcome.
 WITH pairs AS (
     SELECT DISTINCT page, offer,
-        len([x FOR x IN [page.description, offer.image_urls, offer.product_url, offer.title] IF x <> ''])::INTEGER AS score
+        len([x FOR x IN [page.description, offer.image_urls, offer.product_url, offer.title] IF x <> ''])::INTEGER
+            AS score
     FROM {{keyed_scrape}} page
     JOIN {{keyed_vendor_feed}} offer
         ON offer.brand_key = page.brand_key AND offer.external_product_id = page.product_id::VARCHAR
@@ -19,7 +20,8 @@ WITH pairs AS (
 ), ranked AS (
     SELECT *,
         if(offer.upc_key <> '', rank() OVER (PARTITION BY page.brand_key, offer.upc_key ORDER BY place), 1) AS upc_rank,
-        if(page.model_key <> '', rank() OVER (PARTITION BY page.brand_key, page.model_key ORDER BY place), 1) AS model_rank,
+        if(page.model_key <> '', rank() OVER (PARTITION BY page.brand_key, page.model_key ORDER BY place), 1)
+            AS model_rank,
         if(page.sku_key <> '', rank() OVER (PARTITION BY page.brand_key, page.sku_key ORDER BY place), 1) AS sku_rank,
         if(page.gtin_key <> '', rank() OVER (PARTITION BY page.brand_key, page.gtin_key ORDER BY place), 1) AS gtin_rank
     FROM placed

@@ -120,7 +120,8 @@ def merge_upload(table: StoredTable, upload: DataFrame) -> None:
         normalize_digits("upc").alias("upc_key"),
     )
     stored = table.read()
-    unseen = drop_existing(products.join(stored, "product_uuid", "left_anti"), stored, "upc_key", normalize_digits("upc"))
+    new_ids = products.join(stored, "product_uuid", "left_anti")
+    unseen = drop_existing(new_ids, stored, "upc_key", normalize_digits("upc"))
     table.append(stored.where(F.lit(False)).unionByName(unseen.drop("upc_key"), allowMissingColumns=True))
 
 

@@ -25,7 +25,7 @@ TABLES = sorted({table for child, _, parent, _ in RELATIONS.values() for table i
 def reference_integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per relation, the child rows, those with a null reference and those whose reference leads nowhere."""
     audits = (
-        _audit(name, tables[child].select(F.col(reference).alias("key")), tables[parent].select(F.col(key).alias("key")))
+        _audit(name, tables[child].select(reference).toDF("key"), tables[parent].select(key).toDF("key"))
         for name, (child, reference, parent, key) in RELATIONS.items()
     )
     return reduce(DataFrame.union, audits)

@@ -1,4 +1,4 @@
-"""Loaders for review events and the vendor feed. Each keeps `accepted` and `quarantine` under its target."""
+"""Loaders for the vendor feed, supplier line syncs and review events."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_blank
-from tillroll.operators.joins import drop_matching
+from tillroll.operators.joins import drop_matching, within_range_of
 from tillroll.plans.catalog.feeds import validate_vendor_products
+from tillroll.plans.rebates.syncs import merge_supplier_lines
 from tillroll.session import run_together
+from tillroll.sources import files
 from tillroll.sources.csv_files import read_csv
 from tillroll.sources.quarantine import store_with_quarantine
 from tillroll.sources.schemas import SCHEMAS, ddl
@@ -19,8 +21,15 @@ from tillroll.sources.stored_table import StoredTable
 def load_vendor_feed(spark: SparkSession, source: str, target: str, *, line_end: str = "\n") -> DataFrame:
     """Load the CSV files of a whole feed in place of the last one, and return its accepted and rejected rows."""
     rows = validate_vendor_products(read_csv(spark, source, SCHEMAS["vendor_products"], line_end))
-    accepted = F.col("reject_reason").isNull()
-    return store_with_quarantine(rows.where(accepted).drop("reject_reason"), rows.where(~accepted), target)
+    return store_with_quarantine(rows, F.col("reject_reason").isNull(), target)
+
+
+def load_supplier_lines(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Merge each new Parquet file or folder under `source`, as one batch, into the current supplier lines."""
+    table = StoredTable(spark, target)
+    waiting = [name for name in files.list_names(spark, source) if not table.has_applied(name)]
+    merge_supplier_lines(table, {name: spark.read.parquet(f"{source}/{name}") for name in waiting})
+    return table.read()
 
 
 def parse_review_events(lines: DataFrame) -> DataFrame:
@@ -39,7 +48,8 @@ def parse_review_events(lines: DataFrame) -> DataFrame:
 def load_review_events(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Add the new events in JSON files to a table divided by `created_date`, and return that table.
 
-    Each event id and each broken line is stored once, so loading the same files again adds nothing.
+    The table is `accepted` under the target, and broken lines go to `quarantine` beside it. Each event
+    id and each broken line is stored once, so loading the same files again adds nothing.
     """
     events = StoredTable(spark, f"{target}/accepted", partition_by=["created_date"], compact_after=None)
     quarantine = StoredTable(spark, f"{target}/quarantine")
@@ -47,11 +57,10 @@ def load_review_events(spark: SparkSession, source: str, target: str) -> DataFra
         parsed = materialize(parse_review_events(spark.read.text(source)), "parsed-events")
         whole = parsed.where(F.col("raw_line").isNull()).drop("raw_line")
         broken = parsed.select("raw_line").dropna().distinct()
-        run_together(
-            spark,
-            lambda: events.append(_unseen(whole, events)),
-            lambda: quarantine.append(drop_matching(broken, quarantine.read_or_empty(broken), "raw_line")),
-        )
+        # Rebalancing gathers each day's events into few files while splitting the busiest days.
+        new_events = _unseen(whole, events).hint("rebalance", "created_date")
+        new_faults = drop_matching(broken, quarantine.read_or_empty(broken), "raw_line")
+        run_together(spark, lambda: events.append(new_events), lambda: quarantine.append(new_faults))
     return events.read()
 
 
@@ -73,7 +82,5 @@ def _unseen(events: DataFrame, table: StoredTable) -> DataFrame:
     fresh = events.dropDuplicates(["event_id"])
     if not table.exists():
         return fresh
-    day = F.col("created_date")
-    first, last = events.agg(F.min(day), F.max(day)).first()
-    stored = table.read().where(day.isNull() | day.between(F.lit(first), F.lit(last)))
+    stored = within_range_of(table.read(), "created_date", events, "created_date")
     return fresh.join(stored, "event_id", "left_anti")

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import week_start
 from tillroll.functions.numbers import parse_amount
+from tillroll.functions.text import decode_enum
 from tillroll.operators.joins import drop_matching, keep_matching, lookup
-from tillroll.plans.rebates.status import PAID
-from tillroll.plans.rebates.syncs import LINE_ID, current_lines
+from tillroll.plans.rebates.status import PAID, REFUSED, rebate_status
+from tillroll.plans.rebates.syncs import LINE_ID, current_lines, current_rebates
 from tillroll.plans.receipts.lines import PRODUCT, active_terms, has_ocr_gap, line_key
 from tillroll.plans.reviews.accuracy import first_review_outcomes
 from tillroll.plans.reviews.attempts import manual_reviews
 
+# What a claimed line lacks, by the number of checks that it passes.
+_SHORTFALLS = {0: "no_receipt", 1: "unmatched", 2: "not_eligible", 3: "ocr_gap"}
+
 
 def linked_lines(links: DataFrame, line_versions: DataFrame) -> DataFrame:
     """Each distinct link with the `line_key` and `line_item_id` that its supplier line names now."""
@@ -42,7 +46,9 @@ def duplicate_rebate_claims(rebates: DataFrame, linked: DataFrame) -> DataFrame:
     return per_line.where(F.col("rebate_count") > 1)
 
 
-def missing_rebates(rebates: DataFrame, linked: DataFrame, receipts: DataFrame, rebate_products: DataFrame) -> DataFrame:
+def missing_rebates(
+    rebates: DataFrame, linked: DataFrame, receipts: DataFrame, rebate_products: DataFrame
+) -> DataFrame:
     """The lines with an eligible product that no rebate claims, and whether an OCR gap may be why."""
     rows = receipts.select(line_key(), PRODUCT, "uploaded_at", has_ocr_gap().alias("has_ocr_gap"))
     eligible = (
@@ -53,6 +59,26 @@ def missing_rebates(rebates: DataFrame, linked: DataFrame, receipts: DataFrame,
     return drop_matching(eligible, keep_matching(linked, rebates, "rebate_id"), "line_key")
 
 
+def unsupported_rebate_claims(
+    rebates: DataFrame, linked: DataFrame, receipts: DataFrame, rebate_products: DataFrame
+) -> DataFrame:
+    """The claims, of rebates not yet refused, that no receipt row bears out, with the `reason`.
+
+    A row bears a claim out if its product has an active term and neither of its amounts is zero.
+    A line with several rows is judged by the one that gets furthest.
+    """
+    enrolled = active_terms(rebate_products).distinct().withColumn("eligible", F.lit(True))
+    rows = lookup(receipts.select(line_key(), PRODUCT, has_ocr_gap().alias("has_gap")), enrolled, PRODUCT)
+    passed = F.when(F.col(PRODUCT).isNull(), 1).when(F.col("eligible").isNull(), 2).when(F.col("has_gap"), 3)
+    lines = rows.groupBy("line_key").agg(F.max(passed.otherwise(len(_SHORTFALLS))).alias("passed"))
+    standing = current_rebates(rebates).where(F.col("status_enum").isNull() | ~F.col("status_enum").isin(*REFUSED))
+    judged = lookup(linked, lines, "line_key").fillna({"passed": 0}).where(F.col("passed") < len(_SHORTFALLS))
+    reason = decode_enum("passed", _SHORTFALLS).alias("reason")
+    return lookup(judged, standing, "rebate_id", "inner").select(
+        "rebate_id", "supplier_id", rebate_status(), LINE_ID, "line_key", reason
+    )
+
+
 def receipt_to_rebate_funnel(
     rebates: DataFrame, linked: DataFrame, receipts: DataFrame, rebate_products: DataFrame
 ) -> DataFrame:
@@ -87,7 +113,9 @@ def receipt_to_rebate_funnel(
     )
 
 
-def supplier_purchase_report(rebates: DataFrame, linked: DataFrame, receipts: DataFrame, catalog: DataFrame) -> DataFrame:
+def supplier_purchase_report(
+    rebates: DataFrame, linked: DataFrame, receipts: DataFrame, catalog: DataFrame
+) -> DataFrame:
     """Purchases per supplier and product. A distinct receipt row counts once per supplier that claims it.
 
     Receipt rows are summed per line, product and customer before they are repeated for each supplier.
@@ -123,7 +151,10 @@ def missed_match_rebate_impact(rebates: DataFrame, linked: DataFrame, events: Da
     impact = (
         lookup(keep_matching(linked, rebates, "rebate_id"), missed, "line_item_id", "inner")
         .groupBy("reviewer_id")
-        .agg(F.count_distinct("line_item_id").alias("claimed_items"), F.count_distinct("rebate_id").alias("rebate_count"))
+        .agg(
+            F.count_distinct("line_item_id").alias("claimed_items"),
+            F.count_distinct("rebate_id").alias("rebate_count"),
+        )
     )
     misses = missed.groupBy("reviewer_id").agg(F.count("*").alias("missed_items"))
     return misses.join(impact, "reviewer_id", "left").fillna(0, ["claimed_items", "rebate_count"])

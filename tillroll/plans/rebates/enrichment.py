@@ -95,7 +95,7 @@ def apply_increment(
         through_lines = keep_matching(received.links, increment.line_versions, LINE_ID)
         touched = increment.rebates.select("rebate_id").union(through_lines.select("rebate_id"))
         touched = materialize(touched.distinct(), "touched")
-        received = replace(received, rebates=lookup(received.rebates, touched, "rebate_id", "left_semi"))
+        received = replace(received, rebates=received.rebates.join(touched, "rebate_id", "left_semi"))
     table.replace_keys(enrich_rebates(received, **url_bases), ["rebate_id"], name)
 
 

@@ -58,6 +58,12 @@ def rebate_submission_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.rebate_submission_lag(*read_tables(spark, data_dir, "rebates", "rebate_suppliers"))
 
 
+def open_rebate_aging(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """Show how long submitted rebates have been waiting at each supplier, so that staff can chase them."""
+    tables = read_tables(spark, data_dir, "rebates", "rebate_suppliers")
+    return status.open_rebate_aging(*tables, as_of=settings.as_of)
+
+
 def duplicate_rebate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find receipt lines that more than one rebate claims."""
     return claims.duplicate_rebate_claims(*_read_claims(spark, data_dir))
@@ -68,6 +74,11 @@ def missing_rebates(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.missing_rebates(*_read_claims(spark, data_dir, "receipt_lines", "rebate_products"))
 
 
+def unsupported_rebate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find claims that no eligible, readable receipt line bears out."""
+    return claims.unsupported_rebate_claims(*_read_claims(spark, data_dir, "receipt_lines", "rebate_products"))
+
+
 def receipt_to_rebate_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each upload week's lines through matching, eligibility, claim and payment."""
     return claims.receipt_to_rebate_funnel(*_read_claims(spark, data_dir, "receipt_lines", "rebate_products"))

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import parse_amount
 from tillroll.functions.text import as_text, fold_or_null
-from tillroll.operators.classifier import train_classifier, with_probability
+from tillroll.operators.classifier import Model, train_classifier, with_probability
 from tillroll.operators.joins import lookup
 from tillroll.plans.rebates.status import ACCEPTED, REFUSED, submission_lag
 from tillroll.plans.rebates.syncs import current_rebates
@@ -54,14 +53,14 @@ def rebate_cases(rebates: DataFrame, linked: DataFrame, receipts: DataFrame) ->
     )
 
 
-def train_dispute_model(cases: DataFrame, cutoff: date) -> PipelineModel:
+def train_dispute_model(cases: DataFrame, cutoff: date) -> Model:
     """Learn from the decided `rebate_cases` that were submitted before a date."""
     return train_classifier(cases.where(F.col("submission_date") < F.lit(cutoff)), "refused", FEATURES)
 
 
-def rebate_dispute_risk(cases: DataFrame, model: PipelineModel, since: date) -> DataFrame:
+def rebate_dispute_risk(cases: DataFrame, model: Model, since: date) -> DataFrame:
     """The `risk` of each of the `rebate_cases` submitted on or after a date."""
-    scored = with_probability(model, cases.where(F.col("submission_date") >= F.lit(since)), "risk")
+    scored = with_probability(model, cases.where(F.col("submission_date") >= F.lit(since)), FEATURES, "risk")
     return scored.select("rebate_id", "refused", "risk")
 
 

@@ -64,7 +64,8 @@ def rebate_status_matrix(
     """
     month = month or day_or_today(rebates.sparkSession, as_of).replace(day=1) - timedelta(1)
     submitted = rebates.where(Period.month_of(month).contains("submission_date"))
-    labelled = submitted.select(rebate_status(), decode_enum("supplier_id", supplier_labels).alias("supplier"))
+    label = F.when(F.col("supplier_id").isin(*supplier_labels), decode_enum("supplier_id", supplier_labels))
+    labelled = submitted.select(rebate_status(), label.alias("supplier"))
     columns = list(dict.fromkeys(supplier_labels.values()))
     return count_matrix(labelled, "rebate_status", "supplier", columns).orderBy("rebate_status")
 
@@ -72,7 +73,8 @@ def rebate_status_matrix(
 def supplier_status_rollup(rebates: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Current rebates by submission month, supplier and status, with subtotals and shares of the level above."""
     groups = ["month", "supplier_id", "rebate_status"]
-    current = current_rebates(rebates).select(month_start("submission_date").alias("month"), "supplier_id", rebate_status())
+    month = month_start("submission_date").alias("month")
+    current = current_rebates(rebates).select(month, "supplier_id", rebate_status())
     depth = len(groups) - F.bit_count(F.grouping_id())
     counts = current.rollup(*groups).agg(F.count("*").alias("rebate_count"), depth.alias("depth"))
 
@@ -92,6 +94,27 @@ def supplier_status_rollup(rebates: DataFrame, suppliers: DataFrame) -> DataFram
     )
 
 
+def open_rebate_aging(rebates: DataFrame, suppliers: DataFrame, *, as_of: date | None = None) -> DataFrame:
+    """The submitted rebates that are neither paid nor refused, per supplier and status, by days since submission."""
+    age = F.datediff(F.lit(day_or_today(rebates.sparkSession, as_of)), "submission_date")
+    is_open = F.col("status_enum").isNull() | ~F.col("status_enum").isin(PAID, *REFUSED)
+    figures = {
+        "open_rebates": F.count("*"),
+        "up_to_30_days": F.count_if(age <= 30),
+        "up_to_60_days": F.count_if(age.between(31, 60)),
+        "up_to_90_days": F.count_if(age.between(61, 90)),
+        "over_90_days": F.count_if(age > 90),
+        "oldest_days": F.max(age),
+    }
+    aging = (
+        current_rebates(rebates)
+        .where(is_open & (age >= 0))
+        .groupBy("supplier_id", rebate_status())
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    return with_supplier_name(aging, suppliers).select("supplier_id", "supplier_name", "rebate_status", *figures)
+
+
 def rebate_submission_lag(rebates: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The days from creation to submission of current rebates, per supplier and month of creation.
 

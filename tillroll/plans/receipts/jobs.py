@@ -15,9 +15,8 @@ from tillroll.sources.tables import read_table, read_tables
 def validate_receipt_amounts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Store usable lines with numeric amounts, and quarantine the rest with their raw text."""
     lines = ocr.validate_receipt_amounts(read_table(spark, data_dir, "receipt_lines"))
-    usable = F.col("verdict") == "ok"
     path = output_folder(spark, settings.output_dir, "receipt_lines")
-    stored = store_with_quarantine(lines.where(usable).drop("quantity", "unit_cost"), lines.where(~usable), path)
+    stored = store_with_quarantine(lines, F.col("verdict") == "ok", path)
     return stored.select("line_item_guid", "quantity_value", "unit_cost_value", "verdict")
 
 
@@ -37,6 +36,11 @@ def ocr_gap_repair_hints(spark: SparkSession, data_dir: str) -> DataFrame:
     return ocr.ocr_gap_repair_hints(read_table(spark, data_dir, "receipt_lines"))
 
 
+def unit_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find costs far above their product's median, such as those whose decimal point OCR dropped."""
+    return ocr.unit_cost_outliers(read_table(spark, data_dir, "receipt_lines"))
+
+
 def unmatched_line_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose products for unmatched lines by the identifier printed on the receipt."""
     return recovery.unmatched_line_recovery(*read_tables(spark, data_dir, "receipt_lines", "product_catalog"))

@@ -19,7 +19,7 @@ FULL_CONFIDENCE = 100
 
 def validate_receipt_amounts(receipts: DataFrame) -> DataFrame:
     """Every receipt row with its amounts as numbers and a `verdict`: 'zero', 'unreadable', 'missing' or 'ok'."""
-    parsed = receipts.withColumns({"quantity_value": parse_amount("quantity"), "unit_cost_value": parse_amount("unit_cost")})
+    parsed = receipts.withColumns({f"{name}_value": parse_amount(name) for name in ("quantity", "unit_cost")})
     quantity, cost = F.col("quantity_value"), F.col("unit_cost_value")
     garbled = (quantity.isNull() & ~is_blank("quantity")) | (cost.isNull() & ~is_blank("unit_cost"))
     verdict = (
@@ -63,6 +63,7 @@ def ocr_gaps(
 def ocr_gap_rates(receipts: DataFrame) -> DataFrame:
     """Per store and upload channel, how many distinct receipt rows have a zero quantity or cost."""
     has_gap = F.col("verdict") == "zero"
+    is_confident = F.col("product_match_confidence_score") == FULL_CONFIDENCE
     return (
         validate_receipt_amounts(receipts.distinct())
         .groupBy(store(), "source_system")
@@ -71,7 +72,7 @@ def ocr_gap_rates(receipts: DataFrame) -> DataFrame:
             F.count_if(F.col("quantity_value") == 0).alias("zero_quantity"),
             F.count_if(F.col("unit_cost_value") == 0).alias("zero_cost"),
             F.count_if(has_gap).alias("gap_rows"),
-            F.count_if(has_gap & (F.col("product_match_confidence_score") == FULL_CONFIDENCE)).alias("confident_gap_rows"),
+            F.count_if(has_gap & is_confident).alias("confident_gap_rows"),
         )
         .withColumn("gap_rate", F.col("gap_rows") / F.col("line_rows"))
     )
@@ -103,3 +104,16 @@ def ocr_gap_repair_hints(receipts: DataFrame) -> DataFrame:
         F.coalesce(best["count"], F.lit(0)).alias("evidence_rows"),
         best["median"].alias("suggested_unit_cost"),
     )
+
+
+def unit_cost_outliers(receipts: DataFrame, *, factor: float = 20, min_lines: int = 3) -> DataFrame:
+    """The matched lines whose cost is at least `factor` times their product's median, as when OCR drops the point.
+
+    Such a line passes every other check and inflates its rebate. A product is judged only if it has
+    `min_lines` distinct pairs of line and positive cost.
+    """
+    costs = receipts.select("line_item_guid", PRODUCT, parse_amount("unit_cost").alias("unit_cost"))
+    priced = materialize(costs.where(F.col(PRODUCT).isNotNull() & (F.col("unit_cost") > 0)).distinct(), "priced")
+    usual = exact_medians(priced, [PRODUCT], "unit_cost").where(F.col("count") >= min_lines)
+    outliers = lookup(priced, usual, PRODUCT, "inner").where(F.col("unit_cost") >= F.col("median") * factor)
+    return outliers.withColumnsRenamed({"count": "priced_lines", "median": "median_unit_cost"})

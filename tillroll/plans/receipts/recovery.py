@@ -38,9 +38,9 @@ def brand_onboarding_priority(receipts: DataFrame, vendor: DataFrame, catalog: D
     members = lines.select("sku_key", F.posexplode(F.array(*map(as_text, counted.values()))).alias("kind", "member"))
     reached = count_reached(links, members.dropna(), "brand_key", "sku_key")
     brands = reached.groupBy("brand_key").agg(
-        *(F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(name) for kind, name in enumerate(counted))
+        *(F.sum(F.when(F.col("kind") == kind, F.col("count"))).alias(name) for kind, name in enumerate(counted))
     )
-    return rank_by_count(brands, "unmatched_lines", "priority")
+    return rank_by_count(brands.fillna(0), "unmatched_lines", "priority")
 
 
 def frequent_unmatched_titles(receipts: DataFrame, *, min_share: float = 0.005) -> DataFrame:

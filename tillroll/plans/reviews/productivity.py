@@ -15,7 +15,6 @@ from tillroll.functions.dates import Period, business_days, day_or_today, month_
 from tillroll.functions.numbers import percent_to_goal
 from tillroll.functions.text import ColumnOrName, as_text
 from tillroll.operators.history import period_to_date_counts
-from tillroll.operators.joins import lookup
 from tillroll.plans.reviews.attempts import reviewer_activity
 from tillroll.settings import DAILY_GOAL, Roster
 
@@ -120,4 +119,5 @@ def goal_burn_up(events: DataFrame, *, as_of: date | None = None, daily_goal: in
             "goal_to_date": business_days(F.lit(period.first), "date") * daily_goal,
         }
     )
-    return progress.withColumn("percent_to_goal", percent_to_goal("mtd_total", monthly_goal(F.lit(period.first), daily_goal)))
+    goal = monthly_goal(F.lit(period.first), daily_goal)
+    return progress.withColumn("percent_to_goal", percent_to_goal("mtd_total", goal))

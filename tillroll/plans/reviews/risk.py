@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import as_text, fold_or_null, words
-from tillroll.operators.classifier import train_classifier, with_probability
+from tillroll.operators.classifier import Model, train_classifier, with_probability
 from tillroll.operators.history import earliest_per_key, latest_per_key
 from tillroll.operators.joins import lookup
 from tillroll.plans.reviews.attempts import ATTEMPT_FIELDS, REVIEW_ORDER, attempts, is_manual
@@ -62,16 +61,16 @@ def unmatched_first_reviews(events: DataFrame, receipts: DataFrame) -> DataFrame
     )
 
 
-def train_missed_match_model(items: DataFrame, cutoff: date) -> PipelineModel:
+def train_missed_match_model(items: DataFrame, cutoff: date) -> Model:
     """Learn from `unmatched_first_reviews` as they stood before a date; later corrections are unknown."""
     known = items.where(F.col("reviewed_at") < F.lit(cutoff))
     corrected_by_then = F.coalesce(F.col("corrected_at") < F.lit(cutoff), F.lit(False))
     return train_classifier(known.withColumn("missed", corrected_by_then), "missed", FEATURES)
 
 
-def missed_match_risk(items: DataFrame, model: PipelineModel, since: date) -> DataFrame:
+def missed_match_risk(items: DataFrame, model: Model, since: date) -> DataFrame:
     """The `risk` of each of the `unmatched_first_reviews` made on or after a date."""
-    scored = with_probability(model, items.where(F.col("reviewed_at") >= F.lit(since)), "risk")
+    scored = with_probability(model, items.where(F.col("reviewed_at") >= F.lit(since)), FEATURES, "risk")
     return scored.select("line_item_id", "reviewer_id", "missed", "risk")
 
 

@@ -24,13 +24,25 @@ SESSION_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterations and stream batches repeat the same plans, which then need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# On a local disk, Spark's default manager starts a shell command for each checkpoint file that it renames.
+_LOCAL_CONF = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing and `spark.checkpoint.dir` are left to the cluster and `conf`."""
-    builder = SparkSession.builder.appName("tillroll").config(map={**SESSION_CONF, **(conf or {})})
+    local = _LOCAL_CONF if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tillroll").config(map={**SESSION_CONF, **local, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -56,6 +56,11 @@ class Settings:
     sync_cutoffs: Sequence[date] = ()
     output_dir: str | None = None
 
+    def __post_init__(self) -> None:
+        for name in ("sample_size", "history_days", "trend_history_days", "horizon_days"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
+
     @property
     def url_bases(self) -> dict[str, str]:
         """Both link prefixes as keyword arguments."""

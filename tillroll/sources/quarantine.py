@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.stored_table import StoredTable
 
+_TABLE = "table"
+_ACCEPTED = "accepted"
+_QUARANTINE = "quarantine"
 
-def store_with_quarantine(accepted: DataFrame, rejected: DataFrame, path: str) -> DataFrame:
-    """Publish the tables `accepted` and `quarantine` under a path, and return the rows of both."""
-    spark = accepted.sparkSession
-    quarantine = StoredTable(spark, f"{path}/quarantine").publish(rejected)
-    table = StoredTable(spark, f"{path}/accepted").publish(accepted)
-    return table.read().unionByName(quarantine.read(), allowMissingColumns=True)
+
+def store_with_quarantine(rows: DataFrame, is_usable: Column, path: str) -> DataFrame:
+    """Publish the usable rows as the accepted table and the others as its quarantine, and return both.
+
+    The two are sibling folders written in one pass and one commit, so they always belong together.
+    """
+    routed = rows.withColumn(_TABLE, F.when(is_usable, _ACCEPTED).otherwise(_QUARANTINE))
+    return StoredTable(rows.sparkSession, path, partition_by=[_TABLE]).publish(routed).read().drop(_TABLE)
+
+
+def read_accepted(spark: SparkSession, path: str) -> DataFrame:
+    """The usable rows that were last stored under a path."""
+    return _read(spark, path, _ACCEPTED)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that were last set aside under a path."""
+    return _read(spark, path, _QUARANTINE)
+
+
+def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return StoredTable(spark, path).read().where(F.col(_TABLE) == table).drop(_TABLE)

@@ -104,11 +104,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, batch: str | None, keys: Sequence[str] = ()) -> None:
         if self.versions.has_applied(batch):
             return
-        if self._partition_by:
-            # Gathers each partition's rows into few files while splitting the busiest ones.
-            writer = rows.hint("rebalance", *self._partition_by).write.partitionBy(*self._partition_by)
-        else:
-            writer = rows.write
+        writer = rows.write.partitionBy(*self._partition_by)
         self.versions.commit(writer.parquet, kind, batch, rows.drop(_WITHDRAWN).schema.json(), keys)
         if self._compact_after and len(self.versions.live) > self._compact_after:
             self.compact()

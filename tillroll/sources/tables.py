@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from tillroll.session import run_together
 from tillroll.sources import files
-from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.schemas import SCHEMAS, ddl
 
 
 class InputError(ValueError):
@@ -18,20 +23,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not files.exists(spark, path):
         raise InputError(f"table {name} is missing from {data_dir}")
     table = spark.read.parquet(path)
-    missing = [column for column in SCHEMAS[name] if column not in table.columns]
+    present = set(_field_paths(table.schema))
+    missing = [field for field in _field_paths(StructType.fromDDL(ddl(SCHEMAS[name]))) if field not in present]
     if missing:
         raise InputError(f"table {name} lacks the columns {', '.join(missing)}")
     return table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several tables, reporting everything that is missing in one error."""
-    tables, problems = [], []
-    for name in names:
+    """Read several tables, listing their files side by side and reporting all that is missing in one error."""
+
+    def attempt(name: str) -> DataFrame | InputError:
         try:
-            tables.append(read_table(spark, data_dir, name))
+            return read_table(spark, data_dir, name)
         except InputError as problem:
-            problems.append(str(problem))
+            return problem
+
+    results = run_together(spark, *(partial(attempt, name) for name in names))
+    problems = [str(result) for result in results if isinstance(result, InputError)]
     if problems:
         raise InputError("; ".join(problems))
-    return tables
+    return results
+
+
+def _field_paths(data_type: DataType, prefix: str = "") -> Iterator[str]:
+    """The dotted names of all columns and of the fields nested in them."""
+    if isinstance(data_type, ArrayType):
+        yield from _field_paths(data_type.elementType, prefix)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield prefix + field.name
+            yield from _field_paths(field.dataType, f"{prefix}{field.name}.")

@@ -11,7 +11,6 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +26,7 @@ class Version:
 
     folder: str
     kind: str
+    batch: str | None
     schema: str | None
     keys: list[str]
 
@@ -41,17 +41,15 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._commits = files.list_names(spark, f"{path}/_commits")
         self.live: list[Version] = []
-        for name in reversed(self._commits):
-            self.live.insert(0, self._read_commit(name))
-            if self.live[0].kind == FULL:
-                break
+        self._superseded: list[Version] = []
+        self._batches: set[str] = set()
+        for name in files.list_names(spark, f"{path}/_commits"):
+            self._record(Version(**json.loads(files.read_text(spark, f"{path}/_commits/{name}"))))
 
     def has_applied(self, batch: str | None) -> bool:
         """Whether some commit came from the named batch."""
-        batches = (name.partition("-")[2] for name in self._commits)
-        return bool(batch) and quote(batch, safe="") in batches
+        return batch in self._batches
 
     def commit(
         self,
@@ -62,15 +60,14 @@ class VersionedFolder:
         keys: Sequence[str] = (),
     ) -> None:
         """Have `write` fill a new folder, then make that folder the newest version."""
-        number = len(self._commits)
-        version = Version(f"{VERSION}=v{number:09d}-{uuid.uuid4().hex[:8]}", kind, schema, list(keys))
+        number = f"{len(self._superseded) + len(self.live):09d}"
+        version = Version(f"{VERSION}=v{number}-{uuid.uuid4().hex[:8]}", kind, batch, schema, list(keys))
         write(self.path_of(version))
-        if files.list_names(self.spark, f"{self.path}/_commits") != self._commits:
-            raise RuntimeError(f"Another run has written to {self.path} in the meantime")
-        name = f"{number:09d}-{quote(batch, safe='')}" if batch else f"{number:09d}"
-        files.create_text(self.spark, f"{self.path}/_commits", name, json.dumps(asdict(version)))
-        self._commits.append(name)
-        self.live = [version] if kind == FULL else [*self.live, version]
+        try:
+            files.create_text(self.spark, f"{self.path}/_commits", number, json.dumps(asdict(version)))
+        except FileExistsError as error:
+            raise RuntimeError(f"Another run has written to {self.path} in the meantime") from error
+        self._record(version)
 
     def newest(self) -> Version:
         """The last finished write."""
@@ -84,8 +81,12 @@ class VersionedFolder:
 
     def superseded(self) -> list[str]:
         """Paths of the versions that no new reader needs."""
-        older = self._commits[: len(self._commits) - len(self.live)]
-        return [self.path_of(self._read_commit(name)) for name in older]
-
-    def _read_commit(self, name: str) -> Version:
-        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/_commits/{name}")))
+        return [self.path_of(version) for version in self._superseded]
+
+    def _record(self, version: Version) -> None:
+        if version.kind == FULL:
+            self._superseded += self.live
+            self.live = []
+        self.live.append(version)
+        if version.batch:
+            self._batches.add(version.batch)

@@ -7,15 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.sources import files
 from tillroll.sources.schemas import SCHEMAS, ddl
 from tillroll.sources.scratch import materialize, scratch_scope
 from tillroll.sources.stored_table import StoredTable
+from tillroll.sources.tables import InputError
 
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, *, file_format: str = "parquet", files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow the files of an input table with its declared schema. Surplus files wait for the next batch."""
+    if not files.is_folder(spark, folder):
+        raise InputError(f"table {table} must be a folder of files to be streamed, but {folder} is not")
     reader = spark.readStream.format(file_format).schema(ddl(SCHEMAS[table]))
     return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
 

@@ -48,7 +48,8 @@ def stream_review_intake(events: DataFrame, target: str, *, interval: str | None
     hours = result_table(events.sparkSession, target)
     counts = (
         events.where(F.col("created_at").isNotNull())
-        .select("event_id", slot_start("created_at", 60).alias("hour_start"), "bucket_name", needs_review().alias("review"))
+        .withColumns({"hour_start": slot_start("created_at", 60), "review": needs_review()})
+        .select("event_id", "hour_start", "bucket_name", "review")
         .dropDuplicates(["event_id"])
         .groupBy("hour_start", "bucket_name")
         .agg(F.count("*").alias("event_count"), F.count_if("review").alias("review_count"))
@@ -68,6 +69,7 @@ def stream_rebate_status(rebates: DataFrame, target: str, *, interval: str | Non
 
     def apply(synced: DataFrame, batch: str) -> None:
         current = standing.replace_keys(synced, ["rebate_id"], batch).read()
-        dashboard.publish(current.groupBy("supplier_id", rebate_status()).agg(F.count("*").alias("rebate_count")), batch)
+        counts = current.groupBy("supplier_id", rebate_status()).agg(F.count("*").alias("rebate_count"))
+        dashboard.publish(counts, batch)
 
     return start(newest, "update", apply, target, interval)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import minutes, slot_start
+from tillroll.operators.joins import within_range_of
 from tillroll.plans.reviews.attempts import attempts, is_manual
 from tillroll.sources.scratch import materialize
 from tillroll.sources.stored_table import StoredTable
@@ -26,11 +27,11 @@ def stream_review_sessions(events: DataFrame, target: str, *, interval: str | No
     """Keep one row per session with its distinct items. A late review can extend a session or join two."""
     spark = events.sparkSession
     sessions, work = result_table(spark, target), StoredTable(spark, f"{target}/items_per_slot")
-    reviews = attempts(events, ["reviewer_id", "match_type"]).where(is_manual()).dropna(subset=["reviewer_id", "matched_at"])
-    slotted = reviews.select("reviewer_id", slot_start("matched_at", _PAUSE).alias("slot"), "matched_at", "line_item_id")
+    reviews = attempts(events, ["reviewer_id", "match_type"]).where(is_manual()).drop("match_type")
+    slotted = reviews.dropna(subset=["reviewer_id", "matched_at"]).withColumn("slot", slot_start("matched_at", _PAUSE))
 
     def apply(arrived: DataFrame, batch: str) -> None:
-        work.append(arrived.drop("matched_at").distinct(), batch)
+        work.append(arrived.drop("matched_at").distinct().withColumn("day", F.to_date("slot")), batch)
         spans = arrived.groupBy("reviewer_id", "slot").agg(
             F.min("matched_at").alias("session_start"), F.max("matched_at").alias("session_end")
         )
@@ -50,7 +51,8 @@ def _parts_of_changed_sessions(stored: DataFrame, new: DataFrame) -> DataFrame:
     numbered = spans.withColumn("opens", opens_session).withColumn("number", F.count_if("opens").over(in_time))
     session = Window.partitionBy("reviewer_id", "number")
     merged = F.struct(
-        F.min("session_start").over(session).alias("session_start"), F.max("session_end").over(session).alias("session_end")
+        F.min("session_start").over(session).alias("session_start"),
+        F.max("session_end").over(session).alias("session_end"),
     )
     return numbered.withColumns({"merged": merged, "changed": F.bool_or("is_new").over(session)}).where("changed")
 
@@ -59,5 +61,6 @@ def _with_items(sessions: DataFrame, work: DataFrame) -> DataFrame:
     """Count each session's distinct `items`, of which null is one, in the slots that it covers."""
     covered = F.sequence(slot_start("session_start", _PAUSE), F.col("session_end"), minutes(_PAUSE))
     slots = sessions.withColumn("slot", F.explode(covered))
-    items = work.join(slots, ["reviewer_id", "slot"]).select(*_SESSION, "line_item_id").distinct()
+    nearby = within_range_of(work, "day", slots, F.to_date("slot"))
+    items = nearby.join(slots, ["reviewer_id", "slot"]).select(*_SESSION, "line_item_id").distinct()
     return items.groupBy(*_SESSION).agg(F.count("*").alias("items"))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import minutes, slot_start
 from tillroll.functions.text import deep_link
 from tillroll.operators.history import earliest_per_key, first_vs_later
-from tillroll.operators.joins import keep_matching, lookup
+from tillroll.operators.joins import keep_matching, lookup, within_range_of
 from tillroll.plans.receipts.lines import PRODUCT, active_terms, has_ocr_gap, line_key
 from tillroll.plans.receipts.ocr import confident_matches
 from tillroll.plans.reviews.accuracy import first_corrections
@@ -33,13 +33,14 @@ def stream_missed_matches(events: DataFrame, target: str, *, interval: str | Non
     item = ["line_item_id"]
 
     def apply(arrived: DataFrame, batch: str) -> None:
-        reviews = arrived
+        reviews, known = arrived, None
         if deciding.exists():
-            reviews = materialize(arrived.unionByName(keep_matching(deciding.read(), arrived, item)), "reviews")
+            known = materialize(keep_matching(deciding.read(), arrived, item), "known-reviews")
+            reviews = arrived.unionByName(known)
         run_together(
             spark,
             lambda: deciding.replace_keys(_deciding_reviews(reviews), item, batch),
-            lambda: audit.replace_keys(first_corrections(reviews), item, batch, withdraw=arrived.select(item).distinct()),
+            lambda: audit.replace_keys(first_corrections(reviews), item, batch, withdraw=known),
         )
 
     return start(manual_reviews(events), "append", apply, target, interval)
@@ -54,14 +55,19 @@ def stream_ocr_gaps(
     line_item_url_base: str = LINE_ITEM_URL_BASE,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep one row per confidently matched, eligible document whose line has a zero amount."""
+    """Keep one row per confidently matched, eligible document whose line has a zero amount.
+
+    Receipts and enrolled products are read once, when the job starts.
+    """
     worklist = result_table(events.sparkSession, target)
     latest = latest_match_per_document(events.where(F.col("document_id").isNotNull()))
+    gap_lines = materialize(receipts.where(has_ocr_gap()).select("line_item_guid").distinct(), "gap-lines")
+    eligible = materialize(active_terms(rebate_products).distinct(), "eligible-products")
     link = deep_link(line_item_url_base, "line_item_guid").alias("line_item_url")
 
     def apply(documents: DataFrame, batch: str) -> None:
-        gaps = keep_matching(confident_matches(documents), receipts.where(has_ocr_gap()), "line_item_guid")
-        cases = keep_matching(gaps, active_terms(rebate_products), PRODUCT)
+        gaps = lookup(confident_matches(documents), gap_lines, "line_item_guid", "left_semi")
+        cases = lookup(gaps, eligible, PRODUCT, "left_semi")
         rows = cases.select("document_id", "line_item_guid", link, PRODUCT, "matched_at")
         worklist.replace_keys(rows, ["document_id"], batch, withdraw=documents)
 
@@ -86,13 +92,14 @@ def stream_unqueued_lines(
 
     def apply(arrived: DataFrame, batch: str) -> None:
         queued = arrived.where(F.col("created_at").isNotNull())
-        hours = queued.groupBy("line_key", slot_start("created_at", _QUEUE_DEADLINE).alias("hour")).agg(
-            F.min("created_at").alias("first_event"), F.max("created_at").alias("last_event")
-        )
         uploads = arrived.select(*upload).dropna()
-        rechecked = keep_matching(unqueued.read_or_empty(uploads), queued, "line_key").select(*upload)
-        late = _late_uploads(uploads.union(rechecked), queue_hours.append(hours, batch).read())
-        unqueued.replace_keys(late, upload, batch, withdraw=rechecked)
+        rechecked = None
+        if unqueued.exists():
+            rechecked = materialize(keep_matching(unqueued.read(), queued, "line_key"), "rechecked")
+            uploads = uploads.union(rechecked.select(*upload))
+        queue_hours.append(_hourly_bounds(queued), batch)
+        nearby = within_range_of(queue_hours.read(), "upload_day", uploads, F.to_date("uploaded_at"))
+        unqueued.replace_keys(_late_uploads(uploads, nearby), upload, batch, withdraw=rechecked)
 
     return start(both, "append", apply, target, interval)
 
@@ -104,19 +111,28 @@ def _deciding_reviews(reviews: DataFrame) -> DataFrame:
     Whoever turns out to have reviewed first, one of the last two is the earliest to correct them.
     """
     choices = reviews.dropna(subset=["reviewer_id", "matched_product_id"])
-    by_others = first_vs_later(choices, "line_item_id", REVIEW_ORDER, F.col("reviewer_id") != F.col("first.reviewer_id"))
-    roles = [rows.select(*reviews.columns, F.lit(role).alias("role")) for role, rows in enumerate([reviews, choices, by_others])]
+    by_another = F.col("reviewer_id") != F.col("first.reviewer_id")
+    pools = [reviews, choices, first_vs_later(choices, "line_item_id", REVIEW_ORDER, by_another)]
+    roles = [rows.select(*reviews.columns, F.lit(role).alias("role")) for role, rows in enumerate(pools)]
     return earliest_per_key(reduce(DataFrame.union, roles), ["line_item_id", "role"], REVIEW_ORDER).drop("role")
 
 
+def _hourly_bounds(events: DataFrame) -> DataFrame:
+    """A line's first and last event of each clock hour, filed under every day whose uploads they may serve."""
+    hours = events.groupBy("line_key", slot_start("created_at", _QUEUE_DEADLINE).alias("hour")).agg(
+        F.min("created_at").alias("first_event"), F.max("created_at").alias("last_event")
+    )
+    days = F.array(F.to_date("hour"), F.to_date(F.col("hour") - minutes(_QUEUE_DEADLINE)))
+    return hours.withColumn("upload_day", F.explode(F.array_distinct(days))).drop("hour")
+
+
 def _late_uploads(uploads: DataFrame, queue_hours: DataFrame) -> DataFrame:
     """The distinct uploads without an event up to their `deadline`."""
     timed = uploads.withColumn("deadline", F.col("uploaded_at") + minutes(_QUEUE_DEADLINE))
-    covered = F.array(slot_start("uploaded_at", _QUEUE_DEADLINE), slot_start("deadline", _QUEUE_DEADLINE))
-    first_fits, last_fits = (F.col(name).between(F.col("uploaded_at"), F.col("deadline")) for name in ("first_event", "last_event"))
-    checked = (
-        lookup(timed.withColumn("hour", F.explode(covered)), queue_hours, ["line_key", "hour"])
-        .groupBy(*timed.columns)
-        .agg(F.count_if(first_fits | last_fits).alias("timely"))
-    )
-    return checked.where(F.col("timely") == 0).drop("timely")
+    allowed = F.col("uploaded_at"), F.col("deadline")
+    in_time = [
+        F.col("line_key") == F.col("queued_line"),
+        F.to_date("uploaded_at") == F.col("upload_day"),
+        F.col("first_event").between(*allowed) | F.col("last_event").between(*allowed),
+    ]
+    return timed.join(queue_hours.withColumnRenamed("line_key", "queued_line"), in_time, "left_anti").distinct()
