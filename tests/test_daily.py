@@ -14,6 +14,7 @@ from tillroll.plans.daily import jobs, refresh
 from tillroll.plans.plain_sql import plain_sql
 from tillroll.settings import EXAMPLE, Settings
 from tillroll.sources.stored_table import StoredTable
+from tillroll.sources.tables import InputError, read_table
 
 
 def test_missing_inputs_are_named_before_anything_is_written(messy_dir, tmp_path, capsys):
@@ -25,6 +26,19 @@ def test_missing_inputs_are_named_before_anything_is_written(messy_dir, tmp_path
     assert not (tmp_path / "out").exists()
 
 
+def test_a_missing_nested_field_is_named(spark, messy_dir, tmp_path):
+    events = read_table(spark, messy_dir, "review_events")
+    document = events.parsed_document.dropFields("origin_entity_id")
+    events.withColumn("parsed_document", document).write.parquet(f"{tmp_path}/review_events.parquet")
+    with pytest.raises(InputError, match="parsed_document.origin_entity_id"):
+        read_table(spark, str(tmp_path), "review_events")
+
+
+def test_a_single_file_cannot_be_followed(messy_dir, tmp_path, capsys):
+    assert main(["stream", "stream_review_intake", "--input", messy_dir, "--output", str(tmp_path)]) == 1
+    assert "must be a folder" in capsys.readouterr().err
+
+
 def test_a_restart_finishes_the_missing_report_and_touches_nothing_else(spark, messy_dir, tmp_path, monkeypatch):
     def stop(*args, **options):
         raise InterruptedError

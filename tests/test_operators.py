@@ -113,12 +113,20 @@ def test_similar_sets_miss_no_pair_at_any_size(chance, threshold):
 
 
 def test_one_edit_pairs_among_all_short_keys():
-    keys = ["".join(letters) for size in range(1, 5) for letters in product("ab1", repeat=size)]
+    keys = ["".join(letters) for size in range(5) for letters in product("ab1", repeat=size)]
     sides = (frame(f"{name} string", [(key,) for key in keys]) for name in "ab")
     expected = sorted((a, b) for a, b in product(keys, keys) if edit_distance(a, b) == 1)
     assert in_order(similarity.one_edit_pairs(*sides, "a", "b")) == expected
 
 
+def test_an_edit_is_found_anywhere_in_a_long_key(chance):
+    key = "".join(chance.choices("abcdef", k=192))
+    near = {key[:at] + new + key[at + cut :] for at in range(193) for new, cut in (("x", 0), ("x", 1), ("", 1))} - {key}
+    others = frame("b string", [(other,) for other in {*near, key, "xx" + key[2:]}])
+    pairs = similarity.one_edit_pairs(frame("a string", [(key,)]), others, "a", "b")
+    assert in_order(pairs) == [(key, other) for other in sorted(near)]
+
+
 def test_count_reached_counts_each_member_once(chance):
     links = {(chance.randrange(8), chance.choice([0, 0, 1, *range(12)])) for _ in range(40)}
     members = [(chance.choice([0, 0, 0, *range(14)]), chance.randrange(2), chance.randrange(40)) for _ in range(150)]

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tests.building import at, table
 from tests.comparing import as_tuples, assert_same_table, duck, in_order
 from tillroll.plans.plain_sql import plain_sql
-from tillroll.plans.rebates import enrichment, jobs, status
+from tillroll.plans.rebates import enrichment, increments, jobs, status
 from tillroll.settings import EXAMPLE
-from tillroll.sources.stored_table import StoredTable
 
 
 @pytest.fixture
@@ -43,15 +42,18 @@ def test_further_rebate_columns_pass_through(sources):
     assert {row[7:9] for row in as_tuples(view)} == {("own", 3)}
 
 
-def test_an_increment_rewrites_only_the_rebates_that_it_touches(spark, sources, tmp_path):
-    stored, cutoff = StoredTable(spark, str(tmp_path)), date(2024, 1, 15)
-    enrichment.apply_increment(stored, "first", sources.synced(None, cutoff), sources.synced(None, cutoff))
+def test_a_late_sync_rewrites_only_the_rebates_that_it_touches(spark, sources, tmp_path):
+    newer_rebate = table("rebates", {"rebate_id": 4, "synced_at": at("03-01")})
+    recent = replace(sources, rebates=sources.rebates.union(newer_rebate))
+    incomplete = replace(recent, line_versions=recent.line_versions.where("external_line_item_guid = 'old'"))
+    stored = increments.apply_new_syncs(incomplete, str(tmp_path))
     assert as_tuples(stored.read().where("rebate_id = 1").select("sku")) == [("S0",)]
-    for name in ("second", "second", "second again"):
-        enrichment.apply_increment(stored, name, sources, sources.synced(cutoff, None))
-    written = spark.read.parquet(stored.versions.path_of(stored.versions.newest()))
-    assert as_tuples(written.select("rebate_id", "sku")) == [(1, "S1")]
-    assert in_order(stored.read()) == in_order(enrichment.enrich_rebates(sources))
+
+    for _ in range(2):
+        stored = increments.apply_new_syncs(recent, str(tmp_path))
+    _, change_set = stored.versions.live
+    assert as_tuples(spark.read.parquet(stored.versions.path_of(change_set)).select("rebate_id", "sku")) == [(1, "S1")]
+    assert in_order(stored.read()) == in_order(enrichment.enrich_rebates(recent))
 
 
 def test_a_stopped_refresh_resumes_with_the_missing_increment(spark, messy_dir, tmp_path, monkeypatch):
@@ -63,7 +65,7 @@ def test_a_stopped_refresh_resumes_with_the_missing_increment(spark, messy_dir,
             raise InterruptedError
         return enrich(*args, **options)
 
-    monkeypatch.setattr(enrichment, "enrich_rebates", stop_at_third_call)
+    monkeypatch.setattr(increments, "enrich_rebates", stop_at_third_call)
     with pytest.raises(InterruptedError):
         jobs.refresh_enriched_rebates(spark, messy_dir, settings)
     resumed = jobs.refresh_enriched_rebates(spark, messy_dir, settings)

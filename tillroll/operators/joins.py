@@ -49,13 +49,13 @@ def drop_matching(rows: DataFrame, other: DataFrame, on: Keys, *, match_nulls: b
     return lookup(rows, other.select(*key_list(on)).distinct(), on, "left_anti", match_nulls=match_nulls)
 
 
-def within_range_of(rows: DataFrame, column: str, other: DataFrame, values: ColumnOrName) -> DataFrame:
-    """The rows whose column is null or lies between the least and the greatest of `values` in `other`.
+def within_dates_of(rows: DataFrame, day: str, other: DataFrame, other_day: ColumnOrName) -> DataFrame:
+    """The rows that are undated or dated between the first and the last date in `other`.
 
     The two bounds are fetched at once, so that the scan of a long history can skip most of its files.
     """
-    least, greatest = other.agg(F.min(values), F.max(values)).first()
-    return rows.where(F.col(column).isNull() | F.col(column).between(F.lit(least), F.lit(greatest)))
+    first, last = other.agg(F.min(other_day), F.max(other_day)).first()
+    return rows.where(F.col(day).isNull() | F.col(day).between(F.lit(first), F.lit(last)))
 
 
 def left_join_many(rows: DataFrame, children: DataFrame, on: Keys) -> DataFrame:

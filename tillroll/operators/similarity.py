@@ -16,6 +16,9 @@ from tillroll.functions.text import ColumnOrName, jaccard
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
 
+# A key is divided into at most this many places where an edit may be.
+_PLACES_PER_KEY = 64
+
 # Set sizes within this factor of each other are treated as one size class.
 _SIZE_CLASS_RATIO = 1.1
 
@@ -28,14 +31,13 @@ def one_edit_apart(left: ColumnOrName, right: ColumnOrName) -> Column:
 def one_edit_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """All distinct pairs of keys that are `one_edit_apart`.
 
-    A pattern fits at most one key per character of the alphabet, so no pattern can be hot.
+    Keys with a common signature differ in a single character, so a signature has at most one key per
+    letter of the alphabet. Only in very long keys does a place span several characters, which keeps
+    their cost linear in their length.
     """
-
-    def signed(rows: DataFrame, key: str) -> DataFrame:
-        patterns = _with_typo_patterns(rows.select(key).distinct(), key)
-        return patterns.select(key, F.xxhash64("pattern").alias("signature"))
-
-    candidates = signed(left, left_key).join(signed(right, right_key).hint("merge"), "signature")
+    ours = _with_edit_signatures(left.select(left_key).distinct(), left_key)
+    theirs = _with_edit_signatures(right.select(right_key).distinct(), right_key)
+    candidates = ours.join(theirs.hint("merge"), "signature")
     return candidates.where(one_edit_apart(left_key, right_key)).select(left_key, right_key).distinct()
 
 
@@ -67,16 +69,17 @@ def similar_sets(left: DataFrame, right: DataFrame, left_set: str, right_set: st
     return scored.where(F.col("similarity") >= float(bound))
 
 
-def _with_typo_patterns(rows: DataFrame, key: str) -> DataFrame:
-    """Repeat each row for every `pattern` made by putting one wildcard in or over a character of its key.
+def _with_edit_signatures(keys: DataFrame, key: str) -> DataFrame:
+    """Repeat each key for every place where it may differ from a key of its own length, or one more or less.
 
-    Two keys of letters and digits share a pattern exactly if they are at most one edit apart.
+    A `signature` hashes the length of the longer key, and the text before and after that place.
     """
-    text, step = F.col(key), F.col("_step")
-    head = F.substr(text, F.lit(1), F.shiftright(step, 1))
-    tail = F.substr(text, F.shiftright(step + 1, 1) + 1)
-    steps = rows.withColumn("_step", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
-    return steps.withColumn("pattern", F.concat(head, F.lit("?"), tail)).drop("_step")
+    longer, start = F.col("longer"), F.col("start")
+    width = F.ceil(longer / _PLACES_PER_KEY).cast("int")
+    places = keys.withColumn("longer", F.explode(F.array(F.greatest(F.length(key), F.lit(1)), F.length(key) + 1)))
+    places = places.withColumn("start", F.explode(F.sequence(F.lit(0), longer - 1, width)))
+    signature = F.xxhash64(longer, start, F.left(key, start), F.right(key, longer - start - width))
+    return places.select(key, signature.alias("signature"))
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:

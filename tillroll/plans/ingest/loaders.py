@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_blank
-from tillroll.operators.joins import drop_matching, within_range_of
+from tillroll.operators.joins import drop_matching, within_dates_of
 from tillroll.plans.catalog.feeds import validate_vendor_products
 from tillroll.plans.rebates.syncs import merge_supplier_lines
 from tillroll.session import run_together
@@ -82,5 +82,5 @@ def _unseen(events: DataFrame, table: StoredTable) -> DataFrame:
     fresh = events.dropDuplicates(["event_id"])
     if not table.exists():
         return fresh
-    stored = within_range_of(table.read(), "created_date", events, "created_date")
+    stored = within_dates_of(table.read(), "created_date", events, "created_date")
     return fresh.join(stored, "event_id", "left_anti")

@@ -14,8 +14,8 @@ from tillroll.functions.numbers import parse_amount
 from tillroll.functions.text import decode_enum
 from tillroll.operators.joins import drop_matching, keep_matching, lookup
 from tillroll.plans.rebates.status import PAID, REFUSED, rebate_status
-from tillroll.plans.rebates.syncs import LINE_ID, current_lines, current_rebates
-from tillroll.plans.receipts.lines import PRODUCT, active_terms, has_ocr_gap, line_key
+from tillroll.plans.rebates.syncs import LINE_ID, VERSION_ORDER, current_lines, current_rebates
+from tillroll.plans.receipts.lines import PRODUCT, active_terms, has_ocr_gap, line_key, with_eligibility
 from tillroll.plans.reviews.accuracy import first_review_outcomes
 from tillroll.plans.reviews.attempts import manual_reviews
 
@@ -25,8 +25,7 @@ _SHORTFALLS = {0: "no_receipt", 1: "unmatched", 2: "not_eligible", 3: "ocr_gap"}
 
 def linked_lines(links: DataFrame, line_versions: DataFrame) -> DataFrame:
     """Each distinct link with the `line_key` and `line_item_id` that its supplier line names now."""
-    versions = line_versions.select(LINE_ID, "external_line_item_guid", "external_line_item_id", "synced_at")
-    lines = current_lines(versions).select(
+    lines = current_lines(line_versions.select(LINE_ID, *VERSION_ORDER)).select(
         LINE_ID,
         line_key("external_line_item_guid"),
         F.col("external_line_item_id").alias("line_item_id"),
@@ -67,9 +66,8 @@ def unsupported_rebate_claims(
     A row bears a claim out if its product has an active term and neither of its amounts is zero.
     A line with several rows is judged by the one that gets furthest.
     """
-    enrolled = active_terms(rebate_products).distinct().withColumn("eligible", F.lit(True))
-    rows = lookup(receipts.select(line_key(), PRODUCT, has_ocr_gap().alias("has_gap")), enrolled, PRODUCT)
-    passed = F.when(F.col(PRODUCT).isNull(), 1).when(F.col("eligible").isNull(), 2).when(F.col("has_gap"), 3)
+    rows = with_eligibility(receipts.select(line_key(), PRODUCT, has_ocr_gap().alias("has_gap")), rebate_products)
+    passed = F.when(F.col(PRODUCT).isNull(), 1).when(~F.col("eligible"), 2).when(F.col("has_gap"), 3)
     lines = rows.groupBy("line_key").agg(F.max(passed.otherwise(len(_SHORTFALLS))).alias("passed"))
     standing = current_rebates(rebates).where(F.col("status_enum").isNull() | ~F.col("status_enum").isin(*REFUSED))
     judged = lookup(linked, lines, "line_key").fillna({"passed": 0}).where(F.col("passed") < len(_SHORTFALLS))
@@ -83,10 +81,9 @@ def receipt_to_rebate_funnel(
     rebates: DataFrame, linked: DataFrame, receipts: DataFrame, rebate_products: DataFrame
 ) -> DataFrame:
     """Per upload week, the lines that were uploaded, and of those matched, eligible, claimed and paid."""
-    enrolled = active_terms(rebate_products).distinct().withColumn("eligible", F.lit(True))
     rows = receipts.select(line_key(), PRODUCT, "uploaded_at").where(F.col("line_key").isNotNull())
     lines = (
-        lookup(rows, enrolled, PRODUCT)
+        with_eligibility(rows, rebate_products)
         .groupBy("line_key")
         .agg(
             week_start(F.min("uploaded_at")).alias("upload_week"),

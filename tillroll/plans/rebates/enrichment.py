@@ -1,20 +1,17 @@
-"""The operations view of rebates, built whole or kept current increment by increment."""
+"""The operations view: rebates with everything that staff need to investigate them."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from datetime import date
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import decode_enum, deep_link, fold
-from tillroll.operators.joins import keep_matching, left_join_many, lookup
+from tillroll.operators.joins import left_join_many, lookup
 from tillroll.plans.rebates.status import STATUS_LABELS, submission_lag, with_supplier_name
-from tillroll.plans.rebates.syncs import LINE_ID, current_lines
+from tillroll.plans.rebates.syncs import LINE_ID, VERSION_ORDER, current_lines
 from tillroll.settings import LINE_ITEM_URL_BASE, REBATE_URL_BASE
-from tillroll.sources.scratch import materialize
-from tillroll.sources.stored_table import StoredTable
 
 
 @dataclass(frozen=True)
@@ -29,11 +26,6 @@ class RebateSources:
 
     TABLES = ("rebates", "rebate_line_links", "supplier_line_items", "receipt_lines", "rebate_suppliers")
 
-    def synced(self, since: date | None, before: date | None) -> RebateSources:
-        """Narrow rebates and line versions to a span of sync dates. Undated rows are the oldest."""
-        rebates, versions = (_synced(rows, since, before) for rows in (self.rebates, self.line_versions))
-        return replace(self, rebates=rebates, line_versions=versions)
-
 
 def enrich_rebates(
     sources: RebateSources, *, line_item_url_base: str = LINE_ITEM_URL_BASE, rebate_url_base: str = REBATE_URL_BASE
@@ -56,9 +48,8 @@ def enrich_rebates(
     rebates = sources.rebates.select(
         F.struct("*").alias("rebate"), "rebate_id", "supplier_id", submission_lag().alias("lag")
     )
-    lines = current_lines(
-        sources.line_versions.select(LINE_ID, "external_line_item_guid", "external_line_item_id", "synced_at")
-    ).withColumn("guid", fold("external_line_item_guid"))
+    newest = current_lines(sources.line_versions.select(LINE_ID, *VERSION_ORDER))
+    lines = newest.withColumn("guid", fold("external_line_item_guid"))
     receipts = sources.receipts.select(
         fold("line_item_guid").alias("guid"), *(F.col(source).alias(name) for name, source in receipt_columns.items())
     )
@@ -78,29 +69,3 @@ def enrich_rebates(
         *receipt_columns,
         F.col("lag").alias("days_between_created_and_submitted"),
     )
-
-
-def apply_increment(
-    table: StoredTable, name: str, received: RebateSources, increment: RebateSources, **url_bases: str
-) -> None:
-    """Bring a stored `enrich_rebates` table up to date by reworking only the rebates that an increment touches.
-
-    `received` is everything so far, the increment included. A rebate is touched by a row of its own or
-    by a version of a line linked to it. The first call builds the whole table. Each call is one commit
-    that records `name`, so an increment takes effect exactly once however often it is applied.
-    """
-    if table.has_applied(name):
-        return
-    if table.exists():
-        through_lines = keep_matching(received.links, increment.line_versions, LINE_ID)
-        touched = increment.rebates.select("rebate_id").union(through_lines.select("rebate_id"))
-        touched = materialize(touched.distinct(), "touched")
-        received = replace(received, rebates=received.rebates.join(touched, "rebate_id", "left_semi"))
-    table.replace_keys(enrich_rebates(received, **url_bases), ["rebate_id"], name)
-
-
-def _synced(rows: DataFrame, since: date | None, before: date | None) -> DataFrame:
-    synced_at = F.col("synced_at")
-    if since:
-        rows = rows.where(synced_at >= F.lit(since))
-    return rows.where(synced_at.isNull() | (synced_at < F.lit(before))) if before else rows

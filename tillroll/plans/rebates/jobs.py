@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.dates import day_or_today
 from tillroll.operators.classifier import load_model, store_model
-from tillroll.plans.rebates import claims, enrichment, risk, status
+from tillroll.plans.rebates import claims, enrichment, increments, risk, status
 from tillroll.plans.rebates.enrichment import RebateSources
 from tillroll.settings import EXAMPLE, Settings
 from tillroll.sources.scratch import materialize, output_folder
-from tillroll.sources.stored_table import StoredTable, publish
+from tillroll.sources.stored_table import publish
 from tillroll.sources.tables import read_table, read_tables
 
 
@@ -23,18 +21,15 @@ def enrich_rebates(spark: SparkSession, data_dir: str, settings: Settings = EXAM
 
 
 def refresh_enriched_rebates(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
-    """Keep the operations table current, reworking only the rebates that each span of syncs touches.
+    """Keep the operations table current by reworking only the rebates that new syncs touch.
 
-    The `sync_cutoffs` divide the syncs into increments. A closed increment is applied once. The
-    last one is still open, so it is applied again on every new run date.
+    A table that is far behind catches up in steps, one for each of the `sync_cutoffs`.
     """
     sources = RebateSources(*read_tables(spark, data_dir, *RebateSources.TABLES))
-    table = StoredTable(spark, output_folder(spark, settings.output_dir, "current_enriched_rebates"))
-    for since, before in pairwise([None, *sorted(settings.sync_cutoffs), None]):
-        name = f"before-{before}" if before else f"as-of-{day_or_today(spark, settings.as_of)}"
-        received, increment = sources.synced(None, before), sources.synced(since, before)
-        enrichment.apply_increment(table, name, received, increment, **settings.url_bases)
-    return table.read()
+    path = output_folder(spark, settings.output_dir, "refresh_enriched_rebates")
+    for cutoff in sorted(settings.sync_cutoffs):
+        increments.apply_new_syncs(increments.synced_before(sources, cutoff), path, **settings.url_bases)
+    return increments.apply_new_syncs(sources, path, **settings.url_bases).read()
 
 
 def rebate_status_matrix(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:

@@ -12,6 +12,7 @@ from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.stored_table import StoredTable
 
 LINE_ID = "supplier_line_item_id"
+VERSION_ORDER = ("synced_at", "external_line_item_guid", "external_line_item_id")
 
 
 def current_rebates(rebates: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def current_rebates(rebates: DataFrame) -> DataFrame:
 
 def current_lines(versions: DataFrame) -> DataFrame:
     """The newest version of each supplier line, whatever its tenant."""
-    return latest_per_key(versions, LINE_ID, ["synced_at", "external_line_item_guid", "external_line_item_id"])
+    return latest_per_key(versions, LINE_ID, VERSION_ORDER)
 
 
 def merge_supplier_lines(table: StoredTable, batches: Mapping[str, DataFrame]) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import any_zero
 from tillroll.functions.text import fold_or_null
+from tillroll.operators.joins import lookup
 
 PRODUCT = "global_product_catalog_id"
 
@@ -35,3 +36,9 @@ def active_terms(rebate_products: DataFrame) -> DataFrame:
     """The catalog id of each product that earns rebates, once per enrolment and active term."""
     terms = rebate_products.select(PRODUCT, F.explode("terms.term_status").alias("term_status"))
     return terms.where(F.col("term_status") == "Active").select(PRODUCT)
+
+
+def with_eligibility(rows: DataFrame, rebate_products: DataFrame) -> DataFrame:
+    """Add `eligible`: whether the row's product has an active term."""
+    enrolled = active_terms(rebate_products).distinct().withColumn("eligible", F.lit(True))
+    return lookup(rows, enrolled, PRODUCT).fillna({"eligible": False})

@@ -88,8 +88,10 @@ def ocr_gap_repair_hints(receipts: DataFrame) -> DataFrame:
     matched = receipts.where(F.col(PRODUCT).isNotNull())
     gaps = materialize(matched.where(cost == 0).select("line_item_guid", PRODUCT, store()).distinct(), "gaps")
     priced = matched.where(cost > 0).distinct()
-    evidence = priced.select(PRODUCT, cost, F.explode(F.array_distinct(F.array(store(), F.lit(None)))).alias("store"))
-    medians = materialize(exact_medians(keep_matching(evidence, gaps, PRODUCT), scope, "cost"), "medians")
+    both_scopes = F.explode(F.array_distinct(F.array("store", F.lit(None)))).alias("store")
+    evidence = priced.select(PRODUCT, cost, store()).select(PRODUCT, "cost", both_scopes)
+    needed = keep_matching(evidence, gaps.select(PRODUCT, both_scopes), scope, match_nulls=True)
+    medians = materialize(exact_medians(needed, scope, "cost"), "medians")
 
     def hint(basis: str) -> Column:
         return F.struct(F.lit(basis).alias("basis"), "count", "median").alias(f"by_{basis}")

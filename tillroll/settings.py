@@ -35,7 +35,7 @@ class Settings:
         brand: The brand whose catalog is built; every brand if unset.
         audited_reviewer: The reviewer whose misses are listed; every reviewer if unset.
         matrix_month: Any day of the month in the status matrix; the month before `as_of` if unset.
-        sync_cutoffs: The dates that divide rebate syncs into increments of the operations table.
+        sync_cutoffs: Sync dates at which the operations table is committed while it catches up.
         output_dir: Where tables are stored; a new folder under `spark.checkpoint.dir` if unset.
     """
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources import files
@@ -24,6 +25,17 @@ def read_stream(
     return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once, in the batch in which it first arrives.
+
+    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle, so a flood of redeliveries
+    does not land on one task. A row is new if the first and last batch that held it have the same time.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 def result_table(spark: SparkSession, target: str) -> StoredTable:
     """The table that the job with this target maintains."""
     return StoredTable(spark, f"{target}/result")

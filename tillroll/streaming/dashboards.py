@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import Period, slot_start
+from tillroll.functions.text import as_text
+from tillroll.operators.joins import keep_matching
 from tillroll.plans.rebates.status import rebate_status
 from tillroll.plans.rebates.syncs import current_rebates
 from tillroll.plans.reviews.productivity import progress_to_goal, resolve_roster, team_activity
 from tillroll.plans.workload.intake import needs_review
 from tillroll.settings import DAILY_GOAL, Roster
 from tillroll.sources.stored_table import StoredTable
-from tillroll.streaming.batches import result_table, start
+from tillroll.streaming.batches import first_arrivals, result_table, start
 
 
 def live_productivity(
@@ -30,35 +32,40 @@ def live_productivity(
 ) -> StreamingQuery:
     """Keep each roster analyst's distinct items of one month, and their progress toward its goal.
 
-    The state is that month's pairs of analyst and item, so use a new target for each month.
+    The state is that month's pairs of analyst and item, so use a new target for each month or roster.
     """
     dashboard = result_table(events.sparkSession, target)
     team = resolve_roster(accounts, roster)
     in_month = team_activity(events, team).where(Period.month_of(month).contains("matched_at"))
-    counts = in_month.select("reviewer_id", "line_item_id").dropDuplicates().groupBy("reviewer_id").count()
 
-    def apply(totals: DataFrame, batch: str) -> None:
+    def apply(new_items: DataFrame, batch: str) -> None:
+        items = new_items.select("reviewer_id", F.lit(1).alias("count"))
+        if dashboard.exists():
+            items = items.union(dashboard.read().select(as_text("user_id"), "mtd_total"))
+        totals = items.groupBy("reviewer_id").agg(F.sum("count").alias("count"))
         dashboard.publish(progress_to_goal(team, totals, month, daily_goal), batch)
 
-    return start(counts, "complete", apply, target, interval)
+    return start(first_arrivals(in_month.select("reviewer_id", "line_item_id")), "update", apply, target, interval)
 
 
 def stream_review_intake(events: DataFrame, target: str, *, interval: str | None = None) -> StreamingQuery:
     """Keep the number of distinct events, and of those that need review, per clock hour and bucket."""
     hours = result_table(events.sparkSession, target)
-    counts = (
-        events.where(F.col("created_at").isNotNull())
-        .withColumns({"hour_start": slot_start("created_at", 60), "review": needs_review()})
-        .select("event_id", "hour_start", "bucket_name", "review")
-        .dropDuplicates(["event_id"])
-        .groupBy("hour_start", "bucket_name")
-        .agg(F.count("*").alias("event_count"), F.count_if("review").alias("review_count"))
+    key = ["hour_start", "bucket_name"]
+    dated = events.where(F.col("created_at").isNotNull()).select(
+        "event_id", slot_start("created_at", 60).alias("hour_start"), "bucket_name", needs_review().alias("review")
     )
 
-    def apply(changed: DataFrame, batch: str) -> None:
-        hours.replace_keys(changed, ["hour_start", "bucket_name"], batch)
+    def apply(new_events: DataFrame, batch: str) -> None:
+        counts = new_events.groupBy(*key).agg(
+            F.count("*").alias("event_count"), F.count_if("review").alias("review_count")
+        )
+        if hours.exists():
+            both = counts.union(keep_matching(hours.read(), new_events, key, match_nulls=True))
+            counts = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in ("event_count", "review_count")))
+        hours.replace_keys(counts, key, batch)
 
-    return start(counts, "update", apply, target, interval)
+    return start(first_arrivals(dated), "update", apply, target, interval)
 
 
 def stream_rebate_status(rebates: DataFrame, target: str, *, interval: str | None = None) -> StreamingQuery:

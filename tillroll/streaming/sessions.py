@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import minutes, slot_start
-from tillroll.operators.joins import within_range_of
+from tillroll.operators.joins import within_dates_of
 from tillroll.plans.reviews.attempts import attempts, is_manual
 from tillroll.sources.scratch import materialize
 from tillroll.sources.stored_table import StoredTable
@@ -61,6 +61,6 @@ def _with_items(sessions: DataFrame, work: DataFrame) -> DataFrame:
     """Count each session's distinct `items`, of which null is one, in the slots that it covers."""
     covered = F.sequence(slot_start("session_start", _PAUSE), F.col("session_end"), minutes(_PAUSE))
     slots = sessions.withColumn("slot", F.explode(covered))
-    nearby = within_range_of(work, "day", slots, F.to_date("slot"))
+    nearby = within_dates_of(work, "day", slots, F.to_date("slot"))
     items = nearby.join(slots, ["reviewer_id", "slot"]).select(*_SESSION, "line_item_id").distinct()
     return items.groupBy(*_SESSION).agg(F.count("*").alias("items"))

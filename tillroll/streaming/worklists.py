@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import minutes, slot_start
 from tillroll.functions.text import deep_link
 from tillroll.operators.history import earliest_per_key, first_vs_later
-from tillroll.operators.joins import keep_matching, lookup, within_range_of
+from tillroll.operators.joins import keep_matching, lookup, within_dates_of
 from tillroll.plans.receipts.lines import PRODUCT, active_terms, has_ocr_gap, line_key
 from tillroll.plans.receipts.ocr import confident_matches
 from tillroll.plans.reviews.accuracy import first_corrections
@@ -86,9 +86,9 @@ def stream_unqueued_lines(
     spark = receipts.sparkSession
     unqueued, queue_hours = result_table(spark, target), StoredTable(spark, f"{target}/queue_hours")
     upload = ["line_key", "uploaded_at"]
-    both = receipts.select(line_key(), "uploaded_at").dropna().unionByName(
-        events.select(line_key("parsed_document.origin_entity_id"), "created_at").dropna(), allowMissingColumns=True
-    )
+    uploaded = receipts.select(line_key(), "uploaded_at").dropna()
+    created = events.select(line_key("parsed_document.origin_entity_id"), "created_at").dropna()
+    both = uploaded.unionByName(created, allowMissingColumns=True)
 
     def apply(arrived: DataFrame, batch: str) -> None:
         queued = arrived.where(F.col("created_at").isNotNull())
@@ -98,7 +98,7 @@ def stream_unqueued_lines(
             rechecked = materialize(keep_matching(unqueued.read(), queued, "line_key"), "rechecked")
             uploads = uploads.union(rechecked.select(*upload))
         queue_hours.append(_hourly_bounds(queued), batch)
-        nearby = within_range_of(queue_hours.read(), "upload_day", uploads, F.to_date("uploaded_at"))
+        nearby = within_dates_of(queue_hours.read(), "upload_day", uploads, F.to_date("uploaded_at"))
         unqueued.replace_keys(_late_uploads(uploads, nearby), upload, batch, withdraw=rechecked)
 
     return start(both, "append", apply, target, interval)
