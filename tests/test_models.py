@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import ranking_accuracy
-from tests.building import attempt, event, frame, table
+from tests.building import at, attempt, event, frame, table
 from tests.comparing import as_tuples, duck, in_order, sample_dir
 from tillroll.operators.classifier import train_classifier, with_probability
 from tillroll.plans.catalog import jobs as catalog_jobs
 from tillroll.plans.catalog.linkage import learned_feed_linkage
+from tillroll.plans.rebates.claims import linked_lines
 from tillroll.plans.rebates.jobs import rebate_dispute_risk
+from tillroll.plans.rebates.risk import FEATURES, rebate_cases
 from tillroll.plans.reviews import risk
 from tillroll.plans.reviews.jobs import missed_match_risk
 from tillroll.sources.tables import read_tables
@@ -51,6 +53,16 @@ def test_attempts_after_the_cutoff_or_the_first_review_do_not_move_a_risk():
     assert risk_after == pytest.approx(risk_before)
 
 
+def test_a_rebates_own_syncs_do_not_move_its_features():
+    def features(*syncs):
+        rows = [(1, 2, code, 3, date(2024, 1, 1), date(2024, 2, 1), at(moment)) for code, moment in syncs]
+        linked = linked_lines(table("rebate_line_links", (1, 5)), table("supplier_line_items", (5, "g")))
+        receipts = table("receipt_lines", {"line_item_guid": "G", "quantity": "0"})
+        return as_tuples(rebate_cases(table("rebates", *rows), linked, receipts).select(*FEATURES))
+
+    assert features((2, "02-01")) == features((2, "02-01"), (3, "02-09"), (3, "02-09"))
+
+
 def test_a_classifier_without_examples_is_undecided():
     model = train_classifier(frame("colour string, label boolean", []), "label", ["colour"])
     assert as_tuples(with_probability(model, frame("colour string", [("red",)]), ["colour"], "p")) == [("red", 0.5)]
@@ -68,6 +80,20 @@ def test_links_are_recovered_from_content(spark):
     assert sum(hits) / len(hits) >= 0.85
 
 
+def test_a_sku_shared_by_everything_does_not_hide_the_right_listing():
+    # Made-up feeds in which one placeholder SKU is everywhere and every tenth external id is garbled.
+    numbers = range(1000, 1300)
+    pages = [(number, "Acme", None, f"Shelf n{number}", None, None, "SKU-1", f"0{number}") for number in numbers]
+    offers = [
+        (number, f"{number}" if number % 10 else f"{number}.0", "ACME", f"n{number} shelf", "SKU-1", f"{number}")
+        for number in numbers
+    ]
+    scrape = table("scraped_products", *pages, (None, "Acme"))
+    links = in_order(learned_feed_linkage(scrape, table("vendor_products", *offers, offers[0], (1,))))
+    assert links[0] == (1, None, None, None)
+    assert [row[1:3] for row in links[1:]] == [(number if number % 10 else None, number) for number in numbers]
+
+
 def test_a_products_own_external_id_does_not_move_its_prediction(spark):
     scrape, vendor = read_tables(spark, sample_dir("sf0.001"), "scraped_products", "vendor_products")
     before = learned_feed_linkage(scrape, vendor).dropna().orderBy("vendor_product_id").first()

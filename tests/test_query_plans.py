@@ -42,6 +42,11 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed):
     assert joined.collect() == [(79_999, 60_000)]
 
 
+def test_a_left_join_without_a_hot_key_stays_a_single_join(spark, skewed):
+    joined = left_join_many(spark.range(100).toDF("key"), skewed.where("key > 0"), "key")
+    assert executed_plan(joined).count("Join") == 1
+
+
 def test_histories_are_reduced_before_the_shuffle(skewed):
     plan = executed_plan(latest_per_key(skewed, "key", ["id"]))
     assert "partial_max" in plan and "Window" not in plan

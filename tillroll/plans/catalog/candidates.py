@@ -51,8 +51,9 @@ def build_catalog(
     *,
     brand: str | None = None,
     id_mode: IdMode = "stable",
+    sort: bool = True,
 ) -> DataFrame:
-    """The upload rows of one brand, named in any case, or of all brands.
+    """The upload rows of one brand, named in any case, or of all brands, by default sorted by brand and model.
 
     A candidate must be the best under all four keys. Those whose UPC is anywhere in the catalog are
     then dropped, with no runner-up taking their place, and those whose model is a known manufacturer
@@ -64,7 +65,8 @@ def build_catalog(
     new = drop_existing(winners, catalog, "upc_key", normalize_digits("upc"))
     flagged = flag_collisions(new, catalog, "model_key", manufacturer_keys(), "model_in_catalog")
     chosen = contenders.join(flagged.select(ORDINAL, "model_in_catalog"), ORDINAL)
-    return to_upload_format(chosen, _CONTENT, id_mode).orderBy(*UPLOAD_ORDER)
+    rows = to_upload_format(chosen, _CONTENT, id_mode)
+    return rows.orderBy(*UPLOAD_ORDER) if sort else rows
 
 
 def catalog_candidate_outcomes(

@@ -114,4 +114,4 @@ def learned_feed_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upload_rows(spark: SparkSession, data_dir: str, brand: str | None) -> DataFrame:
-    return candidates.build_catalog(*read_tables(spark, data_dir, *_FEEDS, "product_catalog"), brand=brand)
+    return candidates.build_catalog(*read_tables(spark, data_dir, *_FEEDS, "product_catalog"), brand=brand, sort=False)

@@ -7,7 +7,7 @@ known links is an honest estimate of how well the garbled ones are recovered.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +18,7 @@ from tillroll.functions.text import as_text, fold_or_null, jaccard, words
 from tillroll.operators.classifier import train_classifier, with_probability
 from tillroll.operators.joins import lookup
 from tillroll.plans.catalog.evidence import barcode, product_code
+from tillroll.session import run_together
 from tillroll.sources.scratch import materialize
 
 _FIELDS = ("sku", "barcode", "name", "brand")
@@ -35,14 +36,18 @@ def learned_feed_linkage(scrape: DataFrame, vendor: DataFrame, *, folds: int = 2
     """
     if folds < 2:
         raise ValueError("At least two folds are needed to keep a product's label out of its model")
-    known = materialize(_known_links(scrape, vendor), "known-links")
-    pages = _profiles(scrape.where(F.col("product_id").isNotNull()), "product_id", "brand", "product_name", "gtin")
-    offers = _profiles(vendor, "vendor_product_id", "brand_name", "title", "upc")
-    labelled = _comparisons(offers, pages).join(known, "vendor_product_id").withColumns(
-        {
-            "is_link": F.col("product_id") == F.col("known_product_id"),
-            "fold": F.pmod(F.xxhash64("vendor_product_id"), F.lit(folds)),
-        }
+    listings = scrape.where(F.col("product_id").isNotNull())
+    known, pages, offers = run_together(
+        scrape.sparkSession,
+        lambda: materialize(_known_links(listings, vendor), "known-links"),
+        lambda: _profiles(listings, "product_id", "brand", "product_name", "gtin"),
+        lambda: _profiles(vendor, "vendor_product_id", "brand_name", "title", "upc"),
+    )
+    labelled = (
+        _comparisons(offers, pages)
+        .join(known, "vendor_product_id")
+        .withColumn("is_link", F.col("product_id") == F.col("known_product_id"))
+        .withColumn("fold", F.pmod(F.xxhash64("vendor_product_id"), F.lit(folds)))
     )
     pairs = materialize(labelled, "comparisons")
 
@@ -50,8 +55,9 @@ def learned_feed_linkage(scrape: DataFrame, vendor: DataFrame, *, folds: int = 2
         model = train_classifier(pairs.where(F.col("fold") != fold), "is_link", _FEATURES, weights=2**12)
         return with_probability(model, pairs.where(F.col("fold") == fold), _FEATURES, "score")
 
+    held_out = run_together(scrape.sparkSession, *(partial(scored, fold) for fold in range(folds)))
     best = (
-        reduce(DataFrame.union, map(scored, range(folds)))
+        reduce(DataFrame.union, held_out)
         .where(F.col("score") >= min_score)
         .groupBy("vendor_product_id")
         .agg(

@@ -66,8 +66,9 @@ def _touched(received: RebateSources, days: set[date | None]) -> RebateSources:
     rebates = received.rebates.join(touched, is_touched, "left_semi")
     links = materialize(received.links.join(touched, is_touched, "left_semi"), "touched-links")
     lines = materialize(current_lines(keep_matching(received.line_versions, links, LINE_ID)), "touched-lines")
-    guids = lines.select(fold("external_line_item_guid").alias("claimed_guid")).distinct()
-    receipts = received.receipts.join(guids, fold("line_item_guid") == F.col("claimed_guid"), "left_semi")
+    guids = lines.select(fold("external_line_item_guid").alias("guid"))
+    claimed = keep_matching(received.receipts.withColumn("guid", fold("line_item_guid")), guids, "guid")
+    receipts = materialize(claimed.drop("guid"), "touched-receipts")
     return RebateSources(rebates, links, lines, receipts, received.suppliers)
 
 

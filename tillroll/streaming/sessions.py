@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import minutes, slot_start
 from tillroll.operators.joins import within_dates_of
 from tillroll.plans.reviews.attempts import attempts, is_manual
+from tillroll.session import run_together
 from tillroll.sources.scratch import materialize
 from tillroll.sources.stored_table import StoredTable
 from tillroll.streaming.batches import result_table, start
@@ -31,12 +32,18 @@ def stream_review_sessions(events: DataFrame, target: str, *, interval: str | No
     slotted = reviews.dropna(subset=["reviewer_id", "matched_at"]).withColumn("slot", slot_start("matched_at", _PAUSE))
 
     def apply(arrived: DataFrame, batch: str) -> None:
-        work.append(arrived.drop("matched_at").distinct().withColumn("day", F.to_date("slot")), batch)
+        new_work = arrived.drop("matched_at").distinct().withColumn("day", F.to_date("slot"))
         spans = arrived.groupBy("reviewer_id", "slot").agg(
             F.min("matched_at").alias("session_start"), F.max("matched_at").alias("session_end")
         )
-        parts = materialize(_parts_of_changed_sessions(sessions.read_or_empty(spans), spans), "session-parts")
-        changed = _with_items(parts.select("reviewer_id", "merged.*").distinct(), work.read())
+        parts, _ = run_together(
+            spark,
+            lambda: materialize(_parts_of_changed_sessions(sessions.read_or_empty(spans), spans), "session-parts"),
+            lambda: work.append(new_work, batch),
+        )
+        ends = parts.select(F.explode(F.array("session_start", "session_end")).alias("end"))
+        nearby = within_dates_of(work.read(), "day", ends, F.to_date("end"))
+        changed = _with_items(parts.select("reviewer_id", "merged.*").distinct(), nearby)
         sessions.replace_keys(changed, ["reviewer_id", "session_start"], batch, withdraw=parts.where(~F.col("is_new")))
 
     return start(slotted, "append", apply, target, interval)
@@ -61,6 +68,5 @@ def _with_items(sessions: DataFrame, work: DataFrame) -> DataFrame:
     """Count each session's distinct `items`, of which null is one, in the slots that it covers."""
     covered = F.sequence(slot_start("session_start", _PAUSE), F.col("session_end"), minutes(_PAUSE))
     slots = sessions.withColumn("slot", F.explode(covered))
-    nearby = within_dates_of(work, "day", slots, F.to_date("slot"))
-    items = nearby.join(slots, ["reviewer_id", "slot"]).select(*_SESSION, "line_item_id").distinct()
+    items = work.join(slots, ["reviewer_id", "slot"]).select(*_SESSION, "line_item_id").distinct()
     return items.groupBy(*_SESSION).agg(F.count("*").alias("items"))
