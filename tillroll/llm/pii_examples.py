@@ -59,6 +59,8 @@ _LOOKALIKES = (
     "C### #### #### ###?",
     "37############?",
     "######################",
+    "C########### C###################",
+    "# # # # # # # # # # # # # # # # # # # # # #",
     "N###-####-##",
     "## ## ## # ###",
     "HH:HH:HH:HH:HH:HH",
