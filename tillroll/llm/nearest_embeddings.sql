@@ -1,8 +1,8 @@
 -- The 20 greatest integer inner products of every twentieth embedding, by comparing all pairs.
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * CAST(x AS DOUBLE))) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * CAST(x AS DOUBLE))) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ),
 scored AS (
     SELECT q.vec_id AS query_id, d.vec_id, CAST(list_inner_product(q.vector, d.vector) AS BIGINT) AS score
