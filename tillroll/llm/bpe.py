@@ -26,7 +26,8 @@ from tillroll.llm.pair_index import Merges, apply_merges
 
 # One pair index covers up to this much of a partition. More shares the work on more words, and takes more memory.
 INDEX_BYTES = 16 * 2**20
-_ITEMS_AT_ONCE = 2**17
+_ITEMS_AT_ONCE = 2**16
+_SPLITS_AT_ONCE = 2**12
 
 # Whether a UTF-8 character that begins with a byte is certain not to be white space.
 _BEGINS_NON_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
@@ -108,6 +109,7 @@ def _encode(vocabulary: BpeVocabulary, chunks: Iterator[pa.Array]) -> Iterator[p
     for texts in chunks:
         fragments, text_fragments = _distinct_fragments(texts)
         words, fragment_words = _distinct_words(fragments, split)
+        pa.default_memory_pool().release_unused()
         fragment_ids = _substitute(fragment_words, _encode_words(words, vocabulary))
         for rows in slices_by_size(text_fragments.lengths(), _ITEMS_AT_ONCE):
             offsets = text_fragments.offsets[rows.start : rows.stop + 1]
@@ -116,18 +118,23 @@ def _encode(vocabulary: BpeVocabulary, chunks: Iterator[pa.Array]) -> Iterator[p
             yield pa.ListArray.from_arrays(ids.offsets, ids.values)
 
 
+def _bytes_of(texts: pa.Array) -> Sequences:
+    """The UTF-8 bytes of texts that are not null, without a copy."""
+    texts = texts.cast(pa.large_string())
+    _, offset_buffer, data = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
+    return Sequences(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+
 def _distinct_fragments(texts: pa.Array) -> tuple[pa.Array, Sequences]:
     """Cut the texts before each space that other text follows: the distinct fragments, and each text's numbers."""
-    texts = pa.concat_arrays([texts.cast(pa.large_string())])
-    _, offset_buffer, data = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1)
-    content = np.frombuffer(data, np.uint8, offsets[-1])
+    content, offsets = _bytes_of(texts)
     is_cut = np.zeros(len(content) + 1, bool)
-    spaces = np.flatnonzero(content[:-1] == ord(" "))
-    is_cut[spaces] = _BEGINS_NON_SPACE[content[spaces + 1]]
+    np.equal(content[:-1], ord(" "), out=is_cut[:-2])
+    is_cut[:-2] &= _BEGINS_NON_SPACE[content[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    numbered = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+    numbered = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content))).dictionary_encode()
     return numbered.dictionary, Sequences(numbered.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
 
@@ -152,27 +159,27 @@ def _word_splitter(vocabulary: BpeVocabulary) -> Callable[[str], list[str]]:
     return split
 
 
-def _distinct_words(fragments: pa.Array, split: Callable[[str], list[str]]) -> tuple[list[str], Sequences]:
-    """The distinct words of some fragments, and each fragment's word numbers."""
-    words: list[str] = []
-    offsets = [0]
-    for fragment in fragments.to_numpy(zero_copy_only=False):
-        words += split(fragment)
-        offsets.append(len(words))
-    numbered = pa.array(words, pa.large_string()).dictionary_encode()
-    return numbered.dictionary.to_pylist(), Sequences(numbered.indices.to_numpy(), np.array(offsets))
+def _distinct_words(fragments: pa.Array, split: Callable[[str], list[str]]) -> tuple[pa.Array, Sequences]:
+    """The distinct words of some fragments, and each fragment's word numbers. Few are Python strings at a time."""
+    batches = (fragments[start : start + _SPLITS_AT_ONCE] for start in range(0, len(fragments) + 1, _SPLITS_AT_ONCE))
+    lists = pa.concat_arrays(
+        pa.array(map(split, batch.to_numpy(zero_copy_only=False)), pa.list_(pa.large_string())) for batch in batches
+    )
+    numbered = lists.values.dictionary_encode()
+    return numbered.dictionary, Sequences(numbered.indices.to_numpy(), lists.offsets.to_numpy())
 
 
-def _encode_words(words: list[str], vocabulary: BpeVocabulary) -> Sequences:
-    specials = {number: vocabulary.special_tokens[word[1:]] for number, word in enumerate(words) if word[0] == " "}
-    spelled = [" " if word[0] == " " else word for word in words]
-    points = np.frombuffer("".join(spelled).encode("utf-16-le"), np.uint16)
-    offsets = offsets_of([len(word) for word in spelled])
+def _encode_words(words: pa.Array, vocabulary: BpeVocabulary) -> Sequences:
+    is_special = pc.starts_with(words, " ")
+    spelled = pc.if_else(is_special, " ", words)
+    points = np.frombuffer(_bytes_of(spelled).values.tobytes().decode().encode("utf-16-le"), np.uint16)
+    offsets = offsets_of(pc.utf8_length(spelled).to_numpy())
     symbols = _character_ids(vocabulary.tokens, "")[points]
     symbols[offsets[1:] - 1] = _character_ids(vocabulary.tokens, vocabulary.word_end)[points[offsets[1:] - 1]]
-    symbols[offsets[list(specials)]] = list(specials.values())
-    known = np.flatnonzero(symbols >= 0)
-    return apply_merges(Sequences(symbols[known], np.searchsorted(known, offsets)), vocabulary.merges)
+    symbols[points == ord(" ")] = [vocabulary.special_tokens[word[1:]] for word in words.filter(is_special).to_pylist()]
+    # As in the tokenizers library, a character that the vocabulary lacks is dropped.
+    unknown = np.flatnonzero(symbols < 0)
+    return apply_merges(Sequences(symbols[symbols >= 0], offsets - unknown.searchsorted(offsets)), vocabulary.merges)
 
 
 def _character_ids(tokens: Iterable[str], suffix: str) -> np.ndarray:

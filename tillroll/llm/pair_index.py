@@ -13,6 +13,7 @@ from tillroll.llm.grams import Sequences
 
 _BOUNDARY = -1
 _MERGED_AWAY = -2
+_PLACES_AT_ONCE = 2**17
 
 
 class Merges(NamedTuple):
@@ -67,7 +68,8 @@ def apply_merges(words: Sequences, merges: Merges) -> Sequences:
                 heapq.heappush(active_ranks, rank)
             index[rank].append(places[start:end])
 
-    register(np.arange(len(symbols) - 1, dtype=np.int32))
+    for start in range(0, len(symbols) - 1, _PLACES_AT_ONCE):
+        register(np.arange(start, min(start + _PLACES_AT_ONCE, len(symbols) - 1), dtype=np.int32))
     while active_ranks:
         rank = heapq.heappop(active_ranks)
         left, right = merges.left[rank], merges.right[rank]
