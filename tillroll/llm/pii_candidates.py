@@ -116,7 +116,8 @@ def features_of(span: Column) -> Column:
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
         F.length(F.regexp_extract(F.reverse(value), "[0-9]+", 0)),
         F.ascii(digits) % 16,
-        *map(count, ("[0-9]+", "[A-Za-z]", " ", "-", r"\.", ":", "/", r"[\[({]", r"[\])}]", r"\+", "::", "(?i)dot")),
+        *map(count, ("[0-9]+", "[A-Za-z]", r"(?i)\bdot\b", "::")),
+        *map(count, (" ", "-", r"\.", ":", "/", "@", r"\+", r"[\[({]", r"[\])}]")),
         F.length(digits).between(13, 19) & (luhn_remainder(digits) == 0),
         _is_ip(value),
         value.rlike(r"\A(?:(?:19|20)[0-9]{2}[./-][01][0-9][./-]|[0-3]?[0-9][./-][0-3]?[0-9][./-](?:19|20))"),

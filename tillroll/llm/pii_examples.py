@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +10,18 @@ from pyspark.sql import functions as F
 from tillroll.llm.pii_candidates import digits_of, luhn_remainder
 
 # In a format, each of these characters stands for a random one of its alphabet, and a final ! for a Luhn digit.
-_ALPHABETS = {"#": string.digits, "N": "23456789", "C": "456", "H": "0123456789abcdef", "L": string.ascii_lowercase}
+_ALPHABETS = {
+    "#": "0123456789",
+    "N": "23456789",
+    "C": "456",
+    "H": "0123456789abcdef",
+    "W": ("ann", "look", "smith", "office", "example", "northwind", "international"),
+    "T": ("com", "org", "net", "info", "de", "co.uk"),
+}
 
 # Formats that give their kind away wherever they stand.
 _EVIDENT = {
-    "email": ("LLLL.LLLLL [at] LLLLLL [dot] com", "LLLLL##(at)LLLL.org", "LLLL at LLLLL dot net", "LLLLLL @ LLLLL.de"),
+    "email": ("W.W [at] W [dot] T", "W##(at)W.T", "W at W dot T", "W @ W.T"),
     "ip": ("2HHH:HHH:HHHH:HHHH:HHHH:HHH:HHHH:HHHH", "2HHH:HHHH::HHHH:HH", "fe80::HHHH:HHH:HHHH:HHHH", "2HHH:HHH::#"),
     "card": (
         "C##############!",
@@ -32,7 +38,7 @@ _EVIDENT = {
 }
 # Formats that are personal data only after a cue of their kind.
 _AMBIGUOUS = {
-    "email": ("LLLLLL at LLLLLLL.com",),
+    "email": ("W at W.T",),
     "phone": ("N##N######", "N## N## ####", "N##-####", "0N##/#######", "N## ### ###"),
     "ssn": ("#########", "### ## ####"),
 }
@@ -50,7 +56,7 @@ _LOOKALIKES = (
     "N#####.##",
     "#.###############",
     "N##.N##.N##.9##",
-    "1##.##.1##.1##",
+    "N##.##.1##.9##",
     "1#.#.#####.###",
     "978-#-####-####-#",
     "1############",
@@ -67,8 +73,10 @@ _LOOKALIKES = (
     "HHHa#########bHHHH",
     "HHHcC###############eHH",
     "########fHHHHHHH",
-    "LLLLLL at LLLL.LLLLLL",
-    "LLLLLLL at #.##",
+    "W at W.W",
+    "W at #.##",
+    "W at W.##",
+    "W at N##.N#.9##.##",
 )
 _CUES = {
     "email": ("email ", "E-mail: ", "contact ", "write to "),
@@ -98,7 +106,7 @@ def seed_examples(spark: SparkSession, count: int = 6_000) -> DataFrame:
     wrong_digit = check_digit + 1 + F.col("id") % 9
     last = F.when(F.col("shape").endswith("!"), check_digit).when(F.col("shape").endswith("?"), wrong_digit)
     value, start = F.concat_ws("", "body", last % 10), F.length("cue")
-    span = F.struct("kind", start.alias("start"), (start + F.length("shape")).alias("end"))
+    span = F.struct("kind", start.alias("start"), (start + F.length(value)).alias("end"))
     return filled.select(
         F.concat("cue", value, _choice(_ENDINGS, F.lit("ending"))).alias("text"),
         F.when(F.col("kind") != "", F.array(span)).otherwise(F.array()).alias("spans"),
