@@ -112,7 +112,8 @@ def _suffixes(stretches: DataFrame, min_run: int) -> DataFrame:
     runs = begun.withColumns({"run": F.collect_list("symbol").over(ahead), "reach": F.sum("size").over(ahead)})
 
     runs = runs.withColumn("next_run", F.coalesce(F.lead("run").over(in_order), F.array()))
-    longest = F.size("next_run") + (F.lead("reach", 1, 0).over(in_order) < min_run).cast("int")
+    rest_is_short = F.lead("reach", 1, 0).over(in_order) < min_run
+    longest = F.greatest(F.size("run"), F.size("next_run") + rest_is_short.cast("int"))
     return runs.select(
         "sequence",
         "position",
