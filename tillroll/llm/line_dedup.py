@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from typing import Literal
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ from tillroll.sources.scratch import materialize
 MIN_RUN = 50
 Unit = Literal["characters", "lines"]
 
+# Two hashes make 96 bits, which keep even a trillion different lines apart.
+_LINE_ID = ["hash", "check", "size"]
+
 
 def dedupe_lines(docs: DataFrame, min_run: int = MIN_RUN, unit: Unit = "characters") -> DataFrame:
     """Delete from `text` every run of lines, at least `min_run` long, that also starts at an earlier place.
@@ -57,8 +61,12 @@ def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, unit: Unit = "charac
     """For each `document` that `dedupe_lines` changes, the sorted positions of its `removed` lines."""
     if min_run < 1 or unit not in ("characters", "lines"):
         raise ValueError("min_run must be a positive number of characters or lines")
-    stretches = materialize(_stretches(docs, min_run, unit), "stretches")
-    firsts = materialize(stretches.groupBy("symbols", "sizes").agg(F.min("sequence").alias("sequence")), "firsts")
+    lines = _hashed_lines(docs, unit).persist(StorageLevel.DISK_ONLY)
+    try:
+        stretches = materialize(_stretches(lines, min_run), "stretches")
+    finally:
+        lines.unpersist()
+    firsts = stretches.groupBy("symbols").agg(F.min("sequence").alias("sequence"))
     copies = stretches.join(firsts.select("sequence"), "sequence", "left_anti")
 
     suffixes = materialize(_suffixes(firsts, min_run), "suffixes")
@@ -66,31 +74,31 @@ def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, unit: Unit = "charac
     runs = later_occurrences(rank_suffixes(suffixes, depth)).union(
         copies.select("sequence", "sequence.start", F.size("symbols"))
     )
-    lines = F.explode(F.sequence("position", F.col("position") + F.col("length") - 1))
-    removed = runs.select(f"sequence.{DOCUMENT}", lines.alias("line"))
+    positions = F.explode(F.sequence("position", F.col("position") + F.col("length") - 1))
+    removed = runs.select(f"sequence.{DOCUMENT}", positions.alias("line"))
     return removed.groupBy(DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 
-def _stretches(docs: DataFrame, min_run: int, unit: Unit) -> DataFrame:
-    """The maximal stretches of repeated lines that could hold a run: their place, line ids and line sizes."""
+def _hashed_lines(docs: DataFrame, unit: Unit) -> DataFrame:
+    """One narrow row per line: its document, its position and the parts of its id."""
     split = docs.select(document_key(), F.split("text", "\n").alias("lines"))
     lines = split.select(DOCUMENT, F.posexplode_outer("lines").alias("position", "line")).where(F.isnotnull("line"))
     size = F.length("line") + 1 if unit == "characters" else F.lit(1)
-    # Two hashes make 96 bits, which keep even a trillion different lines apart.
-    content = {"hash": F.xxhash64("line"), "check": F.hash("line"), "size": size}
-    lines = materialize(lines.withColumns(content).drop("line"), "lines")
-
-    repeated = lines.groupBy(*content).count().where(F.col("count") > 1)
-    ids = materialize(repeated.select(*content, F.monotonically_increasing_id().alias("symbol")), "line-ids")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "symbol", "size")))
-    gathered = lookup(lines, ids, list(content), "inner").groupBy(DOCUMENT).agg(in_order.alias("lines"))
+    return lines.withColumns(dict(zip(_LINE_ID, (F.xxhash64("line"), F.hash("line"), size)))).drop("line")
+
+
+def _stretches(lines: DataFrame, min_run: int) -> DataFrame:
+    """The maximal stretches of repeated lines that could hold a run: their place and their line ids."""
+    repeated = lines.groupBy(*_LINE_ID).count().where(F.col("count") > 1)
+    in_order = F.sort_array(F.collect_set(F.struct("position", F.struct(*_LINE_ID).alias("symbol"))))
+    gathered = lookup(lines, repeated, _LINE_ID, "left_semi").groupBy(DOCUMENT).agg(in_order.alias("lines"))
     pieces = let(F.col("lines.position"), lambda positions: _consecutive(F.col("lines"), positions))
     stretches = gathered.select(DOCUMENT, F.explode(pieces).alias("stretch")).select(
         F.struct(DOCUMENT, F.col("stretch")[0]["position"].alias("start")).alias("sequence"),
         F.col("stretch.symbol").alias("symbols"),
-        F.col("stretch.size").alias("sizes"),
     )
-    return stretches.where(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size) >= min_run)
+    size = F.aggregate("symbols", F.lit(0).cast("long"), lambda total, symbol: total + symbol["size"])
+    return stretches.where(size >= min_run)
 
 
 def _suffixes(stretches: DataFrame, min_run: int) -> DataFrame:
@@ -100,11 +108,8 @@ def _suffixes(stretches: DataFrame, min_run: int) -> DataFrame:
     longer repeat lies in a minimal one, so these add up to the maximal repeats, and as none has more than
     `min_run` lines, a few rounds of doubling suffice however long the repeats are.
     """
-    lines = stretches.select("sequence", F.posexplode(F.arrays_zip("symbols", "sizes")).alias("offset", "line")).select(
-        "sequence",
-        (F.col("sequence.start") + F.col("offset")).alias("position"),
-        F.col("line.symbols").alias("symbol"),
-        F.col("line.sizes").alias("size"),
+    lines = stretches.select("sequence", F.posexplode("symbols").alias("offset", "symbol")).select(
+        "sequence", (F.col("sequence.start") + F.col("offset")).alias("position"), "symbol", "symbol.size"
     )
     in_order = Window.partitionBy("sequence").orderBy("position")
     begun = lines.withColumn("begins", F.sum("size").over(in_order) - F.col("size"))

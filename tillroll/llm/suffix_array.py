@@ -1,6 +1,6 @@
-"""A distributed suffix array over many sequences of integers, and the repeats that it reveals.
+"""A distributed suffix array over many sequences, and the repeats that it reveals.
 
-The input has one row per symbol: its `sequence`, its `position` there and the non-negative `symbol`.
+The input has one row per symbol: its `sequence`, its `position` there and the `symbol`, of any ordered type.
 Each row also stands for the suffix that starts at it and runs to the end of its sequence.
 """
 
@@ -17,23 +17,25 @@ from tillroll.sources.scratch import materialize
 
 # A task scans at most 2**20 neighbouring suffixes at a time.
 PIECE_BITS = 20
-_END = -1
 
 
 def rank_suffixes(symbols: DataFrame, depth: float = math.inf) -> DataFrame:
-    """Add a `rank` that orders the suffixes by at least their first `depth` symbols, by prefix doubling.
+    """Replace `symbol` by a `rank` that orders the suffixes by at least their first `depth` symbols.
 
-    Each round ranks the pairs of a suffix's rank and the rank of what follows the compared part, which
-    doubles that part. Only distinct pairs are sorted, so a very common symbol burdens no single task.
+    This is prefix doubling: each round ranks the pairs of a suffix's rank and the rank of what follows the
+    compared part. Only distinct pairs are sorted, so a very common symbol burdens no single task, and a task
+    that is run again numbers them as before. A round stores one table.
     """
-    ranked, compared, pair = symbols.withColumn("rank", F.col("symbol")), 1, ["rank", "next_rank"]
+    ranked, compared, pair = symbols.withColumnRenamed("symbol", "rank"), 1, ["rank", "next_rank"]
     in_sequence = Window.partitionBy("sequence").orderBy("position")
+    tied = ((F.col("count") > 1) & F.isnotnull("next_rank")).alias("tied")
     while compared < depth:
-        paired = materialize(ranked.withColumn("next_rank", F.lead("rank", compared, _END).over(in_sequence)), "pairs")
-        names = number_rows(paired.groupBy(*pair).count(), pair)
-        ranked = lookup(paired, names.drop("count"), pair, "inner").drop(*pair).withColumnRenamed(ORDINAL, "rank")
-        compared *= 2
-        if compared < depth and names.where((F.col("count") > 1) & (F.col("next_rank") != _END)).isEmpty():
+        paired = ranked.withColumn("next_rank", F.lead("rank", compared).over(in_sequence))
+        in_order = paired.groupBy(*pair).count().repartitionByRange(*pair).sortWithinPartitions(*pair)
+        names = in_order.select(*pair, tied, F.monotonically_increasing_id().alias("name"))
+        named = materialize(lookup(paired, names, pair, "inner", match_nulls=True).drop(*pair), "ranks")
+        ranked, compared = named.drop("tied").withColumnRenamed("name", "rank"), 2 * compared
+        if compared < depth and named.where("tied").isEmpty():
             break
     return ranked
 
