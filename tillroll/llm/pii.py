@@ -60,8 +60,9 @@ def pii_spans(text: Column, model: PiiModel) -> Column:
     """The personal data in a whole text: structs of `kind`, `start`, `end`, `certain` and `probability`.
 
     Well-formed emails, IPv4 addresses, card numbers and international phone numbers are certain and always
-    listed. Any other proposal is listed if it scores above its kind's threshold and lies within no other listed
-    span; of equal spans the likelier stays. The order is that of `KINDS`, then by start. A null text has none.
+    listed. Any other proposal is selected if it scores above its kind's threshold, and listed unless it lies
+    within another selected span or overlaps a likelier neighbour. The order is that of `KINDS`, then by start.
+    A null text has none.
     """
     threshold = F.create_map(*(F.lit(part) for entry in model.thresholds.items() for part in entry))
 
@@ -73,8 +74,8 @@ def pii_spans(text: Column, model: PiiModel) -> Column:
     scored = F.transform(propose(text), score)
     selected = F.filter(scored, lambda span: span["certain"] | (span["probability"] > threshold[span["kind"]]))
     likeliest_first = sort_by(selected, lambda span: [~span["certain"], -span["probability"]])
-    kept = F.filter(mark_nested(likeliest_first), lambda span: span["certain"] | ~span["nested"])
-    ordered = sort_by(kept, lambda span: [F.array_position(F.lit(list(KINDS)), span["kind"])])
+    outermost = F.filter(mark_nested(likeliest_first), lambda span: span["certain"] | ~span["nested"])
+    ordered = sort_by(let(outermost, _unrivalled), lambda span: [F.array_position(F.lit(list(KINDS)), span["kind"])])
     return F.transform(ordered, lambda span: span.dropFields("nested"))
 
 
@@ -88,6 +89,19 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     return found.withColumn("text", redact(F.col("text"), F.col("pii")))
 
 
+def _unrivalled(spans: Column) -> Column:
+    """Of spans sorted by start, the certain ones and those that overlap no likelier neighbour."""
+
+    def is_kept(span: Column, at: Column) -> Column:
+        def beats(other: Column) -> Column:
+            overlaps = (other["start"] < span["end"]) & (span["start"] < other["end"])
+            return (overlaps & (other["probability"] > span["probability"])).eqNullSafe(True)
+
+        return span["certain"] | ~(beats(F.get(spans, at - 1)) | beats(F.get(spans, at + 1)))
+
+    return F.filter(spans, is_kept)
+
+
 def _agree(one: Column, other: Column) -> Column:
     common = F.least(one["end"], other["end"]) - F.greatest(one["start"], other["start"])
     return common >= _MIN_AGREEMENT * (F.greatest(one["end"], other["end"]) - F.least(one["start"], other["start"]))
