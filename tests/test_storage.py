@@ -1,5 +1,7 @@
 """Stored tables, CSV files and scratch space."""
 
+import random
+from datetime import date
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame
-from tests.comparing import in_order
-from tillroll.sources import quarantine, scratch
-from tillroll.sources.csv_files import read_csv, write_csv
+from tests.comparing import as_tuples, in_order
+from tillroll.sources import files, quarantine, scratch
+from tillroll.sources.csv_files import read_csv, write_csv, write_sorted_csv_files
 from tillroll.sources.stored_table import StoredTable
+from tillroll.sources.versions import VersionedFolder
 
 
 def rows(*pairs):
@@ -38,6 +41,40 @@ def test_a_batch_is_applied_once_even_after_compaction(spark, tmp_path):
     assert [Path(folder).exists() for folder in reopened.versions.superseded()] == [True] * 3
 
 
+def test_small_changes_are_merged_without_copying_a_large_table(spark, tmp_path):
+    chance = random.Random(1)
+    expected = [(key, str(chance.random())) for key in range(5_000)]
+    stored = StoredTable(spark, str(tmp_path), compact_after=3).publish(rows(*expected))
+    (base,) = stored.versions.live
+    for step in range(12):
+        new, gone = (chance.randrange(4), str(step)), chance.randrange(4)
+        if step % 3:
+            stored.replace_keys(rows(new), ["key"], withdraw=rows((gone, None)))
+            expected = [row for row in expected if row[0] not in (new[0], gone)]
+        else:
+            stored.append(rows(new))
+        expected.append(new)
+        assert in_order(stored.read()) == sorted(expected)
+    assert stored.versions.live[0] == base and len(stored.versions.live) <= 3
+
+
+def test_opening_a_folder_reads_one_commit_however_many_there_are(spark, tmp_path, monkeypatch):
+    opened, read_text = [], files.read_text
+    monkeypatch.setattr(files, "read_text", lambda *args: opened.append(args) or read_text(*args))
+    for number in range(40):
+        VersionedFolder(spark, str(tmp_path)).commit(lambda folder: None, "append", f"batch-{number}")
+    folder = VersionedFolder(spark, str(tmp_path))
+    assert len(opened) == len(folder.live) == 40
+    assert [number for number in range(42) if not folder.has_applied(f"batch-{number}")] == [40, 41]
+
+
+def test_some_days_of_a_table_are_read_without_the_others(spark, tmp_path):
+    days = [date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3), None]
+    stored = StoredTable(spark, str(tmp_path), partition_by=["day"]).publish(frame("key int, day date", enumerate(days)))
+    assert in_order(stored.read({days[0], days[2], None, date(2030, 1, 1)})) == [(0, days[0]), (2, days[2]), (3, None)]
+    assert len(stored.read({days[1]}).inputFiles()) == 1 and stored.read(set()).isEmpty()
+
+
 def test_a_failed_write_leaves_the_last_version(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path)).publish(rows((1, "a")))
     failing = spark.range(2).select(F.col("id").alias("key"), F.raise_error("stopped").cast("string").alias("value"))
@@ -62,13 +99,16 @@ def test_accepted_and_quarantined_rows_are_read_apart(spark, tmp_path):
     assert in_order(quarantine.read_quarantine(spark, str(tmp_path))) == [(None, "c"), (2, "b")]
 
 
-def test_csv_gives_back_every_short_mix_of_awkward_characters(spark, tmp_path):
+def test_csv_gives_back_every_short_mix_of_awkward_characters(spark, tmp_path, many_tasks):
     # The texts are made up to be as hostile to a CSV parser as possible.
     pieces = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "0", "防", "\ufeff"]
     texts = [None, "null", "x" * 40_000, *("".join(mix) for size in range(5) for mix in product(pieces, repeat=size))]
     written = frame("a string, b string, c string", [(text, text, text) for text in texts])
     write_csv(written, str(tmp_path / "files"))
     assert in_order(read_csv(spark, str(tmp_path / "files"), dict(written.dtypes))) == in_order(written)
+    write_sorted_csv_files(written.withColumn("folder", F.lit("all")), str(tmp_path / "sorted"), "folder", ["a"])
+    (file,) = tmp_path.glob("sorted/*/*.csv")
+    assert as_tuples(read_csv(spark, str(file), dict(written.dtypes))) == in_order(written)
 
 
 def test_a_scope_removes_its_own_scratch_tables_only(spark):

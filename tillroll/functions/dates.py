@@ -7,11 +7,11 @@ same on every cluster and across daylight-saving changes.
 from __future__ import annotations
 
 import calendar
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import ColumnOrName, as_column
@@ -66,6 +66,17 @@ def day_or_today(spark: SparkSession, day: date | None) -> date:
     return day or spark.sql("SELECT current_date()").first()[0]
 
 
+def days_of(rows: DataFrame, day: ColumnOrName) -> set[date | None]:
+    """The distinct values of a date column, of which the calendar allows only so many."""
+    return {row[0] for row in rows.select(day).distinct().collect()}
+
+
+def is_one_of(day: ColumnOrName, days: Collection[date | None]) -> Column:
+    """Whether a date is among some days, which may include null."""
+    day = as_column(day)
+    return day.isin(sorted(filter(None, days))) | (day.isNull() & F.lit(None in days))
+
+
 def iso_weekday(day: ColumnOrName) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1

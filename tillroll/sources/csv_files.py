@@ -9,8 +9,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tillroll.sources import files
 from tillroll.sources.schemas import ddl
 
 _DIALECT = {
@@ -21,6 +23,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A sorted file is put together from blocks of at most 2**8 lines.
+_BLOCK_BITS = 8
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -28,12 +32,42 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], line_end: str = "\n") -> DataFrame:
+def write_sorted_csv_files(rows: DataFrame, path: str, folder_column: str, order_by: Sequence[str]) -> None:
+    """Write one sorted file with a header, in a folder of its own, for each value of a column.
+
+    All tasks share the sorting and encoding, range by range, however many of the rows one file gets.
+    The task that writes a file only strings finished blocks of text together.
+    """
+    columns = [name for name in rows.columns if name != folder_column]
+    line = F.to_csv(F.struct(*columns), {option: str(value) for option, value in _DIALECT.items()})
+    encoded = rows.select(folder_column, *order_by, line.alias("line")).repartitionByRange(folder_column, *order_by)
+    # With the line as the last sort key, a task that is run again numbers its lines as before.
+    lines = encoded.sortWithinPartitions(*encoded.columns).withColumn("number", F.monotonically_increasing_id())
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], "\n")
+    blocks = lines.groupBy(folder_column, F.shiftright("number", _BLOCK_BITS).alias("block")).agg(in_order.alias("text"))
+
+    # The cost is per file more than per byte, so the tasks must not be merged by size.
+    gathered = blocks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), folder_column)
+    is_first = F.row_number().over(Window.partitionBy(folder_column).orderBy("block")) == 1
+    texts = gathered.select(folder_column, F.concat_ws("\n", F.when(is_first, ",".join(columns)), "text"))
+    texts.write.option("maxRecordsPerFile", 0).partitionBy(folder_column).text(path)
+    for written in files.matching(rows.sparkSession, path, "*/*.txt"):
+        files.rename(rows.sparkSession, written, written.removesuffix("txt") + "csv")
+
+
+def read_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str], line_end: str = "\n", malformed: str | None = None
+) -> DataFrame:
     """Read all files below a path with declared columns, which their headers must agree with.
 
-    Values may span lines, so Spark reads each file in one task; large feeds should come as many files.
+    A record with too many or too few fields, or a value of the wrong type, is an error, unless `malformed` names
+    a further column for its raw text. Values may span lines, so Spark reads each file in one task; large feeds
+    should come as many files.
     """
     # Spark compares every value with its null marker, so the default marker would turn "" into null.
-    options = {**_DIALECT, "lineSep": line_end, "nullValue": uuid.uuid4().hex}
+    options = {**_DIALECT, "lineSep": line_end, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+    if malformed:
+        columns = {**columns, malformed: "string"}
+        options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": malformed}
     reader = spark.read.schema(ddl(columns)).options(**options)
     return reader.csv(path, multiLine=True, enforceSchema=False, recursiveFileLookup=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
@@ -27,12 +28,42 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without the hidden ones; none if there is no such folder."""
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that have a prefix, or else are not hidden; none if there is no such folder."""
     system, location = locate(spark, folder)
     entries = system.listStatus(location) if system.exists(location) else []
     names = (entry.getPath().getName() for entry in entries)
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return sorted(name for name in names if (name.startswith(prefix) if prefix else not name.startswith((".", "_"))))
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that a glob pattern matches."""
+    system, location = locate(spark, f"{as_pattern(folder)}/{pattern}")
+    return [entry.getPath().toString() for entry in system.globStatus(location) or []]
+
+
+def as_pattern(path: str) -> str:
+    """A path with its glob characters escaped, for readers that take patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name."""
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make sure that there is a file at the path, an empty one if it is new."""
+    system, location = locate(spark, path)
+    system.createNewFile(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

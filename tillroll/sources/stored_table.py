@@ -3,31 +3,37 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import lookup
+from tillroll.sources import files
 from tillroll.sources.scratch import output_folder
 from tillroll.sources.versions import FULL, VERSION, Version, VersionedFolder
 
 _APPEND = "append"
 _CHANGES = "changes"
+# Null in a row that is added, false in one that replaces the earlier rows of its key, true if none replaces them.
 _WITHDRAWN = "_withdrawn"
+# The name that Spark gives the folder of a null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable:
     """A table whose writes are all-or-nothing and cost only as much as the rows they change.
 
-    Each write may name its batch; a batch that has been applied is ignored the second time. Appends
-    and change sets are folded into a full version once more than `compact_after` have piled up, or
-    never if that is None. An instance sees the table as it was when opened, plus its own writes.
+    Each write may name its batch; a batch that has been applied is ignored the second time. Once more
+    than `compact_after` versions have piled up, the newer ones are merged. A version is rewritten only with
+    at least as much newer data, so each row is copied a logarithmic number of times. An instance sees the
+    table as it was when opened, plus its own writes.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, *, partition_by: Sequence[str] = (), compact_after: int | None = 32
+        self, spark: SparkSession, path: str, *, partition_by: Sequence[str] = (), compact_after: int = 32
     ) -> None:
         self.versions = VersionedFolder(spark, path)
         self._partition_by = partition_by
@@ -41,22 +47,13 @@ class StoredTable:
         """Whether the named batch is already part of the table."""
         return self.versions.has_applied(batch)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        schema = StructType.fromJson(json.loads(self.versions.newest().schema))
-        rows = self._scan(self.versions.live, schema)
-        change_sets = self._change_sets()
-        if change_sets:
-            keys = change_sets[-1].keys
-            changed = self._scan(change_sets, schema).groupBy(*keys).agg(F.max(VERSION).alias("_changed_in"))
-            rows = lookup(rows, changed, keys, match_nulls=True).where(
-                F.col(_WITHDRAWN).isNull() & (F.col(VERSION) >= F.coalesce("_changed_in", VERSION))
-            )
-        return rows.select(*(f"`{name}`" for name in schema.names))
+    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
+        """The current rows. Of a table partitioned by a date, some `days` can be read without listing the others."""
+        return self._merge(self.versions.live, days).where(~F.col(_WITHDRAWN).eqNullSafe(True)).drop(_WITHDRAWN)
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
+    def read_or_empty(self, like: DataFrame, days: Collection[date | None] | None = None) -> DataFrame:
         """The current rows, or no rows in the shape of `like` before the first write."""
-        return self.read() if self.exists() else like.where(F.lit(False))
+        return self.read(days) if self.exists() else like.where(F.lit(False))
 
     def publish(self, rows: DataFrame, batch: str | None = None) -> StoredTable:
         """Replace the whole content."""
@@ -77,12 +74,13 @@ class StoredTable:
     ) -> StoredTable:
         """Put `rows` in the place of all stored rows whose key occurs in `rows` or in `withdraw`.
 
-        A table must always be updated by the same key columns.
+        A table must always be updated by the same key columns, which include those it is partitioned by.
         """
         if not self.exists():
             return self.publish(rows, batch)
-        if any(version.keys != list(keys) for version in self._change_sets()):
+        if any(version.keys not in ([], list(keys)) for version in self.versions.live):
             raise ValueError(f"{self.versions.path} is updated by other key columns than {list(keys)}")
+        rows = rows.withColumn(_WITHDRAWN, F.lit(False))
         if withdraw is not None:
             markers = withdraw.select(*keys, F.lit(True).alias(_WITHDRAWN))
             rows = rows.unionByName(markers, allowMissingColumns=True)
@@ -91,23 +89,49 @@ class StoredTable:
 
     def compact(self) -> StoredTable:
         """Rewrite the current rows as one full version, which is the cheapest to read."""
-        return self.publish(self.read())
-
-    def _change_sets(self) -> list[Version]:
-        return [version for version in self.versions.live if version.kind == _CHANGES]
+        return self.publish(self.read().hint("rebalance", *self._partition_by))
 
-    def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
-        stored = StructType([*schema.fields]).add(_WITHDRAWN, "boolean").add(VERSION, "string")
-        reader = self.versions.spark.read.schema(stored).option("basePath", self.versions.path)
-        return reader.parquet(*map(self.versions.path_of, versions))
+    def _merge(self, versions: Sequence[Version], days: Collection[date | None] | None = None) -> DataFrame:
+        """The rows and withdrawals of some versions that no later one of them replaces."""
+        rows = self._scan(versions, days)
+        change_sets = [version for version in versions if version.kind == _CHANGES]
+        if change_sets:
+            keys = change_sets[-1].keys
+            changes = self._scan(change_sets, days).where(F.isnotnull(_WITHDRAWN))
+            changed = changes.groupBy(*keys).agg(F.max(VERSION).alias("_changed_in"))
+            rows = lookup(rows, changed, keys, match_nulls=True)
+            rows = rows.where(F.col(VERSION) >= F.coalesce("_changed_in", VERSION)).drop("_changed_in")
+        return rows.drop(VERSION)
+
+    def _scan(self, versions: Sequence[Version], days: Collection[date | None] | None) -> DataFrame:
+        spark, folders = self.versions.spark, list(map(self.versions.path_of, versions))
+        if days is not None:
+            wanted = ",".join(str(day or _NULL_PARTITION) for day in days)
+            pattern = f"{self._partition_by[0]}={{{wanted}}}"
+            folders = [path for folder in folders for path in files.matching(spark, folder, pattern)]
+        schema = StructType.fromJson(json.loads(self.versions.newest().schema))
+        stored = schema.add(_WITHDRAWN, "boolean").add(VERSION, "string")
+        rows = spark.read.schema(stored).option("basePath", self.versions.path).parquet(*folders)
+        return rows.select(*(f"`{name}`" for name in stored.names))
 
-    def _write(self, rows: DataFrame, kind: str, batch: str | None, keys: Sequence[str] = ()) -> None:
+    def _write(self, rows: DataFrame, kind: str, batch: str | None, keys: Sequence[str] = (), merges: int = 0) -> None:
         if self.versions.has_applied(batch):
             return
         writer = rows.write.partitionBy(*self._partition_by)
-        self.versions.commit(writer.parquet, kind, batch, rows.drop(_WITHDRAWN).schema.json(), keys)
-        if self._compact_after and len(self.versions.live) > self._compact_after:
+        self.versions.commit(writer.parquet, kind, batch, rows.drop(_WITHDRAWN).schema.json(), keys, merges)
+        if len(self.versions.live) > self._compact_after:
+            self._merge_newer_versions()
+
+    def _merge_newer_versions(self) -> None:
+        live = self.versions.live
+        sizes = [files.size_of(self.versions.spark, self.versions.path_of(version)) for version in live]
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(live) - 2)
+        if first == 0:
             self.compact()
+            return
+        keys = max(version.keys for version in live[first:])
+        merged = self._merge(live[first:]).hint("rebalance", *self._partition_by)
+        self._write(merged, _CHANGES if keys else _APPEND, None, keys, len(live) - first)
 
 
 def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:

@@ -7,8 +7,10 @@ a reader is never disturbed; `superseded` tells a retention job what it may remo
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -34,22 +36,22 @@ class Version:
 class VersionedFolder:
     """A folder of numbered versions with one writer at a time.
 
-    A commit can carry the name of the batch that it came from, which lets a restarted job skip
-    the batches that it has already applied.
+    Each commit file lists all live versions, so opening the folder reads only the newest. A commit can carry
+    the name of the batch that it came from, which lets a restarted job skip the batches that it has applied.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.live: list[Version] = []
-        self._superseded: list[Version] = []
-        self._batches: set[str] = set()
-        for name in files.list_names(spark, f"{path}/_commits"):
-            self._record(Version(**json.loads(files.read_text(spark, f"{path}/_commits/{name}"))))
+        self._commits = self._count_commits()
+        newest = files.read_text(spark, f"{path}/_commits/{self._commits - 1:09d}") if self._commits else "[]"
+        self.live = [Version(**version) for version in json.loads(newest)]
 
     def has_applied(self, batch: str | None) -> bool:
         """Whether some commit came from the named batch."""
-        return batch in self._batches
+        if not batch or not self.live:
+            return False
+        return batch == self.newest().batch or files.exists(self.spark, f"{self.path}/_batches/{_marker(batch)}")
 
     def commit(
         self,
@@ -58,16 +60,21 @@ class VersionedFolder:
         batch: str | None = None,
         schema: str | None = None,
         keys: Sequence[str] = (),
+        merges: int = 0,
     ) -> None:
-        """Have `write` fill a new folder, then make that folder the newest version."""
-        number = f"{len(self._superseded) + len(self.live):09d}"
+        """Have `write` fill a new folder, then make it the newest version, in place of the last `merges` ones."""
+        number = f"{self._commits:09d}"
         version = Version(f"{VERSION}=v{number}-{uuid.uuid4().hex[:8]}", kind, batch, schema, list(keys))
         write(self.path_of(version))
+        # A batch gets its marker just before its commit stops being the newest.
+        if self.live and self.newest().batch:
+            files.touch(self.spark, f"{self.path}/_batches/{_marker(self.newest().batch)}")
+        live = [*self.live[: 0 if kind == FULL else len(self.live) - merges], version]
         try:
-            files.create_text(self.spark, f"{self.path}/_commits", number, json.dumps(asdict(version)))
+            files.create_text(self.spark, f"{self.path}/_commits", number, json.dumps(list(map(asdict, live))))
         except FileExistsError as error:
             raise RuntimeError(f"Another run has written to {self.path} in the meantime") from error
-        self._record(version)
+        self.live, self._commits = live, self._commits + 1
 
     def newest(self) -> Version:
         """The last finished write."""
@@ -80,13 +87,22 @@ class VersionedFolder:
         return f"{self.path}/{version.folder}"
 
     def superseded(self) -> list[str]:
-        """Paths of the versions that no new reader needs."""
-        return [self.path_of(version) for version in self._superseded]
-
-    def _record(self, version: Version) -> None:
-        if version.kind == FULL:
-            self._superseded += self.live
-            self.live = []
-        self.live.append(version)
-        if version.batch:
-            self._batches.add(version.batch)
+        """Paths of the versions, and of the writes that failed before the newest, that no new reader needs."""
+        needed = {version.folder for version in self.live}
+        folders = files.list_names(self.spark, self.path, prefix=VERSION)
+        return [f"{self.path}/{name}" for name in folders if name not in needed and name < max(needed, default="")]
+
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the end without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, f"{self.path}/_commits/{number:09d}")
+
+        beyond = 0
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=is_missing)
+
+
+def _marker(batch: str) -> str:
+    return hashlib.sha256(batch.encode()).hexdigest()
