@@ -1,17 +1,20 @@
 """Streaming jobs across late arrivals, restarts and crashes."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests.building import at, attempt, event, table
 from tests.comparing import in_order
 from tillroll.settings import EXAMPLE
 from tillroll.sources.versions import VersionedFolder
 from tillroll.streaming.batches import result_table
-from tillroll.streaming.jobs import start_job
+from tillroll.streaming.jobs import STREAM_JOBS, start_job
 
 
 @pytest.fixture(params=["before", "after"])
@@ -116,3 +119,47 @@ def test_a_late_review_joins_two_sessions(deliver):
         (7, at("01-01 09:00"), at("01-01 10:00"), 2),
         (7, at("01-01 10:30:01"), at("01-01 10:30:01"), 1),
     ]
+
+
+def test_a_session_is_extended_across_midnight_in_both_directions(deliver):
+    first = [event(1, attempt(7, "01-01 23:50")), event(2, attempt(8, "01-04 00:10"))]
+    deliver("stream_review_sessions", review_events=first)
+    later = [event(3, attempt(7, "01-02 00:20"), attempt(8, "01-03 23:40"))]
+    assert deliver("stream_review_sessions", review_events=later) == [
+        (7, at("01-01 23:50"), at("01-02 00:20"), 2),
+        (8, at("01-03 23:40"), at("01-04 00:10"), 2),
+    ]
+
+
+@pytest.mark.parametrize(
+    "job", ["stream_rebate_status", "stream_missed_matches", "stream_unqueued_lines", "stream_review_sessions"]
+)
+def test_a_batch_of_one_row_reads_no_more_after_ten_times_the_history(spark, tmp_path, monkeypatch, job):
+    def record(name, number):
+        moment = at("01-01 12:00") + timedelta(days=number // 10, minutes=number % 10)
+        reviews = [{**attempt(reviewer, None, product), "matched_at": moment} for reviewer, product in ((7, None), (8, 5))]
+        return {
+            "rebates": {"rebate_id": number, "status_enum": 2, "synced_at": moment},
+            "receipt_lines": {"line_item_guid": f"g{number}", "uploaded_at": moment},
+            "review_events": event(number, *reviews, created_at=moment, parsed_document=(f"other{number}", None)),
+        }[name]
+
+    def rows_read(numbers):
+        """The rows in all the stored and intermediate tables that the batch opens."""
+        for name in STREAM_JOBS[job].followed:
+            table(name, *(record(name, n) for n in numbers)).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        opened.clear()
+        start_job(spark, job, str(tmp_path), replace(EXAMPLE, output_dir=f"{tmp_path}/out")).awaitTermination()
+        return sum(opened)
+
+    def counting_parquet(reader, *paths):
+        rows = parquet(reader, *paths)
+        opened.extend(pq.read_metadata(unquote(urlparse(file).path)).num_rows for file in rows.inputFiles())
+        return rows
+
+    opened, parquet = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_parquet)
+    rows_read(range(30))
+    early = rows_read([1_000])
+    rows_read(range(30, 300))
+    assert 0 < rows_read([2_000]) <= early

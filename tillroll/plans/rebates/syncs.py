@@ -16,7 +16,7 @@ VERSION_ORDER = ("synced_at", "external_line_item_guid", "external_line_item_id"
 
 
 def current_rebates(rebates: DataFrame) -> DataFrame:
-    """The newest row of each rebate. Works on a stream too."""
+    """The newest row of each rebate."""
     return latest_per_key(rebates.select(*SCHEMAS["rebates"]), "rebate_id", ["synced_at"])
 
 

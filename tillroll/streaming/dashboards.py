@@ -12,12 +12,12 @@ from tillroll.functions.dates import Period, slot_start
 from tillroll.functions.text import as_text
 from tillroll.operators.joins import keep_matching
 from tillroll.plans.rebates.status import rebate_status
-from tillroll.plans.rebates.syncs import current_rebates
 from tillroll.plans.reviews.productivity import progress_to_goal, resolve_roster, team_activity
 from tillroll.plans.workload.intake import needs_review
 from tillroll.settings import DAILY_GOAL, Roster
-from tillroll.sources.stored_table import StoredTable
+from tillroll.sources.schemas import SCHEMAS
 from tillroll.streaming.batches import first_arrivals, result_table, start
+from tillroll.streaming.leaders import Ranking, changing_leaders
 
 
 def live_productivity(
@@ -69,14 +69,17 @@ def stream_review_intake(events: DataFrame, target: str, *, interval: str | None
 
 
 def stream_rebate_status(rebates: DataFrame, target: str, *, interval: str | None = None) -> StreamingQuery:
-    """Keep the number of rebates per supplier and status, each rebate counted by its newest sync."""
+    """Keep the number of rebates per supplier and status, each rebate counted by its newest sync.
+
+    A newer sync takes one from the rebate's old group and adds one to its new group, so nothing is recounted.
+    """
     dashboard = result_table(rebates.sparkSession, target)
-    standing = StoredTable(rebates.sparkSession, f"{target}/rebates")
-    newest = current_rebates(rebates).select("rebate_id", "supplier_id", "status_enum")
+    columns = list(SCHEMAS["rebates"])
+    newest = Ranking(["rebate_id"], ["synced_at", *columns], descending=True)
 
-    def apply(synced: DataFrame, batch: str) -> None:
-        current = standing.replace_keys(synced, ["rebate_id"], batch).read()
-        counts = current.groupBy("supplier_id", rebate_status()).agg(F.count("*").alias("rebate_count"))
-        dashboard.publish(counts, batch)
+    def apply(moves: DataFrame, batch: str) -> None:
+        changes = moves.select("supplier_id", rebate_status(), F.col("sign").alias("rebate_count"))
+        counts = changes.union(dashboard.read_or_empty(changes)).groupBy("supplier_id", "rebate_status")
+        dashboard.publish(counts.agg(F.sum("rebate_count").alias("rebate_count")).where("rebate_count > 0"), batch)
 
-    return start(newest, "update", apply, target, interval)
+    return start(changing_leaders(rebates.select(*columns), newest), "update", apply, target, interval)

@@ -2,7 +2,7 @@
 
 Time is cut into slots as long as the pause that ends a session, so all of a reviewer's attempts in
 one slot belong to one session. Sessions are merged from these slots and not from attempts, which
-bounds a reviewer's window by the calendar however much of the work is theirs.
+bounds a reviewer's window by the days in the batch however much of the work is theirs.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import minutes, slot_start
-from tillroll.operators.joins import within_dates_of
+from tillroll.functions.dates import days_of, minutes, slot_start
+from tillroll.operators.joins import keep_matching
 from tillroll.plans.reviews.attempts import attempts, is_manual
 from tillroll.session import run_together
 from tillroll.sources.scratch import materialize
@@ -25,33 +25,50 @@ _SESSION = ("reviewer_id", "session_start", "session_end")
 
 
 def stream_review_sessions(events: DataFrame, target: str, *, interval: str | None = None) -> StreamingQuery:
-    """Keep one row per session with its distinct items. A late review can extend a session or join two."""
+    """Keep one row per session with its distinct items. A late review can extend a session or join two.
+
+    Sessions and items are also filed by day, so a batch reads only the days of the sessions that it changes.
+    """
     spark = events.sparkSession
-    sessions, work = result_table(spark, target), StoredTable(spark, f"{target}/items_per_slot")
+    sessions = result_table(spark, target)
+    diary, work = (StoredTable(spark, f"{target}/{name}", partition_by=["day"]) for name in ("diary", "items_per_slot"))
     reviews = attempts(events, ["reviewer_id", "match_type"]).where(is_manual()).drop("match_type")
     slotted = reviews.dropna(subset=["reviewer_id", "matched_at"]).withColumn("slot", slot_start("matched_at", _PAUSE))
+    key = ["reviewer_id", "session_start"]
 
     def apply(arrived: DataFrame, batch: str) -> None:
-        new_work = arrived.drop("matched_at").distinct().withColumn("day", F.to_date("slot"))
-        spans = arrived.groupBy("reviewer_id", "slot").agg(
+        spans = arrived.groupBy("reviewer_id", "day", "slot").agg(
             F.min("matched_at").alias("session_start"), F.max("matched_at").alias("session_end")
         )
+        known = keep_matching(diary.read_or_empty(spans, days_of(arrived, "day")), arrived, ["reviewer_id", "day"])
         parts, _ = run_together(
             spark,
-            lambda: materialize(_parts_of_changed_sessions(sessions.read_or_empty(spans), spans), "session-parts"),
-            lambda: work.append(new_work, batch),
+            lambda: materialize(_parts_of_changed_sessions(known, spans), "session-parts"),
+            lambda: work.append(_gathered_by_day(arrived.drop("matched_at").distinct()), batch),
         )
-        ends = parts.select(F.explode(F.array("session_start", "session_end")).alias("end"))
-        nearby = within_dates_of(work.read(), "day", ends, F.to_date("end"))
-        changed = _with_items(parts.select("reviewer_id", "merged.*").distinct(), nearby)
-        sessions.replace_keys(changed, ["reviewer_id", "session_start"], batch, withdraw=parts.where(~F.col("is_new")))
+        merged, replaced = parts.select("reviewer_id", "merged.*").distinct(), parts.where(~F.col("is_new"))
+        changed = _with_items(merged, work.read(days_of(_per_day(merged), "day")))
+        sessions.replace_keys(changed, key, batch, withdraw=replaced)
+        # The diary goes last: a repeated batch must find the same sessions to replace until the result has it.
+        diary.replace_keys(_gathered_by_day(_per_day(merged)), [*key, "day"], batch, withdraw=_per_day(replaced))
+
+    return start(slotted.withColumn("day", F.to_date("slot")), "append", apply, target, interval)
+
+
+def _per_day(sessions: DataFrame) -> DataFrame:
+    """Each session once for every `day` on which a review could extend it."""
+    first, last = F.col("session_start") - minutes(_PAUSE), F.col("session_end") + minutes(_PAUSE)
+    return sessions.withColumn("day", F.explode(F.sequence(F.to_date(first), F.to_date(last))))
+
 
-    return start(slotted, "append", apply, target, interval)
+def _gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Rows in ranges of days, which makes few files per day and still spreads a busy day over tasks."""
+    return rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, "day", *rows.columns)
 
 
 def _parts_of_changed_sessions(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The new spans and the stored sessions that they touch, each with the `merged` session it becomes part of."""
-    spans = stored.select(*_SESSION, F.lit(False).alias("is_new")).union(new.select(*_SESSION, F.lit(True)))
+    spans = stored.select(*_SESSION, F.lit(False).alias("is_new")).distinct().union(new.select(*_SESSION, F.lit(True)))
     in_time = Window.partitionBy("reviewer_id").orderBy("session_start")
     busy_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens_session = busy_until.isNull() | (F.col("session_start") > busy_until + minutes(_PAUSE))

@@ -2,48 +2,41 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import minutes, slot_start
 from tillroll.functions.text import deep_link
-from tillroll.operators.history import earliest_per_key, first_vs_later
-from tillroll.operators.joins import keep_matching, lookup, within_dates_of
+from tillroll.operators.joins import lookup
 from tillroll.plans.receipts.lines import PRODUCT, active_terms, has_ocr_gap, line_key
 from tillroll.plans.receipts.ocr import confident_matches
 from tillroll.plans.reviews.accuracy import first_corrections
 from tillroll.plans.reviews.attempts import REVIEW_ORDER, latest_match_per_document, manual_reviews
-from tillroll.session import run_together
 from tillroll.settings import LINE_ITEM_URL_BASE
 from tillroll.sources.scratch import materialize
-from tillroll.sources.stored_table import StoredTable
 from tillroll.streaming.batches import result_table, start
+from tillroll.streaming.leaders import Ranking, changing_leaders
 
 # The minutes within which an uploaded line must reach the matching queue.
 _QUEUE_DEADLINE = 60
 
 
 def stream_missed_matches(events: DataFrame, target: str, *, interval: str | None = None) -> StreamingQuery:
-    """Keep one row per missed item with its first correction, in whatever order the reviews arrive."""
-    spark = events.sparkSession
-    audit, deciding = result_table(spark, target), StoredTable(spark, f"{target}/deciding_reviews")
-    item = ["line_item_id"]
+    """Keep one row per missed item with its first correction, in whatever order the reviews arrive.
+
+    An item's state is the first reviews of two different reviewers, once among those that chose a product and once
+    among those that did not. Whoever turns out to have reviewed first, that holds the earliest to correct them.
+    """
+    audit = result_table(events.sparkSession, target)
+    reviews = manual_reviews(events).withColumn("chose", F.isnotnull("reviewer_id") & F.isnotnull("matched_product_id"))
+    deciding = Ranking(["line_item_id", "chose"], REVIEW_ORDER, count=2, distinct_in=["reviewer_id"])
 
-    def apply(arrived: DataFrame, batch: str) -> None:
-        reviews, known = arrived, None
-        if deciding.exists():
-            known = materialize(keep_matching(deciding.read(), arrived, item), "known-reviews")
-            reviews = arrived.unionByName(known)
-        run_together(
-            spark,
-            lambda: deciding.replace_keys(_deciding_reviews(reviews), item, batch),
-            lambda: audit.replace_keys(first_corrections(reviews), item, batch, withdraw=known),
-        )
+    def apply(moves: DataFrame, batch: str) -> None:
+        known = moves.where(F.col("sign") < 0).select("line_item_id").distinct()
+        audit.replace_keys(first_corrections(moves.where(F.col("sign") > 0)), ["line_item_id"], batch, withdraw=known)
 
-    return start(manual_reviews(events), "append", apply, target, interval)
+    return start(changing_leaders(reviews, deciding), "update", apply, target, interval)
 
 
 def stream_ocr_gaps(
@@ -79,60 +72,28 @@ def stream_unqueued_lines(
 ) -> StreamingQuery:
     """Keep the uploads that no event followed within an hour. Both inputs are streams, and either may lag.
 
-    Of a line's events only the first and last of each clock hour are remembered. The hour after an
-    upload covers the end of one clock hour and the start of the next, so if it holds any event it
-    holds one of those. Uploads and events are thus never paired one by one.
+    The hour after an upload covers the end of its clock hour and the start of the next. So the state of a line and
+    clock hour is its uploads, its last event, and the first event of the next hour. A batch reads no stored table.
     """
-    spark = receipts.sparkSession
-    unqueued, queue_hours = result_table(spark, target), StoredTable(spark, f"{target}/queue_hours")
-    upload = ["line_key", "uploaded_at"]
+    unqueued = result_table(receipts.sparkSession, target)
+    upload, allowed = ["line_key", "uploaded_at"], minutes(_QUEUE_DEADLINE)
     uploaded = receipts.select(line_key(), "uploaded_at").dropna()
     created = events.select(line_key("parsed_document.origin_entity_id"), "created_at").dropna()
-    both = uploaded.unionByName(created, allowMissingColumns=True)
-
-    def apply(arrived: DataFrame, batch: str) -> None:
-        queued = arrived.where(F.col("created_at").isNotNull())
-        uploads = arrived.select(*upload).dropna()
-        rechecked = None
-        if unqueued.exists():
-            rechecked = materialize(keep_matching(unqueued.read(), queued, "line_key"), "rechecked")
-            uploads = uploads.union(rechecked.select(*upload))
-        queue_hours.append(_hourly_bounds(queued), batch)
-        nearby = within_dates_of(queue_hours.read(), "upload_day", uploads, F.to_date("uploaded_at"))
-        unqueued.replace_keys(_late_uploads(uploads, nearby), upload, batch, withdraw=rechecked)
-
-    return start(both, "append", apply, target, interval)
-
-
-def _deciding_reviews(reviews: DataFrame) -> DataFrame:
-    """The at most three reviews of each item that can matter, whatever else arrives.
-
-    They are its first review, its first choice of a product, and the first choice by someone else.
-    Whoever turns out to have reviewed first, one of the last two is the earliest to correct them.
-    """
-    choices = reviews.dropna(subset=["reviewer_id", "matched_product_id"])
-    by_another = F.col("reviewer_id") != F.col("first.reviewer_id")
-    pools = [reviews, choices, first_vs_later(choices, "line_item_id", REVIEW_ORDER, by_another)]
-    roles = [rows.select(*reviews.columns, F.lit(role).alias("role")) for role, rows in enumerate(pools)]
-    return earliest_per_key(reduce(DataFrame.union, roles), ["line_item_id", "role"], REVIEW_ORDER).drop("role")
+    hour = slot_start("created_at", _QUEUE_DEADLINE)
+    filed = uploaded.withColumn("hour", slot_start("uploaded_at", _QUEUE_DEADLINE)).unionByName(
+        created.withColumn("hour", F.explode(F.array(hour, hour - allowed))), allowMissingColumns=True
+    )
+    hours = filed.groupBy("line_key", "hour").agg(
+        F.collect_set("uploaded_at").alias("uploads"),
+        F.max(F.when(hour == F.col("hour"), F.col("created_at"))).alias("last_event"),
+        F.min(F.when(hour > F.col("hour"), F.col("created_at"))).alias("next_event"),
+    )
 
+    def apply(changed: DataFrame, batch: str) -> None:
+        uploads = changed.withColumn("uploaded_at", F.explode("uploads"))
+        timed = uploads.withColumn("deadline", F.col("uploaded_at") + allowed)
+        in_time = (F.col("last_event") >= F.col("uploaded_at")) | (F.col("next_event") <= F.col("deadline"))
+        late = timed.where(~in_time.eqNullSafe(True)).select(*upload, "deadline")
+        unqueued.replace_keys(late, upload, batch, withdraw=timed.where(in_time))
 
-def _hourly_bounds(events: DataFrame) -> DataFrame:
-    """A line's first and last event of each clock hour, filed under every day whose uploads they may serve."""
-    hours = events.groupBy("line_key", slot_start("created_at", _QUEUE_DEADLINE).alias("hour")).agg(
-        F.min("created_at").alias("first_event"), F.max("created_at").alias("last_event")
-    )
-    days = F.array(F.to_date("hour"), F.to_date(F.col("hour") - minutes(_QUEUE_DEADLINE)))
-    return hours.withColumn("upload_day", F.explode(F.array_distinct(days))).drop("hour")
-
-
-def _late_uploads(uploads: DataFrame, queue_hours: DataFrame) -> DataFrame:
-    """The distinct uploads without an event up to their `deadline`."""
-    timed = uploads.withColumn("deadline", F.col("uploaded_at") + minutes(_QUEUE_DEADLINE))
-    allowed = F.col("uploaded_at"), F.col("deadline")
-    in_time = [
-        F.col("line_key") == F.col("queued_line"),
-        F.to_date("uploaded_at") == F.col("upload_day"),
-        F.col("first_event").between(*allowed) | F.col("last_event").between(*allowed),
-    ]
-    return timed.join(queue_hours.withColumnRenamed("line_key", "queued_line"), in_time, "left_anti").distinct()
+    return start(hours, "update", apply, target, interval)
