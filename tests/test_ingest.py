@@ -38,11 +38,37 @@ def test_vendor_rows_without_identifiers_are_quarantined(spark, tmp_path):
     (tmp_path / "feed.csv").write_bytes("\r\n".join(lines).encode())
     loaders.load_vendor_feed(spark, f"{tmp_path}/feed.csv", f"{tmp_path}/out", line_end="\r\n")
     accepted = as_tuples(read_accepted(spark, f"{tmp_path}/out"))
-    assert accepted == [(1, "007", " Acme ", 'a "b"', "S-1", "0-42", "x\ny", "", None, "042", "s1", None)]
+    assert accepted == [(1, "007", " Acme ", 'a "b"', "S-1", "0-42", "x\ny", "", None, "042", "s1", None, None)]
     rejected = read_quarantine(spark, f"{tmp_path}/out").select("vendor_product_id", "reject_reason")
     assert in_order(rejected) == [(2, "no_upc"), (3, "no_sku")]
 
 
+def test_malformed_vendor_records_are_quarantined_with_their_text(spark, tmp_path):
+    malformed = ["V-17,1,Acme,Shelf,S1,42,,,", "18,1,Acme,Shelf, oak,S1,42,,,", '19,1,"two\nlines",Shelf,S1,42']
+    (tmp_path / "feed.csv").write_text("\n".join([",".join(SCHEMAS["vendor_products"]), *malformed, "20,,,,S,1,,,"]))
+    assert loaders.load_vendor_feed(spark, f"{tmp_path}/feed.csv", f"{tmp_path}/out").count() == 4
+    assert as_tuples(read_accepted(spark, f"{tmp_path}/out").select("vendor_product_id")) == [(20,)]
+    rejected = read_quarantine(spark, f"{tmp_path}/out").select("raw_record", "upc", "reject_reason")
+    assert in_order(rejected) == [(record, None, "malformed") for record in sorted(malformed)]
+
+
+def test_a_load_parses_only_new_and_changed_files(spark, tmp_path, monkeypatch):
+    def load(**contents):
+        for name, content in contents.items():
+            (tmp_path / "in" / f"{name} [1].json").write_text(content)
+        parsed.clear()
+        stored = loaders.load_review_events(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        return sum(parsed), stored.count()
+
+    parsed, parse = [], loaders.parse_review_events
+    monkeypatch.setattr(loaders, "parse_review_events", lambda lines: parsed.append(lines.count()) or parse(lines))
+    (tmp_path / "in").mkdir()
+    assert load() == (0, 0)
+    assert load(a='{"event_id": 1}', b='{"event_id": 2}') == (2, 2)
+    assert load() == (0, 2)
+    assert load(b='{"event_id": 2}\n{"event_id": 3}', c='{"event_id": 4}') == (3, 4)
+
+
 def test_a_late_old_version_never_replaces_a_newer_line(spark, tmp_path):
     def deliver(name, *versions):
         table("supplier_line_items", *versions).write.parquet(f"{tmp_path}/in/{name}")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import days_of
 from tillroll.functions.text import is_blank
-from tillroll.operators.joins import drop_matching, within_dates_of
+from tillroll.operators.joins import drop_matching
 from tillroll.plans.catalog.feeds import validate_vendor_products
 from tillroll.plans.rebates.syncs import merge_supplier_lines
 from tillroll.session import run_together
@@ -19,9 +20,21 @@ from tillroll.sources.stored_table import StoredTable
 
 
 def load_vendor_feed(spark: SparkSession, source: str, target: str, *, line_end: str = "\n") -> DataFrame:
-    """Load the CSV files of a whole feed in place of the last one, and return its accepted and rejected rows."""
-    rows = validate_vendor_products(read_csv(spark, source, SCHEMAS["vendor_products"], line_end))
-    return store_with_quarantine(rows, F.col("reject_reason").isNull(), target)
+    """Load the CSV files of a whole feed in place of the last one, and return its accepted and rejected rows.
+
+    A record whose fields do not fit the columns is rejected as 'malformed'. None of its values can be trusted,
+    so they are null, and the quarantine has its text as `raw_record`.
+    """
+    columns = SCHEMAS["vendor_products"]
+    records = read_csv(spark, source, columns, line_end, malformed="raw_record")
+    is_sound = F.isnull("raw_record")
+    values = records.select(*(F.when(is_sound, F.col(name)).alias(name) for name in columns), "raw_record")
+    checked = validate_vendor_products(values).withColumn(
+        "reject_reason", F.when(is_sound, F.col("reject_reason")).otherwise("malformed")
+    )
+    raw_record = F.btrim("raw_record", F.lit("\r\n")).alias("raw_record")
+    rows = checked.select(*checked.drop("raw_record").columns, raw_record)
+    return store_with_quarantine(rows, F.col("reject_reason").isNull(), target).drop("raw_record")
 
 
 def load_supplier_lines(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -48,19 +61,26 @@ def parse_review_events(lines: DataFrame) -> DataFrame:
 def load_review_events(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Add the new events in JSON files to a table divided by `created_date`, and return that table.
 
-    The table is `accepted` under the target, and broken lines go to `quarantine` beside it. Each event
-    id and each broken line is stored once, so loading the same files again adds nothing.
+    The table is `accepted` under the target, and broken lines go to `quarantine` beside it. Only the files that
+    are new or have changed since the last load are parsed. Each event id and each broken line is stored once,
+    so a load that stopped before it recorded its files can be repeated.
     """
-    events = StoredTable(spark, f"{target}/accepted", partition_by=["created_date"], compact_after=None)
-    quarantine = StoredTable(spark, f"{target}/quarantine")
+    events = StoredTable(spark, f"{target}/accepted", partition_by=["created_date"])
+    quarantine, loaded = StoredTable(spark, f"{target}/quarantine"), StoredTable(spark, f"{target}/loaded_files")
     with scratch_scope(spark):
-        parsed = materialize(parse_review_events(spark.read.text(source)), "parsed-events")
-        whole = parsed.where(F.col("raw_line").isNull()).drop("raw_line")
-        broken = parsed.select("raw_line").dropna().distinct()
-        # Rebalancing gathers each day's events into few files while splitting the busiest days.
-        new_events = _unseen(whole, events).hint("rebalance", "created_date")
-        new_faults = drop_matching(broken, quarantine.read_or_empty(broken), "raw_line")
-        run_together(spark, lambda: events.append(new_events), lambda: quarantine.append(new_faults))
+        delivered = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source).drop("content")
+        new_files = delivered.join(loaded.read_or_empty(delivered), delivered.columns, "left_anti")
+        # Spark's reader keeps a list of its files anyway, so this one is no larger.
+        paths = [files.as_pattern(file.path) for file in new_files.collect()]
+        if paths or not events.exists():
+            parsed = materialize(parse_review_events(spark.read.text(paths)), "parsed-events")
+            whole = parsed.where(F.col("raw_line").isNull()).drop("raw_line")
+            broken = parsed.select("raw_line").dropna().distinct()
+            # Rebalancing gathers each day's events into few files while splitting the busiest days.
+            new_events = _unseen(whole, events).hint("rebalance", "created_date")
+            new_faults = drop_matching(broken, quarantine.read_or_empty(broken), "raw_line")
+            run_together(spark, lambda: events.append(new_events), lambda: quarantine.append(new_faults))
+            loaded.append(new_files)
     return events.read()
 
 
@@ -82,5 +102,4 @@ def _unseen(events: DataFrame, table: StoredTable) -> DataFrame:
     fresh = events.dropDuplicates(["event_id"])
     if not table.exists():
         return fresh
-    stored = within_dates_of(table.read(), "created_date", events, "created_date")
-    return fresh.join(stored, "event_id", "left_anti")
+    return fresh.join(table.read(days_of(events, "created_date")), "event_id", "left_anti")
