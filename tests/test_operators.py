@@ -14,7 +14,7 @@ from tests.brute_force import components, edit_distance, keep_greedily
 from tests.building import frame
 from tests.comparing import as_tuples, in_order
 from tillroll.functions.dates import Period
-from tillroll.operators import counting, dedupe, history, joins, ordering, similarity, timeseries
+from tillroll.operators import counting, dedupe, history, joins, ordering, pairing, similarity, timeseries
 from tillroll.operators.components import cluster_by_shared_keys
 
 KEYS = ["a", "b", "c"]
@@ -60,9 +60,41 @@ def test_dedupe_keeps_rows_that_lead_every_key_and_is_idempotent(rivals, many_ta
     assert in_order(dedupe.dedupe_multi_key(once, KEYS, ["group"]).select("id")) == expected
 
 
-def test_greedy_dedupe_equals_one_walk_when_chains_cross_tasks(rivals, many_tasks):
-    kept = dedupe.dedupe_greedily(numbered(rivals), KEYS, ["group"])
-    assert in_order(kept.select("id", "promoted")) == keep_greedily((row[0], keys_of(row)) for row in rivals)
+def paired(members, **options):
+    schema = "member long, family string, group int, is_left boolean, keys array<string>, cost array<long>"
+    return in_order(pairing.pair_greedily(frame(schema, members), **options))
+
+
+def single_pairs(rows):
+    """Each row as a group of one left and one right member."""
+    lefts = [(row[0], "", row[0], True, list(map(str, keys_of(row))), [row[0]]) for row in rows]
+    return lefts + [(-1 - row[0], "", row[0], False, [], [0]) for row in rows]
+
+
+def test_greedy_pairing_equals_one_walk_when_chains_cross_tasks(rivals, many_tasks):
+    kept = [(left, promoted) for left, _, promoted in paired(single_pairs(rivals))]
+    assert kept == keep_greedily((row[0], keys_of(row)) for row in rivals)
+
+
+def test_a_long_chain_takes_no_more_passes_than_it_has_ranges(monkeypatch):
+    labels, materialize = [], pairing.materialize
+    monkeypatch.setattr(pairing, "materialize", lambda rows, label: labels.append(label) or materialize(rows, label))
+    chain = [(place, "chain", f"{place // 2}", f"{(place + 1) // 2}") for place in range(4_096)]
+    assert [left for left, *_ in paired(single_pairs(chain), range_bits=9)] == list(range(0, 4_096, 2))
+    assert labels.count("pass") == 4_096 // 2**9
+
+
+@pytest.mark.parametrize("range_bits", [2, 17])
+def test_greedy_pairing_of_crowded_groups_equals_a_walk_over_all_pairs(chance, range_bits):
+    members = []
+    for number in range(160):
+        keys = [f"{number % 2}:{key}" for key in chance.sample(range(45), chance.choice([0, 1, 1, 1, 2]))]
+        cost = [chance.randrange(3), number * (number % 2), number * (1 - number % 2)]
+        members.append((number, "", chance.randrange(14), number % 2 == 0, keys, cost))
+    pairs = [(a, b) for a, b in product(members[::2], members[1::2]) if a[2] == b[2] and a[4] + b[4]]
+    pairs.sort(key=lambda pair: np.add(pair[0][5], pair[1][5]).tolist())
+    kept = keep_greedily(((a[0], b[0]), {*a[4], *b[4]}) for a, b in pairs)
+    assert paired(members, range_bits=range_bits) == sorted((*pair, promoted) for pair, promoted in kept)
 
 
 def test_components_of_chains_stars_and_loners(chance, many_tasks):

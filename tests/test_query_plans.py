@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import configured, executed_plan
@@ -42,9 +43,9 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed):
     assert joined.collect() == [(79_999, 60_000)]
 
 
-def test_a_left_join_without_a_hot_key_stays_a_single_join(spark, skewed):
-    joined = left_join_many(spark.range(100).toDF("key"), skewed.where("key > 0"), "key")
-    assert executed_plan(joined).count("Join") == 1
+def test_a_left_join_is_planned_without_reading_its_input(spark, skewed):
+    unreadable = skewed.where(F.raise_error("read too early").cast("boolean"))
+    assert left_join_many(spark.range(100).toDF("key"), unreadable, "key").columns == ["key", "id"]
 
 
 def test_histories_are_reduced_before_the_shuffle(skewed):
@@ -73,3 +74,24 @@ def test_the_catalog_is_screened_by_equi_joins_inside_the_jvm(spark):
     names = "scraped_products", "scrape_status", "vendor_products", "product_catalog"
     plan = executed_plan(build_catalog(*read_tables(spark, sample_dir("sf0.001"), *names)))
     assert "Join" in plan and not re.search("NestedLoop|Cartesian|Python", plan)
+
+
+@pytest.mark.parametrize(
+    "job", ["build_catalog", "dedupe_vendor_feed", "catalog_candidate_outcomes", "dedupe_with_promotion"]
+)
+def test_no_long_text_is_a_range_key(spark, monkeypatch, job):
+    plans = []
+
+    def recording(write):
+        def record(writer, *args, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *args, **options)
+
+        return record
+
+    for method in ("parquet", "text"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    with configured({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "1000"}):
+        plans.append(executed_plan(BATCH_JOBS[job](spark, sample_dir("sf0.001"))))
+    assert not re.search("rangepartitioning.*(description|url|line#)", "\n".join(plans))
+    assert job == "dedupe_vendor_feed" or "EqualTo(status,Success)" in "\n".join(plans)

@@ -1,22 +1,18 @@
 """Deduplication under several keys at once.
 
-All functions take rows that `number_rows` has put in order of merit, best first. Two rows compete if
+All functions take rows whose unique `ordinal` gives their order of merit, best first. Two rows compete if
 they agree in the `within` columns and in one of the `keys`; null and empty keys compete with nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import completeness_score, is_filled
-from tillroll.operators.joins import drop_matching, keep_matching, lookup
 from tillroll.operators.ordering import ORDINAL, running_total
-from tillroll.sources.scratch import materialize
 
 
 def dedupe_multi_key(numbered: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -32,7 +28,7 @@ def dedupe_multi_key(numbered: DataFrame, keys: Sequence[str], within: Sequence[
 
 
 def rank_per_key(numbered: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Add `<key>_rank` for each key: the row's place, from 1, among the rows that share it."""
+    """Add `<key>_rank` for each key: the row's place, from 1, among those of `number_rows` that share it."""
     places = running_total(_holdings(numbered, keys, within), [*within, "kind", "key"], F.lit(1))
     ranks = {
         f"{key}_rank": F.max(F.when(F.col("kind") == kind, F.col("running"))) for kind, key in enumerate(keys)
@@ -41,77 +37,7 @@ def rank_per_key(numbered: DataFrame, keys: Sequence[str], within: Sequence[str]
     return numbered.join(per_row, ORDINAL, "left").fillna(1, list(ranks))
 
 
-def dedupe_greedily(numbered: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Keep each row unless a better row that is itself kept shares a key with it.
-
-    `promoted` marks the kept rows that had a better, dropped rival. The result is that of a single
-    walk from best to worst, reached in parallel passes: every task walks one range of the rows that
-    are still open and settles those that wait on no other range. The best range always settles
-    completely, so a long chain takes at most as many passes as there are ranges. Numbering the rows
-    by `within` first keeps rivals in the same range.
-    """
-    claims = _contests(_holdings(numbered, keys, within), [*within, "kind", "key"], len(keys), min_holders=2)
-    passes = []
-    while True:
-        open_rows = claims.groupBy(ORDINAL).agg(F.collect_list("contest").alias("contests")).orderBy(ORDINAL)
-        verdicts = open_rows.mapInArrow(_walk(len(keys)), f"{ORDINAL} long, contests array<long>, kept boolean")
-        passes.append(materialize(verdicts, "verdicts"))
-        if passes[-1].where(F.col("kept").isNull()).isEmpty():
-            break
-        claims = _contests(_open_holdings(passes[-1], len(keys)), ["kind", "key"], len(keys), min_holders=1)
-
-    outranked = F.array_min("contests") < F.col(ORDINAL) * len(keys)
-    outcomes = (
-        reduce(DataFrame.unionByName, passes)
-        .groupBy(ORDINAL)
-        .agg(F.max("kept").alias("_kept"), F.max(outranked).alias("promoted"))
-    )
-    uncontested = F.col("promoted").isNull()
-    kept = numbered.join(outcomes, ORDINAL, "left").where(uncontested | F.col("_kept"))
-    return kept.drop("_kept").fillna({"promoted": False})
-
-
 def _holdings(numbered: DataFrame, keys: Sequence[str], within: Sequence[str]) -> DataFrame:
     """One narrow row per row and filled key; `kind` is the key's position in `keys`."""
     stacked = numbered.select(ORDINAL, *within, F.posexplode(F.array(*keys)).alias("kind", "key"))
     return stacked.where(is_filled("key"))
-
-
-def _contests(holdings: DataFrame, key: Sequence[str], kinds: int, min_holders: int) -> DataFrame:
-    """Replace each key by a `contest` number made of its best holder's ordinal and its kind."""
-    contests = holdings.groupBy(*key).agg(
-        (F.min(ORDINAL) * kinds + F.col("kind")).alias("contest"), F.count("*").alias("holders")
-    )
-    return lookup(holdings, contests.where(F.col("holders") >= min_holders), key, "inner", match_nulls=True)
-
-
-def _open_holdings(verdicts: DataFrame, kinds: int) -> DataFrame:
-    """The holdings of the unsettled rows that lost no contest to a row kept in another range."""
-    holdings = verdicts.select(ORDINAL, "kept", F.explode("contests").alias("key"))
-    waiting = holdings.where(F.col("kept").isNull())
-    beaten = keep_matching(waiting, holdings.where("kept"), "key")
-    return drop_matching(waiting, beaten, ORDINAL).withColumn("kind", F.col("key") % kinds)
-
-
-def _walk(kinds: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The pass over one range. It marks each row as kept, dropped or, with null, still open."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_own_contest = None
-        won, undecided = set(), set()
-        for batch in batches:
-            kept = []
-            for contests in batch["contests"].to_pylist():
-                if first_own_contest is None:
-                    first_own_contest = batch[ORDINAL][0].as_py() * kinds
-                if not won.isdisjoint(contests):
-                    kept.append(False)
-                elif min(contests) < first_own_contest or not undecided.isdisjoint(contests):
-                    undecided.update(contests)
-                    kept.append(None)
-                else:
-                    won.update(contests)
-                    kept.append(True)
-            yield batch.append_column("kept", pa.array(kept, pa.bool_()))
-
-    return walk

@@ -14,11 +14,6 @@ from tillroll.functions.text import ColumnOrName, is_filled
 
 Keys = str | Sequence[str]
 
-# A key is hot if its hash bucket has several times the mean number of rows, and enough rows to matter.
-_BUCKETS = 2**14
-_HOT_FACTOR = 10
-_FEWEST_HOT_ROWS = 10_000
-
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
@@ -54,33 +49,12 @@ def drop_matching(rows: DataFrame, other: DataFrame, on: Keys, *, match_nulls: b
     return lookup(rows, other.select(*key_list(on)).distinct(), on, "left_anti", match_nulls=match_nulls)
 
 
-def within_dates_of(rows: DataFrame, day: str, other: DataFrame, other_day: ColumnOrName) -> DataFrame:
-    """The rows that are undated or dated between the first and the last date in `other`.
-
-    The two bounds are fetched at once, so that the scan of a long history can skip most of its files.
-    """
-    first, last = other.agg(F.min(other_day), F.max(other_day)).first()
-    return rows.where(F.col(day).isNull() | F.col(day).between(F.lit(first), F.lit(last)))
-
-
-def has_hot_key(rows: DataFrame, on: Keys) -> bool:
-    """Whether some key has so many rows that one task would lag far behind the others.
-
-    Rows are counted per hash bucket and not per key, which takes one narrow scan and hardly a shuffle.
-    """
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*key_list(on)), F.lit(_BUCKETS))).count()
-    largest, total = buckets.agg(F.max("count"), F.sum("count")).first()
-    return bool(total) and largest > max(_FEWEST_HOT_ROWS, _HOT_FACTOR * total / _BUCKETS)
-
-
 def left_join_many(rows: DataFrame, children: DataFrame, on: Keys) -> DataFrame:
     """A left join in which one key may also hold most of the right side.
 
     Spark cannot split the right side of an outer join, but it can split both sides of an inner one.
-    So if there is such a key, the matches come from an inner join and the rows without any are added.
+    So the matches come from an inner join and the rows without any are added.
     """
-    if not has_hot_key(children, on):
-        return lookup(rows, children, on)
     childless = drop_matching(rows, children, on)
     return lookup(rows, children, on, "inner").unionByName(childless, allowMissingColumns=True)
 

@@ -22,15 +22,25 @@ _PIECE_BITS = 20
 
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], keep: Sequence[ColumnOrName] = ("*",)
+    rows: DataFrame, order_by: Sequence[ColumnOrName], keep: Sequence[ColumnOrName] = ("*",), ties: Sequence[str] = ()
 ) -> DataFrame:
-    """Add an `ordinal` that rises, with gaps, in the given order, and keep the named columns.
+    """Add an `ordinal` that rises, with gaps, in the given order and then by `ties`, and keep the named columns.
 
-    Later steps compare this one number in place of a wide sort key. The result is written out, so
-    every use of it sees the same numbers even if executors are lost.
+    Later steps compare this one number in place of a wide sort key. Spark samples the `order_by` values to cut
+    its ranges, so long texts belong in `ties`, which are compared only inside a task. The result is written
+    out, so every use of it sees the same numbers even if executors are lost.
     """
-    ordinal = F.monotonically_increasing_id().alias(ORDINAL)
-    return materialize(rows.orderBy(*order_by).select(*keep, ordinal), "numbered")
+    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by, *ties)
+    return materialize(in_order.select(*keep, F.monotonically_increasing_id().alias(ORDINAL)), "numbered")
+
+
+def place_distinct_rows(rows: DataFrame, order_by: Sequence[str], ties: Sequence[str]) -> DataFrame:
+    """The distinct rows, with a narrow struct `ordinal` that sorts as `order_by` and then `ties` do.
+
+    Nothing is sorted globally: the `ties` are compared only among the few rows equal in `order_by`.
+    """
+    equals = Window.partitionBy(*order_by).orderBy(*ties)
+    return rows.distinct().withColumn(ORDINAL, F.struct(*order_by, F.row_number().over(equals).alias("tie")))
 
 
 def running_total(numbered: DataFrame, group: Sequence[str], weight: Column) -> DataFrame:
@@ -52,10 +62,15 @@ def running_total(numbered: DataFrame, group: Sequence[str], weight: Column) ->
     )
 
 
+def cumulative_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Per group and non-null value, how many rows have at most that value, `running`, and the group's `total`."""
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
+    return running_total(number_rows(histogram, [*group, value]), group, F.col("count"))
+
+
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group, the `count` of non-null values and their `median`, the mean of the middle two if even."""
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    steps = running_total(number_rows(histogram, [*group, value]), group, F.col("count"))
+    steps = cumulative_counts(rows, group, value)
     reached, total = F.col("running") * 2, F.col("total")
     lower, upper = F.min(F.when(reached >= total, F.col(value))), F.min(F.when(reached > total, F.col(value)))
     return steps.groupBy(*group).agg(F.max(total).alias("count"), ((lower + upper) / 2).alias("median"))

@@ -9,18 +9,21 @@ columns break ties, so the choice never depends on row order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import as_text, completeness_score, normalize_digits
-from tillroll.operators.dedupe import dedupe_greedily, dedupe_multi_key, rank_per_key
+from tillroll.functions.text import as_text, completeness_score, is_filled, normalize_digits
+from tillroll.operators.dedupe import dedupe_multi_key, rank_per_key
 from tillroll.operators.history import earliest_per_key
 from tillroll.operators.joins import drop_existing, flag_collisions, lookup
-from tillroll.operators.ordering import ORDINAL, number_rows
-from tillroll.plans.catalog.feeds import validate_scraped_products, validate_vendor_products
+from tillroll.operators.ordering import ORDINAL, number_rows, place_distinct_rows
+from tillroll.operators.pairing import pair_greedily
+from tillroll.plans.catalog.feeds import usable_pages, validate_vendor_products
 from tillroll.plans.catalog.identifiers import manufacturer_keys
 from tillroll.plans.catalog.upload import UPLOAD_ORDER, IdMode, to_upload_format
+from tillroll.session import run_together
 from tillroll.sources.scratch import materialize
 
 _LISTING = ("brand_key", "listing_id")
@@ -38,9 +41,8 @@ _OFFER_TEXTS = {
 }
 _CONTENT = ("vendor_product_id", "product_id", *_PAGE_TEXTS, *_OFFER_TEXTS.values())
 _SUMMARY = ("brand_key", "product_id", "vendor_product_id", "model", "upc")
-
-# Up to this many offers of a listing, pairing them all is cheaper than finding the best first.
-_FEW_OFFERS = 32
+# The short columns that candidates are ranked by. The rest of the content only breaks their ties.
+_MERIT = ("missing", "brevity", *_CONTENT[:4])
 
 
 def build_catalog(
@@ -59,7 +61,8 @@ def build_catalog(
     then dropped, with no runner-up taking their place, and those whose model is a known manufacturer
     identifier are flagged for review.
     """
-    contenders = _by_merit(_contenders(_pages(scrape, status, brand), _offers(vendor, brand)), ["*"])
+    pairs = _scored(_contenders(_pages(scrape, status, brand), _offers(vendor, brand)))
+    contenders = materialize(place_distinct_rows(pairs, _MERIT, _CONTENT), "contenders")
     # The choice is made on the keys alone, so the long texts are shuffled only to be put back.
     winners = dedupe_multi_key(contenders.select(ORDINAL, "brand_key", *_KEYS), _KEYS, ["brand_key"])
     new = drop_existing(winners, catalog, "upc_key", normalize_digits("upc"))
@@ -74,8 +77,8 @@ def catalog_candidate_outcomes(
 ) -> DataFrame:
     """Every candidate with its rank under each key and what `build_catalog` does with it."""
     shown = [*_SUMMARY, "quality_score"]
-    pairs = _all_pairs(_pages(scrape, status, brand), _offers(vendor, brand))
-    ranked = rank_per_key(_by_merit(pairs, [*shown, *_KEYS]), _KEYS, ["brand_key"])
+    pairs = _scored(_all_pairs(_pages(scrape, status, brand).distinct(), _offers(vendor, brand).distinct()))
+    ranked = rank_per_key(number_rows(pairs, ["brand_key", *_MERIT], [*shown, *_KEYS], _CONTENT), _KEYS, ["brand_key"])
     screened = flag_collisions(ranked, catalog, "upc_key", [normalize_digits("upc")], "upc_in_catalog")
     screened = flag_collisions(screened, catalog, "model_key", manufacturer_keys(), "model_in_catalog")
     ranks = {f"{key}_rank": key.replace("_key", "_rank") for key in _KEYS}
@@ -91,15 +94,32 @@ def catalog_candidate_outcomes(
 def dedupe_with_promotion(
     scrape: DataFrame, status: DataFrame, vendor: DataFrame, *, brand: str | None = None
 ) -> DataFrame:
-    """The candidates that lose to no kept candidate; `promoted` ones would be lost by `build_catalog`."""
-    pairs = _all_pairs(_pages(scrape, status, brand), _offers(vendor, brand))
-    numbered = _by_merit(pairs, [*_SUMMARY, *_KEYS])
-    return dedupe_greedily(numbered, _KEYS, ["brand_key"]).select(*_SUMMARY, "promoted")
+    """The candidates that lose to no kept candidate; `promoted` ones would be lost by `build_catalog`.
+
+    A candidate's rank is made of parts that come from its page and parts that come from its offer, so the
+    walk needs only the pages and offers and never lists a crowded listing's pairs.
+    """
+
+    def numbered(side: DataFrame, record: str, shown: Sequence[str], texts: Sequence[str]) -> DataFrame:
+        return number_rows(side.distinct(), [record], [*_LISTING, record, *shown], texts)
+
+    pages, offers = run_together(
+        scrape.sparkSession,
+        lambda: numbered(_pages(scrape, status, brand), "product_id", ["model", "brevity", *_PAGE_KEYS], _PAGE_TEXTS),
+        lambda: numbered(_offers(vendor, brand), "vendor_product_id", ["upc", "gaps", "upc_key"], _OFFER_TEXTS.values()),
+    )
+    pages, offers = pages.withColumn("left", F.col(ORDINAL)), offers.withColumn("right", -1 - F.col(ORDINAL))
+    nothing, undescribed = F.lit(0), (F.col("brevity") == 0).cast("int")
+    members = _members(pages, "left", _PAGE_KEYS, [undescribed, "brevity", nothing, ORDINAL, nothing]).union(
+        _members(offers, "right", ["upc_key"], ["gaps", nothing, "vendor_product_id", nothing, ORDINAL])
+    )
+    kept = pair_greedily(members).join(pages, "left").join(offers.drop(*_LISTING), "right")
+    unopposed = _all_pairs(pages.where(_is_keyless(_PAGE_KEYS)), offers.where(_is_keyless(["upc_key"])).drop(ORDINAL))
+    return kept.select(*_SUMMARY, "promoted").union(unopposed.select(*_SUMMARY, F.lit(False)))
 
 
 def _pages(scrape: DataFrame, status: DataFrame, brand: str | None) -> DataFrame:
-    usable = validate_scraped_products(_of_brand(scrape, "brand", brand), status).where(F.col("verdict") == "ok")
-    return usable.select(
+    return usable_pages(_of_brand(scrape, "brand", brand), status).select(
         "brand_key",
         as_text("product_id").alias("listing_id"),
         "product_id",
@@ -126,35 +146,51 @@ def _of_brand(feed: DataFrame, column: str, brand: str | None) -> DataFrame:
     return keyed if brand is None else keyed.where(F.col("brand_key") == F.lower(F.lit(brand)))
 
 
-def _all_pairs(pages: DataFrame, offers: DataFrame) -> DataFrame:
-    """Every candidate. Copies are removed first, so that they cannot multiply each other."""
-    return pages.distinct().join(offers.distinct(), list(_LISTING))
+def _is_keyless(keys: Sequence[str]) -> Column:
+    return completeness_score(*keys) == 0
 
 
-def _contenders(pages: DataFrame, offers: DataFrame) -> DataFrame:
-    """Enough candidates to find all the winners, in a number that is linear in the size of the feeds."""
-    crowded = offers.groupBy(*_LISTING).count().where(F.col("count") > _FEW_OFFERS)
-    if crowded.isEmpty():
-        return _all_pairs(pages, offers)
-    crowded = materialize(crowded, "crowded-listings")
-    crowd = (materialize(lookup(side, crowded, _LISTING, "left_semi"), "crowd") for side in (pages, offers))
-    return _all_pairs(pages, lookup(offers, crowded, _LISTING, "left_anti")).unionByName(_best_pairs(*crowd))
+def _all_pairs(pages: DataFrame, offers: DataFrame) -> DataFrame:
+    """Every candidate of distinct pages and offers.
+
+    A crowded listing is small going into the join and huge coming out, which adaptive execution does not see.
+    Its pages are therefore dealt into parts by the number of its offers, and each part meets all the offers.
+    """
+    parts = offers.groupBy(*_LISTING).agg(F.ceil(F.sqrt(F.count("*")) / 4).alias("parts"))
+    dealt = lookup(pages, parts, _LISTING, "inner").withColumn("part", F.pmod(F.xxhash64(*pages.columns), "parts"))
+    copied = lookup(offers, dealt.select(*_LISTING, "part").distinct(), _LISTING, "inner")
+    return dealt.join(copied.hint("merge"), [*_LISTING, "part"]).drop("part", "parts")
 
 
-def _best_pairs(pages: DataFrame, offers: DataFrame) -> DataFrame:
-    """The candidates that can win a key or be kept: p + o for p pages and o offers, not p × o.
+def _contenders(pages: DataFrame, offers: DataFrame) -> DataFrame:
+    """The candidates that can win a key or be kept, with repeats: p + o for p pages and o offers, not p × o.
 
     A page does best with its listing's best offer, and an offer with the best page. Any other pair
     loses each of its keys to one of those, and so matters only if it has no key at all.
     """
-    with_best_offer = lookup(pages, earliest_per_key(offers, _LISTING, ["gaps"]), _LISTING, "inner")
-    with_best_page = lookup(offers, earliest_per_key(pages, _LISTING, ["brevity"]), _LISTING, "inner")
-    keyless_pages = pages.where(completeness_score(*_PAGE_KEYS) == 0).distinct()
-    keyless = keyless_pages.join(offers.where(F.col("upc_key") == "").distinct(), list(_LISTING))
-    return with_best_offer.unionByName(with_best_page).unionByName(keyless).distinct()
 
+    def in_roles(*sides: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, (side.withColumn("role", F.lit(role)) for role, side in enumerate(sides)))
+
+    best_pages, best_offers = earliest_per_key(pages, _LISTING, ["brevity"]), earliest_per_key(offers, _LISTING, ["gaps"])
+    left = in_roles(pages, best_pages, pages.where(_is_keyless(_PAGE_KEYS)).distinct())
+    right = in_roles(best_offers, offers, offers.where(_is_keyless(["upc_key"])).distinct())
+    return left.join(right, [*_LISTING, "role"]).drop("role")
 
-def _by_merit(candidates: DataFrame, keep: Sequence[str]) -> DataFrame:
+
+def _scored(candidates: DataFrame) -> DataFrame:
     score = completeness_score("description", "image_urls", "vendor_product_url", "title")
-    merit = ["brand_key", F.desc("quality_score"), "brevity", *_CONTENT]
-    return number_rows(candidates.withColumn("quality_score", score), merit, keep)
+    return candidates.withColumns({"quality_score": score, "missing": 4 - score})
+
+
+def _members(side: DataFrame, member: str, keys: Sequence[str], cost: Sequence[Column | str]) -> DataFrame:
+    """Pages or offers as `pair_greedily` takes them."""
+    named = (F.when(is_filled(key), F.concat_ws(":", F.lit(_KEYS.index(key)), key, "brand_key")) for key in keys)
+    return side.select(
+        F.col(member).alias("member"),
+        F.col("brand_key").alias("family"),
+        F.col("listing_id").alias("group"),
+        F.lit(member == "left").alias("is_left"),
+        F.array_compact(F.array(*named)).alias("keys"),
+        F.array(*cost).alias("cost"),
+    )

@@ -15,10 +15,13 @@ from tillroll.functions.text import (
     normalize_identifier,
 )
 from tillroll.operators.dedupe import dedupe_multi_key
-from tillroll.operators.joins import drop_existing, flag_collisions, lookup
-from tillroll.operators.ordering import number_rows
+from tillroll.operators.joins import drop_existing, flag_collisions, keep_matching, lookup
+from tillroll.operators.ordering import ORDINAL, place_distinct_rows
+from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.scratch import materialize
 
 FETCHED = "Success"
+_VENDOR_IDS = ("vendor_product_id", "external_product_id")
 
 
 def validate_scraped_products(scrape: DataFrame, status: DataFrame) -> DataFrame:
@@ -30,13 +33,13 @@ def validate_scraped_products(scrape: DataFrame, status: DataFrame) -> DataFrame
         .when(is_blank("model"), "no_model")
         .otherwise("ok")
     )
-    return lookup(scrape, fetches, "product_url").select(
-        *scrape.columns,
-        verdict.alias("verdict"),
-        normalize_identifier("model").alias("model_key"),
-        normalize_identifier("store_sku").alias("sku_key"),
-        normalize_digits("gtin").alias("gtin_key"),
-    )
+    return lookup(scrape, fetches, "product_url").select(*scrape.columns, verdict.alias("verdict"), *_page_keys())
+
+
+def usable_pages(scrape: DataFrame, status: DataFrame) -> DataFrame:
+    """The rows that `validate_scraped_products` finds 'ok', for which only successful fetches need to be read."""
+    fetched = status.where(F.col("status") == FETCHED)
+    return keep_matching(scrape.where(~is_blank("model")), fetched, "product_url").select("*", *_page_keys())
 
 
 def validate_vendor_products(vendor: DataFrame) -> DataFrame:
@@ -52,13 +55,15 @@ def validate_vendor_products(vendor: DataFrame) -> DataFrame:
 
 def dedupe_vendor_feed(vendor: DataFrame) -> DataFrame:
     """The vendor rows that are the most complete of their brand under both UPC and store SKU."""
-    rows = validate_vendor_products(vendor.distinct()).withColumns(
+    merit = {"gaps": -_vendor_score(), "brevity": -F.coalesce(F.length("description"), F.lit(0))}
+    placed = place_distinct_rows(vendor.withColumns(merit), [*merit, *_VENDOR_IDS], list(SCHEMAS["vendor_products"]))
+    rows = validate_vendor_products(placed).withColumns(
         {"brand_key": F.lower("brand_name"), "quality_score": _vendor_score()}
     )
-    merit = [F.desc("quality_score"), F.coalesce(F.length("description"), F.lit(0)).desc(), *vendor.columns]
     shown = ["vendor_product_id", "brand_key", "upc", "store_sku", "title", "quality_score"]
     keys = ["upc_key", "sku_key"]
-    return dedupe_multi_key(number_rows(rows, merit, [*shown, *keys]), keys, ["brand_key"]).select(*shown)
+    narrow = materialize(rows.select(ORDINAL, *shown, *keys), "vendor-rows")
+    return dedupe_multi_key(narrow, keys, ["brand_key"]).select(*shown)
 
 
 def new_vendor_products(vendor: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -131,5 +136,13 @@ def scrape_vendor_reconciliation(scrape: DataFrame, vendor: DataFrame) -> DataFr
     return listings.select("listing_id", "scrape_rows", "vendor_rows", verdict.alias("verdict"))
 
 
+def _page_keys() -> list[Column]:
+    return [
+        normalize_identifier("model").alias("model_key"),
+        normalize_identifier("store_sku").alias("sku_key"),
+        normalize_digits("gtin").alias("gtin_key"),
+    ]
+
+
 def _vendor_score() -> Column:
     return completeness_score("description", "image_urls", "product_url", "title")

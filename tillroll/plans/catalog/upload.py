@@ -12,7 +12,7 @@ from tillroll.functions.hashing import as_uuid, fingerprint
 from tillroll.functions.text import normalize_digits
 from tillroll.operators.joins import drop_existing
 from tillroll.plans.catalog.identifiers import MANUFACTURER_IDENTIFIERS
-from tillroll.sources.csv_files import read_csv, write_csv
+from tillroll.sources.csv_files import read_csv, write_csv, write_sorted_csv_files
 from tillroll.sources.stored_table import StoredTable
 from tillroll.sources.versions import VersionedFolder
 
@@ -74,19 +74,19 @@ def to_upload_format(candidates: DataFrame, identity: Sequence[str], id_mode: Id
 def write_upload(rows: DataFrame, path: str, *, split_large_brands: bool = False) -> None:
     """Publish a new set of upload files in place of the last: per brand, a folder with one sorted CSV file.
 
-    A file is written by one task, which spills to disk if it must. Where the receiver accepts a
-    brand in several files, `split_large_brands` spreads large ones over tasks by range of model.
+    Where the receiver accepts a brand in several files, `split_large_brands` writes one per range of models,
+    which can also be read back in parallel.
     """
     filed = rows.withColumn("brand_folder", _brand_folder())
     order = ["brand_folder", *UPLOAD_ORDER]
-    if split_large_brands:
-        spread = filed.repartitionByRange(*order)
-    else:
-        # The cost is per file more than per byte, so the tasks must not be merged by size.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = filed.repartition(tasks, "brand_folder")
-    in_order = spread.sortWithinPartitions(*order)
-    VersionedFolder(rows.sparkSession, path).commit(lambda folder: write_csv(in_order, folder, ["brand_folder"]))
+
+    def write(folder: str) -> None:
+        if split_large_brands:
+            write_csv(filed.repartitionByRange(*order).sortWithinPartitions(*order), folder, ["brand_folder"])
+        else:
+            write_sorted_csv_files(filed, folder, "brand_folder", UPLOAD_ORDER)
+
+    VersionedFolder(rows.sparkSession, path).commit(write)
 
 
 def upload_folder(spark: SparkSession, path: str) -> str:
