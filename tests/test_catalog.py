@@ -1,6 +1,7 @@
 """Building, exporting, merging and clustering the catalog."""
 
 import csv
+import random
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -12,7 +13,7 @@ from tests.brute_force import components, keep_greedily
 from tests.building import table
 from tests.comparing import as_tuples, duck, in_order
 from tillroll.plans.catalog import jobs, upload
-from tillroll.plans.catalog.candidates import build_catalog
+from tillroll.plans.catalog.candidates import build_catalog, dedupe_with_promotion
 from tillroll.plans.catalog.resolution import resolve_products
 from tillroll.settings import EXAMPLE
 
@@ -72,6 +73,33 @@ def test_a_crowded_listing_is_settled_without_pairing_all_its_rows():
     assert as_tuples(rows.select("manufacturer_sku", "upc")) == [("M0", "0"), ("~~", "N/A"), ("~~~", "N/A")]
 
 
+def test_promotion_in_a_crowded_listing_pairs_its_rows_off_one_by_one():
+    pages = [{"product_id": 1, "model": f"M{number:05d}"} for number in range(20_000)]
+    offers = [{"vendor_product_id": number, "external_product_id": "1", "upc": f"{number}"} for number in range(20_000)]
+    kept = in_order(dedupe_with_promotion(*feeds(pages, offers)).select("vendor_product_id", "model", "promoted"))
+    assert kept == [(number, f"M{number:05d}", number > 0) for number in range(20_000)]
+
+
+def test_crowded_listings_with_ties_agree_with_ranking_all_pairs(many_tasks):
+    chance = random.Random(3)
+    codes = [*map(str, range(40)), "--", "~"]
+    pages = {(chance.randrange(4), chance.choice(codes), chance.choice(["", "a", "b", "ab"])) for _ in range(70)}
+    offers = {(chance.randrange(3), chance.choice("0123"), chance.choice(["", "t"]), chance.choice(codes)) for _ in range(70)}
+    tables = feeds(
+        [dict(zip(("product_id", "model", "description"), page)) for page in pages] * 2,
+        [dict(zip(("vendor_product_id", "external_product_id", "title", "upc"), offer)) for offer in offers] * 2,
+    )
+    pairs = [(page, offer) for page in pages for offer in offers if str(page[0]) == offer[1]]
+    pairs.sort(key=lambda pair: (-bool(pair[0][2]) - bool(pair[1][2]), -len(pair[0][2]), pair[1][0], pair))
+    kept = keep_greedily(
+        ((page[1], offer[3]), {key for key in enumerate([page[1], offer[3]]) if key[1].isdigit()}) for page, offer in pairs
+    )
+    promoted = dedupe_with_promotion(*tables).select("model", "upc", "promoted")
+    assert in_order(promoted) == sorted((*row, is_promoted) for row, is_promoted in kept)
+    built = build_catalog(*tables, table("product_catalog")).select("manufacturer_sku", "upc")
+    assert in_order(built) == sorted(row for row, is_promoted in kept if not is_promoted)
+
+
 def test_each_brand_gets_one_sorted_file_and_a_rerun_replaces_the_set(spark, inputs, tmp_path):
     built = build_catalog(*inputs)
     brands = ["a/b", "a b", "A B", "é", "è", "", ".."]
@@ -163,3 +191,32 @@ def test_records_are_resolved_on_two_pieces_of_evidence():
         "6": ("scrape:6", 1, None),
         "12": ("vendor:12", 1, None),
     }
+
+
+@pytest.mark.parametrize("other_codes", [True, False])
+def test_sizes_of_one_product_with_consecutive_skus_stay_apart(other_codes):
+    # Made-up screws; each has a vendor row that knows its SKU only.
+    sizes = range(200)
+    pages = [
+        (size, "Acme", f"WS-{size}" * other_codes, "Wood Screw", None, f"Zinc plated screw of {size} mm length")
+        + (f"{7000 + size}", f"{4100 + size}" * other_codes)
+        for size in sizes
+    ]
+    offers = [(size, None, "Acme", "Wood Screw", f"{7000 + size}") for size in sizes]
+    sources = table("scraped_products", *pages), table("vendor_products", *offers), table("product_catalog")
+    assert {row[1:4] for row in as_tuples(resolve_products(*sources))} == {(f"{n}", f"scrape:{n}", 2) for n in sizes}
+
+
+def test_nearly_equal_descriptions_count_unless_two_identifiers_disagree():
+    # Made-up products with deliberately short and mistyped codes.
+    text = "Braided steel garden hose with brass fittings for outdoor taps"
+    pages = [
+        (1, "Acme", "X90", "Hose", None, text),
+        (2, "Acme", "PRO-MAX", "Hose", None, f"New! {text.upper()}"),
+        (3, "Acme", "K7", "Hose", None, "Clear tubing for aquarium pumps"),
+        (4, "Acme", "R-100", "Reel", None, text, "5001", "811"),
+        (5, "Acme", "T-555", "Reel", None, text, "5002", "977"),
+        (6, "Acme", "x-90", "Long Hose"),
+    ]
+    resolved = resolve_products(table("scraped_products", *pages), table("vendor_products"), table("product_catalog"))
+    assert [row[2] for row in in_order(resolved)] == [f"scrape:{number}" for number in (1, 1, 3, 4, 5, 1)]

@@ -1,5 +1,7 @@
 """The learned models: accuracy on held-out rows, and blindness to what they may not know."""
 
+import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -94,6 +96,22 @@ def test_a_sku_shared_by_everything_does_not_hide_the_right_listing():
     assert [row[1:3] for row in links[1:]] == [(number if number % 10 else None, number) for number in numbers]
 
 
+@pytest.mark.parametrize("per_name", [3, 100])
+def test_the_description_picks_among_namesakes_however_they_are_numbered(per_name):
+    # Made-up feeds in which the vendor's codes are garbled beyond recognition.
+    chance = random.Random(per_name)
+    texts = [" ".join(f"w{word}" for word in chance.sample(range(3_000), 8)) for _ in range(300)]
+
+    def predictions(ids):
+        pages = [(ids[n], "Acme", None, f"Shelf n{n // per_name}", None, texts[n], f"S{n}") for n in range(300)]
+        offers = [(n, f"{ids[n]}", "Acme", f"Shelf n{n // per_name}", "QQQQQQ", None, texts[n][6:]) for n in range(300)]
+        links = learned_feed_linkage(table("scraped_products", *pages), table("vendor_products", *offers))
+        return [predicted for _, _, predicted, _ in in_order(links)]
+
+    for ids in (list(range(300)), chance.sample(range(300), 300)):
+        assert predictions(ids) == ids
+
+
 def test_a_products_own_external_id_does_not_move_its_prediction(spark):
     scrape, vendor = read_tables(spark, sample_dir("sf0.001"), "scraped_products", "vendor_products")
     before = learned_feed_linkage(scrape, vendor).dropna().orderBy("vendor_product_id").first()
@@ -119,3 +137,11 @@ def test_resolution_reunites_offers_with_their_listings_without_the_ids(spark, t
     assert len(product) == len(rows)
     assert sum(hits) / len(hits) >= 0.95
     assert max(row[3] for row in rows) <= 12
+
+    # Every product in the samples has an invented word of its own in its name, which gives the precision.
+    naming = """
+        SELECT product_id::VARCHAR, mode(string_split(replace(product_name, ', New', ''), ' ')[-5])
+        FROM scraped_products GROUP BY 1"""
+    named = [(product["scrape", page], word) for page, word in as_tuples(duck(folder, naming)) if page and word]
+    right, joined = (sum(n * (n - 1) for n in Counter(keys).values()) for keys in (named, [key for key, _ in named]))
+    assert right / joined >= 0.98

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import ColumnOrName, normalize_digits, normalize_identifier
 
+# What feeds put in place of a code that they do not have, as keys: nothing, zeros, crosses or one of these words.
+_PLACEHOLDER = "^(0*|x{3,}|na|none|null|nil|unknown|missing|notavailable|notapplicable|doesnotapply|tba|tbd)$"
+
 
 def barcode(value: ColumnOrName) -> Column:
     """The digits of a UPC or GTIN without leading zeros, which makes the two comparable."""
@@ -22,6 +25,17 @@ def product_code(value: ColumnOrName) -> Column:
     return _unless_placeholder(normalize_identifier(value))
 
 
+def typo_signatures(code: Column, *context: Column) -> Column:
+    """Hashes of which two codes share one if they differ by at most a mistyped, missing or swapped character.
+
+    Each hashes the context with the code less one character; position 0 cuts nothing. A null code has none.
+    """
+
+    def without(cut: Column) -> Column:
+        return F.xxhash64(*context, F.concat(F.left(code, cut - 1), F.substr(code, cut + 1)))
+
+    return F.coalesce(F.transform(F.sequence(F.lit(0), F.length(code)), without), F.array())
+
+
 def _unless_placeholder(key: Column) -> Column:
-    """A real code has at least four characters and a digit other than zero; 'N/A' and '0000' have not."""
-    return F.nullif(F.regexp_extract(key, "^(?=.*[1-9]).{4,}", 0), F.lit(""))
+    return F.nullif(F.regexp_replace(key, _PLACEHOLDER, ""), F.lit(""))

@@ -8,24 +8,21 @@ known links is an honest estimate of how well the garbled ones are recovered.
 from __future__ import annotations
 
 from functools import partial, reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.hashing import hash_or_null
+from tillroll.functions.hashing import fingerprint
 from tillroll.functions.text import as_text, fold_or_null, jaccard, words
 from tillroll.operators.classifier import train_classifier, with_probability
 from tillroll.operators.joins import lookup
-from tillroll.plans.catalog.evidence import barcode, product_code
+from tillroll.plans.catalog.evidence import barcode, product_code, typo_signatures
 from tillroll.session import run_together
 from tillroll.sources.scratch import materialize
 
-_FIELDS = ("sku", "barcode", "name", "brand")
-_AGREEMENTS = [
-    fields for size in range(1, len(_FIELDS) + 1) for fields in combinations(_FIELDS, size) if fields != ("brand",)
-]
-_FEATURES = ("sku", "barcode", "brand", "name", "description", "is_best", "is_ambiguous")
+_CODES = ("sku", "barcode")
+_FIELDS = (*_CODES, "name", "brand", "description")
+_FEATURES = (*_FIELDS, "rarity", "is_best", "is_ambiguous")
 
 
 def learned_feed_linkage(scrape: DataFrame, vendor: DataFrame, *, folds: int = 2, min_score: float = 0.2) -> DataFrame:
@@ -40,8 +37,8 @@ def learned_feed_linkage(scrape: DataFrame, vendor: DataFrame, *, folds: int = 2
     known, pages, offers = run_together(
         scrape.sparkSession,
         lambda: materialize(_known_links(listings, vendor), "known-links"),
-        lambda: _profiles(listings, "product_id", "brand", "product_name", "gtin"),
-        lambda: _profiles(vendor, "vendor_product_id", "brand_name", "title", "upc"),
+        lambda: _page_profiles(listings),
+        lambda: _offer_profiles(vendor),
     )
     labelled = (
         _comparisons(offers, pages)
@@ -61,7 +58,7 @@ def learned_feed_linkage(scrape: DataFrame, vendor: DataFrame, *, folds: int = 2
         .where(F.col("score") >= min_score)
         .groupBy("vendor_product_id")
         .agg(
-            F.min(F.struct(-F.col("score"), "product_id"))["product_id"].alias("predicted_product_id"),
+            F.min(F.struct(-F.col("score"), "page", "product_id"))["product_id"].alias("predicted_product_id"),
             F.max("score").alias("score"),
         )
     )
@@ -74,10 +71,9 @@ def _known_links(scrape: DataFrame, vendor: DataFrame) -> DataFrame:
     return named.groupBy("vendor_product_id").agg(F.min("product_id").alias("known_product_id"))
 
 
-def _profiles(feed: DataFrame, owner: str, brand: str, name: str, code: str) -> DataFrame:
-    """The distinct comparable contents of a feed's products, each with a `profile` number."""
+def _contents(feed: DataFrame, owner: str, brand: str, name: str, code: str) -> DataFrame:
     own_words = F.array_except(words(name), words(brand))
-    contents = feed.select(
+    return feed.select(
         F.col(owner).alias("owner"),
         product_code("store_sku").alias("sku"),
         barcode(code).alias("barcode"),
@@ -85,39 +81,63 @@ def _profiles(feed: DataFrame, owner: str, brand: str, name: str, code: str) ->
         fold_or_null(brand).alias("brand"),
         words("description").alias("description"),
     )
-    return materialize(contents.distinct().withColumn("profile", F.monotonically_increasing_id()), "profiles")
+
+
+def _page_profiles(listings: DataFrame) -> DataFrame:
+    """The distinct contents of the listings. Only listings equal in all that is compared share a `profile`."""
+    contents = _contents(listings, "product_id", "brand", "product_name", "gtin").groupBy(*_FIELDS)
+    distinct = contents.agg(F.min("owner").alias("owner"), (F.min("owner") != F.max("owner")).alias("has_twin"))
+    return materialize(distinct.withColumn("profile", F.unhex(fingerprint(*_FIELDS))), "pages")
+
+
+def _offer_profiles(vendor: DataFrame) -> DataFrame:
+    """The distinct contents of each vendor product, each with a `profile` number."""
+    distinct = _contents(vendor, "vendor_product_id", "brand_name", "title", "upc").distinct()
+    return materialize(distinct.withColumn("profile", F.monotonically_increasing_id()), "offers")
 
 
 def _nominations(offers: DataFrame, pages: DataFrame) -> DataFrame:
-    """Pairs of an `offer` and a `page` profile that are worth a closer look.
+    """Every pair of an `offer` and a `page` that share a telling key, with the `holders` of their rarest.
 
-    Every combination of fields is looked up, so the page that agrees with an offer in the most fields
-    is always found. Pages that agree in the very same fields tie, and the least listing stands for
-    them. This is settled by aggregation, so a value shared by many pages never multiplies the offers.
+    Singling out one of n pages takes log n of information, and a key that h pages hold carries log(n / h).
+    A SKU, barcode or name is telling if it carries half of what it takes. One that does not, such as a SKU on
+    everything, is combined with each word and signature of the record. Those combinations and the signatures
+    alone are many tries per record, so they must carry three quarters.
     """
+    page_count = pages.count()
+    values = F.array_compact(F.array(*(_key_of(name, F.col(name)) for name in (*_CODES, "name"))))
 
-    def keyed(profiles: DataFrame) -> DataFrame:
-        hashed = profiles.select("owner", "profile", *(hash_or_null(name).alias(name) for name in _FIELDS))
-        keys = F.array(*(F.array(F.lit(number), *fields) for number, fields in enumerate(_AGREEMENTS)))
-        stacked = hashed.select("owner", "profile", F.explode(keys).alias("values"))
-        complete = stacked.where(F.size(F.array_compact("values")) == F.size("values"))
-        return complete.withColumns({"key": F.xxhash64("values"), "strength": F.size("values")})
+    def keyed(profiles: DataFrame, keys: Column, share: float) -> DataFrame:
+        return profiles.select("profile", F.explode(F.array_distinct(keys)).alias("key"), F.lit(share).alias("share"))
 
-    nominees = (
-        keyed(pages)
-        .groupBy("key")
-        .agg(
-            F.min(F.struct("owner", "profile"))["profile"].alias("page"),
-            (F.min("owner") != F.max("owner")).alias("is_ambiguous"),
-        )
-    )
-    return (
-        lookup(keyed(offers), nominees.hint("merge"), "key", "inner")
-        .groupBy(F.col("profile").alias("offer"), "page")
-        .agg(F.bool_and("is_ambiguous").alias("is_ambiguous"), F.max("strength").alias("strength"))
-        # An offer has at most one nominee per combination of fields, so this window is small.
-        .withColumn("is_best", F.col("strength") == F.max("strength").over(Window.partitionBy("offer")))
-    )
+    def counted(keys: DataFrame) -> DataFrame:
+        holders = keys.groupBy("key", "share").agg(F.count("*").alias("holders"))
+        return holders.withColumn("telling", F.col("holders") <= page_count ** (1 - F.col("share"))).drop("share")
+
+    common = materialize(counted(keyed(pages, values, 0.5)).where(~F.col("telling")), "common-values")
+
+    def all_keys(profiles: DataFrame) -> DataFrame:
+        vague = lookup(profiles.withColumn("key", F.explode(values)), common, "key", "left_semi")
+        all_words = F.concat("description", F.coalesce("name", F.array()), F.array("brand"))
+        details = F.concat(values, _signatures(), F.transform(all_words, lambda word: F.xxhash64(word)))
+        combined = keyed(vague, F.transform(details, lambda detail: F.xxhash64("key", detail)), 0.75)
+        return keyed(profiles, values, 0.5).union(keyed(profiles, _signatures(), 0.75)).union(combined)
+
+    held = lookup(all_keys(pages), counted(all_keys(pages)).where("telling").hint("merge"), "key", "inner")
+    pairs = all_keys(offers).join(held.select("key", F.col("profile").alias("page"), "holders").hint("merge"), "key")
+    return pairs.groupBy(F.col("profile").alias("offer"), "page").agg(F.min("holders").alias("holders"))
+
+
+def _key_of(kind: str, value: Column) -> Column:
+    return F.when(value.isNotNull(), F.xxhash64(F.lit(kind), value))
+
+
+def _signatures() -> Column:
+    """Keys shared by records whose codes differ by a typo, whose names differ by a word, or of one description."""
+    shorter_names = F.transform(F.array_append("name", ""), lambda word: F.array_remove("name", word))
+    texts = F.array_append(F.coalesce(shorter_names, F.array()), F.col("description"))
+    worded = F.transform(F.filter(texts, lambda text: F.size(text) > 0), lambda text: _key_of("words", text))
+    return F.concat(worded, *(typo_signatures(F.col(name), F.lit(f"near {name}")) for name in _CODES))
 
 
 def _comparisons(offers: DataFrame, pages: DataFrame) -> DataFrame:
@@ -127,17 +147,22 @@ def _comparisons(offers: DataFrame, pages: DataFrame) -> DataFrame:
         .join(offers.select(F.col("profile").alias("offer"), F.struct("*").alias("ours")), "offer")
         .join(pages.select(F.col("profile").alias("page"), F.struct("*").alias("theirs")), "page")
     )
-
-    def edits(field: str) -> Column:
-        """'0' to '2' edits, '-1' for more, and null if either side lacks the field."""
-        return as_text(F.levenshtein(f"ours.{field}", f"theirs.{field}", 2)).alias(field)
-
-    return pairs.select(
+    # Edits are 0 to 2, -1 for more, and null if either side lacks the field.
+    edits = {name: F.levenshtein(f"ours.{name}", f"theirs.{name}", 2) for name in (*_CODES, "brand")}
+    overlaps = {name: jaccard(f"ours.{name}", f"theirs.{name}") for name in ("name", "description")}
+    closeness = [*(F.when(F.col(name) >= 0, 1 - F.col(name) / 4) for name in _CODES), *map(F.col, overlaps)]
+    compared = pairs.withColumns(edits | overlaps).withColumn("agreement", sum(map(F.zeroifnull, closeness)))
+
+    rivals, equals = Window.partitionBy("offer"), Window.partitionBy("offer", "agreement")
+    is_tied = F.min("theirs.owner").over(equals) != F.max("theirs.owner").over(equals)
+    return compared.select(
         F.col("ours.owner").alias("vendor_product_id"),
         F.col("theirs.owner").alias("product_id"),
-        *map(edits, ("sku", "barcode", "brand")),
-        as_text(F.floor(jaccard("ours.name", "theirs.name") * 4)).alias("name"),
-        jaccard("ours.description", "theirs.description").alias("description"),
-        "is_best",
-        "is_ambiguous",
+        "page",
+        *(as_text(name).alias(name) for name in edits),
+        as_text(F.floor(F.col("name") * 4)).alias("name"),
+        "description",
+        as_text(F.floor(F.log2("holders"))).alias("rarity"),
+        (F.col("agreement") == F.max("agreement").over(rivals)).alias("is_best"),
+        (F.col("theirs.has_twin") | is_tied).alias("is_ambiguous"),
     )

@@ -1,17 +1,19 @@
 """Resolving scrape, vendor and catalog records into products despite missing and mistyped identifiers.
 
 One shared identifier proves little: a mistyped or reused code chains unrelated products together.
-Two records are therefore linked only on two agreeing pieces of evidence:
+Records are therefore first grouped on two pieces of firm evidence:
 
 - two identifiers of different kinds, where the shop's listing id counts as one;
-- an identifier, and names that differ in at most one word;
-- the name, and identifiers that differ by at most one mistyped, missing or swapped character;
-- the name and the description.
+- an identifier, and names that differ in at most one word.
 
-A record without a name, or without any identifier, cannot offer that much. It joins a product on a
+Groups of one name are then joined if an identifier differs by just a mistyped, missing or swapped character,
+or if their descriptions have nearly the same words. Sizes and colours of a product look much the same, so such
+a link is refused if two kinds of identifier disagree, or if it would fit more than one other group.
+
+A group without a name, or without any identifier, cannot offer that much. It joins a product on a
 single identifier or on its name, provided that no other product fits.
 
-Each rule is phrased as a key that both records produce, so records are never compared in pairs and a
+Each rule is phrased as a key that both sides produce, and a holder is compared with one other at most, so a
 popular key costs no more than its number of holders.
 """
 
@@ -23,15 +25,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import fingerprint, hash_or_null
-from tillroll.functions.text import as_text, fold_or_null, words
-from tillroll.operators.components import cluster_by_shared_keys
+from tillroll.functions.text import as_text, jaccard, words
+from tillroll.operators.components import cluster_by_shared_keys, connected_components
 from tillroll.operators.history import latest_per_key
 from tillroll.operators.joins import lookup
-from tillroll.plans.catalog.evidence import barcode, product_code
+from tillroll.plans.catalog.evidence import barcode, product_code, typo_signatures
 from tillroll.plans.catalog.identifiers import MANUFACTURER_IDENTIFIERS
 from tillroll.sources.scratch import materialize
 
 _LISTING = "listing"
+_IDENTIFIERS = ("barcode", "model", "sku")
+
+# Descriptions are nearly the same from this Jaccard similarity on. MinHash bands find 99% of such pairs.
+_SAME_WORDS = 0.7
+_BANDS, _BAND_SIZE = 11, 3
 
 
 def resolve_products(scrape: DataFrame, vendor: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -48,13 +55,16 @@ def resolve_products(scrape: DataFrame, vendor: DataFrame, catalog: DataFrame) -
         "row",
         "source",
         "source_id",
+        "name_key",
+        "codes",
+        "description",
         F.array_compact(F.array_append(F.transform("codes", hash_or_null), F.col("name_key"))).alias("clues"),
         F.col("name").isNotNull().alias("named"),
         F.exists("codes", lambda code: code["kind"] != _LISTING).alias("identified"),
-        F.struct(F.size("codes"), "name_key", F.xxhash64("codes"), "description_key").alias("detail"),
+        F.struct(F.size("codes"), "name_key", F.xxhash64("codes", "description")).alias("detail"),
     )
     clustered = materialize(cluster_by_shared_keys(rows, _match_keys(evidence), "row"), "clustered")
-    placed = _adopt_fragments(clustered).select("source", "source_id", "detail", "component")
+    placed = _adopt_fragments(_join_near_groups(clustered)).select("source", "source_id", "detail", "component")
     members = latest_per_key(placed, ["source", "source_id"], ["detail"])
     products = members.groupBy("component").agg(
         F.min(F.concat_ws(":", "source", "source_id")).alias("product_key"),
@@ -66,7 +76,7 @@ def resolve_products(scrape: DataFrame, vendor: DataFrame, catalog: DataFrame) -
 
 
 def _evidence(scrape: DataFrame, vendor: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The rows of all three sources in one shape: name words, a description hash and typed `codes`."""
+    """The rows of all three sources in one shape: name words, hashed description words and typed `codes`."""
     nothing = F.lit(None).cast("string")
     pages = _describe(
         scrape,
@@ -115,7 +125,7 @@ def _describe(
         F.lit(source).alias("source"),
         source_id.alias("source_id"),
         name.alias("name"),
-        hash_or_null(fold_or_null(description)).alias("description_key"),
+        F.transform(words(description), lambda word: F.hash(word)).alias("description"),
         F.array_distinct(F.filter(typed, lambda entry: entry["code"].isNotNull())).alias("codes"),
     )
     return described.withColumn("name_key", hash_or_null("name"))
@@ -128,34 +138,75 @@ def _match_keys(evidence: DataFrame) -> DataFrame:
     code_pairs = coded.withColumn("second", F.explode("codes")).where(F.col("kind") < F.col("second.kind"))
 
     # Records that agree exactly in name and code are linked anyway, so one of them can look for near
-    # misses on behalf of all, and only where the code has several names or the name several codes.
+    # names on behalf of all, and only where the code has several names.
     spellings = coded.where(F.col("name").isNotNull()).groupBy("kind", "code", "name_key", "name")
     spellings = materialize(spellings.agg(F.min("row").alias("row")), "spellings")
-    loose_names = _with_variety(spellings, "code", "name_key")
+    loose_names = _with_variety(spellings, ["kind", "code"], "name_key")
     loose_names = loose_names.withColumn("omitted", F.explode(F.array_append("name", "")))
     shorter_name = F.array_remove("name", F.col("omitted"))
-    # Neighbouring listing ids are different listings, not typing errors. Position 0 cuts nothing.
-    loose_codes = _with_variety(spellings.where(F.col("kind") != _LISTING), "name_key", "code")
-    loose_codes = loose_codes.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("code"))))
-    shorter_code = F.concat(F.left("code", F.col("cut") - 1), F.substr("code", F.col("cut") + 1))
 
     rules = [
-        (code_pairs, exact_code, F.xxhash64("second")),
-        (coded, exact_code, F.col("name_key")),
-        (loose_names.where(F.size(shorter_name) > 0), exact_code, F.xxhash64(shorter_name)),
-        (loose_codes, F.col("name_key"), F.xxhash64("kind", shorter_code)),
-        (evidence, F.col("name_key"), F.col("description_key")),
+        (code_pairs, F.xxhash64("second")),
+        (coded, F.col("name_key")),
+        (loose_names.where(F.size(shorter_name) > 0), F.xxhash64(shorter_name)),
     ]
-    keys = (rows.select("row", one.alias("one"), other.alias("other")) for rows, one, other in rules)
+    keys = (rows.select("row", exact_code.alias("one"), other.alias("other")) for rows, other in rules)
     return reduce(DataFrame.union, keys).dropna()
 
 
-def _with_variety(spellings: DataFrame, same: str, varying: str) -> DataFrame:
-    """The rows of the groups, by `kind` and `same`, that have more than one value of `varying`."""
-    group = ["kind", same]
-    digest = F.xxhash64(varying)
-    groups = spellings.groupBy(*group).agg((F.min(digest) != F.max(digest)).alias("varies"))
-    return lookup(spellings, groups.where("varies"), group, "left_semi")
+def _with_variety(rows: DataFrame, group: list[str], varying: str) -> DataFrame:
+    """The rows of the groups that have more than one value of `varying`."""
+    groups = rows.groupBy(*group).agg((F.min(varying) != F.max(varying)).alias("varies"))
+    return lookup(rows, groups.where("varies"), group, "left_semi")
+
+
+def _join_near_groups(members: DataFrame) -> DataFrame:
+    """Join each group to the better identified one that shares a near key with it, if nothing speaks against that."""
+    holders = materialize(_near_keys(members), "near-keys")
+    keys = holders.groupBy("key").agg(F.max("own").alias("best"), F.count_if(F.col("own.kinds") > 0).alias("identified"))
+
+    def disagree(ours: Column, theirs: Column) -> Column:
+        return (F.size(ours) > 0) & (F.size(theirs) > 0) & ~F.arrays_overlap(ours, theirs)
+
+    conflicts = F.size(F.array_remove(F.zip_with("own.identifiers", "best.identifiers", disagree), False))
+    alike = F.coalesce(jaccard("own.description", "best.description") >= _SAME_WORDS, F.lit(True))
+    other_identified = F.col("identified") - (F.col("own.kinds") > 0).cast("int")
+    partner = F.when((F.col("own.component") != F.col("best.component")) & (conflicts < 2), F.col("best.component"))
+    proposals = (
+        lookup(holders, keys, "key", "inner")
+        .where(alike)
+        .groupBy(F.col("own.component").alias("node"))
+        .agg(F.min(partner).alias("hub"), F.max(partner).alias("rival"), F.max(other_identified).alias("fitting"))
+    )
+    edges = proposals.where((F.col("hub") == F.col("rival")) & (F.col("fitting") <= 1))
+    joined = lookup(members, connected_components(edges).toDF("component", "product"), "component")
+    return materialize(joined.withColumn("component", F.coalesce("product", "component")).drop("description"), "joined")
+
+
+def _near_keys(members: DataFrame) -> DataFrame:
+    """For the groups that share a name with another: each near `key`, and what its holder is compared by, `own`."""
+
+    def extremes(kind: str) -> Column:
+        codes = F.filter("codes", lambda code: code["kind"] == kind)["code"]
+        return F.array_compact(F.array(F.min(F.array_min(codes)), F.max(F.array_max(codes))))
+
+    def band(number: Column) -> Column:
+        seeds = F.sequence(number * _BAND_SIZE, (number + 1) * _BAND_SIZE - 1)
+        least = F.transform(seeds, lambda seed: F.array_min(F.transform("description", lambda w: F.xxhash64(seed, w))))
+        return F.xxhash64("name_key", least)
+
+    namesakes = _with_variety(members, ["name_key"], "component")
+    # Neighbouring listing ids are different listings, not typing errors.
+    coded = namesakes.select("*", F.inline("codes")).where(F.col("kind") != _LISTING)
+    typos = F.explode(typo_signatures(F.col("code"), F.col("name_key"), F.col("kind")))
+    bands = F.explode(F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), band))
+    keys = namesakes.where(F.size("description") > 0).select("component", bands.alias("key"), "description")
+    keys = keys.union(coded.select("component", typos, F.lit(None)))
+    held = keys.groupBy("key", "component").agg(F.max("description").alias("description"))
+    groups = members.groupBy("component").agg(F.array(*map(extremes, _IDENTIFIERS)).alias("identifiers"))
+    kinds = F.size(F.filter("identifiers", lambda codes: F.size(codes) > 0)).alias("kinds")
+    own = F.struct(kinds, F.xxhash64("identifiers"), "component", "identifiers", "description")
+    return lookup(held, groups, "component", "inner").select("key", own.alias("own"))
 
 
 def _adopt_fragments(members: DataFrame) -> DataFrame:
