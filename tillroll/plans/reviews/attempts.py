@@ -53,20 +53,24 @@ def reviewer_activity(events: DataFrame) -> DataFrame:
 def flatten_attempts(events: DataFrame) -> DataFrame:
     """One row per event and list position. An event without attempts keeps one row of nulls."""
     parent = ["event_id", "line_item_id", "document_id"]
-    flat = flatten_entries(events, "match_attempts", ATTEMPT_FIELDS, parent, outer=True)
-    return flat.select("event_id", "position", "line_item_id", "document_id", *ATTEMPT_FIELDS).distinct()
+    distinct = events.select(*parent, "match_attempts").distinct()
+    flat = flatten_entries(distinct, "match_attempts", ATTEMPT_FIELDS, parent, outer=True)
+    return flat.select("event_id", "position", "line_item_id", "document_id", *ATTEMPT_FIELDS)
 
 
 def latest_match_per_document(events: DataFrame) -> DataFrame:
     """Each document's newest attempt of any type, with the line and product that its event names.
 
-    This is a plain aggregation, so it works on a stream of events too.
+    Each event is first reduced to its own newest attempt. The rest is a plain aggregation, so it works on a
+    stream of events too.
     """
     fields = ["matched_at", "match_type", "top_confidence_score"]
     named = ["origin_entity_id", "global_product_catalog_id"]
-    keep = ["document_id", *(f"parsed_document.{name}" for name in named)]
-    flat = attempts(events, fields, keep, outer=True).select("document_id", *fields, *named)
-    return latest_per_key(flat, "document_id", [*fields, *named])
+    values = {name: F.col(f"match_attempts.{name}") for name in fields}
+    values["matched_at"] = values["matched_at"].try_cast("array<timestamp_ntz>")
+    newest = F.array_max(F.arrays_zip(*(value.alias(name) for name, value in values.items())))
+    reduced = events.select("document_id", newest.alias("newest"), *(f"parsed_document.{name}" for name in named))
+    return latest_per_key(reduced.select("document_id", "newest.*", *named), "document_id", [*fields, *named])
 
 
 def first_manual_review(events: DataFrame) -> DataFrame:
