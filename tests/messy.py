@@ -33,7 +33,7 @@ TIMES = [
 
 
 def write_messy_tables(folder: Path, seed: int) -> str:
-    """Write the twelve tables and return their folder."""
+    """Write all tables and return their folder."""
     for name, rows in _draw_tables(random.Random(seed)).items():
         pq.write_table(arrow_table(ddl(SCHEMAS[name]), rows), folder / f"{name}.parquet")
     return str(folder)
@@ -60,6 +60,7 @@ def _draw_tables(chance: random.Random) -> dict[str, list[tuple]]:
         document = pick(GUIDS, PRODUCTS[:6])
         return number, *pick(range(110), range(250), range(4), TIMES, *buckets, [document], [attempts], TIMES)
 
+    logged = [*TIMES, *TIMES[21:28] * 5, datetime(2025, 6, 1), datetime(2025, 6, 30), datetime(2025, 7, 1)]
     urls = [f"u{number}" for number in range(30)]
     stores = ["Yard", " YARD ", "", "Dépôt"]
     matched = [*PRODUCTS[:6], None, None, None, "gone"]
@@ -89,4 +90,7 @@ def _draw_tables(chance: random.Random) -> dict[str, list[tuple]]:
         "rebates": drawn(120, range(60), [1, 2, 10, 11, 99], range(1, 12), range(2), DAYS, DAYS, TIMES[21:70:7]),
         "rebate_line_links": drawn(60, range(65), range(24)),
         "supplier_line_items": drawn(70, range(22), GUIDS, range(110), range(2), TIMES[21:70:7]),
+        "rebate_status_history": with_copies(
+            [(number, *pick([*range(65), *[3] * 40], [1, 2, 2, 4, 6, 10], logged)) for number in range(400)]
+        ),
     }

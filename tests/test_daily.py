@@ -34,6 +34,20 @@ def test_a_missing_nested_field_is_named(spark, messy_dir, tmp_path):
         read_table(spark, str(tmp_path), "review_events")
 
 
+def test_the_command_line_reads_tables_by_name_whatever_their_column_order(spark, messy_dir, tmp_path, capsys):
+    for name in refresh.TABLES:
+        rows = read_table(spark, messy_dir, name)
+        rows.select(rows.columns[::-1]).createOrReplaceGlobalTempView(f"named_{name}")
+    command = ["run", "refresh_reports", "--as-of", "2025-10-23", "--output", f"{tmp_path}/out"]
+    command += [f"--table={name}=global_temp.named_{name}" for name in refresh.TABLES]
+    assert main([*command, "--table=rebates=nowhere.rebates"]) == 1
+    assert "nowhere.rebates" in capsys.readouterr().err and not (tmp_path / "out").exists()
+
+    assert main(command) == 0
+    stored = refresh.stored_report(spark, f"{tmp_path}/out/reports", "enrich_rebates", date(2025, 10, 23))
+    assert_same_table(stored.read(), duck(messy_dir, plain_sql("enrich_rebates")))
+
+
 def test_a_single_file_cannot_be_followed(messy_dir, tmp_path, capsys):
     assert main(["stream", "stream_review_intake", "--input", messy_dir, "--output", str(tmp_path)]) == 1
     assert "must be a folder" in capsys.readouterr().err

@@ -56,6 +56,39 @@ def test_a_late_sync_rewrites_only_the_rebates_that_it_touches(spark, sources, t
     assert in_order(stored.read()) == in_order(enrichment.enrich_rebates(recent))
 
 
+def test_a_busy_day_is_compared_by_content_and_only_changed_rebates_are_rewritten(spark, sources, tmp_path):
+    def rewritten():
+        rows = [(number, 1, code, None, None, None, at("02-01 09:00")) for number, code in statuses.items()]
+        received = replace(sources, rebates=table("rebates", *rows))
+        stored = increments.apply_new_syncs(received, str(tmp_path))
+        assert in_order(stored.read()) == in_order(enrichment.enrich_rebates(received))
+        return {row.rebate_id for row in spark.read.parquet(stored.versions.path_of(stored.versions.newest())).collect()}
+
+    statuses = dict.fromkeys(range(500), 2)
+    assert len(rewritten()) == 500
+    statuses[500] = 2
+    assert rewritten() == {500}
+    statuses[7] = 10
+    assert rewritten() == {7}
+    statuses[8] = statuses.pop(7)
+    assert rewritten() == {7, 8}
+
+
+def test_a_change_that_is_undone_after_a_stop_is_undone_in_the_table(sources, tmp_path, monkeypatch):
+    def stop_after_the_table(stored, *args, **options):
+        replace_keys(stored, *args, **options)
+        if stored.versions.path.endswith("result"):
+            raise InterruptedError
+
+    replace_keys = increments.StoredTable.replace_keys
+    increments.apply_new_syncs(sources, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(increments.StoredTable, "replace_keys", stop_after_the_table)
+        increments.apply_new_syncs(replace(sources, rebates=table("rebates", (1, 1, 2), (9,))), str(tmp_path))
+    stored = increments.apply_new_syncs(sources, str(tmp_path))
+    assert in_order(stored.read()) == in_order(enrichment.enrich_rebates(sources))
+
+
 def test_a_stopped_refresh_resumes_with_the_missing_increment(spark, messy_dir, tmp_path, monkeypatch):
     settings, enrich, calls = replace(EXAMPLE, output_dir=str(tmp_path)), enrichment.enrich_rebates, []
 

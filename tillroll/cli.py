@@ -61,7 +61,6 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--master", help="Spark master; by default that of spark-submit or spark-defaults")
     session.add_argument("--conf", type=_key_and_value, action="append", default=[], help="a Spark setting KEY=VALUE")
     job = argparse.ArgumentParser(add_help=False, parents=[session])
-    job.add_argument("--input", required=True, help="folder of the <table>.parquet inputs")
     job.add_argument("--settings", type=_read_settings, default=Settings(), help="JSON file of parameters")
     job.add_argument("--as-of", type=date.fromisoformat, help="run date; by default the settings' or today")
 
@@ -71,12 +70,16 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[job], help="run a batch job and print its first rows")
     run.add_argument("name", choices=BATCH_JOBS, metavar="JOB")
+    inputs = run.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--input", help="folder of the <table>.parquet inputs")
+    inputs.add_argument("--table", type=_key_and_value, action="append", help="INPUT=SCHEMA.TABLE, once per input")
     run.add_argument("--output", help="folder for the job's own tables, files and models; else they are not kept")
     run.add_argument("--result", help="also publish the rows that the job returns as a table here")
     run.set_defaults(action=_run)
 
     stream = commands.add_parser("stream", parents=[job], help="start or resume a streaming job")
     stream.add_argument("name", choices=STREAM_JOBS, metavar="JOB")
+    stream.add_argument("--input", required=True, help="folder of the <table>.parquet inputs")
     stream.add_argument("--output", required=True, help="folder for the job's tables and checkpoint")
     stream.add_argument("--interval", help="such as '1 minute'; by default stop when the input is used up")
     stream.set_defaults(action=_stream)
@@ -122,7 +125,7 @@ def _list_jobs() -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = BATCH_JOBS[args.name]
     options = {"settings": _settings(args)} if "settings" in inspect.signature(job).parameters else {}
-    rows = job(spark, args.input, **options)
+    rows = job(spark, args.input or dict(args.table), **options)
     if args.result:
         rows = StoredTable(spark, args.result).publish(rows).read()
     rows.show()

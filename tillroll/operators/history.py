@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period
@@ -51,6 +51,24 @@ def first_vs_later(rows: DataFrame, keys: Keys, order_by: Sequence[str], conditi
     return lookup(rows, firsts, keys, "inner").where(condition & (place > F.col("first")))
 
 
+def with_version_at(rows: DataFrame, time: str, versions: DataFrame, version_time: str, key: str) -> DataFrame:
+    """Add the key's newest dated version at or before each row's time, `then`, and its newest of all, `now`.
+
+    Both are structs of the versions' other columns, which break ties in their own order. Rows meet the versions of
+    their own day and one version per other day, so a busy key is neither paired nor sorted as a whole.
+    """
+    version = F.struct(version_time, *versions.drop(key, version_time).columns).alias("_version")
+    dated = versions.dropna(subset=version_time).select(key, F.col(version_time).alias(time), version)
+    both = rows.unionByName(dated, allowMissingColumns=True).withColumn("_day", F.to_date(time))
+    all_days = Window.partitionBy(key)
+    earlier_days = all_days.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy(key, "_day").agg(F.max("_version").alias("_last"))
+    days = days.withColumns({"_earlier": F.max("_last").over(earlier_days), "now": F.max("_last").over(all_days)})
+    same_day = both.withColumn("then", F.max("_version").over(Window.partitionBy(key, "_day").orderBy(time)))
+    found = lookup(same_day.where(F.isnull("_version")), days, [key, "_day"], match_nulls=True)
+    return found.select(*rows.columns, F.coalesce("then", "_earlier").alias("then"), "now")
+
+
 def period_to_date_counts(
     touches: DataFrame, actor: str, item: str, time: str, period: Period, *, point_in_time: bool = False
 ) -> DataFrame:

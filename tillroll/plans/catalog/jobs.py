@@ -1,4 +1,4 @@
-"""Catalog jobs over a data folder."""
+"""Catalog jobs over a folder of tables, or over tables that are known by name."""
 
 from __future__ import annotations
 
@@ -9,109 +9,109 @@ from tillroll.plans.catalog import candidates, clusters, collisions, feeds, link
 from tillroll.settings import EXAMPLE, Settings
 from tillroll.sources.quarantine import store_with_quarantine
 from tillroll.sources.scratch import materialize, output_folder
-from tillroll.sources.tables import read_table, read_tables
+from tillroll.sources.tables import Inputs, read_table, read_tables
 
 _FEEDS = ("scraped_products", "scrape_status", "vendor_products")
 
 
-def build_catalog(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def build_catalog(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Write one brand's deduplicated upload file and return its rows."""
-    rows = materialize(_upload_rows(spark, data_dir, settings.brand), "upload")
+    rows = materialize(_upload_rows(spark, inputs, settings.brand), "upload")
     upload.write_upload(rows, output_folder(spark, settings.output_dir, "build_catalog"))
     return rows.orderBy(*upload.UPLOAD_ORDER)
 
 
-def export_catalog(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def export_catalog(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Write the upload files of all brands in one pass and return their rows."""
     path = output_folder(spark, settings.output_dir, "export_catalog")
-    upload.write_upload(_upload_rows(spark, data_dir, None), path)
+    upload.write_upload(_upload_rows(spark, inputs, None), path)
     return upload.read_upload(spark, path).select(F.lower("brand").alias("brand_key"), "*")
 
 
-def merge_catalog_upload(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def merge_catalog_upload(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Add one brand's upload file to the stored catalog, inserting nothing twice."""
     path = output_folder(spark, settings.output_dir, "merged_upload")
-    upload.write_upload(_upload_rows(spark, data_dir, settings.brand), path, split_large_brands=True)
-    catalog = read_table(spark, data_dir, "product_catalog")
+    upload.write_upload(_upload_rows(spark, inputs, settings.brand), path, split_large_brands=True)
+    catalog = read_table(spark, inputs, "product_catalog")
     table = upload.open_catalog_copy(catalog, output_folder(spark, settings.output_dir, "product_catalog"))
     upload.merge_upload(table, upload.read_upload(spark, path))
     return table.read()
 
 
-def catalog_candidate_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_candidate_outcomes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Explain why each candidate of each brand is uploaded, flagged or dropped."""
-    return candidates.catalog_candidate_outcomes(*read_tables(spark, data_dir, *_FEEDS, "product_catalog"))
+    return candidates.catalog_candidate_outcomes(*read_tables(spark, inputs, *_FEEDS, "product_catalog"))
 
 
-def dedupe_with_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_with_promotion(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Deduplicate candidates so that one is dropped only in favour of one that stays."""
-    return candidates.dedupe_with_promotion(*read_tables(spark, data_dir, *_FEEDS))
+    return candidates.dedupe_with_promotion(*read_tables(spark, inputs, *_FEEDS))
 
 
-def validate_scraped_products(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def validate_scraped_products(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Store usable scraped pages with their keys, and quarantine the rest with the reason."""
-    pages = feeds.validate_scraped_products(*read_tables(spark, data_dir, "scraped_products", "scrape_status"))
+    pages = feeds.validate_scraped_products(*read_tables(spark, inputs, "scraped_products", "scrape_status"))
     path = output_folder(spark, settings.output_dir, "scraped_products")
     stored = store_with_quarantine(pages, F.col("verdict") == "ok", path)
     return stored.select("product_id", "product_url", "verdict", "model_key", "sku_key", "gtin_key")
 
 
-def dedupe_vendor_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_vendor_feed(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Keep each brand's most complete vendor row per UPC and store SKU."""
-    return feeds.dedupe_vendor_feed(read_table(spark, data_dir, "vendor_products"))
+    return feeds.dedupe_vendor_feed(read_table(spark, inputs, "vendor_products"))
 
 
-def new_vendor_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_vendor_products(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the vendor rows whose barcode the catalog does not have."""
-    new = feeds.new_vendor_products(*read_tables(spark, data_dir, "vendor_products", "product_catalog"))
+    new = feeds.new_vendor_products(*read_tables(spark, inputs, "vendor_products", "product_catalog"))
     return new.select("vendor_product_id", "brand_name", "title", "upc", "upc_key")
 
 
-def brand_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_feed_quality(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score each brand's vendor feed for completeness and catalog coverage."""
-    return feeds.brand_feed_quality(*read_tables(spark, data_dir, "vendor_products", "product_catalog"))
+    return feeds.brand_feed_quality(*read_tables(spark, inputs, "vendor_products", "product_catalog"))
 
 
-def scrape_vendor_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def scrape_vendor_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find listings that one feed lacks or files under another brand."""
-    return feeds.scrape_vendor_reconciliation(*read_tables(spark, data_dir, "scraped_products", "vendor_products"))
+    return feeds.scrape_vendor_reconciliation(*read_tables(spark, inputs, "scraped_products", "vendor_products"))
 
 
-def catalog_duplicate_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_duplicate_identifiers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find barcodes and manufacturer identifiers that catalog products share."""
-    return collisions.catalog_duplicate_identifiers(read_table(spark, data_dir, "product_catalog"))
+    return collisions.catalog_duplicate_identifiers(read_table(spark, inputs, "product_catalog"))
 
 
-def model_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_collision_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Say which catalog identifiers each scraped model equals."""
-    return collisions.model_collision_report(*read_tables(spark, data_dir, "scraped_products", "product_catalog"))
+    return collisions.model_collision_report(*read_tables(spark, inputs, "scraped_products", "product_catalog"))
 
 
-def near_model_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_model_collisions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find scraped models one typing error away from a catalog identifier."""
-    return collisions.near_model_collisions(*read_tables(spark, data_dir, "scraped_products", "product_catalog"))
+    return collisions.near_model_collisions(*read_tables(spark, inputs, "scraped_products", "product_catalog"))
 
 
-def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_identity_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Group each brand's listings into products by chains of shared identifiers."""
-    return clusters.product_identity_clusters(*read_tables(spark, data_dir, "scraped_products", "vendor_products"))
+    return clusters.product_identity_clusters(*read_tables(spark, inputs, "scraped_products", "vendor_products"))
 
 
-def consolidate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_catalog(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Map duplicate catalog products to one survivor each and count the receipt lines to repoint."""
-    return clusters.consolidate_catalog(*read_tables(spark, data_dir, "product_catalog", "receipt_lines"))
+    return clusters.consolidate_catalog(*read_tables(spark, inputs, "product_catalog", "receipt_lines"))
 
 
-def resolve_products_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_products_fuzzy(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Resolve scrape, vendor and catalog records into products despite missing or mistyped identifiers."""
-    sources = read_tables(spark, data_dir, "scraped_products", "vendor_products", "product_catalog")
+    sources = read_tables(spark, inputs, "scraped_products", "vendor_products", "product_catalog")
     return resolution.resolve_products(*sources)
 
 
-def learned_feed_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_feed_linkage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Predict each vendor product's listing from its content, to recover missing or garbled ids."""
-    return linkage.learned_feed_linkage(*read_tables(spark, data_dir, "scraped_products", "vendor_products"))
+    return linkage.learned_feed_linkage(*read_tables(spark, inputs, "scraped_products", "vendor_products"))
 
 
-def _upload_rows(spark: SparkSession, data_dir: str, brand: str | None) -> DataFrame:
-    return candidates.build_catalog(*read_tables(spark, data_dir, *_FEEDS, "product_catalog"), brand=brand, sort=False)
+def _upload_rows(spark: SparkSession, inputs: Inputs, brand: str | None) -> DataFrame:
+    return candidates.build_catalog(*read_tables(spark, inputs, *_FEEDS, "product_catalog"), brand=brand, sort=False)

@@ -1,23 +1,32 @@
-"""Daily jobs over a data folder."""
+"""Daily jobs over a folder of tables, or over tables that are known by name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.plans.daily import integrity, refresh
 from tillroll.settings import EXAMPLE, Settings
-from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.scratch import output_folder
-from tillroll.sources.tables import read_tables
+from tillroll.sources.tables import Inputs, read_tables
 
 
-def refresh_reports(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def refresh_reports(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Check all inputs, then store whichever of the seven daily reports the run date still lacks."""
-    tables = dict(zip(SCHEMAS, read_tables(spark, data_dir, *SCHEMAS)))
+    tables = dict(zip(refresh.TABLES, read_tables(spark, inputs, *refresh.TABLES)))
     return refresh.refresh_reports(spark, tables, output_folder(spark, settings.output_dir, "reports"), settings)
 
 
-def reference_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_row_counts(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
+    """Run `refresh_reports` and count the rows of each input beside those of each stored report."""
+    reports = refresh_reports(spark, inputs, settings)
+    counts = reports.select(F.lit("report").alias("kind"), F.col("report").alias("name"), "row_count")
+    for name, table in zip(refresh.TABLES, read_tables(spark, inputs, *refresh.TABLES)):
+        counts = counts.union(table.agg(F.lit("input"), F.lit(name), F.count("*")))
+    return counts
+
+
+def reference_integrity_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the null and dangling references between the input tables."""
-    tables = dict(zip(integrity.TABLES, read_tables(spark, data_dir, *integrity.TABLES)))
+    tables = dict(zip(integrity.TABLES, read_tables(spark, inputs, *integrity.TABLES)))
     return integrity.reference_integrity_audit(tables)

@@ -20,8 +20,12 @@ from tillroll.plans.reviews.productivity import analyst_productivity
 from tillroll.plans.workload.forecast import weekday_forecast
 from tillroll.session import run_together
 from tillroll.settings import Settings
+from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.stored_table import StoredTable
 
+# The inputs of the seven reports.
+TABLES = tuple(name for name in SCHEMAS if name != "rebate_status_history")
+
 
 def daily_reports(tables: Mapping[str, DataFrame], settings: Settings) -> dict[str, Callable[[], DataFrame]]:
     """How to build each report. Nothing runs until a report is asked for."""

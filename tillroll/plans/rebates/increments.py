@@ -1,8 +1,8 @@
 """Keeping the stored operations view current without rebuilding it.
 
-Rebates and supplier lines are logs that only grow, and rows can reach them weeks after they were
-synced. A ledger therefore records how many rows of each sync day have been applied. The days whose
-count has changed since are the next increment, however old they are.
+Rows of rebates and supplier lines can arrive weeks after they were synced, be replaced or go away. A ledger
+therefore holds a digest of the applied rows per sync day and record. Comparing the sums of each day finds the
+days that changed, and comparing the records of only those days finds the next increment.
 """
 
 from __future__ import annotations
@@ -13,65 +13,98 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import is_one_of
 from tillroll.functions.text import fold
-from tillroll.operators.joins import keep_matching
+from tillroll.operators.joins import drop_matching, keep_matching
 from tillroll.plans.rebates.enrichment import RebateSources, enrich_rebates
 from tillroll.plans.rebates.syncs import LINE_ID, current_lines
+from tillroll.session import run_together
 from tillroll.sources.scratch import materialize
 from tillroll.sources.stored_table import StoredTable
 
+# An entry of the ledger is about a rebate or about a line, and has a null for the other.
+_ENTRY = ["sync_day", "rebate_id", LINE_ID]
 
-def synced_before(sources: RebateSources, cutoff: date) -> RebateSources:
-    """The sources without the rebates and line versions synced on or after a date. Undated rows stay."""
-    earlier = F.col("synced_at").isNull() | (F.col("synced_at") < F.lit(cutoff))
-    return replace(sources, rebates=sources.rebates.where(earlier), line_versions=sources.line_versions.where(earlier))
 
+def apply_new_syncs(received: RebateSources, path: str, before: date | None = None, **url_bases: str) -> StoredTable:
+    """Update, and return, the `enrich_rebates` table under a path from the rows as they are now.
 
-def apply_new_syncs(received: RebateSources, path: str, **url_bases: str) -> StoredTable:
-    """Update, and return, the `enrich_rebates` table under a path from all the rows received so far.
+    The first call builds the table. Later ones rework only the rebates that have a new, changed or missing row,
+    or a linked line with such a version. With `before`, rows synced from that day on are left for later, and
+    a table that is already past that day is left alone.
 
-    The first call builds the table. Later ones rework only the rebates touched by a new row of their
-    own or by a new version of a linked line. The table is committed before the ledger and under the
-    same name, so a run that stops between the two repeats nothing.
+    Entries are blanked before the table changes and filled in after it, so whatever a stopped run may have
+    touched is reworked by the next, even if the input has changed again in between.
     """
     spark = received.rebates.sparkSession
     table, ledger = StoredTable(spark, f"{path}/result"), StoredTable(spark, f"{path}/ledger")
-    syncs = received.rebates.select("synced_at").union(received.line_versions.select("synced_at"))
-    tally = syncs.groupBy(F.to_date("synced_at").alias("sync_day")).count()
-
-    # Both tallies have one row per calendar day.
-    arrived, applied = dict(tally.collect()), dict(ledger.read_or_empty(tally).collect())
-    if ledger.exists() and sum(arrived.values()) <= sum(applied.values()):
+    if before:
+        received = _synced_before(received, before)
+    rows = _row_digests(received)
+    applied = ledger.read_or_empty(rows)
+    arrived_days, applied_days = run_together(spark, lambda: _day_digests(rows), lambda: _day_digests(applied))
+    days = {day for day, _ in arrived_days ^ applied_days}
+    is_ahead = before and any(day and day >= before for day, _ in applied_days)
+    if table.exists() and (is_ahead or not days):
         return table
-    days = {day for day, count in arrived.items() if count != applied.get(day)}
-    sources = _touched(received, days) if table.exists() else received
-    increment = f"first-{sum(arrived.values())}-syncs"
-    table.replace_keys(enrich_rebates(sources, **url_bases), ["rebate_id"], increment)
-    ledger.publish(tally, increment)
+
+    on_those_days = is_one_of("sync_day", days)
+    changes = materialize(_changed_entries(rows.where(on_those_days), applied.where(on_those_days)), "changes")
+    ledger.replace_keys(changes.withColumn("digest", F.nullif("digest", "digest")), _ENTRY)
+    if table.exists():
+        through_lines = received.links.join(changes, LINE_ID, "left_semi").select("rebate_id")
+        touched = materialize(changes.select("rebate_id").union(through_lines).dropna().distinct(), "touched")
+        reached = _reached_from(touched, received)
+        gone = drop_matching(touched, reached.rebates, "rebate_id")
+        table.replace_keys(enrich_rebates(reached, **url_bases), ["rebate_id"], withdraw=gone)
+    else:
+        table.publish(enrich_rebates(received, **url_bases))
+    ledger.replace_keys(changes.dropna(subset="digest"), _ENTRY, withdraw=changes.where(F.isnull("digest")))
     return table
 
 
-def _touched(received: RebateSources, days: set[date | None]) -> RebateSources:
-    """The rebates that the syncs of some days touch, with just the links, lines and receipt rows that they reach.
+def _synced_before(sources: RebateSources, cutoff: date) -> RebateSources:
+    """The sources without the rebates and line versions synced on or after a date. Undated rows stay."""
+    earlier = F.col("synced_at").isNull() | (F.col("synced_at") < F.lit(cutoff))
+    return replace(sources, rebates=sources.rebates.where(earlier), line_versions=sources.line_versions.where(earlier))
+
+
+def _row_digests(sources: RebateSources) -> DataFrame:
+    """For each synced row, its entry and a `digest` of all its values. Sums of digests stand for bags of rows."""
+
+    def digests(rows: DataFrame, record: str) -> DataFrame:
+        values = [rows[number] for number in range(len(rows.columns))]
+        digest = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(38, 0)")
+        return rows.select(F.to_date("synced_at").alias("sync_day"), record, digest.alias("digest"))
+
+    lines = digests(sources.line_versions, LINE_ID)
+    return digests(sources.rebates, "rebate_id").unionByName(lines, allowMissingColumns=True)
+
+
+def _day_digests(rows: DataFrame) -> set[tuple]:
+    """Each calendar day with the sum of its digests, or with none if an entry is blank."""
+    total = F.when(F.bool_and(F.isnotnull("digest")), F.sum("digest"))
+    return set(map(tuple, rows.groupBy("sync_day").agg(total).collect()))
+
+
+def _changed_entries(rows: DataFrame, applied: DataFrame) -> DataFrame:
+    """The entries that differ from the ledger, with their new `digest`; null if they have no rows any more."""
+    both = rows.unionByName(applied.withColumnRenamed("digest", "applied"), allowMissingColumns=True)
+    sums = both.groupBy(*_ENTRY).agg(*(F.sum(name).alias(name) for name in ("digest", "applied")))
+    return sums.where(~(F.col("digest") == F.col("applied")).eqNullSafe(True)).drop("applied")
+
+
+def _reached_from(touched: DataFrame, received: RebateSources) -> RebateSources:
+    """Some rebates, with just the links, lines and receipt rows that they reach.
 
     Each step's keys are written out, so that Spark knows their size. For a small increment it then
     filters the large tables while scanning them, instead of shuffling them.
     """
-    new_lines = materialize(_synced_on(received.line_versions, days).select(LINE_ID).distinct(), "new-lines")
-    through_lines = received.links.join(new_lines, LINE_ID, "left_semi").select("rebate_id")
-    directly = _synced_on(received.rebates, days).select("rebate_id")
-    touched = materialize(directly.union(through_lines).distinct().toDF("touched_id"), "touched")
-    is_touched = F.col("rebate_id") == F.col("touched_id")
-
-    rebates = received.rebates.join(touched, is_touched, "left_semi")
-    links = materialize(received.links.join(touched, is_touched, "left_semi"), "touched-links")
+    ids, is_touched = touched.toDF("touched_id"), F.col("rebate_id") == F.col("touched_id")
+    rebates = materialize(received.rebates.join(ids, is_touched, "left_semi"), "touched-rebates")
+    links = materialize(received.links.join(ids, is_touched, "left_semi"), "touched-links")
     lines = materialize(current_lines(keep_matching(received.line_versions, links, LINE_ID)), "touched-lines")
     guids = lines.select(fold("external_line_item_guid").alias("guid"))
     claimed = keep_matching(received.receipts.withColumn("guid", fold("line_item_guid")), guids, "guid")
     receipts = materialize(claimed.drop("guid"), "touched-receipts")
     return RebateSources(rebates, links, lines, receipts, received.suppliers)
-
-
-def _synced_on(rows: DataFrame, days: set[date | None]) -> DataFrame:
-    day = F.to_date("synced_at")
-    return rows.where(day.isin(sorted(days - {None})) | (day.isNull() & F.lit(None in days)))

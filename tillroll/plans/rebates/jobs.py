@@ -1,41 +1,41 @@
-"""Rebate jobs over a data folder."""
+"""Rebate jobs over a folder of tables, or over tables that are known by name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.dates import day_or_today
+from tillroll.functions.dates import Period, day_or_today
 from tillroll.operators.classifier import load_model, store_model
-from tillroll.plans.rebates import claims, enrichment, increments, risk, status
+from tillroll.plans.rebates import claims, enrichment, increments, risk, status, status_history
 from tillroll.plans.rebates.enrichment import RebateSources
 from tillroll.settings import EXAMPLE, Settings
 from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.stored_table import publish
-from tillroll.sources.tables import read_table, read_tables
+from tillroll.sources.tables import Inputs, read_table, read_tables
 
 
-def enrich_rebates(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def enrich_rebates(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Publish the operations table: every rebate with its lines, matches, labels and links."""
-    sources = RebateSources(*read_tables(spark, data_dir, *RebateSources.TABLES))
+    sources = RebateSources(*read_tables(spark, inputs, *RebateSources.TABLES))
     return publish(enrichment.enrich_rebates(sources, **settings.url_bases), settings.output_dir, "enrich_rebates")
 
 
-def refresh_enriched_rebates(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def refresh_enriched_rebates(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Keep the operations table current by reworking only the rebates that new syncs touch.
 
     A table that is far behind catches up in steps, one for each of the `sync_cutoffs`.
     """
-    sources = RebateSources(*read_tables(spark, data_dir, *RebateSources.TABLES))
+    sources = RebateSources(*read_tables(spark, inputs, *RebateSources.TABLES))
     path = output_folder(spark, settings.output_dir, "refresh_enriched_rebates")
     for cutoff in sorted(settings.sync_cutoffs):
-        increments.apply_new_syncs(increments.synced_before(sources, cutoff), path, **settings.url_bases)
+        increments.apply_new_syncs(sources, path, cutoff, **settings.url_bases)
     return increments.apply_new_syncs(sources, path, **settings.url_bases).read()
 
 
-def rebate_status_matrix(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def rebate_status_matrix(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Publish the dashboard table of one month's rebates by status and supplier."""
     matrix = status.rebate_status_matrix(
-        read_table(spark, data_dir, "rebates"),
+        read_table(spark, inputs, "rebates"),
         month=settings.matrix_month,
         as_of=settings.as_of,
         supplier_labels=settings.supplier_labels,
@@ -43,64 +43,83 @@ def rebate_status_matrix(spark: SparkSession, data_dir: str, settings: Settings
     return publish(matrix, settings.output_dir, "rebate_status_matrix").orderBy("rebate_status")
 
 
-def supplier_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_status_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count current rebates by month, supplier and status, with subtotals and shares."""
-    return status.supplier_status_rollup(*read_tables(spark, data_dir, "rebates", "rebate_suppliers"))
+    return status.supplier_status_rollup(*read_tables(spark, inputs, "rebates", "rebate_suppliers"))
 
 
-def rebate_submission_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebate_submission_lag(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure the days from creation to submission per supplier and month."""
-    return status.rebate_submission_lag(*read_tables(spark, data_dir, "rebates", "rebate_suppliers"))
+    return status.rebate_submission_lag(*read_tables(spark, inputs, "rebates", "rebate_suppliers"))
 
 
-def open_rebate_aging(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def open_rebate_aging(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Show how long submitted rebates have been waiting at each supplier, so that staff can chase them."""
-    tables = read_tables(spark, data_dir, "rebates", "rebate_suppliers")
+    tables = read_tables(spark, inputs, "rebates", "rebate_suppliers")
     return status.open_rebate_aging(*tables, as_of=settings.as_of)
 
 
-def duplicate_rebate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebate_status_durations(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Measure how long rebates stay in each status, per supplier."""
+    tables = read_tables(spark, inputs, "rebate_status_history", "rebates", "rebate_suppliers")
+    return status_history.rebate_status_durations(*tables)
+
+
+def rebate_pipeline_daily(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
+    """Rebuild each supplier's pipeline as it stood every evening, with the flows into and out of each status."""
+    last = day_or_today(spark, settings.pipeline_last or settings.as_of)
+    tables = read_tables(spark, inputs, "rebate_status_history", "rebates")
+    return status_history.rebate_pipeline_daily(*tables, Period(settings.pipeline_first or last.replace(day=1), last))
+
+
+def claims_changed_after_approval(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find claimed lines that now name another receipt line than when their rebate was approved."""
+    tables = read_tables(spark, inputs, "rebate_status_history", "rebate_line_links", "supplier_line_items")
+    return status_history.claims_changed_after_approval(*tables)
+
+
+def duplicate_rebate_claims(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find receipt lines that more than one rebate claims."""
-    return claims.duplicate_rebate_claims(*_read_claims(spark, data_dir))
+    return claims.duplicate_rebate_claims(*_read_claims(spark, inputs))
 
 
-def missing_rebates(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_rebates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find eligible receipt lines that no rebate claims."""
-    return claims.missing_rebates(*_read_claims(spark, data_dir, "receipt_lines", "rebate_products"))
+    return claims.missing_rebates(*_read_claims(spark, inputs, "receipt_lines", "rebate_products"))
 
 
-def unsupported_rebate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def unsupported_rebate_claims(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find claims that no eligible, readable receipt line bears out."""
-    return claims.unsupported_rebate_claims(*_read_claims(spark, data_dir, "receipt_lines", "rebate_products"))
+    return claims.unsupported_rebate_claims(*_read_claims(spark, inputs, "receipt_lines", "rebate_products"))
 
 
-def receipt_to_rebate_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_to_rebate_funnel(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Follow each upload week's lines through matching, eligibility, claim and payment."""
-    return claims.receipt_to_rebate_funnel(*_read_claims(spark, data_dir, "receipt_lines", "rebate_products"))
+    return claims.receipt_to_rebate_funnel(*_read_claims(spark, inputs, "receipt_lines", "rebate_products"))
 
 
-def supplier_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_purchase_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Attribute purchases to suppliers and products through their rebates."""
-    return claims.supplier_purchase_report(*_read_claims(spark, data_dir, "receipt_lines", "product_catalog"))
+    return claims.supplier_purchase_report(*_read_claims(spark, inputs, "receipt_lines", "product_catalog"))
 
 
-def missed_match_rebate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_match_rebate_impact(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count, per reviewer, the rebates that rest on items they missed."""
-    return claims.missed_match_rebate_impact(*_read_claims(spark, data_dir, "review_events"))
+    return claims.missed_match_rebate_impact(*_read_claims(spark, inputs, "review_events"))
 
 
-def rebate_dispute_risk(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def rebate_dispute_risk(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Learn refusals from earlier months, store the model and score the rebates submitted since."""
     month = day_or_today(spark, settings.as_of).replace(day=1)
-    cases = materialize(risk.rebate_cases(*_read_claims(spark, data_dir, "receipt_lines")), "rebate-cases")
+    cases = materialize(risk.rebate_cases(*_read_claims(spark, inputs, "receipt_lines")), "rebate-cases")
     path = output_folder(spark, settings.output_dir, "rebate_dispute_model")
     store_model(spark, risk.train_dispute_model(cases, month), path)
     return risk.rebate_dispute_risk(cases, load_model(spark, path), month)
 
 
-def _read_claims(spark: SparkSession, data_dir: str, *further: str) -> list[DataFrame]:
+def _read_claims(spark: SparkSession, inputs: Inputs, *further: str) -> list[DataFrame]:
     """The rebates and their `linked_lines`, followed by any further tables."""
     rebates, links, versions, *others = read_tables(
-        spark, data_dir, "rebates", "rebate_line_links", "supplier_line_items", *further
+        spark, inputs, "rebates", "rebate_line_links", "supplier_line_items", *further
     )
     return [rebates, claims.linked_lines(links, versions), *others]

@@ -101,8 +101,8 @@ def open_rebate_aging(rebates: DataFrame, suppliers: DataFrame, *, as_of: date |
     figures = {
         "open_rebates": F.count("*"),
         "up_to_30_days": F.count_if(age <= 30),
-        "up_to_60_days": F.count_if(age.between(31, 60)),
-        "up_to_90_days": F.count_if(age.between(61, 90)),
+        "from_31_to_60_days": F.count_if(age.between(31, 60)),
+        "from_61_to_90_days": F.count_if(age.between(61, 90)),
         "over_90_days": F.count_if(age > 90),
         "oldest_days": F.max(age),
     }

@@ -1,62 +1,78 @@
-"""Receipt jobs over a data folder."""
+"""Receipt jobs over a folder of tables, or over tables that are known by name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.receipts import ocr, recovery
+from tillroll.plans.receipts import ocr, recovery, stores, timeline
 from tillroll.settings import EXAMPLE, Settings
 from tillroll.sources.quarantine import store_with_quarantine
 from tillroll.sources.scratch import output_folder
-from tillroll.sources.tables import read_table, read_tables
+from tillroll.sources.tables import Inputs, read_table, read_tables
 
 
-def validate_receipt_amounts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def validate_receipt_amounts(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Store usable lines with numeric amounts, and quarantine the rest with their raw text."""
-    lines = ocr.validate_receipt_amounts(read_table(spark, data_dir, "receipt_lines"))
+    lines = ocr.validate_receipt_amounts(read_table(spark, inputs, "receipt_lines"))
     path = output_folder(spark, settings.output_dir, "receipt_lines")
     stored = store_with_quarantine(lines, F.col("verdict") == "ok", path)
     return stored.select("line_item_guid", "quantity_value", "unit_cost_value", "verdict")
 
 
-def ocr_gaps(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def ocr_gaps(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """List confidently matched, rebate-eligible lines whose quantity or cost OCR read as zero."""
-    tables = read_tables(spark, data_dir, "review_events", "receipt_lines", "product_catalog", "rebate_products")
+    tables = read_tables(spark, inputs, "review_events", "receipt_lines", "product_catalog", "rebate_products")
     return ocr.ocr_gaps(*tables, line_item_url_base=settings.line_item_url_base)
 
 
-def ocr_gap_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def ocr_gap_rates(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Show at which stores and upload channels OCR misses amounts most often."""
-    return ocr.ocr_gap_rates(read_table(spark, data_dir, "receipt_lines"))
+    return ocr.ocr_gap_rates(*_receipts_and_stores(spark, inputs, settings))
 
 
-def ocr_gap_repair_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+def ocr_gap_repair_hints(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Suggest a unit cost for each matched line whose cost OCR missed."""
-    return ocr.ocr_gap_repair_hints(read_table(spark, data_dir, "receipt_lines"))
+    return ocr.ocr_gap_repair_hints(*_receipts_and_stores(spark, inputs, settings))
 
 
-def unit_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_name_spellings(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Map the store names that OCR misread to one name per store."""
+    return stores.store_name_spellings(read_table(spark, inputs, "receipt_lines"))
+
+
+def receipt_line_timeline(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Put each receipt line's upload, matching, claims and rebate statuses on one timeline."""
+    names = "receipt_lines", "review_events", "supplier_line_items", "rebate_line_links", "rebate_status_history"
+    return timeline.receipt_line_timeline(*read_tables(spark, inputs, *names))
+
+
+def unit_cost_outliers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find costs far above their product's median, such as those whose decimal point OCR dropped."""
-    return ocr.unit_cost_outliers(read_table(spark, data_dir, "receipt_lines"))
+    return ocr.unit_cost_outliers(read_table(spark, inputs, "receipt_lines"))
 
 
-def unmatched_line_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_line_recovery(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Propose products for unmatched lines by the identifier printed on the receipt."""
-    return recovery.unmatched_line_recovery(*read_tables(spark, data_dir, "receipt_lines", "product_catalog"))
+    return recovery.unmatched_line_recovery(*read_tables(spark, inputs, "receipt_lines", "product_catalog"))
 
 
-def brand_onboarding_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_onboarding_priority(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rank brands by the unmatched lines that cataloguing their vendor products would explain."""
-    tables = read_tables(spark, data_dir, "receipt_lines", "vendor_products", "product_catalog")
+    tables = read_tables(spark, inputs, "receipt_lines", "vendor_products", "product_catalog")
     return recovery.brand_onboarding_priority(*tables)
 
 
-def approx_frequent_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_unmatched(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the titles that most often stay unmatched, as candidates for a rule or a catalog entry."""
-    return recovery.frequent_unmatched_titles(read_table(spark, data_dir, "receipt_lines"))
+    return recovery.frequent_unmatched_titles(read_table(spark, inputs, "receipt_lines"))
 
 
-def approx_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_title_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Offer catalog products whose names resemble the titles of unmatched lines."""
-    return recovery.title_matches(*read_tables(spark, data_dir, "receipt_lines", "product_catalog"))
+    return recovery.title_matches(*read_tables(spark, inputs, "receipt_lines", "product_catalog"))
+
+
+def _receipts_and_stores(spark: SparkSession, inputs: Inputs, settings: Settings) -> tuple[DataFrame, DataFrame | None]:
+    receipts = read_table(spark, inputs, "receipt_lines")
+    return receipts, stores.store_name_spellings(receipts) if settings.merge_store_spellings else None

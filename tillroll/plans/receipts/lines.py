@@ -22,6 +22,13 @@ def store() -> Column:
     return fold_or_null("ocr_vendor_name").alias("store")
 
 
+def with_store(receipts: DataFrame, spellings: DataFrame | None) -> DataFrame:
+    """Add each row's `store`, which `store_name_spellings` correct if they are given."""
+    if spellings is None:
+        return receipts.withColumn("store", store())
+    return lookup(receipts.withColumn("spelling", store()).drop("store"), spellings["spelling", "store"], "spelling")
+
+
 def has_ocr_gap() -> Column:
     """Whether OCR missed the quantity or the cost, which it then reports as zero."""
     return any_zero("quantity", "unit_cost")

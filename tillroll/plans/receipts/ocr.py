@@ -9,7 +9,7 @@ from tillroll.functions.numbers import parse_amount
 from tillroll.functions.text import deep_link, is_blank
 from tillroll.operators.joins import keep_matching, lookup
 from tillroll.operators.ordering import exact_medians
-from tillroll.plans.receipts.lines import PRODUCT, active_terms, has_ocr_gap, store
+from tillroll.plans.receipts.lines import PRODUCT, active_terms, has_ocr_gap, with_store
 from tillroll.plans.reviews.attempts import AUTOMATIC, latest_match_per_document
 from tillroll.settings import LINE_ITEM_URL_BASE
 from tillroll.sources.scratch import materialize
@@ -60,13 +60,13 @@ def ocr_gaps(
     return gaps.join(terms, PRODUCT).select("line_item_guid", link, *receipt_columns, *product_columns)
 
 
-def ocr_gap_rates(receipts: DataFrame) -> DataFrame:
+def ocr_gap_rates(receipts: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
     """Per store and upload channel, how many distinct receipt rows have a zero quantity or cost."""
     has_gap = F.col("verdict") == "zero"
     is_confident = F.col("product_match_confidence_score") == FULL_CONFIDENCE
     return (
-        validate_receipt_amounts(receipts.distinct())
-        .groupBy(store(), "source_system")
+        with_store(validate_receipt_amounts(receipts.distinct()), spellings)
+        .groupBy("store", "source_system")
         .agg(
             F.count("*").alias("line_rows"),
             F.count_if(F.col("quantity_value") == 0).alias("zero_quantity"),
@@ -78,7 +78,7 @@ def ocr_gap_rates(receipts: DataFrame) -> DataFrame:
     )
 
 
-def ocr_gap_repair_hints(receipts: DataFrame) -> DataFrame:
+def ocr_gap_repair_hints(receipts: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
     """For each matched line with a zero cost, the median cost of its product at its store, or else anywhere.
 
     Medians are computed only where some line needs them. A null store stands for all stores.
@@ -86,10 +86,11 @@ def ocr_gap_repair_hints(receipts: DataFrame) -> DataFrame:
     scope = [PRODUCT, "store"]
     cost = parse_amount("unit_cost").alias("cost")
     matched = receipts.where(F.col(PRODUCT).isNotNull())
-    gaps = materialize(matched.where(cost == 0).select("line_item_guid", PRODUCT, store()).distinct(), "gaps")
-    priced = matched.where(cost > 0).distinct()
+    unpriced = with_store(matched.where(cost == 0), spellings)
+    gaps = materialize(unpriced.select("line_item_guid", *scope).distinct(), "gaps")
+    priced = with_store(matched.where(cost > 0).distinct(), spellings)
     both_scopes = F.explode(F.array_distinct(F.array("store", F.lit(None)))).alias("store")
-    evidence = priced.select(PRODUCT, cost, store()).select(PRODUCT, "cost", both_scopes)
+    evidence = priced.select(PRODUCT, cost, both_scopes)
     needed = keep_matching(evidence, gaps.select(PRODUCT, both_scopes), scope, match_nulls=True)
     medians = materialize(exact_medians(needed, scope, "cost"), "medians")
 

@@ -1,4 +1,4 @@
-"""Review jobs over a data folder."""
+"""Review jobs over a folder of tables, or over tables that are known by name."""
 
 from __future__ import annotations
 
@@ -10,102 +10,102 @@ from tillroll.plans.reviews import accuracy, agreement, attempts, estimates, pro
 from tillroll.settings import EXAMPLE, Settings
 from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.stored_table import publish
-from tillroll.sources.tables import read_table, read_tables
+from tillroll.sources.tables import Inputs, read_table, read_tables
 
 
-def flatten_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_attempts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Turn the nested attempt history into a flat table with parent keys and positions."""
-    return attempts.flatten_attempts(read_table(spark, data_dir, "review_events"))
+    return attempts.flatten_attempts(read_table(spark, inputs, "review_events"))
 
 
-def latest_match_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_match_per_document(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give the current match state of every document."""
-    return attempts.latest_match_per_document(read_table(spark, data_dir, "review_events"))
+    return attempts.latest_match_per_document(read_table(spark, inputs, "review_events"))
 
 
-def first_manual_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_manual_review(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show each item's first human review and how long the item waited for it."""
-    return attempts.first_manual_review(read_table(spark, data_dir, "review_events"))
+    return attempts.first_manual_review(read_table(spark, inputs, "review_events"))
 
 
-def analyst_productivity(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def analyst_productivity(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Publish the dashboard table of month-to-date items against goal for the roster."""
-    events, accounts = read_tables(spark, data_dir, "review_events", "user_accounts")
+    events, accounts = read_tables(spark, inputs, "review_events", "user_accounts")
     report = productivity.analyst_productivity(
         events, accounts, settings.roster, as_of=settings.as_of, daily_goal=settings.daily_goal
     )
     return publish(report, settings.output_dir, "analyst_productivity").orderBy("analyst")
 
 
-def monthly_productivity_history(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def monthly_productivity_history(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Compare every reviewer's months with the goal, as closed and as later restated."""
-    events = read_table(spark, data_dir, "review_events")
+    events = read_table(spark, inputs, "review_events")
     return productivity.monthly_productivity_history(events, daily_goal=settings.daily_goal)
 
 
-def goal_burn_up(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def goal_burn_up(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Trace every reviewer's progress toward this month's goal day by day."""
-    events = read_table(spark, data_dir, "review_events")
+    events = read_table(spark, inputs, "review_events")
     return productivity.goal_burn_up(events, as_of=settings.as_of, daily_goal=settings.daily_goal)
 
 
-def missed_match_audit(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def missed_match_audit(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """List the items that the audited reviewer left unmatched and someone else then matched."""
-    events = read_table(spark, data_dir, "review_events")
+    events = read_table(spark, inputs, "review_events")
     return accuracy.missed_match_audit(events, reviewer_id=settings.audited_reviewer)
 
 
-def overturned_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def overturned_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the first choices of product that another reviewer replaced."""
-    return accuracy.overturned_matches(read_table(spark, data_dir, "review_events"))
+    return accuracy.overturned_matches(read_table(spark, inputs, "review_events"))
 
 
-def reviewer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_accuracy(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rate every reviewer by the share of their first reviews that were not misses."""
-    return accuracy.reviewer_accuracy(read_table(spark, data_dir, "review_events"))
+    return accuracy.reviewer_accuracy(read_table(spark, inputs, "review_events"))
 
 
-def analyst_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyst_scorecard(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Put each reviewer's throughput, accuracy and corrections in one row for coaching."""
-    return accuracy.analyst_scorecard(*read_tables(spark, data_dir, "review_events", "user_accounts"))
+    return accuracy.analyst_scorecard(*read_tables(spark, inputs, "review_events", "user_accounts"))
 
 
-def correction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show who corrects whose misses, how often and how quickly."""
-    return accuracy.correction_pairs(read_table(spark, data_dir, "review_events"))
+    return accuracy.correction_pairs(read_table(spark, inputs, "review_events"))
 
 
-def auto_match_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def auto_match_precision(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show which confidence scores of the automatic matcher reviewers bear out."""
-    return agreement.auto_match_precision(read_table(spark, data_dir, "review_events"))
+    return agreement.auto_match_precision(read_table(spark, inputs, "review_events"))
 
 
-def reviewer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_reliability(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Weigh reviewers by their agreement with reliable peers."""
-    return agreement.reviewer_reliability(read_table(spark, data_dir, "review_events"))
+    return agreement.reviewer_reliability(read_table(spark, inputs, "review_events"))
 
 
-def approx_items_reviewed(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def approx_items_reviewed(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Store daily sketches of reviewed items and estimate monthly, team and all-time counts from them."""
-    sketches = estimates.daily_item_sketches(read_table(spark, data_dir, "review_events"))
+    sketches = estimates.daily_item_sketches(read_table(spark, inputs, "review_events"))
     return estimates.approx_items_reviewed(publish(sketches, settings.output_dir, "daily_item_sketches"))
 
 
-def approx_review_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_review_wait(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate weekly percentiles of the wait for a first review, per bucket."""
-    return estimates.approx_review_wait(read_table(spark, data_dir, "review_events"))
+    return estimates.approx_review_wait(read_table(spark, inputs, "review_events"))
 
 
-def audit_sample(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def audit_sample(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Draw a repeatable sample of each reviewer's items for a quality audit."""
-    events = read_table(spark, data_dir, "review_events")
+    events = read_table(spark, inputs, "review_events")
     return estimates.audit_sample(events, size=settings.sample_size, seed=settings.sample_seed)
 
 
-def missed_match_risk(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def missed_match_risk(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Learn misses from earlier months, store the model and score this month's unmatched reviews."""
     month = day_or_today(spark, settings.as_of).replace(day=1)
-    events, receipts = read_tables(spark, data_dir, "review_events", "receipt_lines")
+    events, receipts = read_tables(spark, inputs, "review_events", "receipt_lines")
     items = materialize(risk.unmatched_first_reviews(events, receipts), "unmatched-reviews")
     path = output_folder(spark, settings.output_dir, "missed_match_model")
     store_model(spark, risk.train_missed_match_model(items, month), path)

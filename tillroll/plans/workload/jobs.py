@@ -1,4 +1,4 @@
-"""Workload jobs over a data folder."""
+"""Workload jobs over a folder of tables, or over tables that are known by name."""
 
 from __future__ import annotations
 
@@ -6,64 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.workload import backlog, forecast, intake
 from tillroll.settings import EXAMPLE, Settings
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import Inputs, read_table
 
 
-def daily_review_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_review_intake(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count incoming events and review work per day, on a calendar without gaps."""
-    return intake.daily_review_intake(read_table(spark, data_dir, "review_events"))
+    return intake.daily_review_intake(read_table(spark, inputs, "review_events"))
 
 
-def weekday_forecast(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def weekday_forecast(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Forecast incoming review work from recent weekday means."""
     return forecast.weekday_forecast(
-        read_table(spark, data_dir, "review_events"),
+        read_table(spark, inputs, "review_events"),
         as_of=settings.as_of,
         history_days=settings.history_days,
         horizon_days=settings.horizon_days,
     )
 
 
-def customer_weekday_forecast(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def customer_weekday_forecast(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Forecast every customer's review work from recent weekday means."""
     return forecast.customer_weekday_forecast(
-        read_table(spark, data_dir, "review_events"),
+        read_table(spark, inputs, "review_events"),
         as_of=settings.as_of,
         history_days=settings.history_days,
         horizon_days=settings.horizon_days,
     )
 
 
-def trend_weekday_forecast(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def trend_weekday_forecast(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Forecast every customer's review work with a trend on top of weekday levels."""
     return forecast.trend_weekday_forecast(
-        read_table(spark, data_dir, "review_events"),
+        read_table(spark, inputs, "review_events"),
         as_of=settings.as_of,
         history_days=settings.trend_history_days,
         horizon_days=settings.horizon_days,
     )
 
 
-def staffing_plan(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def staffing_plan(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Turn the workload forecast into analysts needed per week."""
-    return forecast.staffing_plan(weekday_forecast(spark, data_dir, settings), daily_goal=settings.daily_goal)
+    return forecast.staffing_plan(weekday_forecast(spark, inputs, settings), daily_goal=settings.daily_goal)
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def forecast_backtest(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Replay the weekday forecast from every past day and measure its error by lead time."""
-    events = read_table(spark, data_dir, "review_events")
+    events = read_table(spark, inputs, "review_events")
     return forecast.forecast_backtest(events, history_days=settings.history_days, horizon_days=settings.horizon_days)
 
 
-def review_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_backlog_daily(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Track the size and age of the queue that waits for a first review."""
-    return backlog.review_backlog_daily(read_table(spark, data_dir, "review_events"))
+    return backlog.review_backlog_daily(read_table(spark, inputs, "review_events"))
 
 
-def backlog_projection(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def backlog_projection(spark: SparkSession, inputs: Inputs, settings: Settings = EXAMPLE) -> DataFrame:
     """Project the review backlog from the weekday means of arrivals and completions."""
     return backlog.backlog_projection(
-        read_table(spark, data_dir, "review_events"),
+        read_table(spark, inputs, "review_events"),
         as_of=settings.as_of,
         history_days=settings.history_days,
         horizon_days=settings.horizon_days,

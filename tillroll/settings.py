@@ -35,6 +35,9 @@ class Settings:
         brand: The brand whose catalog is built; every brand if unset.
         audited_reviewer: The reviewer whose misses are listed; every reviewer if unset.
         matrix_month: Any day of the month in the status matrix; the month before `as_of` if unset.
+        pipeline_first: The first evening of the daily rebate pipeline; the start of the month of its last if unset.
+        pipeline_last: The last evening of the daily rebate pipeline; `as_of` if unset.
+        merge_store_spellings: Whether gap rates and repair hints treat misread store names as their store.
         sync_cutoffs: Sync dates at which the operations table is committed while it catches up.
         output_dir: Where tables are stored; a new folder under `spark.checkpoint.dir` if unset.
     """
@@ -50,6 +53,9 @@ class Settings:
     trend_history_days: int = TREND_HISTORY_DAYS
     horizon_days: int = HORIZON_DAYS
     matrix_month: date | None = None
+    pipeline_first: date | None = None
+    pipeline_last: date | None = None
+    merge_store_spellings: bool = False
     supplier_labels: Mapping[int, str] = field(default_factory=SUPPLIER_LABELS.copy)
     line_item_url_base: str = LINE_ITEM_URL_BASE
     rebate_url_base: str = REBATE_URL_BASE
@@ -73,8 +79,7 @@ class Settings:
         if unknown:
             raise ValueError(f"Unknown settings: {', '.join(unknown)}")
         parsers = {
-            "as_of": date.fromisoformat,
-            "matrix_month": date.fromisoformat,
+            **dict.fromkeys(("as_of", "matrix_month", "pipeline_first", "pipeline_last"), date.fromisoformat),
             "sync_cutoffs": lambda days: tuple(map(date.fromisoformat, days)),
             "roster": lambda names: tuple((first, last) for first, last in names),
             "supplier_labels": lambda labels: {int(number): label for number, label in labels.items()},
@@ -89,6 +94,8 @@ EXAMPLE = Settings(
     as_of=date(2025, 10, 23),
     brand="Vornelka",
     audited_reviewer=5000000001,
+    pipeline_first=date(2025, 7, 1),
+    pipeline_last=date(2025, 10, 31),
     sync_cutoffs=(date(2025, 10, 1), date(2025, 10, 16)),
     roster=(
         ("Avrel", "Brindock"),

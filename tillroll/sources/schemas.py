@@ -88,6 +88,12 @@ SCHEMAS = {
         "tenant_id": "bigint",
         "synced_at": "timestamp_ntz",
     },
+    "rebate_status_history": {
+        "change_id": "bigint",
+        "rebate_id": "bigint",
+        "status_enum": "int",
+        "changed_at": "timestamp_ntz",
+    },
 }
 
 

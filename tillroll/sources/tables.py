@@ -1,8 +1,8 @@
-"""Input tables, kept in one folder as `<name>.parquet` files or directories."""
+"""Input tables, kept in one folder as `<name>.parquet` files or directories, or known to the session by name."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,30 +12,31 @@ from tillroll.session import run_together
 from tillroll.sources import files
 from tillroll.sources.schemas import SCHEMAS, ddl
 
+# A folder, or for each input the name of its table or view, with or without a schema.
+Inputs = str | Mapping[str, str]
+
 
 class InputError(ValueError):
     """An input table or one of its columns is missing."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its own types and any extra columns, checking that none is missing."""
-    path = f"{data_dir}/{name}.parquet"
-    if not files.exists(spark, path):
-        raise InputError(f"table {name} is missing from {data_dir}")
-    table = spark.read.parquet(path)
+def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """Read one table with its own types, checking that no column is missing. Any extra columns come last."""
+    table = _open(spark, inputs, name)
     present = set(_field_paths(table.schema))
     missing = [field for field in _field_paths(StructType.fromDDL(ddl(SCHEMAS[name]))) if field not in present]
     if missing:
         raise InputError(f"table {name} lacks the columns {', '.join(missing)}")
-    return table
+    in_order = list(dict.fromkeys([*SCHEMAS[name], *table.columns]))
+    return table if in_order == table.columns else table.select(*(f"`{column}`" for column in in_order))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:
     """Read several tables, listing their files side by side and reporting all that is missing in one error."""
 
     def attempt(name: str) -> DataFrame | InputError:
         try:
-            return read_table(spark, data_dir, name)
+            return read_table(spark, inputs, name)
         except InputError as problem:
             return problem
 
@@ -46,6 +47,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return results
 
 
+def _open(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    if not isinstance(inputs, Mapping):
+        path = f"{inputs}/{name}.parquet"
+        if not files.exists(spark, path):
+            raise InputError(f"table {name} is missing from {inputs}")
+        return spark.read.parquet(path)
+    if name not in inputs:
+        raise InputError(f"table {name} is missing from the named tables")
+    if not spark.catalog.tableExists(inputs[name]):
+        raise InputError(f"table {name} is missing: there is no {inputs[name]}")
+    return spark.table(inputs[name])
+
+
 def _field_paths(data_type: DataType, prefix: str = "") -> Iterator[str]:
     """The dotted names of all columns and of the fields nested in them."""
     if isinstance(data_type, ArrayType):
