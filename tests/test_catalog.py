@@ -84,7 +84,7 @@ def test_crowded_listings_with_ties_agree_with_ranking_all_pairs(many_tasks):
     chance = random.Random(3)
     codes = [*map(str, range(40)), "--", "~"]
     pages = {(chance.randrange(4), chance.choice(codes), chance.choice(["", "a", "b", "ab"])) for _ in range(70)}
-    offers = {(chance.randrange(3), chance.choice("0123"), chance.choice(["", "t"]), chance.choice(codes)) for _ in range(70)}
+    offers = {tuple(map(chance.choice, (range(3), "0123", ["", "t"], codes))) for _ in range(70)}
     tables = feeds(
         [dict(zip(("product_id", "model", "description"), page)) for page in pages] * 2,
         [dict(zip(("vendor_product_id", "external_product_id", "title", "upc"), offer)) for offer in offers] * 2,
@@ -92,7 +92,8 @@ def test_crowded_listings_with_ties_agree_with_ranking_all_pairs(many_tasks):
     pairs = [(page, offer) for page in pages for offer in offers if str(page[0]) == offer[1]]
     pairs.sort(key=lambda pair: (-bool(pair[0][2]) - bool(pair[1][2]), -len(pair[0][2]), pair[1][0], pair))
     kept = keep_greedily(
-        ((page[1], offer[3]), {key for key in enumerate([page[1], offer[3]]) if key[1].isdigit()}) for page, offer in pairs
+        ((page[1], offer[3]), {key for key in enumerate([page[1], offer[3]]) if key[1].isdigit()})
+        for page, offer in pairs
     )
     promoted = dedupe_with_promotion(*tables).select("model", "upc", "promoted")
     assert in_order(promoted) == sorted((*row, is_promoted) for row, is_promoted in kept)

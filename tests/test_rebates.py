@@ -62,7 +62,8 @@ def test_a_busy_day_is_compared_by_content_and_only_changed_rebates_are_rewritte
         received = replace(sources, rebates=table("rebates", *rows))
         stored = increments.apply_new_syncs(received, str(tmp_path))
         assert in_order(stored.read()) == in_order(enrichment.enrich_rebates(received))
-        return {row.rebate_id for row in spark.read.parquet(stored.versions.path_of(stored.versions.newest())).collect()}
+        last_write = spark.read.parquet(stored.versions.path_of(stored.versions.newest()))
+        return {row.rebate_id for row in last_write.collect()}
 
     statuses = dict.fromkeys(range(500), 2)
     assert len(rewritten()) == 500

@@ -70,7 +70,8 @@ def test_opening_a_folder_reads_one_commit_however_many_there_are(spark, tmp_pat
 
 def test_some_days_of_a_table_are_read_without_the_others(spark, tmp_path):
     days = [date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3), None]
-    stored = StoredTable(spark, str(tmp_path), partition_by=["day"]).publish(frame("key int, day date", enumerate(days)))
+    stored = StoredTable(spark, str(tmp_path), partition_by=["day"])
+    stored.publish(frame("key int, day date", enumerate(days)))
     assert in_order(stored.read({days[0], days[2], None, date(2030, 1, 1)})) == [(0, days[0]), (2, days[2]), (3, None)]
     assert len(stored.read({days[1]}).inputFiles()) == 1 and stored.read(set()).isEmpty()
 

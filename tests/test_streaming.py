@@ -137,7 +137,7 @@ def test_a_session_is_extended_across_midnight_in_both_directions(deliver):
 def test_a_batch_of_one_row_reads_no_more_after_ten_times_the_history(spark, tmp_path, monkeypatch, job):
     def record(name, number):
         moment = at("01-01 12:00") + timedelta(days=number // 10, minutes=number % 10)
-        reviews = [{**attempt(reviewer, None, product), "matched_at": moment} for reviewer, product in ((7, None), (8, 5))]
+        reviews = [{**review, "matched_at": moment} for review in (attempt(7, None), attempt(8, None, 5))]
         return {
             "rebates": {"rebate_id": number, "status_enum": 2, "synced_at": moment},
             "receipt_lines": {"line_item_guid": f"g{number}", "uploaded_at": moment},

@@ -12,7 +12,8 @@ VENDOR = [
 
 
 def test_validate_scraped_products():
-    pages = [(1, None, "--", None, "u", None, "S-1", "0-1")] * 2 + [(2, None, " ", None, "u"), (3, None, "M", None, "v"), ()]
+    pages = [(1, None, "--", None, "u", None, "S-1", "0-1")] * 2
+    pages += [(2, None, " ", None, "u"), (3, None, "M", None, "v"), ()]
     status = [("u", "Failed"), ("u", "Success"), ("u", "Success"), ("v", "success")]
     assert run("validate_scraped_products", scraped_products=pages, scrape_status=status) == [
         (None, None, "no_status", None, None, ""),

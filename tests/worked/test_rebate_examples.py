@@ -14,7 +14,7 @@ def rebate(number, supplier, code, created=None, submitted=None, synced="03-01")
 
 
 CLAIMS = {
-    "rebates": [rebate(1, 1, 2, synced=None), rebate(1, 1, 10), rebate(2, 1, 2), rebate(3, None, None), rebate(4, 2, 3)],
+    "rebates": [(1, 1, 2), rebate(1, 1, 10), rebate(2, 1, 2), rebate(3, None, None), rebate(4, 2, 3)],
     "rebate_line_links": [(1, 10), (1, 10), (2, 11), (3, 12), (3, 14), (4, 14), (99, 13), (2, None)],
     "supplier_line_items": [
         (10, "c", None, 1, at("01-01")),

@@ -42,7 +42,8 @@ def test_gap_rates_and_repair_hints_can_merge_misread_stores():
     merged = Settings(merge_store_spellings=True)
     assert run("ocr_gap_repair_hints", receipt_lines=lines) == [("c", "p", "dep0t", "product", 3, 4.0)]
     assert run("ocr_gap_repair_hints", merged, receipt_lines=lines) == [("c", "p", "depot", "store", 2, 3.0)]
-    assert [row[:3] for row in run("ocr_gap_rates", merged, receipt_lines=lines)] == [(None, None, 1), ("depot", None, 3)]
+    rates = run("ocr_gap_rates", merged, receipt_lines=lines)
+    assert [row[:3] for row in rates] == [(None, None, 1), ("depot", None, 3)]
 
 
 def test_unit_cost_outliers():
@@ -60,11 +61,13 @@ def test_unmatched_line_recovery():
 
 
 def test_brand_onboarding_priority():
-    offers = [("A", "s1", "1"), ("a", "S-2", "2"), ("B", "s2", "3"), ("C", "s2", "4"), ("D", "s1", "9"), (None, "s1", "5")]
+    offers = [("A", "s1", "1"), ("a", "S-2", "2"), ("B", "s2", "3"), ("C", "s2", "4")]
+    offers += [("D", "s1", "9"), (None, "s1", "5")]
+    lines = [receipt("a", sku="s1", customer_id=5)] * 2 + [receipt("b", sku="s2"), receipt("c", "p", sku="s2")]
     rows = run(
         "brand_onboarding_priority",
         vendor_products=[(1, None, brand, None, sku, upc) for brand, sku, upc in offers * 2],
-        receipt_lines=[receipt("a", sku="s1", customer_id=5)] * 2 + [receipt("b", sku="s2"), receipt("c", "p", sku="s2")],
+        receipt_lines=lines,
         product_catalog=[{"product_uuid": "p", "upc": "9"}],
     )
     assert rows == [("a", 2, 1, 2, 1), ("b", 1, 0, 1, 2), ("c", 1, 0, 1, 2)]

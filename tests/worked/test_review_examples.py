@@ -106,7 +106,8 @@ def test_auto_match_precision():
 
 
 def test_monthly_productivity_history():
-    events = [event(1, attempt(7, "01-31 23:59"), attempt(7, "02-01")), event(None, attempt(7, "01-06"), attempt(8, None))]
+    events = [event(1, attempt(7, "01-31 23:59"), attempt(7, "02-01"))]
+    events += [event(None, attempt(7, "01-06"), attempt(8, None))]
     assert run("monthly_productivity_history", Settings(daily_goal=1), review_events=events * 2) == [
         (7, date(2024, 1, 1), 2, 1, 23, 8.7),
         (7, date(2024, 2, 1), 1, 1, 21, 4.76),
@@ -140,7 +141,8 @@ def test_daily_review_intake():
 
 def test_customer_weekday_forecast():
     events = [work("01-01", customer_id=3)] * 2 + [work("01-16"), work("01-22", customer_id=4)]
-    assert run("customer_weekday_forecast", Settings(as_of=date(2024, 1, 22), horizon_days=2), review_events=events) == [
+    settings = Settings(as_of=date(2024, 1, 22), horizon_days=2)
+    assert run("customer_weekday_forecast", settings, review_events=events) == [
         (None, date(2024, 1, 22), 0.0, 0),
         (None, date(2024, 1, 23), 0.333333, 0),
         (3, date(2024, 1, 22), 0.666667, 1),

@@ -20,6 +20,11 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def spread_by(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Shuffle into partitions that adaptive execution leaves apart, for work that their bytes say little about."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key_list(keys))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, match_nulls: bool = False
 ) -> DataFrame:

@@ -47,9 +47,9 @@ def pair_greedily(members: DataFrame, range_bits: int = RANGE_BITS) -> DataFrame
         walked = priced.groupBy("range").cogroup(_threats(priced).groupBy("range"))
         outcomes = materialize(walked.applyInArrow(_walk, _OUTCOMES_DDL), "pass")
         passes.append(outcomes.where(F.isnull("waiting")))
-        waiting = priced.join(outcomes.select(F.col("waiting").alias("member")), "member", "left_semi")
         if outcomes.where(F.isnotnull("waiting")).isEmpty():
             break
+        waiting = priced.join(outcomes.select(F.col("waiting").alias("member")), "member", "left_semi")
         beaten = keep_matching(_holdings(waiting, "member"), _holdings(passes[-1]), "key")
         leading = waiting.where(F.col("range") > leading).agg(F.min("range")).first()[0] or leading
         remaining = drop_matching(waiting, beaten, "member").withColumn("range", F.greatest("range", F.lit(leading)))
@@ -84,7 +84,8 @@ def _threats(members: DataFrame) -> DataFrame:
     """Per `range` and `key` that other ranges hold too, the least `cost` at which one of those might take it."""
     claims = _holdings(members, "range", "cheapest").groupBy("key", "range").agg(F.min("cheapest").alias("claim"))
     rivals = Window.partitionBy("key").orderBy("claim")
-    threat = F.when(F.row_number().over(rivals) == 1, F.lead("claim").over(rivals)).otherwise(F.min("claim").over(rivals))
+    is_first = F.row_number().over(rivals) == 1
+    threat = F.when(is_first, F.lead("claim").over(rivals)).otherwise(F.min("claim").over(rivals))
     return claims.select(F.col("range").alias("range"), "key", threat.alias("cost")).dropna()
 
 
@@ -103,7 +104,8 @@ class _Pair(NamedTuple):
 
 _OUTCOMES_DDL = "cost array<long>, keys array<string>, left long, right long, waiting long"
 _OUTCOMES = pa.schema(
-    {"cost": pa.list_(pa.int64()), "keys": pa.list_(pa.string())} | dict.fromkeys(("left", "right", "waiting"), pa.int64())
+    {"cost": pa.list_(pa.int64()), "keys": pa.list_(pa.string())}
+    | dict.fromkeys(("left", "right", "waiting"), pa.int64())
 )
 
 
@@ -139,6 +141,10 @@ def _walk(members: pa.Table, threats: pa.Table) -> pa.Table:
 
 
 def _settle(groups: list[tuple[_Side, _Side]], in_doubt_from: dict[str, list[int]]) -> Iterator[dict]:
+    """Visit the groups by the cost of their next pair. A group whose pair has become dearer is queued again.
+
+    A group that must wait might take any of its keys later, so those are in doubt from then on.
+    """
     taken: set[str] = set()
     queue: list[tuple[list[int], int]] = [([], number) for number in range(len(groups))]
     while queue:

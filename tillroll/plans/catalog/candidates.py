@@ -9,7 +9,7 @@ columns break ties, so the choice never depends on row order.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import as_text, completeness_score, is_filled, normalize_digits
 from tillroll.operators.dedupe import dedupe_multi_key, rank_per_key
 from tillroll.operators.history import earliest_per_key
-from tillroll.operators.joins import drop_existing, flag_collisions, lookup
+from tillroll.operators.joins import drop_existing, flag_collisions, lookup, spread_by
 from tillroll.operators.ordering import ORDINAL, number_rows, place_distinct_rows
 from tillroll.operators.pairing import pair_greedily
 from tillroll.plans.catalog.feeds import usable_pages, validate_vendor_products
@@ -103,10 +103,11 @@ def dedupe_with_promotion(
     def numbered(side: DataFrame, record: str, shown: Sequence[str], texts: Sequence[str]) -> DataFrame:
         return number_rows(side.distinct(), [record], [*_LISTING, record, *shown], texts)
 
+    pages, offers = _pages(scrape, status, brand), _offers(vendor, brand)
     pages, offers = run_together(
         scrape.sparkSession,
-        lambda: numbered(_pages(scrape, status, brand), "product_id", ["model", "brevity", *_PAGE_KEYS], _PAGE_TEXTS),
-        lambda: numbered(_offers(vendor, brand), "vendor_product_id", ["upc", "gaps", "upc_key"], _OFFER_TEXTS.values()),
+        partial(numbered, pages, "product_id", ["model", "brevity", *_PAGE_KEYS], _PAGE_TEXTS),
+        partial(numbered, offers, "vendor_product_id", ["upc", "gaps", "upc_key"], list(_OFFER_TEXTS.values())),
     )
     pages, offers = pages.withColumn("left", F.col(ORDINAL)), offers.withColumn("right", -1 - F.col(ORDINAL))
     nothing, undescribed = F.lit(0), (F.col("brevity") == 0).cast("int")
@@ -159,7 +160,8 @@ def _all_pairs(pages: DataFrame, offers: DataFrame) -> DataFrame:
     parts = offers.groupBy(*_LISTING).agg(F.ceil(F.sqrt(F.count("*")) / 4).alias("parts"))
     dealt = lookup(pages, parts, _LISTING, "inner").withColumn("part", F.pmod(F.xxhash64(*pages.columns), "parts"))
     copied = lookup(offers, dealt.select(*_LISTING, "part").distinct(), _LISTING, "inner")
-    return dealt.join(copied.hint("merge"), [*_LISTING, "part"]).drop("part", "parts")
+    key = [*_LISTING, "part"]
+    return spread_by(dealt, key).join(spread_by(copied, key).hint("merge"), key).drop("part", "parts")
 
 
 def _contenders(pages: DataFrame, offers: DataFrame) -> DataFrame:
@@ -172,7 +174,8 @@ def _contenders(pages: DataFrame, offers: DataFrame) -> DataFrame:
     def in_roles(*sides: DataFrame) -> DataFrame:
         return reduce(DataFrame.union, (side.withColumn("role", F.lit(role)) for role, side in enumerate(sides)))
 
-    best_pages, best_offers = earliest_per_key(pages, _LISTING, ["brevity"]), earliest_per_key(offers, _LISTING, ["gaps"])
+    best_pages = earliest_per_key(pages, _LISTING, ["brevity"])
+    best_offers = earliest_per_key(offers, _LISTING, ["gaps"])
     left = in_roles(pages, best_pages, pages.where(_is_keyless(_PAGE_KEYS)).distinct())
     right = in_roles(best_offers, offers, offers.where(_is_keyless(["upc_key"])).distinct())
     return left.join(right, [*_LISTING, "role"]).drop("role")

@@ -163,14 +163,15 @@ def _with_variety(rows: DataFrame, group: list[str], varying: str) -> DataFrame:
 def _join_near_groups(members: DataFrame) -> DataFrame:
     """Join each group to the better identified one that shares a near key with it, if nothing speaks against that."""
     holders = materialize(_near_keys(members), "near-keys")
-    keys = holders.groupBy("key").agg(F.max("own").alias("best"), F.count_if(F.col("own.kinds") > 0).alias("identified"))
+    is_identified = F.col("own.kinds") > 0
+    keys = holders.groupBy("key").agg(F.max("own").alias("best"), F.count_if(is_identified).alias("identified"))
 
     def disagree(ours: Column, theirs: Column) -> Column:
         return (F.size(ours) > 0) & (F.size(theirs) > 0) & ~F.arrays_overlap(ours, theirs)
 
     conflicts = F.size(F.array_remove(F.zip_with("own.identifiers", "best.identifiers", disagree), False))
     alike = F.coalesce(jaccard("own.description", "best.description") >= _SAME_WORDS, F.lit(True))
-    other_identified = F.col("identified") - (F.col("own.kinds") > 0).cast("int")
+    other_identified = F.col("identified") - is_identified.cast("int")
     partner = F.when((F.col("own.component") != F.col("best.component")) & (conflicts < 2), F.col("best.component"))
     proposals = (
         lookup(holders, keys, "key", "inner")

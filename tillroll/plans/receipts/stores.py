@@ -45,7 +45,8 @@ def _main_forms(forms: DataFrame) -> DataFrame:
     """The `main` form of each `form` that is a misreading. Weights grow tenfold per step, so chains are short."""
     common = forms.where(F.col("weight") >= _DOMINANCE).select("form", "weight").toDF("main", "main_weight")
     near = lookup(lookup(one_edit_pairs(forms, common, "form", "main"), forms, "form"), common, "main")
-    misread = (F.col("main_weight") >= _DOMINANCE * F.col("weight")) & (normalize_digits("form") == normalize_digits("main"))
+    same_digits = normalize_digits("form") == normalize_digits("main")
+    misread = same_digits & (F.col("main_weight") >= _DOMINANCE * F.col("weight"))
     heaviest = F.max(F.struct("main_weight", "main"))["main"].alias("main")
     steps = materialize(near.where(misread).groupBy("form").agg(heaviest), "misreadings")
     while not (followed := lookup(steps, steps.toDF("main", "further"), "main")).dropna().isEmpty():

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import spread_by
 from tillroll.sources import files
 from tillroll.sources.schemas import ddl
 
@@ -44,10 +45,10 @@ def write_sorted_csv_files(rows: DataFrame, path: str, folder_column: str, order
     # With the line as the last sort key, a task that is run again numbers its lines as before.
     lines = encoded.sortWithinPartitions(*encoded.columns).withColumn("number", F.monotonically_increasing_id())
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], "\n")
-    blocks = lines.groupBy(folder_column, F.shiftright("number", _BLOCK_BITS).alias("block")).agg(in_order.alias("text"))
+    block = F.shiftright("number", _BLOCK_BITS).alias("block")
+    blocks = lines.groupBy(folder_column, block).agg(in_order.alias("text"))
 
-    # The cost is per file more than per byte, so the tasks must not be merged by size.
-    gathered = blocks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), folder_column)
+    gathered = spread_by(blocks, folder_column)
     is_first = F.row_number().over(Window.partitionBy(folder_column).orderBy("block")) == 1
     texts = gathered.select(folder_column, F.concat_ws("\n", F.when(is_first, ",".join(columns)), "text"))
     texts.write.option("maxRecordsPerFile", 0).partitionBy(folder_column).text(path)

@@ -68,7 +68,8 @@ def changing_leaders(stream: DataFrame, ranking: Ranking) -> DataFrame:
             after = ranking.leaders(chain(frame["row"], *after.values()))
         state.update((list(chain.from_iterable(after.values())),))
         changed = [number for number in after if after[number] != before[number]]
-        moves = [(text, sign) for sign, rows in ((-1, before), (1, after)) for number in changed for text in rows[number]]
+        sides = (-1, before), (1, after)
+        moves = [(text, sign) for sign, leaders in sides for number in changed for text in leaders[number]]
         if moves:
             yield pd.DataFrame(moves, columns=["row", "sign"])
 
