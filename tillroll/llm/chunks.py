@@ -45,5 +45,6 @@ def batch_function(spark: SparkSession, step: Step, result_type: str) -> Callabl
 def text_function(
     spark: SparkSession, step: Step, result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A `batch_function` whose step gets `text_chunks`."""
-    return batch_function(spark, lambda batches: step(text_chunks(batches, chunk_bytes)), result_type)
+    """A `batch_function` whose step gets `text_chunks`. Bytes that are not UTF-8 become replacement characters."""
+    function = batch_function(spark, lambda batches: step(text_chunks(batches, chunk_bytes)), result_type)
+    return lambda text: function(F.make_valid_utf8(text))

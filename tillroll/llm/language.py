@@ -114,7 +114,8 @@ def _inverse_document_frequencies(docs: DataFrame, doc_count: int) -> np.ndarray
         features = np.flatnonzero(counts)
         yield pa.record_batch({"feature": features, "docs": counts[features]})
 
-    partial_counts = docs.select("text").mapInArrow(count_in_partition, "feature long, docs long")
+    readable = docs.select(F.make_valid_utf8("text").alias("text"))
+    partial_counts = readable.mapInArrow(count_in_partition, "feature long, docs long")
     totals = partial_counts.groupBy("feature").agg(F.sum("docs").alias("docs")).toArrow()
     frequencies = np.zeros(2**_BITS)
     frequencies[totals["feature"].to_numpy()] = totals["docs"].to_numpy()
