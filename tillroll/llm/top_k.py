@@ -1,7 +1,7 @@
 """Exact top-k inner-product search with dual cover trees.
 
 Queries and data are each cut into blocks of bounded size, and every block becomes a cover tree once. A task
-takes one query tree through a lane of data trees, and Spark merges the few best matches of every lane.
+takes a lane of query trees through a lane of data trees, and Spark merges the few best matches of every lane.
 """
 
 from __future__ import annotations
@@ -21,9 +21,12 @@ from tillroll.sources.scratch import materialize
 
 # A data tree holds about this many vector components, and a query tree a quarter as many.
 TREE_CELLS = 2**18
-_TREES_PER_LANE = 8
+# Longer lanes mean fewer copies of each tree and better pruning; shorter ones mean more and smaller tasks.
+_LONGEST_LANE = 64
+_SHORTEST_DATA_LANE = 8
 # A vector counts for at least this many components, which bounds the number of points in a tree.
 _LEAST_WIDTH = 32
+_LANES = ("query_lane", "data_lane")
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -44,15 +47,18 @@ def top_k_inner_products(queries: DataFrame, data: DataFrame, k: int, tree_cells
         raise ValueError("k must be positive")
     query_trees, query_blocks = _cover_trees(queries, tree_cells // 4)
     data_trees, data_blocks = _cover_trees(data, tree_cells)
-    lanes = math.ceil(data_blocks / _TREES_PER_LANE)
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    asking = query_trees.select("block", each_of(lanes).alias("lane"), "tree")
-    asked = data_trees.select((F.col("block") % lanes).alias("lane"), "tree").withColumn("block", each_of(query_blocks))
-    paired = asking.groupBy("block", "lane").cogroup(asked.groupBy("block", "lane"))
-    matches = paired.applyInArrow(partial(_search_lane, k), "query_id long, vec_id long, score long")
+    tasks = 4 * data.sparkSession.sparkContext.defaultParallelism
+    length = min(math.isqrt(query_blocks * data_blocks // tasks) or 1, _LONGEST_LANE)
+    query_lanes = math.ceil(query_blocks / length)
+    data_lanes = math.ceil(data_blocks / max(length, _SHORTEST_DATA_LANE))
+
+    def each_of(lanes: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1)))
+
+    asking = query_trees.select(F.col("block") % query_lanes, each_of(data_lanes), "tree").toDF(*_LANES, "tree")
+    asked = data_trees.select(each_of(query_lanes), F.col("block") % data_lanes, "tree").toDF(*_LANES, "tree")
+    paired = asking.groupBy(*_LANES).cogroup(asked.groupBy(*_LANES))
+    matches = paired.applyInArrow(partial(_search_lanes, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -78,7 +84,7 @@ def _build_tree(rows: pa.Table) -> pa.Table:
     return pa.table({"block": rows["block"][:1], "tree": [pack(build_cover_tree(rows["vec_id"].to_numpy(), points))]})
 
 
-def _search_lane(k: int, query_trees: pa.Table, data_trees: pa.Table) -> pa.Table:
+def _search_lanes(k: int, query_trees: pa.Table, data_trees: pa.Table) -> pa.Table:
     found = [np.zeros((0, 3), np.int64)]
     for query_tree in query_trees["tree"]:
         search = DualTreeSearch(CoverTree(*unpack(query_tree.as_py())), k)
