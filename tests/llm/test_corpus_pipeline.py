@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.building import frame
 from tests.llm.corpus import CLASHING, prose, rows_of, with_clashing_columns
+from tillroll.llm.__main__ import main
 from tillroll.sources.scratch import materialize
 
 
@@ -61,3 +62,21 @@ def test_empty_tables_pass_through_the_whole_run(spark, corpus_dir, tmp_path):
         spark.read.parquet(f"{corpus_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.isEmpty() and result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, corpus_dir):
+    # The broken byte is deliberate.
+    broken = rows_of([(0, None)]).withColumn("text", F.lit(b"ka \xff lo").cast("string"))
+    mended = rows_of([(0, "ka \ufffd lo")])
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_contaminated):
+        assert stage(spark, broken, corpus_dir).count() == stage(spark, mended, corpus_dir).count()
+    assert corpus_pipeline.tokenize(spark, broken, "").first() == corpus_pipeline.tokenize(spark, mended, "").first()
+
+
+def test_the_command_line_writes_a_job_and_lists_them(spark, corpus_dir, tmp_path, capsys):
+    main(["benchmark_contamination", "--input", corpus_dir, "--output", str(tmp_path)])
+    flags = spark.read.parquet(f"{tmp_path}/benchmark_contamination")
+    assert [row.doc_id for row in flags.where("contaminated").collect()] == [203]
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "near_duplicates" in capsys.readouterr().out

@@ -53,7 +53,7 @@ def test_leaks_are_found_anywhere_in_any_form_and_clean_text_stays(index_bytes):
     edited = " ".join("edit" if at == 12 else word for at, word in enumerate(question.split()))
     planted = [
         f"{question} {answer}",
-        f"{question.upper().replace(' ', ',\n')}? {answer}!",
+        question.upper().replace(" ", ",\n") + f"? {answer}!",
         question,
         f"{edited} {answer}",
         " ".join(items[-1][1].split()[250:265]),
@@ -61,7 +61,8 @@ def test_leaks_are_found_anywhere_in_any_form_and_clean_text_stays(index_bytes):
         " ".join(question.split()[:7]),
         " ".join(sorted(f"{question} {answer}".split())),
     ]
-    texts = [f"{prose(rng, 20_000 if at == 0 else 50 + at)} x {text} x {prose(rng, 9)}" for at, text in enumerate(planted)]
+    leads = [20_000, *range(51, 58)]
+    texts = [f"{prose(rng, lead)} x {text} x {prose(rng, 9)}" for lead, text in zip(leads, planted)]
     docs, items = documents(texts), frame(ITEMS, items)
     assert sorted(as_tuples(find_leaks(docs, items, index_bytes=index_bytes).drop("score"))) == [
         (0, "item-0", 30, 1.0, 1.0),

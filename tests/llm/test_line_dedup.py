@@ -58,8 +58,10 @@ def test_later_copies_of_maximal_runs_go(min_run, unit):
 
 
 def test_odd_rows_ties_and_long_documents():
-    line, listing = "a line that is long enough to count as a run all by itself", "\n".join(map(str, range(10**9, 10**9 + 20_000)))
-    rows = [(10, line), (10, line), (None, line), (11, f"new\n{line}\nalso new\n{line}"), (12, listing), (13, f"{listing}\n.")]
+    line = "a line that is long enough to count as a run all by itself"
+    listing = "\n".join(map(str, range(10**9, 10**9 + 20_000)))
+    rows = [(10, line), (10, line), (None, line), (11, f"new\n{line}\nalso new\n{line}")]
+    rows += [(12, listing), (13, f"{listing}\n.")]
     docs = with_clashing_columns(rows_of([*enumerate(ODD_TEXTS), *rows])).withColumn("removed_runs", F.lit("old"))
     result = dedupe_lines(docs).withColumn("removed_runs", F.col("removed_runs").cast("string"))
     expected = [(at, text, "[]") for at, text in enumerate(ODD_TEXTS)] + [

@@ -82,7 +82,8 @@ def test_groups_follow_chains_of_edits_and_take_odd_texts(many_tasks):
 
 
 def test_exactly_one_row_of_each_group_stays():
-    rows = [(5, "a b c"), (2, "A  b c"), (2, "A  b c"), (None, "a b c"), (2, "other"), (None, "lone"), (7, None), (8, "")]
+    rows = [(5, "a b c"), (2, "A  b c"), (2, "A  b c"), (None, "a b c")]
+    rows += [(2, "other"), (None, "lone"), (7, None), (8, "")]
     kept = drop_near_duplicates(with_clashing_columns(rows_of(rows)))
     assert bag(kept) == {(*row, *CLASHING): 1 for row in [(2, "A  b c"), (2, "other"), (None, "lone"), (7, None)]}
     assert near_duplicate_groups(documents([])).isEmpty()
