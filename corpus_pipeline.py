@@ -6,11 +6,14 @@ extra ones included, and an empty table passes through all of them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, jobs, line_dedup, simhash, toxicity
-from tillroll.sources.scratch import materialize
+from tillroll.session import build_session
+from tillroll.sources.scratch import materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit or spark-defaults")
+    args = parser.parse_args()
+    spark = build_session(args.master)
+    with scratch_scope(spark):
+        run(spark, args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
