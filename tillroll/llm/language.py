@@ -28,7 +28,7 @@ from tillroll.llm.ftrl import (
 from tillroll.llm.grams import Sequences, code_points, grams_by_row
 
 UNDETERMINED = "und"
-OPTIMIZER = Ftrl(alpha=2.0, beta=0.05, l1=0.02, l2=0.001, epochs=3)
+OPTIMIZER = Ftrl(alpha=1.0, beta=0.05, l1=0.02, l2=0.001, epochs=3)
 MAX_LANGUAGES = 256
 
 _BITS = 18

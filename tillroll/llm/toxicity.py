@@ -26,7 +26,7 @@ from tillroll.llm.ftrl import (
 from tillroll.llm.grams import grams_by_row, hashed_words
 
 REJECT_FROM = 0.7
-OPTIMIZER = Ftrl(alpha=5.0, beta=0.1, l1=0.2, l2=0.0, epochs=10)
+OPTIMIZER = Ftrl(alpha=15.0, beta=0.1, l1=0.25, l2=0.0, epochs=10)
 
 _BITS = 23
 # Words, pairs of neighbours, and pairs with one word between them.
@@ -78,7 +78,7 @@ def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows:
         parts.append((features[kept], rows[kept]))
     counts = count_features(parts, _BITS, len(texts))
     per_occurrence = (_FULL_WEIGHT_WORDS / np.maximum(words.lengths(), 1)).astype(np.float32)
-    return counts._replace(values=np.minimum(counts.values * counts.spread(per_occurrence), 1))
+    return counts._replace(values=np.sqrt(np.minimum(counts.values * counts.spread(per_occurrence), 1)))
 
 
 def _fit_shard(optimizer: Ftrl, texts: list[pa.Array], labels: np.ndarray) -> LinearModel:
