@@ -82,6 +82,13 @@ def test_an_excerpt_is_found_across_every_border_of_passages():
     assert find_leaks(docs, frame(ITEMS, items)).where("item_id = '3' AND shared_words = 13").count() == 140
 
 
+def test_an_item_that_is_mostly_template_is_found_but_the_template_alone_is_not():
+    template = "Read the following question with care and give the number that follows {} as your answer"
+    items = frame(ITEMS, [(str(number), template.format(number), None) for number in range(50)])
+    docs = documents([f"Quiz. {template.format(7)}.", template.format("it")])
+    assert as_tuples(find_leaks(docs, items).select("doc_id", "item_id")) == [(0, "7")]
+
+
 def test_odd_rows_and_empty_tables():
     question = prose(random.Random(3), 15)
     items = frame(ITEMS, [("b", question, None), ("a", question, None), (None, None, None), ("tiny", "a b", "a")])

@@ -85,9 +85,18 @@ class Bm25Index(NamedTuple):
 
 
 def build_index(
-    entries: np.ndarray, hashes: np.ndarray, size: int, k1: float = 0.9, b: float = 0.4, block_size: int = 32
+    entries: np.ndarray,
+    hashes: np.ndarray,
+    size: int,
+    least_totals: np.ndarray | float = 0,
+    k1: float = 0.9,
+    b: float = 0.4,
+    block_size: int = 32,
 ) -> Bm25Index:
-    """Index `size` entries from all occurrences of terms, given as pairs of an entry and a term's hash."""
+    """Index `size` entries from all occurrences of terms, given as pairs of an entry and a term's hash.
+
+    An entry is boosted if all its terms together would weigh less than its `least_totals` of the rarest terms.
+    """
     span = size + 1
     terms, numbers = np.unique(hashes, return_inverse=True)
     closing = np.arange(len(terms)) * span + size
@@ -98,7 +107,10 @@ def build_index(
     rarity = np.log((size + 1) / (holders + 0.5)) / np.log((size + 1) / 1.5)
     relative_lengths = np.bincount(entries, minlength=span) * size / max(len(entries), 1)
     saturation = counts * (k1 + 1) / (counts + k1 * (1 - b + b * relative_lengths[entry]))
-    impacts = np.ceil(SCORE_UNIT * rarity[term] * saturation).astype(np.int64) * (entry < size)
+    weights = rarity[term] * saturation
+    totals = np.bincount(entry, weights, span)[:size]
+    boosts = np.append(np.maximum(least_totals / np.where(totals > 0, totals, 1), 1), 0)
+    impacts = np.ceil(SCORE_UNIT * weights * boosts[entry]).astype(np.int64)
 
     block_starts = np.flatnonzero(concat_ranges(np.zeros_like(holders), holders + 1) % block_size == 0)
     term_filter = np.zeros(2**_FILTER_BITS, bool)

@@ -37,8 +37,9 @@ _OVERLAP = 16
 class LeakRule:
     """What counts as a leak.
 
-    An item is retrieved if a passage scores as much as `min_score` word pairs that no other item has. An
-    item's word is shared if it lies in a run of `run_words` that the text near those passages repeats.
+    An item is retrieved if a passage scores as much as `min_score` word pairs that no other item has, or, for an
+    item made mostly of common pairs, the share `min_overlap` of what the item itself would score. An item's
+    word is shared if it lies in a run of `run_words` that the text near those passages repeats.
     An item has leaked if `sure_words` of its words are shared, or `min_words` including the share
     `min_overlap` of its question. Items of fewer than `min_words` words cannot be told from chance.
     """
@@ -132,7 +133,10 @@ class _LeakFinder:
         self.question_lengths = _words_of(items["question"]).lengths()
         self.entries = _Passages.of(_words_of(items["text"]))
         terms = gram_hashes(self.entries.words.values, _TERM)
-        self.index = build_index(*self.entries.holding(np.arange(len(terms)), terms), self.entries.offsets[-1])
+        entries, terms = self.entries.holding(np.arange(len(terms)), terms)
+        size = self.entries.offsets[-1]
+        long_enough = np.bincount(entries, minlength=size) >= rule.min_words - _TERM[-1]
+        self.index = build_index(entries, terms, size, long_enough * rule.min_score / rule.min_overlap)
 
     def search(self, chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """The list of verified leaks for each text."""
