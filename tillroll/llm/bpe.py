@@ -29,6 +29,7 @@ INDEX_BYTES = 16 * 2**20
 _ITEMS_AT_ONCE = 2**16
 _SPLITS_AT_ONCE = 2**12
 
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 # Whether a UTF-8 character that begins with a byte is certain not to be white space.
 _BEGINS_NON_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
@@ -45,7 +46,10 @@ class BpeVocabulary:
 
 
 def load_vocabulary(path: str) -> BpeVocabulary:
-    """Read a byte-level BPE tokenizer. Its words must not reach across a space that precedes other text."""
+    """Read a byte-level BPE tokenizer whose special tokens are in brackets.
+
+    Its words must not reach across a space that precedes other text.
+    """
     spec = json.loads(Path(path).read_text("utf-8"))
     model, added = spec["model"], spec["added_tokens"]
     splitter = spec["pre_tokenizer"] or {}
@@ -57,6 +61,7 @@ def load_vocabulary(path: str) -> BpeVocabulary:
         or last_step["add_prefix_space"]
         or any(model.get(option) for option in options)
         or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
+        or not all(re.fullmatch(r"[<\[]\S+", token["content"]) for token in added)
         or (spec["normalizer"] and any(token["normalized"] for token in added))
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -105,7 +110,7 @@ def round_trip(spark: SparkSession, vocabulary: BpeVocabulary, text: Column | st
 
 def _encode(vocabulary: BpeVocabulary, chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Lists of ids for the texts of each chunk, a few texts at a time."""
-    split = _word_splitter(vocabulary)
+    split = _with_shortcut(_word_splitter(vocabulary))
     for texts in chunks:
         fragments, text_fragments = _distinct_fragments(texts)
         words, fragment_words = _distinct_words(fragments, split)
@@ -159,6 +164,21 @@ def _word_splitter(vocabulary: BpeVocabulary) -> Callable[[str], list[str]]:
     return split
 
 
+def _with_shortcut(split: Callable[[str], list[str]]) -> Callable[[str], list[str]]:
+    """Spell a plain Latin word, and a comma or stop after it, from a table, if probes show that `split` would too."""
+    plain = re.compile(f"( [{_LATIN_LETTERS}]+)([,.])?")
+    spelling = ["".join(split(chr(point))) for point in range(256)]
+
+    def quick_split(fragment: str) -> list[str]:
+        if match := plain.fullmatch(fragment):
+            word, mark = match.groups()
+            return [word.translate(spelling), mark] if mark else [word.translate(spelling)]
+        return split(fragment)
+
+    probes = [f" {word}{mark}" for word in (_LATIN_LETTERS * 2, *_LATIN_LETTERS) for mark in ("", ",", ".")]
+    return quick_split if all(quick_split(probe) == split(probe) for probe in probes) else split
+
+
 def _distinct_words(fragments: pa.Array, split: Callable[[str], list[str]]) -> tuple[pa.Array, Sequences]:
     """The distinct words of some fragments, and each fragment's word numbers. Few are Python strings at a time."""
     batches = (fragments[start : start + _SPLITS_AT_ONCE] for start in range(0, len(fragments) + 1, _SPLITS_AT_ONCE))
