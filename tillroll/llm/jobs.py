@@ -34,13 +34,14 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every document whether test items have leaked into it, how many, and which of them most fully."""
+    """Say for every document whether test items have leaked into it, which ones, and how the fullest overlaps."""
     docs = read_corpus_table(spark, data_dir)
     leaks = decontamination.find_leaks(docs, benchmark_items(spark, data_dir))
-    fullest = F.max(F.struct("shared_words", "question_overlap", "answer_overlap", "score", "item_id"))
-    per_document = leaks.groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_items"), fullest.alias("leak"))
-    flagged = lookup(docs.select("doc_id"), per_document, "doc_id", match_nulls=True).fillna({"n_items": 0})
-    return flagged.select("doc_id", F.isnotnull("leak").alias("contaminated"), "n_items", "leak.*")
+    fullest = F.max(F.struct("shared_words", "question_overlap", "answer_overlap", "score"))
+    listed = F.concat_ws(",", F.sort_array(F.collect_set("item_id")).cast("array<string>"))
+    per_document = leaks.groupBy("doc_id").agg(listed.alias("items"), fullest.alias("leak"))
+    flagged = lookup(docs.select("doc_id"), per_document, "doc_id", match_nulls=True).fillna({"items": ""})
+    return flagged.select("doc_id", F.isnotnull("leak").alias("contaminated"), "items", "leak.*")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
