@@ -2,6 +2,9 @@
 
 A task cuts its texts into fragments at spaces, splits each distinct fragment into words by the file's rules,
 merges all distinct words together through the pair occurrence index, and spreads the ids back over the texts.
+
+Texts and words may have any length and are never truncated. Where places of one pair overlap, the leftmost
+merges first. Repeated rows get the same ids, other columns play no part, and an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -68,7 +68,8 @@ def find_leaks(
     The columns are `doc_id`, `item_id`, the best passage's `score`, `shared_words`, `question_overlap` and
     `answer_overlap`; a part without words has the overlap 0. Null texts, questions and answers are empty,
     and null ids are ids like any other. Items with equal question and answer are reported once, under the
-    least id. Texts and items may have any length. If either table is empty there are no leaks.
+    least id. Repeated documents repeat their leaks, and other columns are ignored. Texts and items may have any
+    length. If either table is empty there are no leaks.
     """
     parts = [docs.select("doc_id", leaks.alias("leaks")) for leaks in _leaks_by_index(items, rule, index_bytes)]
     return reduce(DataFrame.union, parts).select("doc_id", F.inline("leaks"))

@@ -1,4 +1,8 @@
-"""Language identification by sparse multinomial logistic regression on TF-IDF character n-grams."""
+"""Language identification by sparse multinomial logistic regression on TF-IDF character n-grams.
+
+A guess depends on the whole text, however long, and on nothing else. Repeated rows therefore get the same one,
+other columns may have any names and nulls, and an empty table stays empty.
+"""
 
 from __future__ import annotations
 

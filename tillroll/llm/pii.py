@@ -83,7 +83,8 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Mask the `pii_spans` of each row's `text`, and add them as `pii`, in place of any column of that name.
 
     Positions refer to the text as it was. Every row is judged alone and kept with its other columns, so
-    repeated rows, null ids and empty tables need nothing special. Null and empty texts stay as they are.
+    repeated rows, null ids and empty tables need nothing special. Null and empty texts stay as they are, and
+    very long ones are scanned to their end.
     """
     found = docs.withColumn("pii", pii_spans(F.col("text"), model))
     return found.withColumn("text", redact(F.col("text"), F.col("pii")))

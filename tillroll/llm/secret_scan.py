@@ -72,9 +72,9 @@ def scan_secrets(
     credential, the numbers of distinct `owners` and `repositories` that have it, and the `verdict`. They can be
     masked with `spans.redact`. A match that is not a base one is left out if it lies within another.
 
-    Null and empty texts have no secrets. Unknown owners count as one owner, and an owner's unknown repositories
-    as one repository. Repeated rows are all returned and raise no count. Other columns are ignored, and an
-    empty table gives no rows.
+    Null and empty texts have no secrets, and very long ones are scanned to their end. Unknown owners count as one
+    owner, and an owner's unknown repositories as one repository. Repeated rows are all returned and raise no
+    count. Other columns are ignored, and an empty table gives no rows.
     """
     scanned = docs.select(
         F.monotonically_increasing_id().alias("row"),

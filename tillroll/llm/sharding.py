@@ -60,7 +60,8 @@ def assign_shards(
     """Add each row's `slot` and `shard`, replacing columns of those names. Nothing is shuffled.
 
     Placement depends only on the key and the shards, so rows with equal keys, null ones included, share a
-    shard whatever their text. Every row is kept, and an empty table stays empty.
+    shard whether their text is null, empty or very long. Every row is kept with all its columns, repeated ones
+    too, and an empty table stays empty.
     """
     slotted = docs.select(F.struct("*").alias("row"), F.pmod(F.xxhash64(*key), F.lit(size)).cast("int").alias("slot"))
     placed = slotted.join(F.broadcast(lookup_table(docs.sparkSession, shards, size)), "slot", "left")

@@ -39,7 +39,8 @@ def simhash(spark: SparkSession, text: Column | str = "text", shingle_words: int
     """The 64-bit fingerprint of a whole text, as a signed long.
 
     Words are separated by ASCII white space, and A to Z are lower-cased. A bit is set if it is set in the
-    XXH64 hashes of over half of the shingles. A text shorter than a shingle is one; null and blank texts give 0.
+    XXH64 hashes of over half of the shingles, so a tie gives 0. A text shorter than a shingle is one shingle, and
+    null and blank texts have the fingerprint 0.
     """
 
     def fingerprint_chunks(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -57,7 +58,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most `max_distance` bits. Null and blank texts have the
     fingerprint 0 and link like any other. Repeated rows are all returned, and rows that share only an id
-    are not linked by it. A null id names a group only if it has no other. An empty table gives no rows.
+    are not linked by it. A null id names a group only if it has no other. Texts may have any length, other
+    columns are ignored, and an empty table gives no rows.
     """
     prints = _fingerprint_table(docs, shingle_words)
     grouped = _with_leaders(prints, max_distance, shard_size)

@@ -1,4 +1,8 @@
-"""Toxicity scores from a sparse logistic regression over hashed word n-grams and skip-grams."""
+"""Toxicity scores from a sparse logistic regression over hashed word n-grams and skip-grams.
+
+A score depends on the whole text, however long, and on nothing else. Repeated rows therefore score alike,
+other columns may have any names and nulls, and an empty table stays empty.
+"""
 
 from __future__ import annotations
 
@@ -63,7 +67,7 @@ def toxicity_score(spark: SparkSession, model: LinearModel, text: Column | str =
 
 
 def drop_toxic(docs: DataFrame, model: LinearModel, reject_from: float = REJECT_FROM) -> DataFrame:
-    """The rows that score below `reject_from`, with all their columns. Each row is judged by its text alone."""
+    """The rows that score below `reject_from`, with all their columns. A score of exactly that is rejected."""
     return docs.where(toxicity_score(docs.sparkSession, model) < reject_from)
 
 
