@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop toxic text, repeated lines, near-duplicates and leaked test items.
 
 Every stage takes what the one before it kept. All but the last return the columns that they were given,
-extra ones included, and an empty table passes through all of them.
+extra ones of any name included. Texts of any length are processed whole, a null id is an id that sorts last,
+and an empty table passes through all stages.
 """
 
 from __future__ import annotations
