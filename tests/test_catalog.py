@@ -221,3 +221,12 @@ def test_nearly_equal_descriptions_count_unless_two_identifiers_disagree():
     ]
     resolved = resolve_products(table("scraped_products", *pages), table("vendor_products"), table("product_catalog"))
     assert [row[2] for row in in_order(resolved)] == [f"scrape:{number}" for number in (1, 1, 3, 4, 5, 1)]
+
+
+def test_a_family_model_and_a_filler_sku_count_only_beside_a_rare_identifier():
+    # Made-up screws with one model and one SKU; the catalog knows each by barcode and model, under another name.
+    pages = [(size, "Acme", "WS", f"Wood Screw {size % 2}", None, None, "1", f"{4100 + size}") for size in range(100)]
+    known = [(f"{size}", "WS", None, None, "Fastener", f"{4100 + size}") for size in range(100)]
+    sources = table("scraped_products", *pages), table("vendor_products"), table("product_catalog", *known)
+    resolved = as_tuples(resolve_products(*sources))
+    assert {row[1:4] for row in resolved} == {(f"{n}", f"catalog:{n}", 2) for n in range(100)}

@@ -98,13 +98,14 @@ def test_a_sku_shared_by_everything_does_not_hide_the_right_listing():
 
 @pytest.mark.parametrize("per_name", [3, 100])
 def test_the_description_picks_among_namesakes_however_they_are_numbered(per_name):
-    # Made-up feeds in which the vendor's codes are garbled beyond recognition.
+    # Made-up feeds with consecutive SKUs, of which the vendor mistypes the last digit or garbles all.
+    mistyped = [f"S{n // 10}x" if n % 2 else "QQQQQQ" for n in range(300)]
     chance = random.Random(per_name)
     texts = [" ".join(f"w{word}" for word in chance.sample(range(3_000), 8)) for _ in range(300)]
 
     def predictions(ids):
         pages = [(ids[n], "Acme", None, f"Shelf n{n // per_name}", None, texts[n], f"S{n}") for n in range(300)]
-        offers = [(n, f"{ids[n]}", "Acme", f"Shelf n{n // per_name}", "QQQQQQ", None, texts[n][6:]) for n in range(300)]
+        offers = [(n, f"{ids[n]}", "Acme", pages[n][3], mistyped[n], None, texts[n][6:]) for n in range(300)]
         links = learned_feed_linkage(table("scraped_products", *pages), table("vendor_products", *offers))
         return [predicted for _, _, predicted, _ in in_order(links)]
 
@@ -138,10 +139,10 @@ def test_resolution_reunites_offers_with_their_listings_without_the_ids(spark, t
     assert sum(hits) / len(hits) >= 0.95
     assert max(row[3] for row in rows) <= 12
 
-    # Every product in the samples has an invented word of its own in its name, which gives the precision.
+    # Apart from a suffix, each product in the samples has a name of its own, which gives the precision.
     naming = """
-        SELECT product_id::VARCHAR, mode(string_split(replace(product_name, ', New', ''), ' ')[-5])
+        SELECT product_id::VARCHAR, mode(regexp_replace(product_name, '(, New| ®)$', ''))
         FROM scraped_products GROUP BY 1"""
-    named = [(product["scrape", page], word) for page, word in as_tuples(duck(folder, naming)) if page and word]
+    named = [(product["scrape", page], name) for page, name in as_tuples(duck(folder, naming)) if page and name]
     right, joined = (sum(n * (n - 1) for n in Counter(keys).values()) for keys in (named, [key for key, _ in named]))
     assert right / joined >= 0.98

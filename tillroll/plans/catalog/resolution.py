@@ -6,6 +6,9 @@ Records are therefore first grouped on two pieces of firm evidence:
 - two identifiers of different kinds, where the shop's listing id counts as one;
 - an identifier, and names that differ in at most one word.
 
+An identifier weighs by its rarity. One that very many different records have, such as a family's model or a
+filler SKU, counts only beside a rare one.
+
 Groups of one name are then joined if an identifier differs by just a mistyped, missing or swapped character,
 or if their descriptions have nearly the same words. Sizes and colours of a product look much the same, so such
 a link is refused if two kinds of identifier disagree, or if it would fit more than one other group.
@@ -19,6 +22,7 @@ popular key costs no more than its number of holders.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,13 +32,15 @@ from tillroll.functions.hashing import fingerprint, hash_or_null
 from tillroll.functions.text import as_text, jaccard, words
 from tillroll.operators.components import cluster_by_shared_keys, connected_components
 from tillroll.operators.history import latest_per_key
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import drop_matching, lookup
 from tillroll.plans.catalog.evidence import barcode, product_code, typo_signatures
 from tillroll.plans.catalog.identifiers import MANUFACTURER_IDENTIFIERS
 from tillroll.sources.scratch import materialize
 
 _LISTING = "listing"
 _IDENTIFIERS = ("barcode", "model", "sku")
+# However few the rows, one product may be written in this many ways.
+_USUAL_VARIANTS = 8
 
 # Descriptions are nearly the same from this Jaccard similarity on. MinHash bands find 99% of such pairs.
 _SAME_WORDS = 0.7
@@ -133,9 +139,9 @@ def _describe(
 
 def _match_keys(evidence: DataFrame) -> DataFrame:
     """Per `row`, the pairs of hashes (`one`, `other`) that the linking rules derive from it."""
-    coded = evidence.select("*", F.inline("codes"))
-    exact_code = F.xxhash64("kind", "code")
-    code_pairs = coded.withColumn("second", F.explode("codes")).where(F.col("kind") < F.col("second.kind"))
+    coded = _with_rare_codes(evidence)
+    exact_code, second_code = F.xxhash64("kind", "code"), F.xxhash64("second.kind", "second.code")
+    code_pairs = coded.withColumn("second", F.explode("codes")).where(F.col("kind") != F.col("second.kind"))
 
     # Records that agree exactly in name and code are linked anyway, so one of them can look for near
     # names on behalf of all, and only where the code has several names.
@@ -146,14 +152,23 @@ def _match_keys(evidence: DataFrame) -> DataFrame:
     shorter_name = F.array_remove("name", F.col("omitted"))
 
     rules = [
-        (code_pairs, F.xxhash64("second")),
-        (coded, F.col("name_key")),
-        (loose_names.where(F.size(shorter_name) > 0), F.xxhash64(shorter_name)),
+        (code_pairs, F.least(exact_code, second_code), F.greatest(exact_code, second_code)),
+        (coded, exact_code, F.col("name_key")),
+        (loose_names.where(F.size(shorter_name) > 0), exact_code, F.xxhash64(shorter_name)),
     ]
-    keys = (rows.select("row", exact_code.alias("one"), other.alias("other")) for rows, other in rules)
+    keys = (rows.select("row", one.alias("one"), other.alias("other")) for rows, one, other in rules)
     return reduce(DataFrame.union, keys).dropna()
 
 
+def _with_rare_codes(evidence: DataFrame) -> DataFrame:
+    """Each row once for every `kind` and `code` that carries half the information needed to single out a row."""
+    coded = evidence.select("*", F.inline("codes"))
+    content = F.xxhash64("name_key", F.filter("codes", lambda code: code["kind"] != _LISTING))
+    holders = coded.select("kind", "code", content).distinct().groupBy("kind", "code").count()
+    common = holders.where(F.col("count") > max(math.sqrt(evidence.count()), _USUAL_VARIANTS))
+    return drop_matching(coded, materialize(common, "common-codes"), ["kind", "code"])
+
+
 def _with_variety(rows: DataFrame, group: list[str], varying: str) -> DataFrame:
     """The rows of the groups that have more than one value of `varying`."""
     groups = rows.groupBy(*group).agg((F.min(varying) != F.max(varying)).alias("varies"))
