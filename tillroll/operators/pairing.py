@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.history import earliest_per_key
 from tillroll.operators.joins import drop_matching, keep_matching, lookup
 from tillroll.operators.ordering import ORDINAL, number_rows
 from tillroll.sources.scratch import materialize
@@ -40,7 +41,9 @@ def pair_greedily(members: DataFrame, range_bits: int = RANGE_BITS) -> DataFrame
     A group waits if another range might take one of its keys first. What waits in the leading range joins the
     next, so there are at most as many passes as ranges, and few if keys stay within families.
     """
-    priced = materialize(_with_cheapest_pair(members, range_bits), "members")
+    # Of a group's members with the very same keys only the cheapest can ever be chosen.
+    distinct = earliest_per_key(members, ["family", "group", "is_left", "keys"], ["cost"])
+    priced = materialize(_with_cheapest_pair(distinct, range_bits), "members")
     first_claims = _holdings(priced, "cheapest").groupBy("key").agg(F.min("cheapest").alias("first_claim"))
     passes, leading = [], priced.agg(F.min("range")).first()[0]
     while True:
