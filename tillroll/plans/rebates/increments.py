@@ -24,6 +24,7 @@ from tillroll.sources.stored_table import StoredTable
 
 # An entry of the ledger is about a rebate or about a line, and has a null for the other.
 _ENTRY = ["sync_day", "rebate_id", LINE_ID]
+_DIGEST_TYPE = "decimal(38, 0)"
 
 
 def apply_new_syncs(received: RebateSources, path: str, before: date | None = None, **url_bases: str) -> StoredTable:
@@ -41,24 +42,26 @@ def apply_new_syncs(received: RebateSources, path: str, before: date | None = No
     if before:
         received = _synced_before(received, before)
     rows = _row_digests(received)
-    applied = ledger.read_or_empty(rows)
+    if not ledger.exists():
+        table.publish(enrich_rebates(received, **url_bases))
+        ledger.publish(rows)
+        return table
+
+    applied = ledger.read()
     arrived_days, applied_days = run_together(spark, lambda: _day_digests(rows), lambda: _day_digests(applied))
     days = {day for day, _ in arrived_days ^ applied_days}
-    is_ahead = before and any(day and day >= before for day, _ in applied_days)
-    if table.exists() and (is_ahead or not days):
+    if not days or (before and any(day and day >= before for day, _ in applied_days)):
         return table
 
     on_those_days = is_one_of("sync_day", days)
     changes = materialize(_changed_entries(rows.where(on_those_days), applied.where(on_those_days)), "changes")
-    ledger.replace_keys(changes.withColumn("digest", F.nullif("digest", "digest")), _ENTRY)
-    if table.exists():
-        through_lines = received.links.join(changes, LINE_ID, "left_semi").select("rebate_id")
-        touched = materialize(changes.select("rebate_id").union(through_lines).dropna().distinct(), "touched")
-        reached = _reached_from(touched, received)
-        gone = drop_matching(touched, reached.rebates, "rebate_id")
-        table.replace_keys(enrich_rebates(reached, **url_bases), ["rebate_id"], withdraw=gone)
-    else:
-        table.publish(enrich_rebates(received, **url_bases))
+    through_lines = received.links.join(changes, LINE_ID, "left_semi").select("rebate_id")
+    touched = materialize(changes.select("rebate_id").union(through_lines).dropna().distinct(), "touched")
+    reached = _reached_from(touched, received)
+    gone = drop_matching(touched, reached.rebates, "rebate_id")
+
+    ledger.replace_keys(changes.withColumn("digest", F.lit(None).cast(_DIGEST_TYPE)), _ENTRY)
+    table.replace_keys(enrich_rebates(reached, **url_bases), ["rebate_id"], withdraw=gone)
     ledger.replace_keys(changes.dropna(subset="digest"), _ENTRY, withdraw=changes.where(F.isnull("digest")))
     return table
 
@@ -74,7 +77,7 @@ def _row_digests(sources: RebateSources) -> DataFrame:
 
     def digests(rows: DataFrame, record: str) -> DataFrame:
         values = [rows[number] for number in range(len(rows.columns))]
-        digest = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(38, 0)")
+        digest = F.xxhash64(*values, *map(F.isnull, values)).cast(_DIGEST_TYPE)
         return rows.select(F.to_date("synced_at").alias("sync_day"), record, digest.alias("digest"))
 
     lines = digests(sources.line_versions, LINE_ID)
