@@ -96,12 +96,12 @@ def test_a_sku_shared_by_everything_does_not_hide_the_right_listing():
     assert [row[1:3] for row in links[1:]] == [(number if number % 10 else None, number) for number in numbers]
 
 
-@pytest.mark.parametrize("per_name", [3, 100])
-def test_the_description_picks_among_namesakes_however_they_are_numbered(per_name):
+@pytest.mark.parametrize(("per_name", "vocabulary"), [(3, 3_000), (100, 3_000), (300, 40)])
+def test_the_description_picks_among_namesakes_however_they_are_numbered(per_name, vocabulary):
     # Made-up feeds with consecutive SKUs, of which the vendor mistypes the last digit or garbles all.
     mistyped = [f"S{n // 10}x" if n % 2 else "QQQQQQ" for n in range(300)]
     chance = random.Random(per_name)
-    texts = [" ".join(f"w{word}" for word in chance.sample(range(3_000), 8)) for _ in range(300)]
+    texts = [" ".join(f"w{word:04d}" for word in chance.sample(range(vocabulary), 8)) for _ in range(300)]
 
     def predictions(ids):
         pages = [(ids[n], "Acme", None, f"Shelf n{n // per_name}", None, texts[n], f"S{n}") for n in range(300)]

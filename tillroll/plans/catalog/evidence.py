@@ -1,4 +1,4 @@
-"""Identifiers as evidence that two records describe one product.
+"""Identifiers and wording as evidence that two records describe one product.
 
 The keys that the catalog builder compares keep placeholders and leading zeros. For matching across
 sources those only mislead, so here a placeholder is null and a barcode has no padding.
@@ -37,5 +37,17 @@ def typo_signatures(code: Column, *context: Column) -> Column:
     return F.coalesce(F.transform(F.sequence(F.lit(0), F.length(code)), without), F.array())
 
 
+def wording_signatures(words: ColumnOrName, bands: int, band_size: int) -> Column:
+    """MinHash bands of a set of words. Two sets share each with their Jaccard similarity to the power `band_size`."""
+
+    def least_hash(seed: Column) -> Column:
+        return F.array_min(F.transform(words, lambda word: F.xxhash64(seed, word)))
+
+    def band(number: Column) -> Column:
+        return F.xxhash64(F.transform(F.sequence(number * band_size, (number + 1) * band_size - 1), least_hash))
+
+    return F.when(F.size(words) > 0, F.transform(F.sequence(F.lit(1), F.lit(bands)), band)).otherwise(F.array())
+
+
 def _unless_placeholder(key: Column) -> Column:
     return F.nullif(F.regexp_replace(key, _PLACEHOLDER, ""), F.lit(""))

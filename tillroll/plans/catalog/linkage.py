@@ -16,7 +16,7 @@ from tillroll.functions.hashing import fingerprint
 from tillroll.functions.text import as_text, fold_or_null, jaccard, words
 from tillroll.operators.classifier import train_classifier, with_probability
 from tillroll.operators.joins import lookup
-from tillroll.plans.catalog.evidence import barcode, product_code, typo_signatures
+from tillroll.plans.catalog.evidence import barcode, product_code, typo_signatures, wording_signatures
 from tillroll.session import run_together
 from tillroll.sources.scratch import materialize
 
@@ -101,8 +101,8 @@ def _nominations(offers: DataFrame, pages: DataFrame) -> DataFrame:
 
     Singling out one of n pages takes log n of information, and a key that h pages hold carries log(n / h).
     A SKU, barcode or name is telling if it carries half of what it takes. One that does not, such as a SKU on
-    everything, is combined with each word and signature of the record. Those combinations and the signatures
-    alone are many tries per record, so they must carry three quarters.
+    everything, is combined with each other value, signature, word and sample of description words of the record.
+    Those combinations and the signatures alone are many tries per record, so they must carry three quarters.
     """
     page_count = pages.count()
     values = F.array_compact(F.array(*(_key_of(name, F.col(name)) for name in (*_CODES, "name"))))
@@ -119,7 +119,8 @@ def _nominations(offers: DataFrame, pages: DataFrame) -> DataFrame:
     def all_keys(profiles: DataFrame) -> DataFrame:
         vague = lookup(profiles.withColumn("key", F.explode(values)), common, "key", "left_semi")
         all_words = F.concat("description", F.coalesce("name", F.array()), F.array("brand"))
-        details = F.concat(values, _signatures(), F.transform(all_words, lambda word: F.xxhash64(word)))
+        phrasing = wording_signatures("description", bands=24, band_size=4)
+        details = F.concat(values, _signatures(), phrasing, F.transform(all_words, lambda word: F.xxhash64(word)))
         combined = keyed(vague, F.transform(details, lambda detail: F.xxhash64("key", detail)), 0.75)
         return keyed(profiles, values, 0.5).union(keyed(profiles, _signatures(), 0.75)).union(combined)
 

@@ -33,7 +33,7 @@ from tillroll.functions.text import as_text, jaccard, words
 from tillroll.operators.components import cluster_by_shared_keys, connected_components
 from tillroll.operators.history import latest_per_key
 from tillroll.operators.joins import drop_matching, lookup
-from tillroll.plans.catalog.evidence import barcode, product_code, typo_signatures
+from tillroll.plans.catalog.evidence import barcode, product_code, typo_signatures, wording_signatures
 from tillroll.plans.catalog.identifiers import MANUFACTURER_IDENTIFIERS
 from tillroll.sources.scratch import materialize
 
@@ -206,17 +206,12 @@ def _near_keys(members: DataFrame) -> DataFrame:
         codes = F.filter("codes", lambda code: code["kind"] == kind)["code"]
         return F.array_compact(F.array(F.min(F.array_min(codes)), F.max(F.array_max(codes))))
 
-    def band(number: Column) -> Column:
-        seeds = F.sequence(number * _BAND_SIZE, (number + 1) * _BAND_SIZE - 1)
-        least = F.transform(seeds, lambda seed: F.array_min(F.transform("description", lambda w: F.xxhash64(seed, w))))
-        return F.xxhash64("name_key", least)
-
     namesakes = _with_variety(members, ["name_key"], "component")
     # Neighbouring listing ids are different listings, not typing errors.
     coded = namesakes.select("*", F.inline("codes")).where(F.col("kind") != _LISTING)
     typos = F.explode(typo_signatures(F.col("code"), F.col("name_key"), F.col("kind")))
-    bands = F.explode(F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), band))
-    keys = namesakes.where(F.size("description") > 0).select("component", bands.alias("key"), "description")
+    worded = namesakes.withColumn("band", F.explode(wording_signatures("description", _BANDS, _BAND_SIZE)))
+    keys = worded.select("component", F.xxhash64("name_key", "band").alias("key"), "description")
     keys = keys.union(coded.select("component", typos, F.lit(None)))
     held = keys.groupBy("key", "component").agg(F.max("description").alias("description"))
     groups = members.groupBy("component").agg(F.array(*map(extremes, _IDENTIFIERS)).alias("identifiers"))
