@@ -114,7 +114,9 @@ def _suffixes(stretches: DataFrame, min_run: int) -> DataFrame:
     in_order = Window.partitionBy("sequence").orderBy("position")
     begun = lines.withColumn("begins", F.sum("size").over(in_order) - F.col("size"))
     ahead = Window.partitionBy("sequence").orderBy("begins").rangeBetween(0, min_run - 1)
-    runs = begun.withColumns({"run": F.collect_list("symbol").over(ahead), "reach": F.sum("size").over(ahead)})
+    # Heads are compared only between neighbours in the array, for which 64 bits per line are plenty.
+    digest = F.xxhash64("symbol")
+    runs = begun.withColumns({"run": F.collect_list(digest).over(ahead), "reach": F.sum("size").over(ahead)})
 
     runs = runs.withColumn("next_run", F.coalesce(F.lead("run").over(in_order), F.array()))
     rest_is_short = F.lead("reach", 1, 0).over(in_order) < min_run
@@ -123,7 +125,7 @@ def _suffixes(stretches: DataFrame, min_run: int) -> DataFrame:
         "sequence",
         "position",
         "symbol",
-        F.slice(F.concat(F.array("symbol"), "next_run"), 1, longest).alias("head"),
+        F.slice(F.concat(F.array(digest), "next_run"), 1, longest).alias("head"),
         F.when(F.col("reach") >= min_run, F.sequence(F.size("run"), longest)).alias("lengths"),
     )
 

@@ -43,8 +43,8 @@ def rank_suffixes(symbols: DataFrame, depth: float = math.inf) -> DataFrame:
 def later_occurrences(ranked: DataFrame, piece_bits: int = PIECE_BITS) -> DataFrame:
     """The (`sequence`, `position`, `length`) of every asked-for prefix that an earlier suffix has too.
 
-    Each ranked suffix brings its first symbols, `head`, and the `lengths` of the prefixes to ask about.
-    Whether a prefix is asked about must depend only on its symbols.
+    Each ranked suffix brings its first symbols or their digests, `head`, and the `lengths` of the prefixes to
+    ask about. Whether a prefix is asked about must depend only on its symbols.
 
     The suffixes that share a prefix are neighbours in the suffix array: an interval within which the longest
     common prefix never falls below that length. All but its earliest suffix are later occurrences. An interval
