@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count, islice
 
 import numpy as np
@@ -32,26 +33,26 @@ def cluster_by_shared_keys(records: DataFrame, holdings: DataFrame, node: str) -
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, expected_rows: int | None = None) -> DataFrame:
     """The `component` of every `node` that an edge (`node`, `hub`) joins to another.
 
     Each pass merges every node into the node of lowest hash that it reaches within one task's share
     of the edges. Fresh hashes shrink the graph by a constant factor per pass whatever its shape, so
     the passes grow with the logarithm of a component's size and not with the length of its chains.
-    Finished components leave the graph.
+    Finished components leave the graph. `expected_rows` sizes the files of each pass, as in `materialize`.
     """
     node_type = edges.schema["node"].dataType.simpleString()
-    merges = []
+    merges, store = [], partial(materialize, expected_rows=expected_rows)
     edges = _simple(edges)
     for seed in count():
         hashed = edges.hint("rebalance", "hub").withColumns(
             {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("node", "hub")}
         )
-        stars = materialize(hashed.mapInPandas(_local_stars(), f"node {node_type}, hub {node_type}"), "stars")
+        stars = store(hashed.mapInPandas(_local_stars(), f"node {node_type}, hub {node_type}"), "stars")
         lowest_hub = F.min(F.struct(F.xxhash64(F.lit(seed), "hub"), "hub"))["hub"]
         merged = stars.groupBy("node").agg(lowest_hub.alias("component"))
         merges.append(merged)
-        edges = materialize(_simple(_rename(_rename(stars, merged, "node"), merged, "hub")), "edges")
+        edges = store(_simple(_rename(_rename(stars, merged, "node"), merged, "hub")), "edges")
         if edges.isEmpty():
             break
 

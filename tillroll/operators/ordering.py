@@ -30,8 +30,15 @@ def number_rows(
     its ranges, so long texts belong in `ties`, which are compared only inside a task. The result is written
     out, so every use of it sees the same numbers even if executors are lost.
     """
+    return materialize(with_ordinal(rows, order_by, keep, ties), "numbered")
+
+
+def with_ordinal(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], keep: Sequence[ColumnOrName] = ("*",), ties: Sequence[str] = ()
+) -> DataFrame:
+    """`number_rows` for a single use, without the write. A task that is run again numbers untied rows as before."""
     in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by, *ties)
-    return materialize(in_order.select(*keep, F.monotonically_increasing_id().alias(ORDINAL)), "numbered")
+    return in_order.select(*keep, F.monotonically_increasing_id().alias(ORDINAL))
 
 
 def place_distinct_rows(rows: DataFrame, order_by: Sequence[str], ties: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import spread_by
+from tillroll.operators.ordering import ORDINAL, with_ordinal
 from tillroll.sources import files
 from tillroll.sources.schemas import ddl
 
@@ -41,11 +42,10 @@ def write_sorted_csv_files(rows: DataFrame, path: str, folder_column: str, order
     """
     columns = [name for name in rows.columns if name != folder_column]
     line = F.to_csv(F.struct(*columns), {option: str(value) for option, value in _DIALECT.items()})
-    encoded = rows.select(folder_column, *order_by, line.alias("line")).repartitionByRange(folder_column, *order_by)
-    # With the line as the last sort key, a task that is run again numbers its lines as before.
-    lines = encoded.sortWithinPartitions(*encoded.columns).withColumn("number", F.monotonically_increasing_id())
-    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], "\n")
-    block = F.shiftright("number", _BLOCK_BITS).alias("block")
+    order = [folder_column, *order_by]
+    lines = with_ordinal(rows.select(*order, line.alias("line")), order, ties=["line"])
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct(ORDINAL, "line")))["line"], "\n")
+    block = F.shiftright(ORDINAL, _BLOCK_BITS).alias("block")
     blocks = lines.groupBy(folder_column, block).agg(in_order.alias("text"))
 
     gathered = spread_by(blocks, folder_column)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import files
 
+_SMALLEST_FILE_ROWS, _LARGEST_FILE_ROWS = 2**12, 2**22
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -37,12 +39,19 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{output_dir}/{name}" if output_dir else scratch_folder(spark, name)
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, reader: SparkSession | None = None, *, expected_rows: int | None = None
+) -> DataFrame:
     """Write rows to the shared folder and read them back, by default in their own session.
 
     This cuts the lineage and fixes the rows for all later uses. Unlike a checkpoint, the Parquet copy
-    can be read column by column and tells the planner its true size.
+    can be read column by column and tells the planner its true size. It has a file per task; for narrow rows
+    that come out of many tasks, `expected_rows` trades one more shuffle for a few files of a fitting size.
     """
+    if expected_rows is not None:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        fewest, most = (expected_rows // size + 1 for size in (_LARGEST_FILE_ROWS, _SMALLEST_FILE_ROWS))
+        rows = rows.repartition(max(fewest, min(most, cores)))
     spark = reader or rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
