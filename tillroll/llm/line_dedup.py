@@ -63,13 +63,13 @@ def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, unit: Unit = "charac
         raise ValueError("min_run must be a positive number of characters or lines")
     lines = _hashed_lines(docs, unit).persist(StorageLevel.DISK_ONLY)
     try:
-        stretches = materialize(_stretches(lines, min_run), "stretches")
+        stretches = materialize(_stretches(lines, min_run), "stretches", expected_rows=lines.count())
     finally:
         lines.unpersist()
     firsts = stretches.groupBy("symbols").agg(F.min("sequence").alias("sequence"))
     copies = stretches.join(firsts.select("sequence"), "sequence", "left_anti")
 
-    suffixes = materialize(_suffixes(firsts, min_run), "suffixes")
+    suffixes = materialize(_suffixes(firsts, min_run), "suffixes", expected_rows=stretches.count())
     depth = suffixes.agg(F.max(F.array_max("lengths"))).first()[0] or 0
     runs = later_occurrences(rank_suffixes(suffixes, depth)).union(
         copies.select("sequence", "sequence.start", F.size("symbols"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.operators.ordering import ORDINAL, number_rows
+from tillroll.operators.ordering import ORDINAL, with_ordinal
 from tillroll.sources.scratch import materialize
 
 # A task scans at most 2**20 neighbouring suffixes at a time.
@@ -23,18 +23,18 @@ def rank_suffixes(symbols: DataFrame, depth: float = math.inf) -> DataFrame:
     """Replace `symbol` by a `rank` that orders the suffixes by at least their first `depth` symbols.
 
     This is prefix doubling: each round ranks the pairs of a suffix's rank and the rank of what follows the
-    compared part. Only distinct pairs are sorted, so a very common symbol burdens no single task, and a task
-    that is run again numbers them as before. A round stores one table.
+    compared part, and stores one table. Only distinct pairs are sorted, so a very common symbol burdens no
+    single task.
     """
     ranked, compared, pair = symbols.withColumnRenamed("symbol", "rank"), 1, ["rank", "next_rank"]
-    in_sequence = Window.partitionBy("sequence").orderBy("position")
+    in_sequence, count = Window.partitionBy("sequence").orderBy("position"), symbols.count()
     tied = ((F.col("count") > 1) & F.isnotnull("next_rank")).alias("tied")
     while compared < depth:
         paired = ranked.withColumn("next_rank", F.lead("rank", compared).over(in_sequence))
-        in_order = paired.groupBy(*pair).count().repartitionByRange(*pair).sortWithinPartitions(*pair)
-        names = in_order.select(*pair, tied, F.monotonically_increasing_id().alias("name"))
-        named = materialize(lookup(paired, names, pair, "inner", match_nulls=True).drop(*pair), "ranks")
-        ranked, compared = named.drop("tied").withColumnRenamed("name", "rank"), 2 * compared
+        names = with_ordinal(paired.groupBy(*pair).count(), pair, [*pair, tied])
+        named = lookup(paired, names, pair, "inner", match_nulls=True).drop(*pair)
+        named = materialize(named, "ranks", expected_rows=count)
+        ranked, compared = named.drop("tied").withColumnRenamed(ORDINAL, "rank"), 2 * compared
         if compared < depth and named.where("tied").isEmpty():
             break
     return ranked
@@ -51,7 +51,8 @@ def later_occurrences(ranked: DataFrame, piece_bits: int = PIECE_BITS) -> DataFr
     can span pieces of the array; the earliest suffixes of its parts then meet in a second, small round.
     """
     place = ["sequence", "position"]
-    array = number_rows(ranked, ["rank", *place], [*place, "head", "lengths"])
+    array = with_ordinal(ranked, ["rank", *place], [*place, "head", "lengths"])
+    array = materialize(array, "suffix-array", expected_rows=ranked.count())
     array = array.withColumn("piece", F.shiftright(ORDINAL, piece_bits))
     in_piece = Window.partitionBy("piece").orderBy(ORDINAL)
     neighbours = array.withColumns(
