@@ -75,7 +75,7 @@ def drop_near_duplicates(
     """
     prints = _fingerprint_table(docs, shingle_words)
     leaders = _with_leaders(prints, max_distance, shard_size).where(F.col(DOCUMENT) == F.col("leader"))
-    leaders = materialize(leaders.groupBy(DOCUMENT).count(), "leaders")
+    leaders = materialize(leaders.groupBy(DOCUMENT).count(), "leaders", expected_rows=prints.count())
     kept = lookup(keyed_rows(docs), leaders.where(F.col("count") == 1), DOCUMENT, "left_semi")
     # Only the texts of repeated rows need to pass through an aggregate.
     repeated = leaders.where(F.col("count") > 1)
@@ -143,9 +143,11 @@ def _fingerprint_table(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _with_leaders(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     """Add the `leader`, the first document of each row's group."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(DOCUMENT).alias("first")), "distinct")
-    components = connected_components(materialize(link_fingerprints(distinct, max_distance, shard_size), "links"))
-    linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"), "linked")
+    count = prints.count()
+    store = partial(materialize, expected_rows=count)
+    distinct = store(prints.groupBy("fingerprint").agg(F.min(DOCUMENT).alias("first")), "distinct")
+    components = connected_components(link_fingerprints(distinct, max_distance, shard_size), count)
+    linked = store(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"), "linked")
     leaders = lookup(linked.drop("first"), linked.groupBy("component").agg(F.min("first").alias("leader")), "component")
     known = distinct.join(leaders, "fingerprint", "left")
     return lookup(prints, known.select("fingerprint", F.coalesce("leader", "first").alias("leader")), "fingerprint")
