@@ -155,7 +155,8 @@ def sample_examples(docs: DataFrame, labels: DataFrame, rates: np.ndarray, max_r
     chosen = drawn.distinct().orderBy("draw", "doc_id", "label").limit(max_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     least = examples.groupBy("doc_id").agg(F.min(F.struct("text", "label")).alias("example"))
-    return materialize(least.select(F.make_valid_utf8("example.text").alias("text"), "example.label"), "examples")
+    readable = least.select(F.make_valid_utf8("example.text").alias("text"), "example.label")
+    return materialize(readable, "examples", expected_rows=max_rows)
 
 
 def fit_in_shards(
