@@ -11,8 +11,9 @@ from tests.building import frame
 from tests.comparing import as_tuples, sample_dir
 from tests.llm.corpus import CLASHING, ODD_TEXTS, bag, documents, prose, rows_of, sample_rows, with_clashing_columns
 from tillroll.llm import jobs
-from tillroll.llm.bk_tree import build_forest
+from tillroll.llm.bk_tree import BkForest, build_forest
 from tillroll.llm.simhash import block_masks, drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from tillroll.llm.spanning import Search, spanning_links
 
 
 def fingerprint(text):
@@ -60,6 +61,37 @@ def test_some_mask_avoids_any_four_differing_bits(count, tables):
         assert any(mask & difference == 0 for mask in masks)
 
 
+def groups_by_links(prints, nodes, hubs):
+    return least_reachable(len(prints), list(zip(prints.searchsorted(nodes), prints.searchsorted(hubs))))
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_two_pieces_are_connected_as_by_all_links_between_them(seed):
+    prints = np.array(cloud(random.Random(seed), 20 + 100 * seed), np.uint64)
+    buckets, pieces = np.random.default_rng(seed).integers(0, 2, (2, len(prints)))
+    one, other = ((buckets[pieces == piece], prints[pieces == piece]) for piece in (0, 1))
+    found = spanning_links([Search(*one, build_forest(*other)), Search(*other, build_forest(*one))], 4)
+    links = [(a, b) for a, b in near_pairs(prints) if buckets[a] == buckets[b] and pieces[a] != pieces[b]]
+    assert groups_by_links(prints, *found) == least_reachable(len(prints), links)
+
+
+def test_few_members_of_a_dense_group_are_looked_up():
+    rng, lookups = random.Random(4), []
+
+    class CountingForest(BkForest):
+        def search(self, keys, fingerprints, radius):
+            lookups.append(len(keys))
+            return super().search(keys, fingerprints, radius)
+
+    # A crowd that differs in 16 bits, a chain of single links that leads away from it, and one stranger.
+    chain = [(2 ** (4 * step) - 1) << 16 for step in range(8)]
+    prints = np.array(sorted({*rng.sample(range(2**16), 20_000), *chain, 2**64 - 1}), np.uint64)
+    buckets = np.zeros(len(prints), np.int64)
+    found = spanning_links([Search(buckets, prints, CountingForest(*build_forest(buckets, prints)))], 4)
+    assert groups_by_links(prints, *found) == [0] * (len(prints) - 1) + [len(prints) - 1]
+    assert sum(lookups) < len(prints) / 20
+
+
 def test_crowded_shards_lose_no_link(many_tasks):
     prints = cloud(random.Random(5), 900)
     signed = np.array(prints, np.uint64).view(np.int64).tolist()

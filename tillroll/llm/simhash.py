@@ -22,6 +22,7 @@ from tillroll.llm.arrays import pack, unpack
 from tillroll.llm.bk_tree import BkForest, build_forest
 from tillroll.llm.chunks import text_function
 from tillroll.llm.documents import DOCUMENT, document_key, keyed_rows
+from tillroll.llm.spanning import Search, spanning_links
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.sources.scratch import materialize
@@ -87,7 +88,7 @@ def drop_near_duplicates(
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Edges (`node`, `hub`) that connect distinct fingerprints exactly as all their links would.
 
-    A task reduces the links that it finds to a spanning forest, so a dense group never yields all its pairs.
+    A task looks only for a spanning forest, so a dense group neither yields nor compares all its pairs.
     """
     count = fingerprints.count()
     masks = block_masks(count, max_distance)
@@ -103,11 +104,17 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, shard_size: in
     shards = materialize(members.groupBy("shard", "piece", "pieces").applyInArrow(_build_shard, schema), "trees")
 
     later, earlier = F.sequence("piece", F.col("pieces") - 1), F.sequence(F.lit(0), "piece")
-    trees = shards.select("shard", F.col("piece").alias("low"), F.explode(later).alias("high"), "trees")
-    queries = shards.select("shard", F.explode(earlier).alias("low"), F.col("piece").alias("high"), "members")
+    lows = shards.withColumn("low", F.col("piece")).withColumn("high", F.explode(later))
+    highs = shards.withColumn("high", F.col("piece")).withColumn("low", F.explode(earlier))
+    # Two different pieces also search each other the other way round.
+    task, apart = ["shard", "low", "high"], F.col("low") != F.col("high")
+    trees = lows.select(*task, "trees", F.when(apart, F.col("members")).alias("return_members"))
+    queries = highs.select(*task, "members", F.when(apart, F.col("trees")).alias("return_trees"))
     # Spark broadcasts the trees if their stored size is within its limit, and else routes each to its queries.
-    pairs = queries.join(trees, ["shard", "low", "high"]).select("members", "trees")
-    return pairs.mapInArrow(partial(_search_shards, max_distance), "node long, hub long")
+    searches = queries.join(trees, task).select(
+        *(F.array_compact(F.array(name, f"return_{name}")).alias(name) for name in ("members", "trees"))
+    )
+    return searches.mapInArrow(partial(_search_shards, max_distance), "node long, hub long")
 
 
 def block_masks(count: int, max_distance: int) -> list[int]:
@@ -162,20 +169,7 @@ def _build_shard(rows: pa.Table) -> pa.Table:
 def _search_shards(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for members, trees in zip(batch["members"], batch["trees"]):
-            (buckets, queries), forest = unpack(members.as_py()), BkForest(*unpack(trees.as_py()))
-            fingerprints, numbers = np.unique(np.append(queries, forest.fingerprints), return_inverse=True)
-            roots = np.arange(len(fingerprints))
-            for found, nodes in forest.search(buckets, queries, max_distance):
-                _unite(roots, numbers[found], numbers[len(queries) + nodes])
-            signed = fingerprints.view(np.int64)
-            joined = np.flatnonzero(roots != np.arange(len(roots)))
-            yield pa.record_batch({"node": signed[joined], "hub": signed[roots[joined]]})
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of each pair, in an array that maps every element to the least of its set."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != (higher := roots[roots])).any():
-            roots[:] = higher
+            packed = zip(members.as_py(), trees.as_py())
+            searches = [Search(*unpack(asking), BkForest(*unpack(asked))) for asking, asked in packed]
+            nodes, hubs = spanning_links(searches, max_distance)
+            yield pa.record_batch({"node": nodes.view(np.int64), "hub": hubs.view(np.int64)})
