@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, jobs, line_dedup, simhash, toxicity
 from tillroll.session import build_session
-from tillroll.sources.scratch import materialize, scratch_scope
+from tillroll.sources.scratch import output_folder, scratch_scope
+from tillroll.sources.versions import VersionedFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +65,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents, storing each stage's result as Parquet for the next to read."""
-    docs = jobs.read_corpus_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, stages_dir: str | None = None) -> DataFrame:
+    """Apply all stages to a folder's documents, storing each stage's result as Parquet for the next to read.
+
+    The results go to the shared scratch folder unless they are to be kept in a `stages_dir`. A later run on the
+    same input folder then goes on after the last stage that finished; if the input has changed, use a new one.
+    """
+    docs, origin = jobs.read_corpus_table(spark, sf_dir), sf_dir
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        stored = VersionedFolder(spark, output_folder(spark, stages_dir, name))
+        if not stored.live or stored.newest().batch != origin:
+            stored.commit(stage(spark, docs, sf_dir).write.parquet, batch=origin)
+        origin = stored.path_of(stored.newest())
+        docs = spark.read.parquet(origin)
     return docs
 
 
@@ -77,11 +86,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark as Parquet")
     parser.add_argument("--output", required=True, help="new folder for the token ids")
+    parser.add_argument("--stages", help="folder that keeps each stage's result, so that a stopped run can go on")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit or spark-defaults")
     args = parser.parse_args()
     spark = build_session(args.master)
     with scratch_scope(spark):
-        run(spark, args.input).write.parquet(args.output)
+        run(spark, args.input, args.stages).write.parquet(args.output)
 
 
 if __name__ == "__main__":
