@@ -64,6 +64,26 @@ def test_empty_tables_pass_through_the_whole_run(spark, corpus_dir, tmp_path):
     assert result.isEmpty() and result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
 
 
+def test_a_stopped_run_goes_on_after_the_last_finished_stage(spark, corpus_dir, tmp_path, monkeypatch):
+    started = []
+
+    def run(folder, *conditions):
+        def stage(name, condition):
+            return name, lambda _, docs, __: started.append(name) or docs.where(condition)
+
+        started.clear()
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abc", conditions)))
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, f"{tmp_path}/stages").collect())
+
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run(corpus_dir, "doc_id < 9", "assert_true(doc_id < 5, 'stopped on purpose') IS NULL", "doc_id > 2")
+    conditions = "doc_id < 9", "doc_id < 5", "doc_id > 2"
+    assert (run(corpus_dir, *conditions), started) == ([3, 4], ["b", "c"])
+    assert (run(corpus_dir, *conditions), started) == ([3, 4], [])
+    rows_of([(4, "another corpus")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert (run(str(tmp_path), *conditions), started) == ([4], ["a", "b", "c"])
+
+
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, corpus_dir):
     # The broken byte is deliberate.
     broken = rows_of([(0, None)]).withColumn("text", F.lit(b"ka \xff lo").cast("string"))
