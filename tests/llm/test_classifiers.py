@@ -67,6 +67,19 @@ def test_toxicity_is_learned_from_words_and_skip_grams_in_several_shards():
     assert drop_toxic(documents([]), model).isEmpty()
 
 
+def test_insults_that_were_only_seen_in_fours_are_caught_in_twos():
+    rng = random.Random(3)
+    insults = [f"blorg{number}" for number in range(30)]
+
+    def text_with(count):
+        return " ".join([prose(rng, 60), *(f"{insult} {prose(rng, 5)}" for insult in rng.sample(insults, count))])
+
+    labels = [(at, int(at % 5 == 0)) for at in range(1_000)]
+    model = fit_toxicity(documents(text_with(4 * toxic) for _, toxic in labels), frame(LABELS, labels))
+    assert drop_toxic(documents(text_with(2) for _ in range(200)), model).count() <= 10
+    assert drop_toxic(documents(text_with(0) for _ in range(200)), model).count() == 200
+
+
 @pytest.mark.parametrize("labels, least, most", [([], 0.5, 0.5), ([(0, 0), (1, 0)], 0, 0.5), ([(4, 1)], 0.5, 1)])
 def test_toxicity_with_no_labels_or_one_class(spark, labels, least, most):
     docs = documents(ODD_TEXTS)

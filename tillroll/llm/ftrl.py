@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,9 +92,12 @@ class LinearModel(NamedTuple):
         slots[self.features] = np.arange(len(self.features))
         return slots
 
-    def logits(self, rows: SparseRows, slots: np.ndarray) -> np.ndarray:
-        """The linear scores, row by output."""
-        places = slots[rows.features]
+    def logits(self, rows: SparseRows, slots: np.ndarray | None = None) -> np.ndarray:
+        """The linear scores, row by output. The table of `slots` speeds this up where hashes are short."""
+        if slots is None:
+            places = pc.index_in(rows.features, pa.array(self.features)).fill_null(-1).to_numpy()
+        else:
+            places = slots[rows.features]
         rows = rows._replace(features=places).only(places >= 0)
         sums = [rows.row_sums(weights[rows.features] * rows.values) for weights in self.weights.T]
         return np.column_stack(sums) + self.bias
@@ -105,6 +109,9 @@ class Ftrl:
 
     Each weight has its own learning rate, `alpha / (beta + root of its summed squared gradients)`.
     `l1` holds a weight at exactly zero until its gradients add up to more than that, and `l2` shrinks it.
+
+    Every step hides the share `dropout` of its example's features, so that one which so far has always come with
+    others gets a weight that suffices alone.
     """
 
     alpha: float
@@ -112,6 +119,7 @@ class Ftrl:
     l1: float
     l2: float
     epochs: int
+    dropout: float = 0.0
 
     def fit(self, rows: SparseRows, targets: np.ndarray, link: Callable[[np.ndarray], np.ndarray]) -> LinearModel:
         """Learn from one row at a time, in a shuffled but repeatable order. `targets` is row by output."""
@@ -125,6 +133,9 @@ class Ftrl:
         random = np.random.default_rng(0)
         for row in np.concatenate([random.permutation(len(examples)) for _ in range(self.epochs)]):
             active, values = examples[row]
+            if self.dropout and len(active) > 1:
+                shown = np.append(self._shown(values[:_BIAS], random), True)
+                active, values = active[shown], values[shown]
             pull, root = pulls.take(active, axis=0), roots.take(active, axis=0)
             weights = self._weights(pull, root)
             gradient = np.outer(values, link(values @ weights) - targets[row])
@@ -134,6 +145,11 @@ class Ftrl:
         used = weights[:_BIAS].any(axis=1)
         return LinearModel(features[used], weights[:_BIAS][used], weights[_BIAS])
 
+    def _shown(self, values: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Which features a step sees. A large one always stays, or the label would be put down to accidental ones."""
+        draws = random.random(len(values))
+        return draws >= min(self.dropout, draws[values >= values.max() / 2].max())
+
     def _weights(self, pulls: np.ndarray, roots: np.ndarray) -> np.ndarray:
         return (pulls.clip(-self.l1, self.l1) - pulls) / ((self.beta + roots) / self.alpha + self.l2)
 

@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +31,12 @@ from tillroll.llm.ftrl import (
 from tillroll.llm.grams import grams_by_row, hashed_words
 
 REJECT_FROM = 0.7
-OPTIMIZER = Ftrl(alpha=15.0, beta=0.1, l1=0.25, l2=0.0, epochs=10)
+OPTIMIZER = Ftrl(alpha=8.0, beta=0.1, l1=0.25, l2=0.0, epochs=10, dropout=0.5)
 
-_BITS = 23
+# One insult can decide a score, so hashes are long enough that a harmless gram hardly ever shares one.
+_BITS = 31
+# Scoring first discards the grams whose low bits no weighted gram has.
+_FILTER_MASK = 2**22 - 1
 # Words, pairs of neighbours, and pairs with one word between them.
 _SHAPES = ((0,), (0, 1), (0, 2))
 # A gram counts fully if it occurs once in so many words, so that chance hits do not add up in long texts.
@@ -72,13 +76,13 @@ def drop_toxic(docs: DataFrame, model: LinearModel, reject_from: float = REJECT_
 
 
 def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows:
-    """The grams of each text with values up to 1, leaving out those that a mask says are not `wanted`."""
+    """The grams of each text with values up to 1, leaving out those whose low bits are not `wanted`."""
     words = hashed_words(texts)
     word_rows = words.rows()
     parts = []
     for shape in _SHAPES:
         features, rows = grams_by_row(words.values, word_rows, shape, _BITS)
-        kept = slice(None) if wanted is None else np.flatnonzero(wanted[features.view(np.int64)])
+        kept = slice(None) if wanted is None else np.flatnonzero(wanted[features.view(np.int64) & _FILTER_MASK])
         parts.append((features[kept], rows[kept]))
     counts = count_features(parts, _BITS, len(texts))
     per_occurrence = (_FULL_WEIGHT_WORDS / np.maximum(words.lengths(), 1)).astype(np.float32)
@@ -105,13 +109,12 @@ def _fit_shard(optimizer: Ftrl, texts: list[pa.Array], labels: np.ndarray) -> Li
 def _without_singletons(rows: SparseRows) -> SparseRows:
     """Leave out the grams that only one example has, from which nothing general can be learned."""
     ordered = np.sort(rows.features)
-    shared = np.zeros(2**_BITS, bool)
-    shared[ordered[1:][ordered[1:] == ordered[:-1]]] = True
-    return rows.only(shared[rows.features])
+    shared = pc.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    return rows.only(pc.is_in(rows.features, shared).to_numpy(zero_copy_only=False))
 
 
 def _score(model: LinearModel, chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    slots = model.slots(_BITS)
-    weighted = slots >= 0
+    weighted = np.zeros(_FILTER_MASK + 1, bool)
+    weighted[model.features & _FILTER_MASK] = True
     for texts in chunks:
-        yield pa.array(sigmoid(model.logits(_features(texts, weighted), slots)[:, 0]))
+        yield pa.array(sigmoid(model.logits(_features(texts, weighted))[:, 0]))
