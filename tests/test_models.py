@@ -113,6 +113,27 @@ def test_the_description_picks_among_namesakes_however_they_are_numbered(per_nam
         assert predictions(ids) == ids
 
 
+def test_the_description_picks_among_sizes_that_crowd_a_shortened_name():
+    # Made-up feeds with deliberately garbled SKUs. Screws have words of their own. Bolts differ only in how they
+    # combine common words, and their offers are mostly sales talk.
+    def own_words(n):
+        return " ".join(f"w{n}x{word}" for word in range(8))
+
+    def options(n):
+        return " ".join(f"option{bit}is{n >> bit & 1}" for bit in range(6))
+
+    shelves, screws, bolts = range(200), range(200, 212), range(256, 320)
+    talk = " ".join(f"talk{word}" for word in range(20))
+    pages = [(n, "Acme", None, f"Shelf{n}", None, own_words(n), f"S{n}") for n in shelves]
+    pages += [(n, "Acme", None, f"Wood Screw {n}mm", None, own_words(n), f"S{n}") for n in screws]
+    pages += [(n, "Acme", None, f"Hex Bolt {n}mm", None, options(n), f"S{n}") for n in bolts]
+    offers = [(n, f"{n}", "Acme", f"Shelf{n}", "QQQQQQ", None, own_words(n)) for n in shelves]
+    offers += [(n, None, "Acme", "Wood Screw", "QQQQQQ", None, own_words(n).partition(" ")[2]) for n in screws]
+    offers += [(n, f"{n}", "Acme", "Hex Bolt", "QQQQQQ", None, f"{options(n)} {talk}") for n in bolts]
+    links = learned_feed_linkage(table("scraped_products", *pages), table("vendor_products", *offers))
+    assert [predicted for _, _, predicted, _ in in_order(links)] == [*shelves, *screws, *bolts]
+
+
 def test_a_products_own_external_id_does_not_move_its_prediction(spark):
     scrape, vendor = read_tables(spark, sample_dir("sf0.001"), "scraped_products", "vendor_products")
     before = learned_feed_linkage(scrape, vendor).dropna().orderBy("vendor_product_id").first()

@@ -8,6 +8,7 @@ known links is an honest estimate of how well the garbled ones are recovered.
 from __future__ import annotations
 
 from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.hashing import fingerprint
 from tillroll.functions.text import as_text, fold_or_null, jaccard, words
 from tillroll.operators.classifier import train_classifier, with_probability
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import drop_matching, keep_matching, lookup, spread_by
 from tillroll.plans.catalog.evidence import barcode, product_code, typo_signatures, wording_signatures
 from tillroll.session import run_together
 from tillroll.sources.scratch import materialize
@@ -23,6 +24,7 @@ from tillroll.sources.scratch import materialize
 _CODES = ("sku", "barcode")
 _FIELDS = (*_CODES, "name", "brand", "description")
 _FEATURES = (*_FIELDS, "rarity", "is_best", "is_ambiguous")
+_WORDING = ["block", "wording"]
 
 
 def learned_feed_linkage(scrape: DataFrame, vendor: DataFrame, *, folds: int = 2, min_score: float = 0.2) -> DataFrame:
@@ -41,7 +43,7 @@ def learned_feed_linkage(scrape: DataFrame, vendor: DataFrame, *, folds: int = 2
         lambda: _offer_profiles(vendor),
     )
     labelled = (
-        _comparisons(offers, pages)
+        _comparisons(offers, pages, min_score)
         .join(known, "vendor_product_id")
         .withColumn("is_link", F.col("product_id") == F.col("known_product_id"))
         .withColumn("fold", F.pmod(F.xxhash64("vendor_product_id"), F.lit(folds)))
@@ -96,37 +98,126 @@ def _offer_profiles(vendor: DataFrame) -> DataFrame:
     return materialize(distinct.withColumn("profile", F.monotonically_increasing_id()), "offers")
 
 
-def _nominations(offers: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every pair of an `offer` and a `page` that share a telling key, with the `holders` of their rarest.
+def _nominations(offers: DataFrame, pages: DataFrame, min_score: float) -> DataFrame:
+    """The pairs of an `offer` and a `page` to score, with the `holders` of the rarest key that led to each.
 
     Singling out one of n pages takes log n of information, and a key that h pages hold carries log(n / h).
-    A SKU, barcode or name is telling if it carries half of what it takes. One that does not, such as a SKU on
-    everything, is combined with each other value, signature, word and sample of description words of the record.
-    Those combinations and the signatures alone are many tries per record, so they must carry three quarters.
+    A SKU, barcode or name is telling if it carries half of what it takes; signatures are many tries per record,
+    so they must carry three quarters. The holders of any other key, such as a SKU on everything, form a `block`,
+    which each value, signature, word and sample of description words splits into parts.
+
+    Telling keys and parts are joined on. An offer that this leaves in doubt also meets the narrowest part of each
+    of its blocks, however large, and the pages of the block with the nearest description, however far.
     """
     page_count = pages.count()
     values = F.array_compact(F.array(*(_key_of(name, F.col(name)) for name in (*_CODES, "name"))))
 
     def keyed(profiles: DataFrame, keys: Column, share: float) -> DataFrame:
-        return profiles.select("profile", F.explode(F.array_distinct(keys)).alias("key"), F.lit(share).alias("share"))
+        key = F.explode(F.array_distinct(keys)).alias("key")
+        return profiles.select("profile", "block", "crowd", key, F.lit(share).alias("share"))
 
     def counted(keys: DataFrame) -> DataFrame:
         holders = keys.groupBy("key", "share").agg(F.count("*").alias("holders"))
         return holders.withColumn("telling", F.col("holders") <= page_count ** (1 - F.col("share"))).drop("share")
 
-    common = materialize(counted(keyed(pages, values, 0.5)).where(~F.col("telling")), "common-values")
+    def plain_keys(profiles: DataFrame) -> DataFrame:
+        unblocked = profiles.withColumns(dict.fromkeys(["block", "crowd"], F.lit(None).cast("long")))
+        return keyed(unblocked, values, 0.5).union(keyed(unblocked, _signatures(), 0.75))
+
+    crowded = counted(plain_keys(pages)).where(~F.col("telling")).select("key", "holders").toDF("block", "crowd")
+    crowded = materialize(crowded, "crowded-keys")
 
-    def all_keys(profiles: DataFrame) -> DataFrame:
-        vague = lookup(profiles.withColumn("key", F.explode(values)), common, "key", "left_semi")
+    def in_blocks(profiles: DataFrame) -> DataFrame:
+        blocks = F.explode(F.array_distinct(F.concat(values, _signatures())))
+        return materialize(lookup(profiles.withColumn("block", blocks), crowded, "block", "inner"), "blocks")
+
+    def parts(blocked: DataFrame) -> DataFrame:
         all_words = F.concat("description", F.coalesce("name", F.array()), F.array("brand"))
         phrasing = wording_signatures("description", bands=24, band_size=4)
         details = F.concat(values, _signatures(), phrasing, F.transform(all_words, lambda word: F.xxhash64(word)))
-        combined = keyed(vague, F.transform(details, lambda detail: F.xxhash64("key", detail)), 0.75)
-        return keyed(profiles, values, 0.5).union(keyed(profiles, _signatures(), 0.75)).union(combined)
+        keys = F.transform(details, lambda detail: F.xxhash64("block", detail))
+        return keyed(spread_by(blocked, "profile"), keys, 0.75)
+
+    our_blocks, their_blocks = run_together(pages.sparkSession, partial(in_blocks, offers), partial(in_blocks, pages))
+    held = materialize(plain_keys(pages).union(parts(their_blocks)).drop("block", "crowd"), "page-keys")
+    asked = lookup(plain_keys(offers).union(parts(our_blocks)), counted(held).hint("merge"), "key", "inner")
+    asked = materialize(asked.withColumnRenamed("profile", "offer"), "offer-keys")
+
+    def met(keys: DataFrame) -> DataFrame:
+        pairs = keys.join(held.select("key", F.col("profile").alias("page")).hint("merge"), "key")
+        by_value = F.bool_or(F.col("share") == 0.5).alias("by_value")
+        return pairs.groupBy("offer", "page").agg(F.min("holders").alias("holders"), by_value)
+
+    told = materialize(met(asked.where("telling")), "nominations")
+    doubtful = drop_matching(our_blocks.withColumnRenamed("profile", "offer"), _settled(told, offers, pages), "offer")
+    narrowest = (
+        keep_matching(asked.where(F.col("block").isNotNull()), doubtful, "offer")
+        .groupBy("offer", "block", "crowd")
+        .agg(F.min(F.struct("holders", "key", "share")).alias("part"))
+        .select("offer", "crowd", "part.*")
+    )
+    # What a whole block has in common leaves a blind pick, whose chance must be able to reach `min_score`.
+    helps = (F.col("holders") < F.col("crowd")) | (F.col("holders") * min_score <= 1)
+    nearest = _nearest_descriptions(doubtful, their_blocks, told).where(helps)
+    described = nearest.join(their_blocks.select("block", _wording(), F.col("profile").alias("page")), _WORDING)
+    found = told, met(narrowest.where(helps).drop("crowd").distinct()), described
+    pairs = reduce(DataFrame.union, (rows.select("offer", "page", "holders") for rows in found))
+    return pairs.groupBy("offer", "page").agg(F.min("holders").alias("holders"))
+
+
+def _settled(pairs: DataFrame, offers: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each `offer` that shares a telling value with a page that repeats its codes, name and description."""
+    lacks = {name: F.col(f"ours.{name}").isNull() for name in (*_CODES, "name")}
+    lacks["description"] = F.size("ours.description") == 0
+    repeats = [missing | (F.col(f"ours.{name}") == F.col(f"theirs.{name}")) for name, missing in lacks.items()]
+    return _side_by_side(pairs.where("by_value"), offers, pages).where(reduce(and_, repeats)).select("offer")
+
+
+def _nearest_descriptions(offers: DataFrame, pages: DataFrame, known: DataFrame) -> DataFrame:
+    """Per `offer` and `block`, the `wording` of greatest Jaccard similarity there, and its number of `holders`.
+
+    This is an exact prefix filter whose threshold is what the offer's `known` pairs in the block reach. To be as
+    similar, a description must have that share of the offer's words, and so one of the rarest. Of those that share
+    only words that the whole block has, the shortest is the nearest, so such words need no join.
+    """
+    ours = offers.where(F.size("description") > 0).select("offer", "block", "crowd", F.col("description").alias("ours"))
+    ours = materialize(ours, "doubtful-offers")
+    theirs = pages.select("block", F.col("profile").alias("page"), _wording(), F.col("description").alias("theirs"))
+    texts = theirs.where(F.size("theirs") > 0).groupBy(*_WORDING, "theirs").agg(F.count("*").alias("holders"))
+    texts = materialize(texts, "block-descriptions")
+    postings = texts.select(*_WORDING, F.explode("theirs").alias("word"))
+    shortest = F.min(F.struct(F.size("theirs"), "wording"))["wording"].alias("wording")
+    blocks = texts.groupBy("block").agg(F.count("*").alias("texts"), shortest)
+
+    search, similarity = ["offer", "block"], jaccard("ours", "theirs")
+    reached = ours.join(known, "offer").join(theirs, ["block", "page"]).groupBy(*search)
+    reached = reached.agg(F.max(similarity).alias("reached"))
+    ours = lookup(ours, blocks, "block", "inner")
+    counts = postings.groupBy("block", "word").count()
+    counted = lookup(ours.select(*search, "texts", F.explode("ours").alias("word")), counts, ["block", "word"])
+    rarest_first = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count").alias("count"), "word")))
+    spare = F.size("words") - F.ceil(F.size("words") * F.zeroifnull("reached") - 1e-9).cast("int")
+    prefixes = (
+        counted.groupBy(*search, "texts")
+        .agg(rarest_first.alias("words"))
+        .join(reached, search, "left")
+        .select(*search, "texts", F.inline(F.slice("words", 1, spare + 1)))
+        .where(F.col("count").between(1, F.col("texts") - 1))
+    )
+    candidates = prefixes.join(postings.hint("merge"), ["block", "word"]).select(*search, "wording")
+    return (
+        candidates.union(ours.select(*search, "wording"))
+        .distinct()
+        .join(ours.drop("wording"), search)
+        .join(texts, _WORDING)
+        .select(*search, "crowd", "wording", "holders", similarity.alias("similarity"))
+        .withColumn("place", F.rank().over(Window.partitionBy(*search).orderBy(F.desc("similarity"))))
+        .where((F.col("place") == 1) & (F.col("similarity") > 0))
+    )
 
-    held = lookup(all_keys(pages), counted(all_keys(pages)).where("telling").hint("merge"), "key", "inner")
-    pairs = all_keys(offers).join(held.select("key", F.col("profile").alias("page"), "holders").hint("merge"), "key")
-    return pairs.groupBy(F.col("profile").alias("offer"), "page").agg(F.min("holders").alias("holders"))
+
+def _wording() -> Column:
+    return F.xxhash64("description").alias("wording")
 
 
 def _key_of(kind: str, value: Column) -> Column:
@@ -141,13 +232,16 @@ def _signatures() -> Column:
     return F.concat(worded, *(typo_signatures(F.col(name), F.lit(f"near {name}")) for name in _CODES))
 
 
-def _comparisons(offers: DataFrame, pages: DataFrame) -> DataFrame:
+def _side_by_side(pairs: DataFrame, offers: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the contents of each pair's `offer` as `ours` and of its `page` as `theirs`."""
+    ours = offers.select(F.col("profile").alias("offer"), F.struct("*").alias("ours"))
+    theirs = pages.select(F.col("profile").alias("page"), F.struct("*").alias("theirs"))
+    return pairs.join(ours, "offer").join(theirs, "page")
+
+
+def _comparisons(offers: DataFrame, pages: DataFrame, min_score: float) -> DataFrame:
     """The model's features for every nominated pair."""
-    pairs = (
-        _nominations(offers, pages)
-        .join(offers.select(F.col("profile").alias("offer"), F.struct("*").alias("ours")), "offer")
-        .join(pages.select(F.col("profile").alias("page"), F.struct("*").alias("theirs")), "page")
-    )
+    pairs = _side_by_side(_nominations(offers, pages, min_score), offers, pages)
     # Edits are 0 to 2, -1 for more, and null if either side lacks the field.
     edits = {name: F.levenshtein(f"ours.{name}", f"theirs.{name}", 2) for name in (*_CODES, "brand")}
     overlaps = {name: jaccard(f"ours.{name}", f"theirs.{name}") for name in ("name", "description")}
