@@ -230,3 +230,15 @@ def test_a_family_model_and_a_filler_sku_count_only_beside_a_rare_identifier():
     sources = table("scraped_products", *pages), table("vendor_products"), table("product_catalog", *known)
     resolved = as_tuples(resolve_products(*sources))
     assert {row[1:4] for row in resolved} == {(f"{n}", f"catalog:{n}", 2) for n in range(100)}
+
+
+def test_unrelated_rows_change_no_product():
+    # Made-up families of 30 screws and of 3 bolts, each with one model and one SKU, and one lamp under 20 titles.
+    pages = [(n, "Acme", "WS", f"Wood Screw {n % 2}", None, None, "1", f"{4100 + n}") for n in range(30)]
+    pages += [(n, "Acme", "HB", "Hex Bolt", None, None, "2", f"{5200 + n}") for n in range(30, 33)]
+    pages += [(n, "Acme", "L9", f"Desk Lamp t{n}", None, None, None, "778899") for n in range(40, 60)]
+    unrelated = [(n, "Acme", f"U{n}", f"Thing{n}") for n in range(1000, 3000)]
+    for rows in (pages, pages + unrelated):
+        sources = table("scraped_products", *rows), table("vendor_products"), table("product_catalog")
+        resolved = {int(row[1]): row[2] for row in as_tuples(resolve_products(*sources))}
+        assert resolved == {n: f"scrape:{40 if 40 <= n < 60 else n}" for n, *_ in rows}

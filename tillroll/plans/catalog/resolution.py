@@ -6,8 +6,9 @@ Records are therefore first grouped on two pieces of firm evidence:
 - two identifiers of different kinds, where the shop's listing id counts as one;
 - an identifier, and names that differ in at most one word.
 
-An identifier weighs by its rarity. One that very many different records have, such as a family's model or a
-filler SKU, counts only beside a rare one.
+Evidence is judged by its own holders, so unrelated records change nothing. An identifier whose holders vary more
+than one product would, such as a family's model or a filler SKU, counts only beside a firm one. Models, SKUs and
+names do not group holders whose barcodes disagree by more than typing errors.
 
 Groups of one name are then joined if an identifier differs by just a mistyped, missing or swapped character,
 or if their descriptions have nearly the same words. Sizes and colours of a product look much the same, so such
@@ -22,7 +23,6 @@ popular key costs no more than its number of holders.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,7 +39,7 @@ from tillroll.sources.scratch import materialize
 
 _LISTING = "listing"
 _IDENTIFIERS = ("barcode", "model", "sku")
-# However few the rows, one product may be written in this many ways.
+# A name or an identifier of one product may be written in this many ways.
 _USUAL_VARIANTS = 8
 
 # Descriptions are nearly the same from this Jaccard similarity on. MinHash bands find 99% of such pairs.
@@ -138,37 +138,77 @@ def _describe(
 
 
 def _match_keys(evidence: DataFrame) -> DataFrame:
-    """Per `row`, the pairs of hashes (`one`, `other`) that the linking rules derive from it."""
-    coded = _with_rare_codes(evidence)
+    """Per `row`, the hashes (`one`, `other`, `variant`) that the linking rules derive from it."""
+    coded = _with_firm_codes(evidence)
     exact_code, second_code = F.xxhash64("kind", "code"), F.xxhash64("second.kind", "second.code")
     code_pairs = coded.withColumn("second", F.explode("codes")).where(F.col("kind") != F.col("second.kind"))
 
-    # Records that agree exactly in name and code are linked anyway, so one of them can look for near
-    # names on behalf of all, and only where the code has several names.
-    spellings = coded.where(F.col("name").isNotNull()).groupBy("kind", "code", "name_key", "name")
-    spellings = materialize(spellings.agg(F.min("row").alias("row")), "spellings")
-    loose_names = _with_variety(spellings, ["kind", "code"], "name_key")
+    # Near names need to be looked for only where the code has several names.
+    loose_names = _with_variety(coded.where(F.col("name").isNotNull()), ["kind", "code"], "name_key")
     loose_names = loose_names.withColumn("omitted", F.explode(F.array_append("name", "")))
     shorter_name = F.array_remove("name", F.col("omitted"))
 
+    listed = F.col("kind") == _LISTING
+    either_listed = listed | (F.col("second.kind") == _LISTING)
     rules = [
-        (code_pairs, F.least(exact_code, second_code), F.greatest(exact_code, second_code)),
-        (coded, exact_code, F.col("name_key")),
-        (loose_names.where(F.size(shorter_name) > 0), exact_code, F.xxhash64(shorter_name)),
+        (code_pairs, F.least(exact_code, second_code), F.greatest(exact_code, second_code), either_listed),
+        (coded, exact_code, F.col("name_key"), listed),
+        (loose_names.where(F.size(shorter_name) > 0), exact_code, F.xxhash64(shorter_name), listed),
     ]
-    keys = (rows.select("row", one.alias("one"), other.alias("other")) for rows, one, other in rules)
-    return reduce(DataFrame.union, keys).dropna()
+    own_barcode = F.array_min(_codes_of("barcode"))
+    content = F.xxhash64("name_key", F.filter("codes", lambda code: code["kind"] != _LISTING))
+    variant = F.coalesce(hash_or_null(own_barcode), content)
+    # A listing stays the same product when its barcode is replaced, so its keys are not judged by barcodes.
+    keys = (
+        rows.select("row", one, other, F.when(~has_listing, own_barcode), variant)
+        for rows, one, other, has_listing in rules
+    )
+    keys = reduce(DataFrame.union, keys).toDF("row", "one", "other", "barcode", "variant").dropna(subset="other")
+    return _split_by_barcode(materialize(keys.distinct(), "match-keys"))
+
 
+def _codes_of(kind: str) -> Column:
+    return F.filter("codes", lambda code: code["kind"] == kind)["code"]
 
-def _with_rare_codes(evidence: DataFrame) -> DataFrame:
-    """Each row once for every `kind` and `code` that carries half the information needed to single out a row."""
+
+def _with_firm_codes(evidence: DataFrame) -> DataFrame:
+    """Each row once for every `kind` and `code` whose holders vary no more than those of one product would.
+
+    Holders are told apart by their barcodes, and those without one by name, model and SKU. A barcode itself
+    is doubted only if two of these three vary.
+    """
     coded = evidence.select("*", F.inline("codes"))
-    content = F.xxhash64("name_key", F.filter("codes", lambda code: code["kind"] != _LISTING))
-    holders = coded.select("kind", "code", content).distinct().groupBy("kind", "code").count()
-    common = holders.where(F.col("count") > max(math.sqrt(evidence.count()), _USUAL_VARIANTS))
+    is_barcode = F.col("kind") == "barcode"
+    traits = {kind: hash_or_null(F.array_min(_codes_of(kind))) for kind in _IDENTIFIERS} | {"name": F.col("name_key")}
+    told = {name: F.struct(F.lit(name).alias("trait"), value.alias("value")) for name, value in traits.items()}
+    by_barcode = F.when(~is_barcode & traits["barcode"].isNotNull(), F.array(told["barcode"]))
+    values = coded.select("kind", "code", F.inline(by_barcode.otherwise(F.array(*told.values())))).dropna().distinct()
+    varied = values.groupBy("kind", "code", "trait").count().where(F.col("count") > _USUAL_VARIANTS)
+    common = varied.groupBy("kind", "code").count().where(F.col("count") > is_barcode.cast("int"))
     return drop_matching(coded, materialize(common, "common-codes"), ["kind", "code"])
 
 
+def _split_by_barcode(keys: DataFrame) -> DataFrame:
+    """Keep the `variant` only in the keys whose holders' barcodes disagree, so that those link equal variants only.
+
+    Barcodes agree if all are a typing error away from the most frequent. Three or more without a
+    favourite are a series of sizes.
+    """
+    key = ["one", "other"]
+    barcodes = keys.dropna(subset="barcode").groupBy(*key, "barcode").count()
+    favourites = barcodes.groupBy(*key).agg(
+        F.max(F.struct("count", "barcode"))["barcode"].alias("favourite"),
+        F.max("count").alias("most"),
+        F.count("*").alias("spellings"),
+    )
+    others = lookup(barcodes, favourites.where("spellings > 1"), key, "inner").where("barcode != favourite")
+    is_typo = F.arrays_overlap(typo_signatures(F.col("barcode")), typo_signatures(F.col("favourite")))
+    is_series = (F.col("spellings") > 2) & (F.col("count") == F.col("most"))
+    disputed = others.where(~is_typo | is_series).select(*key, F.lit(True).alias("disputed")).distinct()
+    judged = lookup(keys, materialize(disputed, "disputed-keys"), key)
+    return judged.select("row", *key, F.when(F.col("disputed"), F.col("variant")).otherwise(0).alias("variant"))
+
+
 def _with_variety(rows: DataFrame, group: list[str], varying: str) -> DataFrame:
     """The rows of the groups that have more than one value of `varying`."""
     groups = rows.groupBy(*group).agg((F.min(varying) != F.max(varying)).alias("varies"))
@@ -203,7 +243,7 @@ def _near_keys(members: DataFrame) -> DataFrame:
     """For the groups that share a name with another: each near `key`, and what its holder is compared by, `own`."""
 
     def extremes(kind: str) -> Column:
-        codes = F.filter("codes", lambda code: code["kind"] == kind)["code"]
+        codes = _codes_of(kind)
         return F.array_compact(F.array(F.min(F.array_min(codes)), F.max(F.array_max(codes))))
 
     namesakes = _with_variety(members, ["name_key"], "component")
