@@ -242,3 +242,23 @@ def test_unrelated_rows_change_no_product():
         sources = table("scraped_products", *rows), table("vendor_products"), table("product_catalog")
         resolved = {int(row[1]): row[2] for row in as_tuples(resolve_products(*sources))}
         assert resolved == {n: f"scrape:{40 if 40 <= n < 60 else n}" for n, *_ in rows}
+
+
+def test_only_groups_that_fit_are_rivals_for_a_near_link():
+    # Made-up families with one name and description each, and deliberately mistyped models.
+    text = "Braided steel garden hose with brass fittings for outdoor taps"
+    pages = [
+        (1, "Acme", "GH-1234", "Hose", None, text, None, "111222"),
+        (2, "Acme", "GH-1243", "Hose", None, text, "5001", None),
+        (3, "Acme", "ZZ-9", "Hose", None, text, "7788", "987654"),
+        # The mistyped model fits two reels, which contradict each other.
+        (4, "Acme", "R-101", "Reel", None, text, None, "333444"),
+        (5, "Acme", "R-102", "Reel", None, text, None, "565656"),
+        (6, "Acme", "R-10X", "Reel", None, text, "6002", None),
+        # Only the description links these, and the third contradicts both.
+        (7, "Acme", "AAA", "Tap", None, text, None, "121212"),
+        (8, "Acme", "BBB", "Tap", None, text, "8003", None),
+        (9, "Acme", "CCC", "Tap", None, text, "4455", "909090"),
+    ]
+    resolved = resolve_products(table("scraped_products", *pages), table("vendor_products"), table("product_catalog"))
+    assert [row[2] for row in in_order(resolved)] == [f"scrape:{number}" for number in (1, 1, 3, 4, 5, 6, 7, 7, 9)]

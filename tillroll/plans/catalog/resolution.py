@@ -12,20 +12,22 @@ names do not group holders whose barcodes disagree by more than typing errors.
 
 Groups of one name are then joined if an identifier differs by just a mistyped, missing or swapped character,
 or if their descriptions have nearly the same words. Sizes and colours of a product look much the same, so such
-a link is refused if two kinds of identifier disagree, or if it would fit more than one other group.
+a link is refused if two kinds of identifier disagree, or if it would fit more than one other group that is
+as well identified. A typing error counts before a description, and that before a code that is merely shared.
 
 A group without a name, or without any identifier, cannot offer that much. It joins a product on a
 single identifier or on its name, provided that no other product fits.
 
-Each rule is phrased as a key that both sides produce, and a holder is compared with one other at most, so a
-popular key costs no more than its number of holders.
+Each rule is phrased as a key that both sides produce, and near keys are split by identifiers, so the holders
+of a popular key meet only those that they do not contradict.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import fingerprint, hash_or_null
@@ -216,31 +218,90 @@ def _with_variety(rows: DataFrame, group: list[str], varying: str) -> DataFrame:
 
 
 def _join_near_groups(members: DataFrame) -> DataFrame:
-    """Join each group to the better identified one that shares a near key with it, if nothing speaks against that."""
-    holders = materialize(_near_keys(members), "near-keys")
-    is_identified = F.col("own.kinds") > 0
-    keys = holders.groupBy("key").agg(F.max("own").alias("best"), F.count_if(is_identified).alias("identified"))
-
-    def disagree(ours: Column, theirs: Column) -> Column:
-        return (F.size(ours) > 0) & (F.size(theirs) > 0) & ~F.arrays_overlap(ours, theirs)
-
-    conflicts = F.size(F.array_remove(F.zip_with("own.identifiers", "best.identifiers", disagree), False))
-    alike = F.coalesce(jaccard("own.description", "best.description") >= _SAME_WORDS, F.lit(True))
-    other_identified = F.col("identified") - is_identified.cast("int")
-    partner = F.when((F.col("own.component") != F.col("best.component")) & (conflicts < 2), F.col("best.component"))
-    proposals = (
-        lookup(holders, keys, "key", "inner")
-        .where(alike)
-        .groupBy(F.col("own.component").alias("node"))
-        .agg(F.min(partner).alias("hub"), F.max(partner).alias("rival"), F.max(other_identified).alias("fitting"))
+    """Join each group to the only identified one that fits it best, or else to one as unidentified as itself."""
+    strongest = F.rank().over(Window.partitionBy("node").orderBy(F.desc("strength"))) == 1
+    fits = _near_fits(materialize(_near_keys(members), "near-keys")).withColumn("strongest", strongest)
+    choices = (
+        fits.where("strongest")
+        .groupBy("node", "kinds")
+        .agg(F.max("other").alias("other"), F.count_if(F.col("other.kinds") > 0).alias("fitting"))
+        .where(F.col("fitting") <= 1)
     )
-    edges = proposals.where((F.col("hub") == F.col("rival")) & (F.col("fitting") <= 1))
+    choices = materialize(choices.withColumn("hub", F.col("other.component")), "near-choices")
+    # Equally well identified groups must choose each other, or one could tie together two that contradict.
+    are_peers = (F.col("kinds") > 0) & (F.col("kinds") == F.col("other.kinds"))
+    mutual = choices.where(are_peers).select("node", "hub").intersect(choices.select("hub", "node"))
+    edges = choices.where(~are_peers).select("node", "hub").union(mutual)
     joined = lookup(members, connected_components(edges).toDF("component", "product"), "component")
     return materialize(joined.withColumn("component", F.coalesce("product", "component")).drop("description"), "joined")
 
 
+def _near_fits(holders: DataFrame) -> DataFrame:
+    """Pairs of a group, `node`, and an `other` with at least as many `kinds` of identifier that fits, by `strength`.
+
+    A choice depends only on the best standing fit and on whether there is a second. Pairs that can change
+    neither are not listed.
+    """
+    holders = _with_variety(holders, ["key"], "node")
+    asking = holders.withColumn("slot", F.explode(_identifier_slots(asking=True)))
+    asking = materialize(asking.drop("key", "identifiers"), "asked-slots")
+    offered = holders.select(
+        F.explode(_identifier_slots(asking=False)).alias("slot"),
+        F.col("standing").alias("other"),
+        F.col("code").alias("other_code"),
+        F.col("description").alias("other_description"),
+    )
+
+    def leading(rows: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("other")))
+        return rows.withColumn("place", place).where(F.col("place") <= 3).drop("place")
+
+    def compared(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+        strength = (
+            F.when(F.col("code") != F.col("other_code"), 3)
+            .when(jaccard("description", "other_description") >= _SAME_WORDS, 2)
+            .when(F.col("code") == F.col("other_code"), 1)
+        )
+        pairs = lookup(ours, theirs, "slot", "inner").where("other.component != node AND other.kinds >= standing.kinds")
+        return pairs.select("node", "standing.kinds", "other", strength.alias("strength"))
+
+    # Holders of a slot with equal code and description fit the same groups, so three show each a fit and a rival.
+    offered = materialize(leading(offered, "slot", "other_code", "other_description"), "offered-slots")
+    worded, coded = asking.where(F.col("code").isNull()), asking.where(F.col("code").isNotNull())
+    # Among many like descriptions the leading holders mostly decide. Where they do not, all are compared.
+    probed = materialize(compared(worded, leading(offered, "slot")).distinct(), "probed-pairs")
+    fits = F.col("strength").isNotNull()
+    has_rivals = F.count_if(fits & (F.col("other.kinds") > 0)) > 1
+    has_leader = (F.max("other.kinds") == 0) & (F.max(F.when(fits, F.col("other"))) == F.max("other"))
+    decided = probed.groupBy("node").agg((has_rivals | has_leader).alias("decided")).where("decided")
+    rest = compared(coded.unionByName(drop_matching(worded, decided, "node")), offered)
+    return probed.union(rest).where(fits).distinct()
+
+
+def _identifier_slots(*, asking: bool) -> Column:
+    """Parts of a `key`. An asking and an offered holder share one unless two kinds of their `identifiers` disagree."""
+    anything, nothing = F.lit("*"), F.lit("-")
+
+    def tokens(kind: int) -> Column:
+        codes = F.col("identifiers")[kind]
+        if asking:
+            return F.when(F.size(codes) > 0, F.array_append(codes, nothing)).otherwise(F.array(anything))
+        return F.when(F.size(codes) > 0, F.array_append(codes, anything)).otherwise(F.array(nothing, anything))
+
+    def slots(first: int, second: int) -> Column:
+        def beside(one: Column) -> Column:
+            return F.transform(tokens(second), lambda other: F.xxhash64("key", F.lit(first), one, F.lit(second), other))
+
+        return F.flatten(F.transform(tokens(first), beside))
+
+    return F.concat(*(slots(*kinds) for kinds in combinations(range(len(_IDENTIFIERS)), 2)))
+
+
 def _near_keys(members: DataFrame) -> DataFrame:
-    """For the groups that share a name with another: each near `key`, and what its holder is compared by, `own`."""
+    """For each group, `node`, that shares a name with another: every near `key` with its `code` or `description`.
+
+    `standing` orders the groups by their kinds of `identifiers`, and then by a hash of their own rows.
+    """
 
     def extremes(kind: str) -> Column:
         codes = _codes_of(kind)
@@ -251,13 +312,16 @@ def _near_keys(members: DataFrame) -> DataFrame:
     coded = namesakes.select("*", F.inline("codes")).where(F.col("kind") != _LISTING)
     typos = F.explode(typo_signatures(F.col("code"), F.col("name_key"), F.col("kind")))
     worded = namesakes.withColumn("band", F.explode(wording_signatures("description", _BANDS, _BAND_SIZE)))
-    keys = worded.select("component", F.xxhash64("name_key", "band").alias("key"), "description")
-    keys = keys.union(coded.select("component", typos, F.lit(None)))
-    held = keys.groupBy("key", "component").agg(F.max("description").alias("description"))
-    groups = members.groupBy("component").agg(F.array(*map(extremes, _IDENTIFIERS)).alias("identifiers"))
+    no_code = F.lit(None).cast("string").alias("code")
+    keys = worded.select("component", F.xxhash64("name_key", "band").alias("key"), no_code, "description")
+    held = keys.union(coded.select("component", typos, "code", F.lit(None))).distinct()
+    groups = members.groupBy("component").agg(
+        F.array(*map(extremes, _IDENTIFIERS)).alias("identifiers"),
+        F.min(F.xxhash64("source", "source_id", "detail")).alias("digest"),
+    )
     kinds = F.size(F.filter("identifiers", lambda codes: F.size(codes) > 0)).alias("kinds")
-    own = F.struct(kinds, F.xxhash64("identifiers"), "component", "identifiers", "description")
-    return lookup(held, groups, "component", "inner").select("key", own.alias("own"))
+    groups = groups.select("component", "identifiers", F.struct(kinds, "digest", "component").alias("standing"))
+    return lookup(held, groups, "component", "inner").withColumnRenamed("component", "node")
 
 
 def _adopt_fragments(members: DataFrame) -> DataFrame:
