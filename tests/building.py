@@ -76,3 +76,19 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after running it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of all that is shuffled to compute the rows."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute()
+    return below(plan)

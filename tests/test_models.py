@@ -5,10 +5,11 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.brute_force import ranking_accuracy
-from tests.building import at, attempt, event, frame, table
+from tests.building import at, attempt, configured, event, frame, shuffled_bytes, table
 from tests.comparing import as_tuples, duck, in_order, sample_dir
 from tillroll.operators.classifier import train_classifier, with_probability
 from tillroll.plans.catalog import jobs as catalog_jobs
@@ -134,6 +135,25 @@ def test_the_description_picks_among_sizes_that_crowd_a_shortened_name():
     assert [predicted for _, _, predicted, _ in in_order(links)] == [*shelves, *screws, *bolts]
 
 
+def test_texts_are_shuffled_per_record_and_not_per_pair(monkeypatch):
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measured(writer, path):
+        sizes.append(shuffled_bytes(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    # Made-up feeds with long descriptions, in which every offer is compared with 40 namesakes.
+    texts = [f"w{n:04d}" * 400 for n in range(1_600)]
+    pages = [(n, "Acme", None, f"Shelf{n // 40}", None, text) for n, text in enumerate(texts)]
+    offers = [(n, f"{n}", "Acme", f"Shelf{n // 40}", None, None, text) for n, text in enumerate(texts)]
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        links = learned_feed_linkage(table("scraped_products", *pages), table("vendor_products", *offers))
+    assert [predicted for _, _, predicted, _ in in_order(links)] == list(range(1_600))
+    text_bytes = sum(map(len, texts))
+    assert 2 * text_bytes < sum(sizes) < 40 * text_bytes
+
+
 def test_a_products_own_external_id_does_not_move_its_prediction(spark):
     scrape, vendor = read_tables(spark, sample_dir("sf0.001"), "scraped_products", "vendor_products")
     before = learned_feed_linkage(scrape, vendor).dropna().orderBy("vendor_product_id").first()

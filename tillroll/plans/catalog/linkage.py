@@ -3,6 +3,9 @@
 Vendor rows whose external id names a listing are the training labels. The id itself is never a
 feature, and each product is scored by a model trained on the other folds only, so agreement with the
 known links is an honest estimate of how well the garbled ones are recovered.
+
+There are many more pairs than records, so pairs are not shuffled. Offers that are likely to meet the same pages
+form a batch, a page's content is sent once to each batch that needs it, and the pairs are made there.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.hashing import fingerprint
+from tillroll.functions.hashing import fingerprint, hash_or_null
 from tillroll.functions.text import as_text, fold_or_null, jaccard, words
 from tillroll.operators.classifier import train_classifier, with_probability
 from tillroll.operators.joins import drop_matching, keep_matching, lookup, spread_by
+from tillroll.operators.ordering import ORDINAL, number_rows
 from tillroll.plans.catalog.evidence import barcode, product_code, typo_signatures, wording_signatures
 from tillroll.session import run_together
 from tillroll.sources.scratch import materialize
@@ -24,8 +28,13 @@ from tillroll.sources.scratch import materialize
 _CODES = ("sku", "barcode")
 _FIELDS = (*_CODES, "name", "brand", "description")
 _FEATURES = (*_FIELDS, "rarity", "is_best", "is_ambiguous")
+_TEXTS = ("name", "description")
 _WORDING = ["block", "wording"]
 
+# A batch holds at most 2**10 offers. There are enough tasks for each to sort about this many pairs in memory.
+_BATCH_BITS = 10
+_PAIRS_PER_TASK = 2**18
+
 
 def learned_feed_linkage(scrape: DataFrame, vendor: DataFrame, *, folds: int = 2, min_score: float = 0.2) -> DataFrame:
     """Per vendor product, the listing that its id names, and the one predicted from content with its `score`.
@@ -42,13 +51,11 @@ def learned_feed_linkage(scrape: DataFrame, vendor: DataFrame, *, folds: int = 2
         lambda: _page_profiles(listings),
         lambda: _offer_profiles(vendor),
     )
-    labelled = (
-        _comparisons(offers, pages, min_score)
-        .join(known, "vendor_product_id")
-        .withColumn("is_link", F.col("product_id") == F.col("known_product_id"))
-        .withColumn("fold", F.pmod(F.xxhash64("vendor_product_id"), F.lit(folds)))
-    )
-    pairs = materialize(labelled, "comparisons")
+    crowded = _crowded(_plain_keys(pages), pages.count())
+    labelled = lookup(offers, known.withColumnRenamed("vendor_product_id", "owner"), "owner", "inner")
+    offers = _in_block_order(labelled, _blocks_of(offers, crowded))
+    compared = materialize(_comparisons(_nominations(offers, pages, crowded, min_score), offers, pages), "comparisons")
+    pairs = compared.withColumn("fold", F.pmod(F.xxhash64("vendor_product_id"), F.lit(folds)))
 
     def scored(fold: int) -> DataFrame:
         model = train_classifier(pairs.where(F.col("fold") != fold), "is_link", _FEATURES, weights=2**12)
@@ -59,12 +66,10 @@ def learned_feed_linkage(scrape: DataFrame, vendor: DataFrame, *, folds: int = 2
         reduce(DataFrame.union, held_out)
         .where(F.col("score") >= min_score)
         .groupBy("vendor_product_id")
-        .agg(
-            F.min(F.struct(-F.col("score"), "page", "product_id"))["product_id"].alias("predicted_product_id"),
-            F.max("score").alias("score"),
-        )
+        .agg(F.min(F.struct(-F.col("score"), "page"))["page"].alias("profile"), F.max("score").alias("score"))
     )
-    return known.join(best, "vendor_product_id", "left")
+    predicted = lookup(best, pages.select("profile", F.col("owner").alias("predicted_product_id")), "profile", "inner")
+    return known.join(predicted, "vendor_product_id", "left").select(*known.columns, "predicted_product_id", "score")
 
 
 def _known_links(scrape: DataFrame, vendor: DataFrame) -> DataFrame:
@@ -74,22 +79,36 @@ def _known_links(scrape: DataFrame, vendor: DataFrame) -> DataFrame:
 
 
 def _contents(feed: DataFrame, owner: str, brand: str, name: str, code: str) -> DataFrame:
+    """What is compared. The words of a text are joined by spaces, which shuffles far smaller than an array."""
     own_words = F.array_except(words(name), words(brand))
     return feed.select(
         F.col(owner).alias("owner"),
         product_code("store_sku").alias("sku"),
         barcode(code).alias("barcode"),
-        F.when(F.size(own_words) > 0, own_words).alias("name"),
+        F.nullif(F.array_join(own_words, " "), F.lit("")).alias("name"),
         fold_or_null(brand).alias("brand"),
-        words("description").alias("description"),
+        F.array_join(words("description"), " ").alias("description"),
     )
 
 
+def _split(text: str) -> Column:
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _with_words(contents: DataFrame) -> DataFrame:
+    return contents.withColumns({name: _split(name) for name in _TEXTS})
+
+
 def _page_profiles(listings: DataFrame) -> DataFrame:
-    """The distinct contents of the listings. Only listings equal in all that is compared share a `profile`."""
+    """The distinct contents of the listings. Only listings equal in all that is compared share a `profile`.
+
+    Profiles are numbered in the order of a hash of their content, so they break ties whatever the ids are.
+    """
     contents = _contents(listings, "product_id", "brand", "product_name", "gtin").groupBy(*_FIELDS)
     distinct = contents.agg(F.min("owner").alias("owner"), (F.min("owner") != F.max("owner")).alias("has_twin"))
-    return materialize(distinct.withColumn("profile", F.unhex(fingerprint(*_FIELDS))), "pages")
+    digest = F.unhex(fingerprint(*(_split(name) if name in _TEXTS else name for name in _FIELDS)))
+    numbered = number_rows(distinct.withColumn("digest", digest), ["digest"], distinct.columns)
+    return numbered.withColumnRenamed(ORDINAL, "profile")
 
 
 def _offer_profiles(vendor: DataFrame) -> DataFrame:
@@ -98,100 +117,135 @@ def _offer_profiles(vendor: DataFrame) -> DataFrame:
     return materialize(distinct.withColumn("profile", F.monotonically_increasing_id()), "offers")
 
 
-def _nominations(offers: DataFrame, pages: DataFrame, min_score: float) -> DataFrame:
-    """The pairs of an `offer` and a `page` to score, with the `holders` of the rarest key that led to each.
+def _in_block_order(offers: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Number the offers anew, so that those with the same largest block come into the same batches."""
+    largest = blocks.groupBy("profile").agg(F.max(F.struct("crowd", "block"))["block"].alias("block"))
+    placed, contents = offers.join(largest, "profile", "left"), offers.drop("profile").columns
+    return number_rows(placed, ["block", "profile"], contents).withColumnRenamed(ORDINAL, "profile")
 
-    Singling out one of n pages takes log n of information, and a key that h pages hold carries log(n / h).
-    A SKU, barcode or name is telling if it carries half of what it takes; signatures are many tries per record,
-    so they must carry three quarters. The holders of any other key, such as a SKU on everything, form a `block`,
-    which each value, signature, word and sample of description words splits into parts.
 
-    Telling keys and parts are joined on. An offer that this leaves in doubt also meets the narrowest part of each
-    of its blocks, however large, and the pages of the block with the nearest description, however far.
-    """
-    page_count = pages.count()
-    values = F.array_compact(F.array(*(_key_of(name, F.col(name)) for name in (*_CODES, "name"))))
+def _plain_keys(profiles: DataFrame) -> DataFrame:
+    """Each `key` of each `profile`: `by_value` for its SKU, barcode and name, and otherwise a signature."""
 
-    def keyed(profiles: DataFrame, keys: Column, share: float) -> DataFrame:
+    def keyed(keys: Column, by_value: bool) -> DataFrame:
         key = F.explode(F.array_distinct(keys)).alias("key")
-        return profiles.select("profile", "block", "crowd", key, F.lit(share).alias("share"))
+        return _with_words(profiles).select("profile", key, F.lit(by_value).alias("by_value"))
+
+    return keyed(_values(), True).union(keyed(_signatures(), False))
+
+
+def _parts(blocked: DataFrame) -> DataFrame:
+    """A `key` for each value, signature, word and sample of description words of each `profile` in each `block`."""
+    all_words = F.concat("description", F.coalesce("name", F.array()), F.array("brand"))
+    phrasing = wording_signatures("description", bands=24, band_size=4)
+    details = F.concat(_values(), _signatures(), phrasing, F.transform(all_words, lambda word: F.xxhash64(word)))
+    key = F.explode(F.array_distinct(F.transform(details, lambda detail: F.xxhash64("block", detail)))).alias("key")
+    rows = _with_words(spread_by(blocked, "profile"))
+    return rows.select("profile", key, F.lit(False).alias("by_value"), "block", "crowd")
+
+
+def _crowded(keys: DataFrame, page_count: int) -> DataFrame:
+    """Each `key` that too many pages hold for it to be telling, and their number, `crowd`.
+
+    Singling out one of n pages takes log n of information, and a key that h pages hold carries log(n / h).
+    A SKU, barcode or name is telling if it carries half of what it takes; signatures and parts are many tries per
+    record, so they must carry three quarters.
+    """
+    counted = keys.groupBy("key", "by_value").agg(F.count("*").alias("crowd"))
+    share = F.when(F.col("by_value"), 0.5).otherwise(0.75)
+    return materialize(counted.where(F.col("crowd") > page_count ** (1 - share)).drop("by_value"), "crowded-keys")
+
 
-    def counted(keys: DataFrame) -> DataFrame:
-        holders = keys.groupBy("key", "share").agg(F.count("*").alias("holders"))
-        return holders.withColumn("telling", F.col("holders") <= page_count ** (1 - F.col("share"))).drop("share")
+def _blocks_of(profiles: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each crowded key of each `profile` as its `block`."""
+    return lookup(_plain_keys(profiles).drop("by_value"), crowded, "key", "inner").withColumnRenamed("key", "block")
 
-    def plain_keys(profiles: DataFrame) -> DataFrame:
-        unblocked = profiles.withColumns(dict.fromkeys(["block", "crowd"], F.lit(None).cast("long")))
-        return keyed(unblocked, values, 0.5).union(keyed(unblocked, _signatures(), 0.75))
 
-    crowded = counted(plain_keys(pages)).where(~F.col("telling")).select("key", "holders").toDF("block", "crowd")
-    crowded = materialize(crowded, "crowded-keys")
+def _nominations(offers: DataFrame, pages: DataFrame, crowded: DataFrame, min_score: float) -> DataFrame:
+    """Lists of `pages` to score for an `offer`, with the `holders` of the key that led to each. They may overlap.
+
+    The holders of a `crowded` key, such as a SKU on everything, form a `block`, which their other clues split into
+    parts. Telling keys and parts are joined on. An offer that this leaves in doubt also meets the narrowest part of
+    each of its blocks, however large, and the pages of the block with the nearest description, however far.
+    """
 
     def in_blocks(profiles: DataFrame) -> DataFrame:
-        blocks = F.explode(F.array_distinct(F.concat(values, _signatures())))
-        return materialize(lookup(profiles.withColumn("block", blocks), crowded, "block", "inner"), "blocks")
+        blocks = _blocks_of(profiles, crowded)
+        return materialize(profiles.select("profile", *_FIELDS).join(blocks, "profile"), "blocks")
 
-    def parts(blocked: DataFrame) -> DataFrame:
-        all_words = F.concat("description", F.coalesce("name", F.array()), F.array("brand"))
-        phrasing = wording_signatures("description", bands=24, band_size=4)
-        details = F.concat(values, _signatures(), phrasing, F.transform(all_words, lambda word: F.xxhash64(word)))
-        keys = F.transform(details, lambda detail: F.xxhash64("block", detail))
-        return keyed(spread_by(blocked, "profile"), keys, 0.75)
+    def judged(keys: DataFrame, too_common: DataFrame) -> DataFrame:
+        return lookup(keys.select("key", F.col("profile").alias("page")), too_common, "key")
 
     our_blocks, their_blocks = run_together(pages.sparkSession, partial(in_blocks, offers), partial(in_blocks, pages))
-    held = materialize(plain_keys(pages).union(parts(their_blocks)).drop("block", "crowd"), "page-keys")
-    asked = lookup(plain_keys(offers).union(parts(our_blocks)), counted(held).hint("merge"), "key", "inner")
-    asked = materialize(asked.withColumnRenamed("profile", "offer"), "offer-keys")
+    parts = materialize(_parts(their_blocks).drop("block", "crowd"), "page-parts")
+    held = judged(_plain_keys(pages), crowded).union(judged(parts, _crowded(parts, pages.count())))
+    # Only telling keys list their pages, so no list is longer than the root of the page count.
+    listed = F.sort_array(F.collect_list(F.when(F.isnull("crowd"), F.col("page")))).alias("pages")
+    index = held.groupBy("key").agg(F.count("*").alias("holders"), listed)
 
-    def met(keys: DataFrame) -> DataFrame:
-        pairs = keys.join(held.select("key", F.col("profile").alias("page")).hint("merge"), "key")
-        by_value = F.bool_or(F.col("share") == 0.5).alias("by_value")
-        return pairs.groupBy("offer", "page").agg(F.min("holders").alias("holders"), by_value)
+    telling = F.size("pages") > 0
+    # What a whole block has in common leaves a blind pick, whose chance must be able to reach `min_score`.
+    helps = (F.col("holders") < F.col("crowd")) | (F.col("holders") * min_score <= 1)
+    asked = _plain_keys(offers).unionByName(_parts(our_blocks), allowMissingColumns=True)
+    answers = (
+        lookup(asked.withColumnRenamed("profile", "offer"), index.hint("merge"), "key", "inner")
+        .where(telling | (F.isnotnull("block") & helps))
+        .select(_batch(), "offer", "block", "by_value", "holders", "pages", F.when(~telling, F.col("key")).alias("key"))
+    )
+    answers = materialize(answers.repartition("batch").distinct().drop("batch"), "answers")
+    told = answers.where(telling).drop("block", "key")
 
-    told = materialize(met(asked.where("telling")), "nominations")
-    doubtful = drop_matching(our_blocks.withColumnRenamed("profile", "offer"), _settled(told, offers, pages), "offer")
+    settled = materialize(_settled(told.where("by_value"), offers, pages), "settled-offers")
+    # A narrowest part that is telling has been met already, and has no `key` here.
     narrowest = (
-        keep_matching(asked.where(F.col("block").isNotNull()), doubtful, "offer")
-        .groupBy("offer", "block", "crowd")
-        .agg(F.min(F.struct("holders", "key", "share")).alias("part"))
-        .select("offer", "crowd", "part.*")
+        answers.where(F.isnotnull("block"))
+        .groupBy("offer", "block")
+        .agg(F.min(F.struct("holders", "key")).alias("part"))
+        .select("offer", "part.*")
+        .dropna()
     )
-    # What a whole block has in common leaves a blind pick, whose chance must be able to reach `min_score`.
-    helps = (F.col("holders") < F.col("crowd")) | (F.col("holders") * min_score <= 1)
-    nearest = _nearest_descriptions(doubtful, their_blocks, told).where(helps)
-    described = nearest.join(their_blocks.select("block", _wording(), F.col("profile").alias("page")), _WORDING)
-    found = told, met(narrowest.where(helps).drop("crowd").distinct()), described
-    pairs = reduce(DataFrame.union, (rows.select("offer", "page", "holders") for rows in found))
-    return pairs.groupBy("offer", "page").agg(F.min("holders").alias("holders"))
+    met = drop_matching(narrowest, settled, "offer").join(parts.hint("merge"), "key")
+
+    described = _with_words(their_blocks.where("description != ''"))
+    described = described.select("block", "crowd", _wording(), "description", F.col("profile").alias("page"))
+    # A block whose pages all have one description is not searched, as the nearest would be a blind pick.
+    texts = described.groupBy(*_WORDING, "crowd", "description").agg(F.count("*").alias("holders"))
+    texts = materialize(texts.where(helps).drop("crowd"), "block-descriptions")
+    searching = keep_matching(our_blocks.where("description != ''"), texts, "block")
+    doubtful = _with_words(drop_matching(searching.withColumnRenamed("profile", "offer"), settled, "offer"))
+    nearest = _nearest_descriptions(doubtful, described, texts, told).join(described, _WORDING)
 
+    further = nearest.select("offer", "holders", "page").union(met.select("offer", "holders", "profile"))
+    further = materialize(further, "further-nominations").select("offer", "holders", F.array("page"))
+    return told.select("offer", "holders", "pages").union(further)
 
-def _settled(pairs: DataFrame, offers: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each `offer` that shares a telling value with a page that repeats its codes, name and description."""
-    lacks = {name: F.col(f"ours.{name}").isNull() for name in (*_CODES, "name")}
-    lacks["description"] = F.size("ours.description") == 0
-    repeats = [missing | (F.col(f"ours.{name}") == F.col(f"theirs.{name}")) for name, missing in lacks.items()]
-    return _side_by_side(pairs.where("by_value"), offers, pages).where(reduce(and_, repeats)).select("offer")
 
+def _settled(shortlists: DataFrame, offers: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each `offer` that has a page among its `pages` that repeats its codes, name and description."""
+    names = (*_CODES, *_TEXTS)
+    digests = [hash_or_null(F.nullif(F.col(name), F.lit(""))).alias(name) for name in names]
+    repeats = (F.isnull(f"ours.{name}") | (F.col(f"ours.{name}") == F.col(f"theirs.{name}")) for name in names)
+    pairs = _side_by_side(shortlists, offers.select("profile", *digests), pages.select("profile", *digests))
+    return pairs.where(reduce(and_, repeats)).select("offer")
 
-def _nearest_descriptions(offers: DataFrame, pages: DataFrame, known: DataFrame) -> DataFrame:
-    """Per `offer` and `block`, the `wording` of greatest Jaccard similarity there, and its number of `holders`.
 
-    This is an exact prefix filter whose threshold is what the offer's `known` pairs in the block reach. To be as
+def _nearest_descriptions(offers: DataFrame, pages: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Per `offer` and `block`, the `wording` among its `texts` of greatest Jaccard similarity, and its `holders`.
+
+    This is an exact prefix filter whose threshold is what the offer's `known` pages in the block reach. To be as
     similar, a description must have that share of the offer's words, and so one of the rarest. Of those that share
     only words that the whole block has, the shortest is the nearest, so such words need no join.
     """
-    ours = offers.where(F.size("description") > 0).select("offer", "block", "crowd", F.col("description").alias("ours"))
-    ours = materialize(ours, "doubtful-offers")
-    theirs = pages.select("block", F.col("profile").alias("page"), _wording(), F.col("description").alias("theirs"))
-    texts = theirs.where(F.size("theirs") > 0).groupBy(*_WORDING, "theirs").agg(F.count("*").alias("holders"))
-    texts = materialize(texts, "block-descriptions")
+    ours = materialize(offers.select("offer", "block", F.col("description").alias("ours")), "doubtful-offers")
+    theirs = pages.select("block", "page", F.col("description").alias("theirs"))
+    texts = texts.withColumnRenamed("description", "theirs")
     postings = texts.select(*_WORDING, F.explode("theirs").alias("word"))
     shortest = F.min(F.struct(F.size("theirs"), "wording"))["wording"].alias("wording")
     blocks = texts.groupBy("block").agg(F.count("*").alias("texts"), shortest)
 
     search, similarity = ["offer", "block"], jaccard("ours", "theirs")
-    reached = ours.join(known, "offer").join(theirs, ["block", "page"]).groupBy(*search)
-    reached = reached.agg(F.max(similarity).alias("reached"))
+    reached = ours.join(known, "offer").withColumn("page", F.explode("pages")).join(theirs, ["block", "page"])
+    reached = reached.groupBy(*search).agg(F.max(similarity).alias("reached"))
     ours = lookup(ours, blocks, "block", "inner")
     counts = postings.groupBy("block", "word").count()
     counted = lookup(ours.select(*search, "texts", F.explode("ours").alias("word")), counts, ["block", "word"])
@@ -210,7 +264,7 @@ def _nearest_descriptions(offers: DataFrame, pages: DataFrame, known: DataFrame)
         .distinct()
         .join(ours.drop("wording"), search)
         .join(texts, _WORDING)
-        .select(*search, "crowd", "wording", "holders", similarity.alias("similarity"))
+        .select(*search, "wording", "holders", similarity.alias("similarity"))
         .withColumn("place", F.rank().over(Window.partitionBy(*search).orderBy(F.desc("similarity"))))
         .where((F.col("place") == 1) & (F.col("similarity") > 0))
     )
@@ -224,6 +278,10 @@ def _key_of(kind: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.xxhash64(F.lit(kind), value))
 
 
+def _values() -> Column:
+    return F.array_compact(F.array(*(_key_of(name, F.col(name)) for name in (*_CODES, "name"))))
+
+
 def _signatures() -> Column:
     """Keys shared by records whose codes differ by a typo, whose names differ by a word, or of one description."""
     shorter_names = F.transform(F.array_append("name", ""), lambda word: F.array_remove("name", word))
@@ -232,32 +290,75 @@ def _signatures() -> Column:
     return F.concat(worded, *(typo_signatures(F.col(name), F.lit(f"near {name}")) for name in _CODES))
 
 
-def _side_by_side(pairs: DataFrame, offers: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add the contents of each pair's `offer` as `ours` and of its `page` as `theirs`."""
-    ours = offers.select(F.col("profile").alias("offer"), F.struct("*").alias("ours"))
-    theirs = pages.select(F.col("profile").alias("page"), F.struct("*").alias("theirs"))
-    return pairs.join(ours, "offer").join(theirs, "page")
+def _batch() -> Column:
+    return F.shiftright("offer", _BATCH_BITS).alias("batch")
+
+
+def _side_by_side(shortlists: DataFrame, offers: DataFrame, pages: DataFrame) -> DataFrame:
+    """A row for each `page` on an `offer`'s lists, with their contents as `ours` and `theirs`, spread by `batch`.
+
+    Lists and contents are stacked and handed on by windows, because a join would shuffle the pairs.
+    """
+
+    def contents(profiles: DataFrame, number: str, name: str) -> DataFrame:
+        return profiles.select(F.col("profile").alias(number), F.struct(*profiles.drop("profile").columns).alias(name))
+
+    def shared(name: str, number: str) -> Column:
+        content_first = Window.partitionBy(number, "batch").orderBy(F.isnull(name))
+        return F.first(name).over(content_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    lists = shortlists.select(_batch(), "offer", "holders", "pages")
+    wanted = lists.select("batch", F.explode("pages").alias("page")).distinct()
+    theirs = wanted.join(contents(pages, "page", "theirs"), "page")
+    stacked = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        [
+            lists,
+            contents(offers, "offer", "ours").withColumn("batch", _batch()),
+            theirs.select("batch", F.array("page").alias("pages"), "theirs"),
+        ],
+    )
+    pair_count = lists.agg(F.sum(F.size("pages"))).first()[0] or 0
+    tasks = max(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")), pair_count // _PAIRS_PER_TASK)
+    return (
+        stacked.repartition(tasks, "batch")
+        .withColumn("ours", shared("ours", "offer"))
+        .select("batch", "offer", F.explode("pages").alias("page"), "holders", "ours", "theirs")
+        .withColumn("theirs", shared("theirs", "page"))
+        .where(F.isnotnull("offer"))
+    )
 
 
-def _comparisons(offers: DataFrame, pages: DataFrame, min_score: float) -> DataFrame:
-    """The model's features for every nominated pair."""
-    pairs = _side_by_side(_nominations(offers, pages, min_score), offers, pages)
+def _comparisons(shortlists: DataFrame, offers: DataFrame, pages: DataFrame) -> DataFrame:
+    """The label and the model's features for every nominated pair, which counts by the rarest key that led to it."""
     # Edits are 0 to 2, -1 for more, and null if either side lacks the field.
     edits = {name: F.levenshtein(f"ours.{name}", f"theirs.{name}", 2) for name in (*_CODES, "brand")}
-    overlaps = {name: jaccard(f"ours.{name}", f"theirs.{name}") for name in ("name", "description")}
+    overlaps = {name: jaccard(_split(f"ours.{name}"), _split(f"theirs.{name}")) for name in _TEXTS}
+    facts = {
+        "vendor_product_id": F.col("ours.owner"),
+        "product_id": F.col("theirs.owner"),
+        "is_link": F.col("theirs.owner") == F.col("ours.known_product_id"),
+        "has_twin": F.col("theirs.has_twin"),
+    }
     closeness = [*(F.when(F.col(name) >= 0, 1 - F.col(name) / 4) for name in _CODES), *map(F.col, overlaps)]
-    compared = pairs.withColumns(edits | overlaps).withColumn("agreement", sum(map(F.zeroifnull, closeness)))
+    compared = (
+        _side_by_side(shortlists, offers, pages)
+        .withColumns(facts | edits | overlaps)
+        .groupBy("batch", "offer", "page", *facts, *edits, *overlaps)
+        .agg(F.min("holders").alias("holders"))
+        .withColumn("agreement", sum(map(F.zeroifnull, closeness)))
+    )
 
-    rivals, equals = Window.partitionBy("offer"), Window.partitionBy("offer", "agreement")
-    is_tied = F.min("theirs.owner").over(equals) != F.max("theirs.owner").over(equals)
+    rivals, equals = Window.partitionBy("offer", "batch"), Window.partitionBy("offer", "batch", "agreement")
+    is_tied = F.min("product_id").over(equals) != F.max("product_id").over(equals)
     return compared.select(
-        F.col("ours.owner").alias("vendor_product_id"),
-        F.col("theirs.owner").alias("product_id"),
+        "vendor_product_id",
         "page",
+        "is_link",
         *(as_text(name).alias(name) for name in edits),
         as_text(F.floor(F.col("name") * 4)).alias("name"),
         "description",
         as_text(F.floor(F.log2("holders"))).alias("rarity"),
         (F.col("agreement") == F.max("agreement").over(rivals)).alias("is_best"),
-        (F.col("theirs.has_twin") | is_tied).alias("is_ambiguous"),
+        (F.col("has_twin") | is_tied).alias("is_ambiguous"),
     )
