@@ -84,6 +84,21 @@ def test_a_long_chain_takes_no_more_passes_than_it_has_ranges(monkeypatch):
     assert labels.count("pass") == 4_096 // 2**9
 
 
+def test_only_contested_members_are_walked_and_in_ranges_of_bounded_size(monkeypatch):
+    walked, threats = [], pairing._threats
+    monkeypatch.setattr(pairing, "_threats", lambda members: walked.append(members) or threats(members))
+    # In each of 20 groups, the cheapest of seven left members loses its key to one of 300 unopposed pairs.
+    members = [(n, "", n, True, [f"{n}"], [n]) for n in range(300)]
+    members += [(n, "", n // 7, True, [f"{n if n % 7 else n // 7 - 300}"], [n]) for n in range(2_100, 2_240)]
+    members += [(-1 - group, "", group, False, [], [0]) for group in range(320)]
+    expected = [(n, -1 - n, False) for n in range(300)]
+    expected += [(n, -1 - n // 7, False) for n in range(2_100, 2_240) if n % 7]
+    assert paired(members, range_bits=4) == expected
+    sizes = [size for _, size in as_tuples(walked[0].groupBy("range").count())]
+    assert sum(sizes) == 20 * 7
+    assert max(sizes) < 2**5 + 7
+
+
 @pytest.mark.parametrize("range_bits", [2, 17])
 def test_greedy_pairing_of_crowded_groups_equals_a_walk_over_all_pairs(chance, range_bits):
     members = []

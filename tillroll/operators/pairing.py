@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.history import earliest_per_key
 from tillroll.operators.joins import drop_matching, keep_matching, lookup
-from tillroll.operators.ordering import ORDINAL, number_rows
+from tillroll.operators.ordering import ORDINAL, number_rows, running_total
 from tillroll.sources.scratch import materialize
 
 # The walk travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A range holds at most 2**17 groups.
+# A range holds at most 2**17 groups, and apart from its last group at most twice as many members.
 RANGE_BITS = 17
 
 
@@ -37,14 +37,17 @@ def pair_greedily(members: DataFrame, range_bits: int = RANGE_BITS) -> DataFrame
     sums of their costs; no two pairs may cost the same. Pairs without any key are left to the caller. The
     result has each kept pair's `left`, `right` and `promoted`: whether a cheaper pair has one of its keys.
 
-    Groups are cut into ranges once, by family and cheapest pair, and each pass walks all ranges side by side.
+    A pair that is the cheapest under all its keys is kept by joins alone, and only what these leave open is walked.
+    Those groups are cut into ranges once, by family and cheapest pair, and each pass walks all ranges side by side.
     A group waits if another range might take one of its keys first. What waits in the leading range joins the
     next, so there are at most as many passes as ranges, and few if keys stay within families.
     """
     # Of a group's members with the very same keys only the cheapest can ever be chosen.
     distinct = earliest_per_key(members, ["family", "group", "is_left", "keys"], ["cost"])
-    priced = materialize(_with_cheapest_pair(distinct, range_bits), "members")
+    priced = materialize(_with_cheapest_pair(distinct), "members")
     first_claims = _holdings(priced, "cheapest").groupBy("key").agg(F.min("cheapest").alias("first_claim"))
+    unopposed = materialize(_unopposed(priced, first_claims), "unopposed")
+    priced = materialize(_with_cheapest_pair(_unbeaten(priced, unopposed), range_bits), "members")
     passes, leading = [], priced.agg(F.min("range")).first()[0]
     while True:
         walked = priced.groupBy("range").cogroup(_threats(priced).groupBy("range"))
@@ -53,34 +56,59 @@ def pair_greedily(members: DataFrame, range_bits: int = RANGE_BITS) -> DataFrame
         if outcomes.where(F.isnotnull("waiting")).isEmpty():
             break
         waiting = priced.join(outcomes.select(F.col("waiting").alias("member")), "member", "left_semi")
-        beaten = keep_matching(_holdings(waiting, "member"), _holdings(passes[-1]), "key")
         leading = waiting.where(F.col("range") > leading).agg(F.min("range")).first()[0] or leading
-        remaining = drop_matching(waiting, beaten, "member").withColumn("range", F.greatest("range", F.lit(leading)))
+        remaining = _unbeaten(waiting, passes[-1]).withColumn("range", F.greatest("range", F.lit(leading)))
         priced = materialize(_with_cheapest_pair(remaining), "members")
 
     claims = lookup(_holdings(reduce(DataFrame.union, passes), "left", "right", "cost"), first_claims, "key")
-    return claims.groupBy("left", "right").agg(F.bool_or(F.col("first_claim") < F.col("cost")).alias("promoted"))
+    opposed = claims.groupBy("left", "right").agg(F.bool_or(F.col("first_claim") < F.col("cost")).alias("promoted"))
+    return opposed.union(unopposed.select("left", "right", F.lit(False)))
 
 
 def _holdings(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns, F.explode("keys").alias("key"))
 
 
+def _unopposed(members: DataFrame, first_claims: DataFrame) -> DataFrame:
+    """The `left`, `right` and `keys` of each group's cheapest pair, if it has keys and the first claim on them all."""
+    member, is_left = F.col("member"), F.col("is_left")
+    leaders = members.where("leads").select(member, is_left, "cheapest", F.explode_outer("keys").alias("key"))
+    pairs = lookup(leaders, first_claims, "key").groupBy("cheapest")
+    pairs = pairs.agg(
+        F.max(F.when(is_left, member)).alias("left"),
+        F.max(F.when(~is_left, member)).alias("right"),
+        F.collect_list("key").alias("keys"),
+        F.bool_and(F.col("first_claim") == F.col("cheapest")).alias("is_first"),
+    )
+    return pairs.where("is_first").select("left", "right", "keys")
+
+
+def _unbeaten(members: DataFrame, kept: DataFrame) -> DataFrame:
+    """The members that have none of the `keys` of the kept pairs."""
+    return drop_matching(members, keep_matching(_holdings(members, "member"), _holdings(kept), "key"), "member")
+
+
 def _total(left: Column, right: Column) -> Column:
     return F.zip_with(left, right, lambda one, other: one + other)
 
 
 def _with_cheapest_pair(members: DataFrame, range_bits: int | None = None) -> DataFrame:
-    """The members that have a partner, with the cost of their `cheapest` pair and, if asked for, a new `range`."""
+    """The members that have a partner, with the cost of their `cheapest` pair and, if asked for, a new `range`.
+
+    A member `leads` if it is the cheapest of its side.
+    """
     cost, is_left = F.col("cost"), F.col("is_left")
     sides = {"best_left": F.when(is_left, cost), "best_right": F.when(~is_left, cost)}
-    groups = members.groupBy("family", "group").agg(*(F.min(side).alias(name) for name, side in sides.items())).dropna()
+    bests = (F.min(side).alias(name) for name, side in sides.items())
+    groups = members.groupBy("family", "group").agg(*bests, F.count("*").alias("size")).dropna()
+    best_pair = _total(F.col("best_left"), F.col("best_right"))
     if range_bits is not None:
-        numbered = number_rows(groups, ["family", _total(F.col("best_left"), F.col("best_right"))])
-        groups = numbered.withColumn("range", F.shiftright(ORDINAL, range_bits)).drop(ORDINAL)
-    partner = F.when(is_left, F.col("best_right")).otherwise(F.col("best_left"))
-    paired = lookup(members, groups, ["family", "group"], "inner")
-    return paired.withColumn("cheapest", _total(cost, partner)).drop(*sides)
+        counted = running_total(number_rows(groups, ["family", best_pair]), [], F.col("size"))
+        members_before = F.col("running") - F.col("size")
+        groups = counted.select(*groups.columns, F.shiftright(members_before, range_bits + 1).alias("range"))
+    cheapest = _total(cost, F.when(is_left, F.col("best_right")).otherwise(F.col("best_left")))
+    paired = lookup(members, groups.drop("size"), ["family", "group"], "inner")
+    return paired.withColumns({"cheapest": cheapest, "leads": cheapest == best_pair}).drop(*sides)
 
 
 def _threats(members: DataFrame) -> DataFrame:
