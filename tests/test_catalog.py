@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import components, keep_greedily
 from tests.building import table
 from tests.comparing import as_tuples, duck, in_order
-from tillroll.plans.catalog import jobs, upload
+from tillroll.plans.catalog import jobs, resolution, upload
 from tillroll.plans.catalog.candidates import build_catalog, dedupe_with_promotion
 from tillroll.plans.catalog.resolution import resolve_products
 from tillroll.settings import EXAMPLE
@@ -244,6 +244,28 @@ def test_unrelated_rows_change_no_product():
         assert resolved == {n: f"scrape:{40 if 40 <= n < 60 else n}" for n, *_ in rows}
 
 
+def test_the_many_keys_of_a_product_are_stored_as_one(monkeypatch):
+    stored, materialize = {}, resolution.materialize
+    monkeypatch.setattr(resolution, "materialize", lambda rows, name: stored.setdefault(name, materialize(rows, name)))
+    # Made-up hoses whose offers repeat the page's three codes and add a word to its name.
+    name = "Braided Steel Garden Hose With Brass Fittings"
+    pages = [(n, "Acme", None, f"{name} h{n}", None, None, f"S{n}", f"{4100 + n}") for n in range(1, 51)]
+    offers = [(n, f"{n}", "Acme", f"{name} h{n}, New", f"S{n}", f"{4100 + n}") for n in range(1, 51)]
+    sources = table("scraped_products", *pages), table("vendor_products", *offers), table("product_catalog")
+    resolved = as_tuples(resolve_products(*sources))
+    assert {row[1:4] for row in resolved} == {(f"{n}", f"scrape:{n}", 2) for n in range(1, 51)}
+    assert stored["match-keys"].count() == len(resolved)
+
+
+def test_holders_of_a_code_that_fill_several_tasks_are_judged_together():
+    # Made-up listings: one lamp under 1,500 titles, and 1,500 of two bolts that differ in their barcode only.
+    pages = [(n, "Acme", None, f"Desk Lamp t{n}", None, None, None, "778899") for n in range(1000, 2500)]
+    pages += [(n, "Acme", "HB", None, None, None, "2", "5200" if n == 4499 else "9177") for n in range(3000, 4500)]
+    resolved = resolve_products(table("scraped_products", *pages), table("vendor_products"), table("product_catalog"))
+    sizes = Counter(row[2] for row in as_tuples(resolved))
+    assert sizes == {"scrape:1000": 1500, "scrape:3000": 1499, "scrape:4499": 1}
+
+
 def test_only_groups_that_fit_are_rivals_for_a_near_link():
     # Made-up families with one name and description each, and deliberately mistyped models.
     text = "Braided steel garden hose with brass fittings for outdoor taps"

@@ -34,7 +34,7 @@ from tillroll.functions.hashing import fingerprint, hash_or_null
 from tillroll.functions.text import as_text, jaccard, words
 from tillroll.operators.components import cluster_by_shared_keys, connected_components
 from tillroll.operators.history import latest_per_key
-from tillroll.operators.joins import drop_matching, lookup
+from tillroll.operators.joins import drop_matching, keep_matching, lookup
 from tillroll.plans.catalog.evidence import barcode, product_code, typo_signatures, wording_signatures
 from tillroll.plans.catalog.identifiers import MANUFACTURER_IDENTIFIERS
 from tillroll.sources.scratch import materialize
@@ -43,6 +43,10 @@ _LISTING = "listing"
 _IDENTIFIERS = ("barcode", "model", "sku")
 # A name or an identifier of one product may be written in this many ways.
 _USUAL_VARIANTS = 8
+# The holders of a code are brought together in one task, or dealt into pieces of about this size if there are more.
+_PIECE_ROWS = 2**10
+# There are enough tasks for each to sort the keys of about this many rows in memory.
+_ROWS_PER_TASK = 2**16
 
 # Descriptions are nearly the same from this Jaccard similarity on. MinHash bands find 99% of such pairs.
 _SAME_WORDS = 0.7
@@ -59,19 +63,8 @@ def resolve_products(scrape: DataFrame, vendor: DataFrame, catalog: DataFrame) -
     """
     numbered = _evidence(scrape, vendor, catalog).withColumn("row", F.monotonically_increasing_id())
     evidence = materialize(numbered, "evidence")
-    rows = evidence.select(
-        "row",
-        "source",
-        "source_id",
-        "name_key",
-        "codes",
-        "description",
-        F.array_compact(F.array_append(F.transform("codes", hash_or_null), F.col("name_key"))).alias("clues"),
-        F.col("name").isNotNull().alias("named"),
-        F.exists("codes", lambda code: code["kind"] != _LISTING).alias("identified"),
-        F.struct(F.size("codes"), "name_key", F.xxhash64("codes", "description")).alias("detail"),
-    )
-    clustered = materialize(cluster_by_shared_keys(rows, _match_keys(evidence), "row"), "clustered")
+    rows = evidence.select("row", "source", "source_id", "name_key", "codes", "description")
+    clustered = materialize(cluster_by_shared_keys(rows, _match_keys(evidence), "row").drop("row"), "clustered")
     placed = _adopt_fragments(_join_near_groups(clustered)).select("source", "source_id", "detail", "component")
     members = latest_per_key(placed, ["source", "source_id"], ["detail"])
     products = members.groupBy("component").agg(
@@ -139,34 +132,72 @@ def _describe(
     return described.withColumn("name_key", hash_or_null("name"))
 
 
+def _detail() -> Column:
+    """Orders rows by how well they are described."""
+    return F.struct(F.size("codes"), "name_key", F.xxhash64("codes", "description")).alias("detail")
+
+
 def _match_keys(evidence: DataFrame) -> DataFrame:
-    """Per `row`, the hashes (`one`, `other`, `variant`) that the linking rules derive from it."""
-    coded = _with_firm_codes(evidence)
-    exact_code, second_code = F.xxhash64("kind", "code"), F.xxhash64("second.kind", "second.code")
-    code_pairs = coded.withColumn("second", F.explode("codes")).where(F.col("kind") != F.col("second.kind"))
-
-    # Near names need to be looked for only where the code has several names.
-    loose_names = _with_variety(coded.where(F.col("name").isNotNull()), ["kind", "code"], "name_key")
-    loose_names = loose_names.withColumn("omitted", F.explode(F.array_append("name", "")))
-    shorter_name = F.array_remove("name", F.col("omitted"))
-
-    listed = F.col("kind") == _LISTING
-    either_listed = listed | (F.col("second.kind") == _LISTING)
-    rules = [
-        (code_pairs, F.least(exact_code, second_code), F.greatest(exact_code, second_code), either_listed),
-        (coded, exact_code, F.col("name_key"), listed),
-        (loose_names.where(F.size(shorter_name) > 0), exact_code, F.xxhash64(shorter_name), listed),
-    ]
+    """Per `row`, the keys (`one`, `other`, `variant`) by which the linking rules tie it to other rows.
+
+    Every key is made of a code, `one`, and another clue. Rows are therefore shuffled once per code, and the many
+    keys are made and mostly settled where their holders already are.
+    """
     own_barcode = F.array_min(_codes_of("barcode"))
     content = F.xxhash64("name_key", F.filter("codes", lambda code: code["kind"] != _LISTING))
-    variant = F.coalesce(hash_or_null(own_barcode), content)
-    # A listing stays the same product when its barcode is replaced, so its keys are not judged by barcodes.
-    keys = (
-        rows.select("row", one, other, F.when(~has_listing, own_barcode), variant)
-        for rows, one, other, has_listing in rules
+    seconds = F.filter("codes", lambda code: code["kind"] != F.col("kind"))
+
+    def hashed(*, listings: bool) -> Column:
+        return F.transform(F.filter(seconds, lambda code: (code["kind"] == _LISTING) == listings), hash_or_null)
+
+    coded = _with_firm_codes(evidence).select(
+        "row",
+        "piece",
+        F.xxhash64("kind", "code").alias("one"),
+        F.array_join("name", " ").alias("name"),
+        hashed(listings=True).alias("listings"),
+        hashed(listings=False).alias("seconds"),
+        # A listing stays the same product when its barcode is replaced, so its keys are not judged by barcodes.
+        F.when(F.col("kind") != _LISTING, own_barcode).alias("barcode"),
+        F.when((F.col("kind") != _LISTING) & own_barcode.isNull(), content).alias("content"),
     )
-    keys = reduce(DataFrame.union, keys).toDF("row", "one", "other", "barcode", "variant").dropna(subset="other")
-    return _split_by_barcode(materialize(keys.distinct(), "match-keys"))
+    tasks = max(int(evidence.sparkSession.conf.get("spark.sql.shuffle.partitions")), evidence.count() // _ROWS_PER_TASK)
+    holders = Window.partitionBy("one", "piece")
+    # Near names need to be looked for only where the code may have several names.
+    is_loose = F.isnotnull("piece") | (F.min("name").over(holders) != F.max("name").over(holders))
+    coded = coded.repartition(tasks, "one", "piece").withColumns({"loose": is_loose, "words": F.split("name", " ")})
+
+    shorter_names = F.transform("words", lambda word: F.xxhash64(F.array_remove("words", word)))
+    near_names = F.when(F.col("loose") & (F.size("words") > 1), shorter_names).otherwise(F.array())
+    others = F.concat("listings", "seconds", F.array_compact(F.array(hash_or_null("words"))), near_names)
+    keys = coded.withColumn("other", F.explode(F.array_distinct(others))).select(
+        "row",
+        "piece",
+        "one",
+        "other",
+        F.when(~F.array_contains("listings", F.col("other")), F.col("barcode")).alias("barcode"),
+        F.coalesce(hash_or_null("barcode"), "content").alias("variant"),
+    )
+    return _split_by_barcode(materialize(_condensed(keys), "match-keys"))
+
+
+def _condensed(keys: DataFrame) -> DataFrame:
+    """Fewer keys that make the same links, from `keys` that are spread by `one` and `piece`.
+
+    A key whose holders are all at hand and have at most one barcode links them all. It is renamed after its least
+    holder, which makes the many keys of a product one, or dropped if that is its only holder.
+    """
+    holders = Window.partitionBy("other", "one", "piece")
+    is_clear = F.isnull("piece") & F.min("barcode").over(holders).eqNullSafe(F.max("barcode").over(holders))
+    ends = {"hub": F.min("row").over(holders), "last": F.max("row").over(holders)}
+    judged, unclear = keys.withColumns({"clear": is_clear, **ends}), ~F.col("clear")
+    renamed = judged.where(unclear | (F.col("hub") != F.col("last"))).select(
+        "row",
+        F.when(unclear, F.col("one")).otherwise(F.col("hub")).alias("one"),
+        F.when(unclear, F.col("other")).otherwise(0).alias("other"),
+        *(F.when(unclear, F.col(name)).alias(name) for name in ("barcode", "variant")),
+    )
+    return renamed.distinct()
 
 
 def _codes_of(kind: str) -> Column:
@@ -177,17 +208,22 @@ def _with_firm_codes(evidence: DataFrame) -> DataFrame:
     """Each row once for every `kind` and `code` whose holders vary no more than those of one product would.
 
     Holders are told apart by their barcodes, and those without one by name, model and SKU. A barcode itself
-    is doubted only if two of these three vary.
+    is doubted only if two of these three vary. The `piece` is null unless a code has too many holders for one.
     """
-    coded = evidence.select("*", F.inline("codes"))
+    key, coded = ["kind", "code"], evidence.select("*", F.inline("codes"))
+    counted = coded.groupBy(*key).agg(F.count("*").alias("holders"))
+    popular = materialize(counted.where(F.col("holders") > _USUAL_VARIANTS), "popular-codes")
     is_barcode = F.col("kind") == "barcode"
     traits = {kind: hash_or_null(F.array_min(_codes_of(kind))) for kind in _IDENTIFIERS} | {"name": F.col("name_key")}
     told = {name: F.struct(F.lit(name).alias("trait"), value.alias("value")) for name, value in traits.items()}
     by_barcode = F.when(~is_barcode & traits["barcode"].isNotNull(), F.array(told["barcode"]))
-    values = coded.select("kind", "code", F.inline(by_barcode.otherwise(F.array(*told.values())))).dropna().distinct()
-    varied = values.groupBy("kind", "code", "trait").count().where(F.col("count") > _USUAL_VARIANTS)
-    common = varied.groupBy("kind", "code").count().where(F.col("count") > is_barcode.cast("int"))
-    return drop_matching(coded, materialize(common, "common-codes"), ["kind", "code"])
+    suspects = coded.select(*key, by_barcode.otherwise(F.array(*told.values())).alias("traits"))
+    values = lookup(suspects, popular, key, "left_semi").select(*key, F.inline("traits")).dropna().distinct()
+    varied = values.groupBy(*key, "trait").count().where(F.col("count") > _USUAL_VARIANTS)
+    common = varied.groupBy(*key).agg((F.count("*") > is_barcode.cast("int")).alias("common")).where("common")
+    unusual = lookup(popular, common, key).where(F.col("common") | (F.col("holders") > _PIECE_ROWS))
+    firm = lookup(coded, materialize(unusual, "unusual-codes"), key).where(F.isnull("common"))
+    return firm.withColumn("piece", F.pmod(F.xxhash64("row"), F.ceil(F.col("holders") / _PIECE_ROWS)))
 
 
 def _split_by_barcode(keys: DataFrame) -> DataFrame:
@@ -232,8 +268,9 @@ def _join_near_groups(members: DataFrame) -> DataFrame:
     are_peers = (F.col("kinds") > 0) & (F.col("kinds") == F.col("other.kinds"))
     mutual = choices.where(are_peers).select("node", "hub").intersect(choices.select("hub", "node"))
     edges = choices.where(~are_peers).select("node", "hub").union(mutual)
-    joined = lookup(members, connected_components(edges).toDF("component", "product"), "component")
-    return materialize(joined.withColumn("component", F.coalesce("product", "component")).drop("description"), "joined")
+    products = connected_components(edges).toDF("component", "product")
+    joined = lookup(members.select("source", "source_id", "codes", _detail(), "component"), products, "component")
+    return materialize(joined.withColumn("component", F.coalesce("product", "component")).drop("product"), "joined")
 
 
 def _near_fits(holders: DataFrame) -> DataFrame:
@@ -307,7 +344,8 @@ def _near_keys(members: DataFrame) -> DataFrame:
         codes = _codes_of(kind)
         return F.array_compact(F.array(F.min(F.array_min(codes)), F.max(F.array_max(codes))))
 
-    namesakes = _with_variety(members, ["name_key"], "component")
+    named = members.select("name_key", "component", "codes", "description").dropna(subset="name_key")
+    namesakes = materialize(_with_variety(named, ["name_key"], "component"), "namesakes")
     # Neighbouring listing ids are different listings, not typing errors.
     coded = namesakes.select("*", F.inline("codes")).where(F.col("kind") != _LISTING)
     typos = F.explode(typo_signatures(F.col("code"), F.col("name_key"), F.col("kind")))
@@ -315,10 +353,10 @@ def _near_keys(members: DataFrame) -> DataFrame:
     no_code = F.lit(None).cast("string").alias("code")
     keys = worded.select("component", F.xxhash64("name_key", "band").alias("key"), no_code, "description")
     held = keys.union(coded.select("component", typos, "code", F.lit(None))).distinct()
-    groups = members.groupBy("component").agg(
-        F.array(*map(extremes, _IDENTIFIERS)).alias("identifiers"),
-        F.min(F.xxhash64("source", "source_id", "detail")).alias("digest"),
-    )
+    identifiers = F.filter("codes", lambda code: code["kind"] != _LISTING).alias("codes")
+    rows = members.select("component", identifiers, F.xxhash64("source", "source_id", _detail()).alias("digest"))
+    groups = keep_matching(rows, namesakes, "component").groupBy("component")
+    groups = groups.agg(F.array(*map(extremes, _IDENTIFIERS)).alias("identifiers"), F.min("digest").alias("digest"))
     kinds = F.size(F.filter("identifiers", lambda codes: F.size(codes) > 0)).alias("kinds")
     groups = groups.select("component", "identifiers", F.struct(kinds, "digest", "component").alias("standing"))
     return lookup(held, groups, "component", "inner").withColumnRenamed("component", "node")
@@ -326,9 +364,12 @@ def _near_keys(members: DataFrame) -> DataFrame:
 
 def _adopt_fragments(members: DataFrame) -> DataFrame:
     """Merge each group that lacks a name or any identifier into the one complete group that shares a clue with it."""
-    is_complete = F.bool_or("named") & F.bool_or("identified")
-    groups = members.groupBy("component").agg(is_complete.alias("complete"))
-    clues = lookup(members, groups, "component", "inner").withColumn("clue", F.explode("clues"))
+    name_key = F.col("detail.name_key")
+    is_complete = F.bool_or(name_key.isNotNull()) & F.bool_or(F.exists("codes", lambda code: code["kind"] != _LISTING))
+    fragments = members.groupBy("component").agg(is_complete.alias("complete")).where(~F.col("complete"))
+    own_clues = F.array_compact(F.array_append(F.transform("codes", hash_or_null), name_key)).alias("clues")
+    clues = lookup(members.select("component", own_clues), materialize(fragments, "fragments"), "component")
+    clues = clues.select("component", F.isnull("complete").alias("complete"), F.explode("clues").alias("clue"))
     owners = (
         clues.where("complete")
         .groupBy("clue")
@@ -339,5 +380,5 @@ def _adopt_fragments(members: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.min("owner").alias("owner"), F.max("rival").alias("rival"))
     )
-    adoptions = claims.where(F.col("owner") == F.col("rival"))
+    adoptions = materialize(claims.where(F.col("owner") == F.col("rival")).drop("rival"), "adoptions")
     return lookup(members, adoptions, "component").withColumn("component", F.coalesce("owner", "component"))
